@@ -73,9 +73,13 @@ def ambiguous_amounts(cells: DataFrame) -> DataFrame:
         {name: F.col("bare").rlike(rf"\A{pattern}\z") for name, (pattern, *_) in _MISREAD_SHAPES.items()}
     )
     meant = F.coalesce(
-        *(F.when(F.col("shape") == name, F.translate("bare", old, new)) for name, (_, old, new) in _MISREAD_SHAPES.items())
+        *(
+            F.when(F.col("shape") == name, F.translate("bare", old, new))
+            for name, (_, old, new) in _MISREAD_SHAPES.items()
+        )
     )
-    shaped = cells.withColumn("bare", strip_symbols("amount_text")).withColumn("shape", shape)
+    punctuated = cells.where(F.col("amount_text").contains(",") | F.col("amount_text").contains("("))
+    shaped = punctuated.withColumn("bare", strip_symbols("amount_text")).withColumn("shape", shape)
     return (
         filter_parsed(shaped, F.isnotnull("shape"))
         .groupBy("client_id", "batch_id", "shape")

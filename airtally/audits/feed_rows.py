@@ -13,7 +13,7 @@ from airtally.operators.fuzzy import nearest_names
 from airtally.operators.joins import join_on, with_match_count
 from airtally.operators.rows import filter_parsed, union_all
 from airtally.operators.sampling import sample_per_group
-from airtally.session import checkpointed
+from airtally.storage.scratch import checkpointed
 
 
 def _screened(feeds: Mapping[str, Inputs], transforms: Mapping[str, Transform], *columns: str) -> DataFrame:
@@ -87,12 +87,17 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
     """Each order id that was delivered more than once, and in how many `variants` of code, date and amount."""
     identified = orders.withColumn("order_id", F.trim("order_id")).where(is_filled("order_id"))
     repeated_ids = identified.groupBy("order_id").count().where(F.col("count") > 1)
-    # Most ids occur once. Dropping them first spares their rows the parsing and the distinct counts.
-    copies = alpha.parse(join_on(identified, repeated_ids, ["order_id"], "left_semi"))
-    return copies.groupBy("order_id").agg(
-        F.count("*").alias("copies"),
+    # Most ids occur once and are dropped unparsed. Counting equal rows then spreads a hot id over all tasks.
+    alike = (
+        join_on(identified, repeated_ids, ["order_id"], "left_semi")
+        .groupBy("order_id", "batch_id", "code", "order_date", "subtotal_price")
+        .count()
+    )
+    per_order = alpha.parse(alike).groupBy("order_id")
+    return per_order.agg(
+        F.sum("count").alias("copies"),
         F.count_distinct("batch_id").alias("batch_count"),
-        (F.count("*") - F.count_distinct("batch_id")).alias("same_batch_repeats"),
+        (F.sum("count") - F.count_distinct("batch_id")).alias("same_batch_repeats"),
         F.count_distinct(F.struct("discount_code", "fact_date", "revenue")).alias("variants"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
@@ -127,6 +132,7 @@ def review_sample(
         transform = transforms[client_id]
         has_fixed_columns = transform.layouts[transform.main_type] is not None
         cell_text = bar_joined(F.array(*transform.cell_columns(inputs)) if has_fixed_columns else "cells")
-        parts.append(transform.counted_rejects(inputs).select("reason", "batch_id", cell_text.alias("cell_text"), "copies"))
+        rejects = transform.counted_rejects(inputs)
+        parts.append(rejects.select("reason", "batch_id", cell_text.alias("cell_text"), "copies"))
     sample = sample_per_group(union_all(*parts), ["reason"], size, "copies", seed)
     return sample.select("reason", "sample_no", "population_rows", "batch_id", "cell_text")

@@ -19,6 +19,19 @@ _SCORE_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
 
 
+def repeated_keys(gold: DataFrame) -> DataFrame:
+    """The fact keys that gold holds more than once. The tables have no key constraint, and reports add all rows up."""
+    keys = gold.groupBy(
+        "fact_date", "client_id", *(or_empty(name).alias(name) for name in ("discount_code", "show_name"))
+    ).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("run_id").alias("run_count"),
+        F.sum("revenue").alias("revenue"),
+        F.max("revenue").alias("largest_row_revenue"),
+    )
+    return keys.where(F.col("row_count") > 1)
+
+
 def stale_labels(gold: DataFrame, client_ids: Sequence[str] = ("beta", "gamma")) -> DataFrame:
     """Dates and codes with several show labels, for clients whose show is only a label.
 

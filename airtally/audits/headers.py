@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from airtally.feeds.ads import DATE_HEADERS, FIELD_HEADERS
 from airtally.functions.fields import field_position, header_names
-from airtally.functions.measures import or_zero
+from airtally.functions.measures import or_zero, total
 from airtally.functions.text import ColumnOrName, bar_joined, or_empty
 from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import first_that_applies, last_per_group
-from airtally.session import checkpointed
+from airtally.storage.scratch import checkpointed
 
 KNOWN_HEADERS = {"date": DATE_HEADERS, **FIELD_HEADERS}
 
 # Rewrites, in order, that reduce a cell to its shape: "$1,250.00" becomes "$9,999.99" and "The Late Show" "Aa Aa".
-_SHAPE_RULES = ((r"[\p{Ll}\p{Lo}]+", "a"), (r"\p{Lu}+", "A"), (r"\d", "9"), ("9{6,}", "99999"), (r"( [Aa]++)\1++", "$1"))
+_SHAPE_RULES = (
+    (r"[\p{Ll}\p{Lo}]+", "a"),
+    (r"\p{Lu}+", "A"),
+    (r"\d", "9"),
+    ("9{6,}", "99999"),
+    (r"( [Aa]++)\1++", "$1"),
+)
+
+# The share that any shape is taken to have in a column that is none of the fields. Rarer shapes prove little.
+_BACKGROUND_SHARE = 0.005
 
 
 def header_usage(ad_rows: DataFrame) -> DataFrame:
@@ -59,39 +68,45 @@ def cell_shape(cell: ColumnOrName) -> Column:
     return shape
 
 
-def suggest_aliases(
-    ad_rows: DataFrame, known_headers: Mapping[str, Sequence[str]] = KNOWN_HEADERS, min_similarity: float = 0.8
-) -> DataFrame:
-    """One row per unrecognised header, with the field whose cells its own cells most resemble.
+def suggest_aliases(ad_rows: DataFrame, known_headers: Mapping[str, Sequence[str]] = KNOWN_HEADERS) -> DataFrame:
+    """One row per unrecognised header, with the field that its cells most probably belong to.
 
-    Each field's distribution of cell shapes is learned from the columns under its known headers. `similarity` is the
-    Bhattacharyya coefficient between that and the header's own distribution, from 0 to 1. `fills_gap_rows` counts the
-    header's rows whose file has no column for that field. The field is proposed only if the header both looks like
-    it and mostly stands in for it: a column of small numbers beside the orders column is not the orders.
+    How often each field has each cell shape is learned from the columns under `known_headers`. By Bayes' rule that
+    gives each cell a probability of being each field, and `confidence` is the mean over the header's cells.
+    `fills_gap_rows` counts its rows whose file has no column for that field. The field is proposed only if it is more
+    likely than not and the header mostly stands in for it: small numbers beside the orders column are not the orders.
     """
+    counts = checkpointed(_shape_counts(ad_rows, known_headers))
+    unknown = counts.where(F.isnull("field")).drop("field")
+    field_shares = _shape_shares(counts.where(F.isnotnull("field")), "field")
+    learned = with_group_totals(field_shares, ["shape"], all_shares=F.sum("field_share") + _BACKGROUND_SHARE)
+    confidence = F.sum(F.col("header_share") * F.col("field_share") / F.col("all_shares"))
+    scores = (
+        join_on(_shape_shares(unknown, "header"), learned, ["shape"])
+        .groupBy("header", F.col("field").alias("closest_field"))
+        .agg(F.round(confidence, 6).alias("confidence"))
+    )
+    judged = join_on(unknown, last_per_group(scores, ["header"], ["confidence", "closest_field"]), ["header"], "left")
+    headers = judged.groupBy("header", "closest_field").agg(
+        or_zero(F.max("confidence")).alias("confidence"),
+        F.sum("cells").alias("row_count"),
+        total("cells", where=F.find_in_set("closest_field", "lacking") > 0).alias("fills_gap_rows"),
+    )
+    is_convincing = (F.col("confidence") > 0.5) & (F.col("fills_gap_rows") * 2 > F.col("row_count"))
+    return headers.withColumn("proposed_field", F.when(is_convincing, F.col("closest_field")))
+
+
+def _shape_counts(ad_rows: DataFrame, known_headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The number of `cells` by `header`, its `field` if known, the fields that the file is `lacking`, and `shape`."""
     field = first_that_applies({name: F.col("header").isin(*aliases) for name, aliases in known_headers.items()})
     lacks = (F.when(F.isnull(field_position("names", aliases)), name) for name, aliases in known_headers.items())
-    rows = ad_rows.withColumn("names", header_names()).withColumn("lacking", F.concat_ws(",", *lacks))
-    counts = checkpointed(
-        rows.select("lacking", "cells", F.posexplode("names").alias("index", "header"))
+    return (
+        ad_rows.withColumn("names", header_names())
+        .withColumn("lacking", F.concat_ws(",", *lacks))
+        .select("lacking", "cells", F.posexplode("names").alias("index", "header"))
         .groupBy("header", "lacking", cell_shape(F.get("cells", "index")).alias("shape"))
         .agg(F.count("*").alias("cells"), field.alias("field"))
     )
-    unknown = counts.where(F.isnull("field"))
-
-    overlaps = join_on(_shape_shares(unknown, "header"), _shape_shares(counts.dropna(subset="field"), "field"), ["shape"])
-    scores = overlaps.groupBy("header", "field").agg(
-        F.round(F.sum(F.sqrt(F.col("header_share") * F.col("field_share"))), 6).alias("similarity")
-    )
-    judged = join_on(unknown, last_per_group(scores, ["header"], ["similarity", "field"]), ["header"], "left")
-    fills_gap = F.find_in_set("field", "lacking") > 0
-    headers = judged.groupBy("header", F.col("field").alias("closest_field")).agg(
-        or_zero(F.max("similarity")).alias("similarity"),
-        F.sum("cells").alias("row_count"),
-        F.sum(F.when(fills_gap, F.col("cells")).otherwise(0)).alias("fills_gap_rows"),
-    )
-    is_convincing = (F.col("similarity") >= min_similarity) & (F.col("fills_gap_rows") * 2 > F.col("row_count"))
-    return headers.withColumn("proposed_field", F.when(is_convincing, F.col("closest_field")))
 
 
 def _shape_shares(counts: DataFrame, owner: str) -> DataFrame:

@@ -9,9 +9,9 @@ from airtally.intake.batches import BATCH, batch_inputs
 from airtally.intake.ledger import successful
 from airtally.operators.joins import join_on, with_match_count
 from airtally.operators.ordered import exact_percentiles, with_next_mark
-from airtally.operators.rows import first_that_applies, union_all
-from airtally.session import checkpointed
+from airtally.operators.rows import first_that_applies, last_per_group, union_all
 from airtally.specs import FeedSpecs
+from airtally.storage.scratch import checkpointed
 
 _CLIENT_HASH = ("client_id", "file_hash")
 
@@ -65,7 +65,9 @@ def commit_latency(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
     """Per client and UTC day, exactly how long arrivals waited for the next commit of their content."""
     day = ["client_id", "arrival_date"]
     arrived = arrivals.select(
-        *_CLIENT_HASH, utc_clock("received_at").cast("date").alias("arrival_date"), F.unix_micros("received_at").alias("at")
+        *_CLIENT_HASH,
+        utc_clock("received_at").cast("date").alias("arrival_date"),
+        F.unix_micros("received_at").alias("at"),
     )
     commits = _commits(entries).withColumn("at", F.unix_micros("updated_at"))
     matched = with_next_mark(checkpointed(arrived), commits, _CLIENT_HASH, "at", "committed")
@@ -75,3 +77,17 @@ def commit_latency(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
     counts = waits.groupBy(*day).agg(F.count("*").alias("arrivals"), F.count("wait").alias("committed_arrivals"))
     in_micros = join_on(counts, exact_percentiles(waits, day, "wait", percents), day, "left")
     return in_micros.withColumns({name: F.col(name) / 1e6 for name in percents})
+
+
+def stranded_folders(replayed: DataFrame) -> DataFrame:
+    """The complete folders whose final files never ran together, in a replay of the arrivals.
+
+    Judging single files skips a code list that comes unchanged, even if it is what completes a folder of new orders.
+    `Ingestion` judges whole batches and picks these folders up.
+    """
+    complete = replayed.where("runnable").select("client_id", "folder", "run_id", "received_at", "hashes", "position")
+    final = last_per_group(complete, ["client_id", "folder"], ["position"])
+    loaded = replayed.where("ran").select("client_id", "hashes").distinct()
+    return join_on(final, loaded, loaded.columns, "left_anti").select(
+        "client_id", "folder", F.col("run_id").alias("skipped_run_id"), "received_at"
+    )

@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.facts import is_too_wide
 from airtally.functions.measures import total
 from airtally.functions.text import or_empty
 from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.merge import RUN, UNIT, loadable_runs, with_unit
 from airtally.operators.rows import first_that_applies, rollup, union_all
-from airtally.schemas import FACT_KEY
+from airtally.schemas import FACT_KEY, GOLD_WIDTHS
 
 
 def _by_fact_key(facts: DataFrame) -> DataFrame:
@@ -75,3 +76,18 @@ def totals_as_of(gold: DataFrame, staged: DataFrame, date_clients: Sequence[str]
             *(total("order_count", where=holds).alias(f"orders_{state}") for state, holds in states.items()),
         )
     )
+
+
+def overlong_values(staged: DataFrame) -> DataFrame:
+    """Each distinct value that keeps a staged run from loading, with its column, its size and the column's width."""
+    overlong = [
+        F.when(F.octet_length(name) > width, F.struct(F.lit(name), F.col(name).alias("value"), F.lit(width)))
+        for name, width in GOLD_WIDTHS.items()
+    ]
+    values = F.inline(F.array_compact(F.array(*overlong))).alias("column_name", "value", "width")
+    return (
+        staged.where(is_too_wide())
+        .select(*RUN, values)
+        .groupBy(*RUN, "column_name", "value", F.octet_length("value").alias("value_bytes"), "width")
+        .agg(F.count("*").alias("row_count"))
+    )

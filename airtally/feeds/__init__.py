@@ -1,6 +1,7 @@
 """The transforms that turn each client's raw rows into daily facts and rejects."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from types import MappingProxyType
 
 from airtally.feeds import ads, alpha, beta, gamma
@@ -14,7 +15,7 @@ TRANSFORMS: Mapping[str, Transform] = MappingProxyType(
 
 
 def transform_of(spec: FeedSpec, transforms: Mapping[str, Transform] = TRANSFORMS) -> Transform:
-    """The transform that a client's settings name. Pass `transforms` to add your own."""
+    """The transform that a client's settings name, with the client's options. Pass `transforms` to add your own."""
     if spec.transform_name not in transforms:
         raise ValueError(f"Client {spec.client_id!r} names the unknown transform {spec.transform_name!r}")
-    return transforms[spec.transform_name]
+    return replace(transforms[spec.transform_name], options=spec.options)

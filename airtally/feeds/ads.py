@@ -12,6 +12,7 @@ from airtally.functions.fields import field_position, field_value, header_names
 from airtally.functions.measures import ad_ratios
 from airtally.functions.text import clean_key, clean_label
 from airtally.operators.rows import filter_parsed, rollup
+from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 
 AD_TYPE = "adscribe"
 NO_DATE = "ADSCRIBE_MISSING_CANONICAL_DATE"
@@ -29,45 +30,46 @@ FIELD_HEADERS = {
 }
 
 
-def parse(ad_rows: DataFrame) -> DataFrame:
+def parse(ad_rows: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the values of an ad spot. Revenue is 0 in a file without such a column, but null in an unreadable cell."""
     picked = ad_rows.withColumn("names", header_names()).withColumns(
         {
-            "fact_date": first_date([field_value("names", [header]) for header in DATE_HEADERS]),
             "has_revenue": F.isnotnull(field_position("names", FIELD_HEADERS["revenue"])),
+            **{f"{header}_cell": field_value("names", [header]) for header in DATE_HEADERS},
             **{f"{field}_cell": field_value("names", aliases) for field, aliases in FIELD_HEADERS.items()},
         }
     )
+    revenue = F.when(F.col("has_revenue"), parse_amount("revenue_cell", options.single_comma)).otherwise(0.0)
     return picked.select(
         *ad_rows.columns,
-        "fact_date",
+        first_date([f"{header}_cell" for header in DATE_HEADERS], options.date_formats).alias("fact_date"),
         clean_key("code_cell").alias("discount_code"),
         clean_label("show_cell").alias("show_name"),
-        F.when(F.col("has_revenue"), parse_amount("revenue_cell")).otherwise(0.0).alias("revenue"),
-        amount_or("orders_cell").alias("order_count"),
-        amount_or("impressions_cell").alias("impressions"),
+        revenue.alias("revenue"),
+        amount_or("orders_cell", 0.0, options.single_comma).alias("order_count"),
+        amount_or("impressions_cell", 0.0, options.single_comma).alias("impressions"),
     )
 
 
-def dated_spots(ad_rows: DataFrame) -> DataFrame:
+def dated_spots(ad_rows: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The parsed rows that are accepted: a date is all they need."""
-    return filter_parsed(parse(ad_rows), F.isnotnull("fact_date"))
+    return filter_parsed(parse(ad_rows, options), F.isnotnull("fact_date"))
 
 
-def daily_facts(ad_rows: DataFrame, per: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """Daily facts per code and show within each group of `per`. The show keeps its case."""
+def daily_facts(spots: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Dated spots summed per day, code and show within each group of `per`. The show keeps its case."""
     keys = [*per, "fact_date", "discount_code", "show_name"]
-    return rollup(dated_spots(ad_rows), keys, ["revenue", "order_count", "impressions"]).withColumns(ad_ratios())
+    return rollup(spots, keys, ["revenue", "order_count", "impressions"]).withColumns(ad_ratios())
 
 
-def facts(inputs: Inputs) -> DataFrame:
-    return daily_facts(inputs[AD_TYPE])
+def facts(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
+    return daily_facts(dated_spots(inputs[AD_TYPE], options), per=["batch_id"])
 
 
-def screen(inputs: Inputs) -> DataFrame:
+def screen(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every ad row with its verdict."""
     verdict = {"reason": F.when(F.isnull("fact_date"), NO_DATE), "copies": F.lit(1).cast("bigint")}
-    return parse(inputs[AD_TYPE]).withColumns(verdict)
+    return parse(inputs[AD_TYPE], options).withColumns(verdict)
 
 
-TRANSFORM = Transform(layouts={AD_TYPE: None}, facts=facts, screen=screen)
+TRANSFORM = Transform(layouts={AD_TYPE: None}, make_facts=facts, make_verdicts=screen)

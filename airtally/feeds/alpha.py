@@ -10,19 +10,20 @@ from airtally.functions.measures import sales_ratios
 from airtally.functions.text import clean_key, is_filled
 from airtally.operators.joins import join_on, with_match_count
 from airtally.operators.rows import filter_parsed, rollup
+from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 
 CODE_OR_DATA_INVALID = "ALPHA_CODE_OR_DATA_INVALID"
 
 BATCH_CODE = ("batch_id", "discount_code")
 
 
-def parse(orders: DataFrame) -> DataFrame:
+def parse(orders: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add what an order contributes to a fact. `order_id` plays no part, so a repeated order counts again."""
     return orders.withColumns(
         {
-            "fact_date": parse_date("order_date"),
+            "fact_date": parse_date("order_date", options.date_formats),
             "discount_code": clean_key("code"),
-            "revenue": parse_amount("subtotal_price"),
+            "revenue": parse_amount("subtotal_price", options.single_comma),
             "order_count": F.lit(1.0),
         }
     )
@@ -45,21 +46,22 @@ def own_listed_codes(inputs: Inputs) -> DataFrame:
     return listed_codes(join_on(inputs["codes"], batches, ["batch_id"], "left_semi"))
 
 
-def daily_totals(orders: DataFrame) -> DataFrame:
+def daily_totals(orders: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Readable orders summed per batch, day and code, whether or not the code is listed."""
-    readable = filter_parsed(parse(orders), is_readable())
+    readable = filter_parsed(parse(orders, options), is_readable())
     return rollup(readable, ["batch_id", "fact_date", "discount_code"], ["revenue", "order_count"])
 
 
-def facts(inputs: Inputs) -> DataFrame:
+def facts(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Daily facts per code. Orders are summed first, so only the totals are shuffled to meet the code lists."""
-    accepted = join_on(daily_totals(inputs["orders"]), listed_codes(inputs["codes"]), BATCH_CODE, "left_semi")
-    return accepted.withColumns(sales_ratios())
+    totals = daily_totals(inputs["orders"], options)
+    return join_on(totals, listed_codes(inputs["codes"]), BATCH_CODE, "left_semi").withColumns(sales_ratios())
 
 
-def screen(inputs: Inputs) -> DataFrame:
+def screen(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every order with its verdict."""
-    orders = with_match_count(parse(inputs["orders"]), listed_codes(inputs["codes"]), BATCH_CODE, "listings")
+    parsed = parse(inputs["orders"], options)
+    orders = with_match_count(parsed, listed_codes(inputs["codes"]), BATCH_CODE, "listings")
     reason = F.when((F.col("listings") == 0) | ~is_readable(), CODE_OR_DATA_INVALID)
     return orders.withColumns({"reason": reason, "copies": F.lit(1).cast("bigint")})
 
@@ -69,6 +71,6 @@ TRANSFORM = Transform(
         "orders": {name: name for name in ("order_id", "code", "order_date", "subtotal_price", "note")},
         "codes": {"code": "Promo Code"},
     },
-    facts=facts,
-    screen=screen,
+    make_facts=facts,
+    make_verdicts=screen,
 )

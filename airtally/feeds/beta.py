@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from airtally.feeds.crm import CRM_TYPE, with_crm_copies
 from airtally.feeds.transform import Inputs, Transform
-from airtally.functions.amounts import amount_or, parse_amount
+from airtally.functions.amounts import amount_or, parse_amount, reads_above_zero
 from airtally.functions.dates import parse_date
 from airtally.functions.measures import equal_shares, sales_ratios
 from airtally.functions.text import clean_key, clean_label
 from airtally.operators.joins import join_on
 from airtally.operators.rows import filter_parsed, first_that_applies, rollup
 from airtally.schemas import SEGMENT_ORDERS
+from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 
 SHOW_NOT_LISTED = "BETA_SHOWS_AND_CODES_NO_MATCH"
 SHOW_NOT_IN_CRM = "BETA_SALESFORCE_NO_MATCH"
@@ -29,40 +30,40 @@ BATCH_SHOW = ("batch_id", "lookup_key")
 _SEGMENTS = ("new", "lapsed", "active")
 
 
-def parse(sales: DataFrame) -> DataFrame:
+def parse(sales: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the values of a sale. Its orders are split equally among the customer segments that bought anything."""
     read = sales.withColumns(
         {
-            "fact_date": parse_date("sale_date"),
+            "fact_date": parse_date("sale_date", options.date_formats),
             "lookup_key": clean_key("show_name"),
             "label": clean_label("show_name"),
             "own_code": clean_key("promo_code"),
-            "revenue": parse_amount("sales_amount"),
-            "orders": amount_or("order_count"),
-            **{f"{segment}_bought": amount_or(f"{segment}_sales") > 0 for segment in _SEGMENTS},
+            "revenue": parse_amount("sales_amount", options.single_comma),
+            "orders": amount_or("order_count", 0.0, options.single_comma),
+            **{f"{segment}_bought": reads_above_zero(f"{segment}_sales") for segment in _SEGMENTS},
         }
     )
     buyers = {f"{segment}_orders": F.col(f"{segment}_bought") for segment in _SEGMENTS}
     return read.withColumns({**equal_shares("orders", buyers), "has_segment": F.greatest(*buyers.values())})
 
 
-def _show_codes(inputs: Inputs, distinct_crm: bool) -> DataFrame:
+def _show_codes(inputs: Inputs, options: FeedOptions) -> DataFrame:
     """Per batch, show and `listed_code`: its number of `listings` and the show's `crm_copies`."""
     lookups = inputs["shows_and_codes"].select(
         "batch_id", clean_key("show_name").alias("lookup_key"), clean_key("code").alias("listed_code")
     )
     listed = lookups.dropna(subset=["lookup_key"]).groupBy(*lookups.columns).agg(F.count("*").alias("listings"))
-    return with_crm_copies(listed, inputs.get(CRM_TYPE), "lookup_key", CRM_KEY_HEADERS, distinct_crm)
+    return with_crm_copies(listed, inputs.get(CRM_TYPE), "lookup_key", CRM_KEY_HEADERS, options.distinct_crm)
 
 
-def facts(inputs: Inputs, distinct_crm: bool = False) -> DataFrame:
+def facts(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Daily facts per code. The lookup's code wins over the sale's own, unless it is null."""
     sums = ["revenue", "orders", *SEGMENT_ORDERS]
     is_usable = F.col("has_segment") & F.isnotnull("fact_date") & F.isnotnull("revenue")
-    usable = filter_parsed(parse(inputs["sales"]), is_usable)
+    usable = filter_parsed(parse(inputs["sales"], options), is_usable)
     subtotals = rollup(usable, [*BATCH_SHOW, "label", "fact_date", "own_code"], sums)
     credited = (
-        join_on(subtotals, _show_codes(inputs, distinct_crm).where(F.col("crm_copies") > 0), BATCH_SHOW)
+        join_on(subtotals, _show_codes(inputs, options).where(F.col("crm_copies") > 0), BATCH_SHOW)
         .withColumn("discount_code", F.coalesce("listed_code", "own_code"))
         .withColumn("copies", F.col("listings") * F.col("crm_copies"))
         .dropna(subset=["discount_code"])
@@ -71,17 +72,18 @@ def facts(inputs: Inputs, distinct_crm: bool = False) -> DataFrame:
     return daily.withColumnsRenamed({"label": "show_name", "orders": "order_count"}).withColumns(sales_ratios())
 
 
-def screen(inputs: Inputs, distinct_crm: bool = False, quarantine_unusable: bool = False) -> DataFrame:
+def screen(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every sale with its verdict.
 
     A sale can pass all checks and still be useless, for the `cause` "date", "revenue" or "code". It then has no
-    reason and 0 copies, so it is neither loaded nor quarantined, unless `quarantine_unusable` is set.
+    reason and 0 copies, so it is neither loaded nor quarantined, unless the options say otherwise.
     """
     shows = (
-        _show_codes(inputs, distinct_crm)
+        _show_codes(inputs, options)
         .withColumn("copies", F.col("listings") * F.col("crm_copies"))
         .groupBy(*BATCH_SHOW)
         .agg(
+            F.sum("listings").alias("listings"),
             F.sum("copies").alias("show_copies"),
             F.sum(F.when(F.isnotnull("listed_code"), F.col("copies"))).alias("coded_copies"),
         )
@@ -95,38 +97,33 @@ def screen(inputs: Inputs, distinct_crm: bool = False, quarantine_unusable: bool
             SHOW_NOT_LISTED: F.isnull("show_copies"),
             SHOW_NOT_IN_CRM: F.col("show_copies") == 0,
             NO_ACTIVE_SEGMENT: ~F.col("has_segment"),
-            UNUSABLE: F.isnotnull("cause") & F.lit(quarantine_unusable),
+            UNUSABLE: F.isnotnull("cause") & F.lit(options.quarantine_unusable),
         }
     )
     copies = (
-        F.when(F.isnotnull("reason"), F.greatest("show_copies", F.lit(1)))
+        F.when(F.isnotnull("reason"), F.greatest("show_copies", "listings", F.lit(1)))
         .when(F.isnull("cause"), copies_with_code)
         .otherwise(0)
     )
-    sales = join_on(parse(inputs["sales"]), shows, BATCH_SHOW, "left")
+    sales = join_on(parse(inputs["sales"], options), shows, BATCH_SHOW, "left")
     return sales.withColumn("cause", cause).withColumn("reason", reason).withColumn("copies", copies)
 
 
-def transform(distinct_crm: bool = False, quarantine_unusable: bool = False) -> Transform:
-    """Beta's rules. The options stop repeated CRM keys from multiplying sales, and unusable sales from vanishing."""
-    return Transform(
-        layouts={
-            "sales": {
-                "sale_date": "date",
-                "show_name": "Show",
-                "promo_code": "Promo Code",
-                "sales_amount": "Sales",
-                "order_count": "Orders",
-                "new_sales": "New",
-                "lapsed_sales": "Lapsed",
-                "active_sales": "Active",
-            },
-            "shows_and_codes": {"show_name": "OMAHA SHOWNAME", "code": "CODE"},
-            CRM_TYPE: None,
+TRANSFORM = Transform(
+    layouts={
+        "sales": {
+            "sale_date": "date",
+            "show_name": "Show",
+            "promo_code": "Promo Code",
+            "sales_amount": "Sales",
+            "order_count": "Orders",
+            "new_sales": "New",
+            "lapsed_sales": "Lapsed",
+            "active_sales": "Active",
         },
-        facts=lambda inputs: facts(inputs, distinct_crm),
-        screen=lambda inputs: screen(inputs, distinct_crm, quarantine_unusable),
-    )
-
-
-TRANSFORM = transform()
+        "shows_and_codes": {"show_name": "OMAHA SHOWNAME", "code": "CODE"},
+        CRM_TYPE: None,
+    },
+    make_facts=facts,
+    make_verdicts=screen,
+)

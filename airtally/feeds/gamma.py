@@ -10,6 +10,7 @@ from airtally.functions.dates import parse_date
 from airtally.functions.measures import sales_ratios
 from airtally.functions.text import clean_key, clean_label
 from airtally.operators.rows import filter_parsed, first_that_applies, rollup
+from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 
 ID_NOT_IN_CRM = "GAMMA_SALESFORCE_NO_MATCH"
 DATE_OR_REVENUE_INVALID = "GAMMA_INVALID_DATE_OR_REVENUE"
@@ -18,23 +19,24 @@ DATE_OR_REVENUE_INVALID = "GAMMA_INVALID_DATE_OR_REVENUE"
 CRM_KEY_HEADERS = ("id", "showid")
 
 
-def parse(sales: DataFrame) -> DataFrame:
+def parse(sales: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the values of a sale. Revenue stays in euros."""
     return sales.withColumns(
         {
-            "fact_date": parse_date("sale_date"),
+            "fact_date": parse_date("sale_date", options.date_formats),
             "lookup_key": clean_key("id"),
             "discount_code": clean_key("code"),
             "show_name": clean_label("item_id"),
-            "revenue": parse_amount("value_eur"),
-            "order_count": amount_or("units"),
+            "revenue": parse_amount("value_eur", options.single_comma),
+            "order_count": amount_or("units", 0.0, options.single_comma),
         }
     )
 
 
-def screen(inputs: Inputs, distinct_crm: bool = False) -> DataFrame:
+def screen(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every sale with its verdict. The CRM check comes before the check of date and amount."""
-    sales = with_crm_copies(parse(inputs["sales"]), inputs.get(CRM_TYPE), "lookup_key", CRM_KEY_HEADERS, distinct_crm)
+    parsed = parse(inputs["sales"], options)
+    sales = with_crm_copies(parsed, inputs.get(CRM_TYPE), "lookup_key", CRM_KEY_HEADERS, options.distinct_crm)
     reason = first_that_applies(
         {
             ID_NOT_IN_CRM: F.col("crm_copies") == 0,
@@ -44,25 +46,20 @@ def screen(inputs: Inputs, distinct_crm: bool = False) -> DataFrame:
     return sales.withColumns({"reason": reason, "copies": F.greatest("crm_copies", F.lit(1))})
 
 
-def facts(inputs: Inputs, distinct_crm: bool = False) -> DataFrame:
+def facts(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Daily facts per code, labelled with the greatest item id. Sales without a code form a group of their own."""
-    accepted = filter_parsed(screen(inputs, distinct_crm), F.isnull("reason"))
+    accepted = filter_parsed(screen(inputs, options), F.isnull("reason"))
     daily = rollup(
         accepted, ["batch_id", "fact_date", "discount_code"], ["revenue", "order_count"], ["show_name"], weight="copies"
     )
     return daily.withColumns(sales_ratios())
 
 
-def transform(distinct_crm: bool = False) -> Transform:
-    """Gamma's rules. `distinct_crm` stops repeated CRM keys from multiplying sales."""
-    return Transform(
-        layouts={
-            "sales": {name: name for name in ("id", "sale_date", "value_eur", "item_id", "units", "code")},
-            CRM_TYPE: None,
-        },
-        facts=lambda inputs: facts(inputs, distinct_crm),
-        screen=lambda inputs: screen(inputs, distinct_crm),
-    )
-
-
-TRANSFORM = transform()
+TRANSFORM = Transform(
+    layouts={
+        "sales": {name: name for name in ("id", "sale_date", "value_eur", "item_id", "units", "code")},
+        CRM_TYPE: None,
+    },
+    make_facts=facts,
+    make_verdicts=screen,
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.rows import filter_parsed, repeat_rows
+from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 
 # Raw rows by file type. Every table has a `batch_id`, and batches never affect each other.
 Inputs = Mapping[str, DataFrame]
@@ -20,17 +21,24 @@ class Transform:
     """The rules of one feed, applied to any number of batches at once.
 
     `layouts` names the file types that the feed reads, its main input first.
-
-    `facts` returns daily facts with their `batch_id`.
-
-    `screen` returns every row of the main input once, with its cells untouched, what was read from them, and two
-    more columns. `reason` says why the row is rejected and is null otherwise. `copies` is the number of times the
-    row counts, in the quarantine or in the facts, because repeated lookup keys multiply it.
     """
 
     layouts: Mapping[str, Layout]
-    facts: Callable[[Inputs], DataFrame]
-    screen: Callable[[Inputs], DataFrame]
+    make_facts: Callable[[Inputs, FeedOptions], DataFrame]
+    make_verdicts: Callable[[Inputs, FeedOptions], DataFrame]
+    options: FeedOptions = DEFAULT_OPTIONS
+
+    def facts(self, inputs: Inputs) -> DataFrame:
+        """Daily facts with their `batch_id`."""
+        return self.make_facts(inputs, self.options)
+
+    def screen(self, inputs: Inputs) -> DataFrame:
+        """Every row of the main input once, with its cells untouched, what was read from them, and its verdict.
+
+        `reason` says why the row is rejected and is null otherwise. `copies` is the number of times that the row
+        counts, in the quarantine or in the facts, because repeated lookup keys multiply it.
+        """
+        return self.make_verdicts(inputs, self.options)
 
     @property
     def main_type(self) -> str:

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from airtally.functions.text import ColumnOrName
 
-# Currency symbols that may stand anywhere in an amount.
-CURRENCY_SYMBOLS = "₹$€£"
+# What may stand anywhere in an amount and means nothing: currency symbols and ASCII white space.
+_NOISE = r"₹$€£\s"
 
-_NUMBER = r"\A-?(?:\d++\.?\d*+|\.\d++)\z"
+# Text before a comma that is the decimal point of its number: an optional minus and digits, with only digits after.
+_DECIMAL_COMMA = rf"([{_NOISE}]*+-?[{_NOISE}]*+\d[\d{_NOISE}]*+),(?=[{_NOISE}]*+\d[\d{_NOISE}]*+\z)"
 
-# When the only comma in a number is its decimal point, for each reading of "1,234".
-_DECIMAL_COMMA = {
-    "decimal": r"\A(-?\d++),(?=\d++\z)",
-    "thousands": r"\A(?!-?[1-9]\d{0,2},\d{3}\z)(-?\d++),(?=\d++\z)",
-}
+# For each reading of a lone comma, the cells whose comma is not a decimal point after all.
+_EXCEPT = {"decimal": "", "thousands": rf"(?![-{_NOISE}]*+[1-9]\d{{0,2}},\d{{3}}[{_NOISE}]*+\z)"}
+
+_PLAIN_NUMBER = rf"[{_NOISE}]*+(-?\d++(?:[.,]\d++)?)[{_NOISE}]*+"
+_NUMBER = r"(-?(?:\d++\.?\d*+|\.\d++))"
 
 
 def strip_symbols(cell: ColumnOrName) -> Column:
     """The cell without currency symbols and ASCII white space."""
-    return F.regexp_replace(cell, rf"[{CURRENCY_SYMBOLS}\s]", "")
+    return F.regexp_replace(cell, f"[{_NOISE}]", "")
 
 
 def parse_amount(cell: ColumnOrName, single_comma: str = "decimal") -> Column:
@@ -29,12 +30,29 @@ def parse_amount(cell: ColumnOrName, single_comma: str = "decimal") -> Column:
     "$1,234.56" is 1234.56 and "€ 12,50" is 12.5, but also "$1,234" is 1.234 and "(45.00)" is 45. With
     `single_comma="thousands"` a comma before exactly three digits groups thousands instead.
     """
-    if single_comma not in _DECIMAL_COMMA:
-        raise ValueError(f"single_comma must be one of {sorted(_DECIMAL_COMMA)}, not {single_comma!r}")
-    with_point = F.regexp_replace(strip_symbols(cell), _DECIMAL_COMMA[single_comma], "$1.")
-    return F.regexp_substr(F.regexp_replace(with_point, "[^0-9.-]", ""), F.lit(_NUMBER)).cast("double")
+    if single_comma not in _EXCEPT:
+        raise ValueError(f"single_comma must be one of {sorted(_EXCEPT)}, not {single_comma!r}")
+    with_point = F.regexp_replace(cell, rf"\A{_EXCEPT[single_comma]}{_DECIMAL_COMMA}", "$1.")
+    by_rule = _whole_match(F.regexp_replace(with_point, "[^0-9.-]", ""), _NUMBER)
+    # Most cells are a plain number with at most a symbol beside it, and one match spares them the rewrites.
+    shortcut = F.replace(_whole_match(cell, _EXCEPT[single_comma] + _PLAIN_NUMBER), F.lit(","), F.lit("."))
+    return F.coalesce(shortcut, by_rule).cast("double")
 
 
-def amount_or(cell: ColumnOrName, default: float = 0.0) -> Column:
+def amount_or(cell: ColumnOrName, default: float = 0.0, single_comma: str = "decimal") -> Column:
     """`parse_amount` with a default for unreadable cells. Counts use it; revenue never does."""
-    return F.coalesce(parse_amount(cell), F.lit(default))
+    return F.coalesce(parse_amount(cell, single_comma), F.lit(default))
+
+
+def reads_above_zero(cell: ColumnOrName) -> Column:
+    """`amount_or(cell) > 0` in a single match: no minus, at most one point, and a digit other than 0."""
+    return F.coalesce(F.rlike(cell, F.lit(r"\A(?=[^1-9]*+[1-9])[^.-]*+\.?[^.-]*+\z")), F.lit(False))
+
+
+def _whole_match(text: ColumnOrName, pattern: str) -> Column:
+    """The first group of a pattern that fits the whole text, else null.
+
+    `regexp_substr` and `nullif` generate the code for their input twice. With several amounts in a row, that makes a
+    stage too large for the JVM to compile.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{pattern}\z"), 1), 0)

@@ -43,7 +43,10 @@ def _shape(date_format: str) -> str:
 
 def _day_fields(date_format: str) -> list[tuple[int, int]]:
     """Position and length of the year, the month and the day."""
-    return [(date_format.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
+    fields = ("yyyy", "MM", "dd")
+    if any(date_format.count(field) != 1 for field in fields):
+        raise ValueError(f"A date format needs each of {', '.join(fields)} once, unlike {date_format!r}")
+    return [(date_format.index(field) + 1, len(field)) for field in fields]
 
 
 def _read_day(text: Column, formats: Sequence[str]) -> Column:
@@ -69,9 +72,13 @@ def matching_format(cell: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -
     return F.coalesce(*(F.when(F.isnotnull(_read_day(text, [name])), name) for name in formats))
 
 
-def first_date(cells: Sequence[ColumnOrName]) -> Column:
-    """The day in the first of `cells` that is readable."""
-    return F.get(F.array_compact(F.transform(F.array(*cells), lambda cell: parse_date(cell))), 0)
+def first_date(cells: Sequence[ColumnOrName], formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The day in the first of `cells` that is readable.
+
+    Spark interprets lambdas, which is slow, so the search only runs where the first filled cell is unreadable.
+    """
+    searched = F.get(F.array_compact(F.transform(F.array(*cells), lambda cell: parse_date(cell, formats))), 0)
+    return F.coalesce(parse_date(F.coalesce(*cells), formats), searched)
 
 
 def parse_instant(text: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ def header_names(headers: ColumnOrName = "headers") -> Column:
 
 def field_position(names: ColumnOrName, aliases: Sequence[str]) -> Column:
     """Where, from 1, the first of `aliases` that `names` holds stands (the leftmost, if twice); else null."""
-    return F.coalesce(*(F.nullifzero(F.array_position(names, alias)) for alias in aliases)).cast("int")
+    return F.get(F.array_remove(F.array(*(F.array_position(names, alias) for alias in aliases)), 0), 0).cast("int")
 
 
 def field_value(names: ColumnOrName, aliases: Sequence[str], values: ColumnOrName = "cells") -> Column:

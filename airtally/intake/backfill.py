@@ -14,7 +14,7 @@ RUN = "run"
 SKIP = "skip"
 
 _RUN_DETAILS = ("run_id", "source_file", "fingerprint", "trigger_hash")
-_PLANNED_INPUT = dict.fromkeys(("file_type", "object_key", "content_hash", "source_object", "processed_with"), "string")
+_PLANNED_INPUT = dict.fromkeys(("file_type", "content_hash", "source_object", "processed_with"), "string")
 
 PLANNED_RUN = {
     "client_id": "string",

@@ -18,7 +18,7 @@ from airtally.functions.object_keys import (
     patterns_in,
 )
 from airtally.functions.text import ColumnOrName, as_column, is_filled, or_empty, strip_white_space
-from airtally.operators.joins import with_group_totals
+from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import first_per_group, first_that_applies
 from airtally.specs import FeedSpecs
 
@@ -155,6 +155,13 @@ def assess_batches(
     return batches.withColumns({"batch_status": status, "fingerprint": F.array_join(pieces, "|")})
 
 
+def batches_with_input(batches: DataFrame, keys: DataFrame) -> DataFrame:
+    """The batches that have one of the `object_key`s as an input."""
+    inputs = batches.select(*BATCH, F.explode("inputs.object_key").alias("object_key"))
+    named = join_on(inputs, keys.select("object_key").distinct(), ["object_key"], "left_semi")
+    return join_on(batches, named, BATCH, "left_semi")
+
+
 def offending_files(batches: DataFrame) -> DataFrame:
     """The inputs that make each failed batch fail, with a `detail` for the operator. A waiting batch has not failed."""
     inputs = batches.select(*BATCH, "batch_status", F.inline("inputs")).where(F.col("fault") == F.col("batch_status"))

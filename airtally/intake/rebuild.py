@@ -25,8 +25,8 @@ from airtally.intake.ledger import (
 )
 from airtally.operators.joins import join_on
 from airtally.operators.rows import first_that_applies, union_all
-from airtally.session import checkpointed
 from airtally.specs import FeedSpecs
+from airtally.storage.scratch import checkpointed
 
 BLOCK_ROWS = 100_000
 
@@ -82,7 +82,8 @@ def _in_blocks(arrivals: DataFrame, blocks: int) -> DataFrame:
     """Add `block` and `position`, which both rise in replay order."""
     order = ["client_id", "received_at", "run_id"]
     ordered = arrivals.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
-    return checkpointed(ordered.withColumns({"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}))
+    numbering = {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return checkpointed(ordered.withColumns(numbering))
 
 
 def _from_earlier_blocks(

@@ -14,6 +14,7 @@ from airtally.operators.joins import join_on
 from airtally.schemas import AD_CLIENT
 from airtally.session import run_together
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import materialized
 
 OUT_OF_SEASON = "pull_out_of_season"
 
@@ -51,9 +52,9 @@ def _window_days(requests: DataFrame, season: Season) -> DataFrame:
     return with_windows(requests, season).withColumn("fact_date", days_between("window_start", "window_end"))
 
 
-def window_volumes(ad_rows: DataFrame, requests: DataFrame, season: Season = Season()) -> DataFrame:
+def window_volumes(spots: DataFrame, requests: DataFrame, season: Season = Season()) -> DataFrame:
     """How many rows, how much revenue and how many impressions each request in season would fetch."""
-    per_day = ads.dated_spots(ad_rows).groupBy("fact_date")
+    per_day = spots.groupBy("fact_date")
     daily = per_day.agg(F.count("*").alias("row_count"), *(F.sum(m).alias(m) for m in ("revenue", "impressions")))
     return (
         join_on(_window_days(requests, season), daily, ["fact_date"], "left")
@@ -62,13 +63,13 @@ def window_volumes(ad_rows: DataFrame, requests: DataFrame, season: Season = Sea
     )
 
 
-def pulled_facts(ad_rows: DataFrame, requests: DataFrame, season: Season = Season()) -> DataFrame:
+def pulled_facts(spots: DataFrame, requests: DataFrame, season: Season = Season()) -> DataFrame:
     """The facts of every date that some request covers, each as a run of the last such pull.
 
     A later pull of a date replaces an earlier one with the same rows, so only the last needs to be made.
     """
     last_pulls = _window_days(requests, season).groupBy("fact_date").agg(F.max("as_of_date").alias("as_of_date"))
-    return join_on(ads.daily_facts(ad_rows, per=()), last_pulls, ["fact_date"]).withColumns(
+    return join_on(ads.daily_facts(spots), last_pulls, ["fact_date"]).withColumns(
         {
             "client_id": F.lit(AD_CLIENT),
             "run_no": F.unix_date("as_of_date"),
@@ -82,15 +83,16 @@ def pulled_on() -> Column:
     return F.when(F.startswith("run_id", F.lit(_RUN_PREFIX)), F.date_from_unix_date(F.col("run_no").try_cast("int")))
 
 
-def pull_ads(lake: Lake, ad_rows: DataFrame, requests: DataFrame, source: str, season: Season = Season()) -> None:
+def pull_ads(lake: Lake, spots: DataFrame, requests: DataFrame, source: str, season: Season = Season()) -> None:
     """Replace the pulled dates in the ad table, and report the requests that fall before the season.
 
-    `ad_rows` is what the provider has and `source` where it came from. A date without rows keeps its gold rows.
+    `spots` are the provider's dated rows and `source` is where they came from. A date without any keeps its gold rows.
     """
-    facts = pulled_facts(ad_rows, requests, season).withColumn("source_file", F.lit(source))
+    facts = pulled_facts(spots, requests, season).withColumn("source_file", F.lit(source))
     skipped = with_windows(requests, season).where(F.isnull("window_end")).withColumn("client_id", F.lit(AD_CLIENT))
-    run_together(
-        lake.spark,
-        lambda: lake.gold.load(facts, [AD_CLIENT]),
-        lambda: lake.notify(skipped, OUT_OF_SEASON, "as_of_date", F.lit("the season has not begun")),
-    )
+    with materialized(facts) as staged:
+        run_together(
+            lake.spark,
+            lambda: lake.gold.load(staged, [AD_CLIENT]),
+            lambda: lake.notify(skipped, OUT_OF_SEASON, "as_of_date", F.lit("the season has not begun")),
+        )

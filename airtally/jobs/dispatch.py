@@ -7,9 +7,9 @@ from airtally.functions.object_keys import object_uri
 from airtally.intake.batches import UNKNOWN_CLIENT
 from airtally.intake.notifications import first_deliveries
 from airtally.operators.rows import first_that_applies
-from airtally.session import checkpointed
 from airtally.specs import FeedSpecs
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import checkpointed
 
 DUPLICATE_IGNORED = "duplicate_ignored"
 

@@ -5,60 +5,74 @@ batches. Every step can be repeated, and a batch counts as done only once the le
 stopped anywhere is therefore finished by starting it again under the same name.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Mapping
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.feeds import TRANSFORMS, transform_of
 from airtally.feeds.runs import FeedOutput
-from airtally.feeds.transform import Inputs, Transform
+from airtally.feeds.transform import Transform
 from airtally.intake.backfill import PLANNED_RUN, ledger_entries_of, planned_runs
-from airtally.intake.batches import BATCH, offending_files
+from airtally.intake.batches import BATCH, assess_batches, batches_with_input, offending_files
 from airtally.jobs.publishing import publish
 from airtally.operators.joins import join_on
-from airtally.session import cached, run_together
+from airtally.session import run_together
+from airtally.sources.landing_zone import LandingZone
 from airtally.specs import FeedSpecs
 from airtally.storage import filesystem
 from airtally.storage.lake import Lake
 from airtally.storage.parquet_table import ParquetTable
+from airtally.storage.scratch import materialized
 
+# Batches are loaded and committed in waves of at most this many. That bounds the work that a failure can undo, and
+# the list of files that one read is planned from.
+WAVE_BATCHES = 100_000
 
-class Ingestion:
-    """One named ingestion into a lake. It holds no state of its own; all that it knows is stored.
 
-    `read_feed` returns a client's raw rows, by file type, for some of its planned runs.
-    """
+class Ingestion:
+    """One named ingestion of a landing zone into a lake. It holds no state of its own; all that it knows is stored."""
 
-    def __init__(
-        self,
-        lake: Lake,
-        specs: FeedSpecs,
-        read_feed: Callable[[str, DataFrame], Inputs],
-        name: str,
-        transforms: Mapping[str, Transform] = TRANSFORMS,
-    ):
+    def __init__(self, lake: Lake, zone: LandingZone, name: str, transforms: Mapping[str, Transform] = TRANSFORMS):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+            raise ValueError(f"An ingestion's name becomes a folder name, which {name!r} cannot be")
         self.lake = lake
-        self.specs = specs
+        self.zone = zone
         self.name = name
-        self._read_feed = read_feed
-        self._transforms = {spec.client_id: transform_of(spec, transforms) for spec in specs}
+        self._transforms = {spec.client_id: transform_of(spec, transforms) for spec in zone.specs}
         self._plan = ParquetTable(lake.spark, f"{lake.root}/plans/{name}", PLANNED_RUN)
 
-    def is_planned(self) -> bool:
-        return filesystem.is_complete(self.lake.spark, self._plan.path)
-
-    def plan(self, batches: DataFrame) -> None:
-        """Report the failed ones among the assessed `batches`, and store which of the others have to run."""
-        if self.is_planned():
-            raise ValueError(f"The lake already holds a plan named {self.name!r}")
-        with cached(batches):
-            self.lake.notify(offending_files(batches), F.col("batch_status"), "source_object", "detail")
-            self._plan.overwrite(planned_runs(batches, self.lake.ledger.entries(), self.specs))
+    def plan(
+        self,
+        announced: DataFrame | None = None,
+        entries: DataFrame | None = None,
+        match: str = "substring",
+        lenient_headers: bool = False,
+    ) -> Self:
+        """Report the batches that fail their checks and store which others have to run, unless a plan is stored.
+
+        With `announced`, only batches that have one of its `object_key`s as an input are considered. They are judged
+        against the ledger `entries`, by default the lake's.
+        """
+        if self._is_planned():
+            return self
+        batches = assess_batches(self.zone.files(announced), self.zone.specs, match, lenient_headers)
+        entries = self.lake.ledger.entries() if entries is None else entries
+        with materialized(batches) as assessed:
+            due = assessed if announced is None else batches_with_input(assessed, announced)
+            run_together(
+                self.lake.spark,
+                lambda: report_failed_batches(self.lake, assessed),
+                lambda: self._plan.overwrite(planned_runs(due, entries, self.zone.specs)),
+            )
+        filesystem.make_marker(self.lake.spark, f"{self._plan.path}/_PLANNED")
+        return self
 
     def planned(self) -> DataFrame:
-        if not self.is_planned():
+        if not self._is_planned():
             raise ValueError(f"The lake holds no plan named {self.name!r}")
         return self._plan.read()
 
@@ -68,44 +82,57 @@ class Ingestion:
         uncommitted = self.lake.ledger.uncommitted(ledger_entries_of(planned))
         return join_on(planned, uncommitted.select(*BATCH), BATCH, "left_semi")
 
-    def run(self, runs: DataFrame | None = None) -> bool:
-        """Load and commit the given planned runs, by default all that are pending. False if there are none."""
-        with cached(self.pending() if runs is None else runs) as due:
-            if has_runs := self.load(due):
-                self.commit(due)
-        return has_runs
-
-    def load(self, runs: DataFrame) -> bool:
-        """Write the snapshots, curated facts, rejects and gold rows of planned runs. False if there are none."""
-        client_ids = runs.agg(F.collect_set("client_id")).first()[0]
-        if not client_ids:
-            return False
-        outputs = run_together(self.lake.spark, *(partial(self._transform, client, runs) for client in client_ids))
-        merge = partial(self.lake.gold.load_in_any_order, date_clients=self.specs.date_clients)
-        publish(self.lake, FeedOutput.union(outputs).of_runs(runs), merge)
-        return True
+    def run(self, wave_batches: int = WAVE_BATCHES) -> int:
+        """Load and commit all pending runs, oldest first, and return their number."""
+        done = 0
+        while True:
+            with materialized(self.pending().orderBy("batch_id", "client_id").limit(wave_batches)) as wave:
+                if loaded := self.load(wave):
+                    self.commit(wave)
+            done += loaded
+            if loaded < wave_batches:
+                return done
+
+    def load(self, runs: DataFrame) -> int:
+        """Write the snapshots, curated facts, rejects and gold rows of planned runs, and return their number."""
+        runs_per_client = dict(runs.groupBy("client_id").count().collect())
+        if runs_per_client:
+            steps = (partial(self._transform, client_id, runs) for client_id in runs_per_client)
+            output = FeedOutput.union(run_together(self.lake.spark, *steps)).of_runs(runs)
+            merge = partial(self.lake.gold.load_in_any_order, date_clients=self.zone.specs.date_clients)
+            publish(self.lake, output, merge)
+        return sum(runs_per_client.values())
 
     def commit(self, runs: DataFrame) -> None:
         """Record loaded runs in the ledger."""
         self.lake.ledger.commit(ledger_entries_of(runs))
 
+    def _is_planned(self) -> bool:
+        return filesystem.exists(self.lake.spark, f"{self._plan.path}/_PLANNED")
+
     def _transform(self, client_id: str, runs: DataFrame) -> FeedOutput:
-        inputs = self._read_feed(client_id, runs.where(F.col("client_id") == client_id))
+        inputs = self.zone.feed(client_id, runs.where(F.col("client_id") == client_id))
         return FeedOutput.of(client_id, self._transforms[client_id], inputs)
 
 
+def report_failed_batches(lake: Lake, batches: DataFrame) -> None:
+    """Leave a notice that names the offending file for each assessed batch that fails."""
+    lake.notify(offending_files(batches), F.col("batch_status"), "source_object", "detail")
+
+
 def ingestion_totals(lake: Lake, specs: FeedSpecs) -> DataFrame:
     """Per configured client, what ingestions have left in the lake's ledger, history, quarantine and gold tables."""
+
+    def per_client(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.groupBy("client_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+
     committed = lake.ledger.entries().where(F.isnotnull("batch_id"))
-    figures = [
-        committed.groupBy("client_id").agg(
-            F.count_distinct("batch_id").alias("committed_batches"), F.count("*").alias("ledger_rows")
-        ),
-        lake.curated.read().groupBy("client_id").agg(F.count("*").alias("curated_rows")),
-        lake.quarantine.read().groupBy("client_id").agg(F.count("*").alias("quarantined_rows")),
-        lake.gold.read().groupBy("client_id").agg(F.count("*").alias("gold_rows"), F.sum("revenue").alias("gold_revenue")),
-    ]
     totals = lake.spark.range(1).select(F.explode(F.lit(specs.client_ids).cast("array<string>")).alias("client_id"))
-    for per_client in figures:
-        totals = totals.join(per_client, "client_id", "left")
+    for figures in (
+        per_client(committed, committed_batches=F.count_distinct("batch_id"), ledger_rows=F.count("*")),
+        per_client(lake.curated.read(), curated_rows=F.count("*")),
+        per_client(lake.quarantine.read(), quarantined_rows=F.count("*")),
+        per_client(lake.gold.read(), gold_rows=F.count("*"), gold_revenue=F.sum("revenue")),
+    ):
+        totals = totals.join(figures, "client_id", "left")
     return totals.fillna(0)

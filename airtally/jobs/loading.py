@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.facts import is_too_wide, target_table
 from airtally.operators.joins import join_on
-from airtally.operators.merge import RUN, failed_runs, is_too_wide, target_table
-from airtally.session import cached, run_together
+from airtally.operators.merge import RUN, failed_runs
+from airtally.session import run_together
 from airtally.specs import FeedSpecs
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import materialized
 
 LOADED = "loaded"
 SKIPPED_NO_ROWS = "skipped_no_load_rows"
@@ -38,13 +40,12 @@ def load_staged(lake: Lake, staged: DataFrame, date_clients: Sequence[str]) -> b
 
     Returns whether any run was loaded.
     """
-    with cached(failed_runs(staged)) as failed:
-        failed.count()
-        detail = F.format_string("%d rows exceed a column width", "too_wide_rows")
+    with materialized(failed_runs(staged)) as failed:
+        detail = F.format_string("%d rows of run %d exceed a column width", "too_wide_rows", "run_no")
         loaded, _ = run_together(
             lake.spark,
             lambda: lake.gold.load(join_on(staged, failed, RUN, "left_anti"), date_clients),
-            lambda: lake.notify(failed, VALUE_TOO_WIDE, F.format_string("run %d", "run_no"), detail),
+            lambda: lake.notify(failed, VALUE_TOO_WIDE, "run_id", detail),
         )
     return bool(loaded)
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from airtally.feeds import alpha
 from airtally.feeds.runs import batch_of_run, unpack_cells
 from airtally.functions.measures import sales_ratios
+from airtally.operators.joins import join_on
 from airtally.operators.ordered import with_next_mark
 from airtally.operators.rows import rollup
 from airtally.schemas import QUARANTINE
-from airtally.session import checkpointed
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import checkpointed
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
@@ -49,5 +50,5 @@ def release_orders(lake: Lake, listed_codes: DataFrame, client_id: str = "alpha"
     lake.recovered.replace(facts.withColumns({**sales_ratios(), "run_id": release_id}))
 
     changed_runs = released.select("client_id", "run_id").distinct()
-    still_failing = orders.where(F.isnull("released_by")).join(changed_runs, changed_runs.columns, "left_semi")
+    still_failing = join_on(orders.where(F.isnull("released_by")), changed_runs, changed_runs.columns, "left_semi")
     lake.quarantine.replace(still_failing, changed_runs)

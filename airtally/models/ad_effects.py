@@ -1,14 +1,16 @@
 """Least-squares models of what ads do for orders: one per show, and one per code."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.facts import is_ad
 from airtally.functions.measures import is_positive, total
 from airtally.functions.text import clean_key, is_filled, is_real_code
-from airtally.operators.rows import first_per_group
-from airtally.reporting.attribution import is_ad
+from airtally.schemas import ddl
 
 DECAYS = tuple(tenths / 10 for tenths in range(10))
 
@@ -18,8 +20,14 @@ _MIN_STOCK_SPREAD = 0.001
 # Squared errors that differ by less than this share count as equal, and the smaller decay wins.
 _TIE_SHARE = 1e-9
 
-# An unexplained share of the variance below this is floating-point noise around a perfect fit.
-_PERFECT_FIT = 1e-13
+# Around a perfect fit, errors below this share of the squared orders are floating-point noise and also count as equal.
+_NOISE_SHARE = 1e-24
+
+_CARRYOVER_FIT = {
+    "discount_code": "string",
+    "observed_days": "bigint",
+    **dict.fromkeys(("decay", "base_orders", "lift", "rmse"), "double"),
+}
 
 
 def _spread(value: str) -> Column:
@@ -48,53 +56,48 @@ def fit_response(gold: DataFrame, min_days: int = 7) -> DataFrame:
 def fit_carryover(gold: DataFrame, decays: Sequence[float] = DECAYS, min_days: int = 28) -> DataFrame:
     """Per code, the daily `decay` of its ad stock under which a straight line explains the clients' orders best.
 
-    A day's ad stock is that day's thousands of impressions plus `decay` times the stock of the day before.
+    A day's ad stock is that day's thousands of impressions plus `decay` times the stock of the day before. Spark
+    reduces each code to one entry per calendar day; that recurrence then runs in NumPy, for all decays at once.
     """
-    fits = (
-        _ad_stocks(_calendars(gold, min_days), decays)
-        .where(F.isnotnull("orders"))
-        .groupBy("discount_code", "decay")
-        .agg(
-            F.count("*").alias("observed_days"),
-            F.regr_intercept("orders", "stock").alias("base_orders"),
-            F.regr_slope("orders", "stock").alias("lift"),
-            F.var_pop("orders").alias("variance"),
-            (1 - F.regr_r2("orders", "stock")).alias("unexplained"),
-            _spread("stock").alias("spread"),
-        )
-        .where(F.col("spread") > _MIN_STOCK_SPREAD)
-    )
-    mean_error = F.when(F.col("unexplained") > _PERFECT_FIT, F.col("unexplained") * F.col("variance")).otherwise(0.0)
-    scored = fits.withColumn("error", mean_error).withColumn("least", F.min("error").over(Window.partitionBy("discount_code")))
-    best = first_per_group(scored.where(F.col("error") <= F.col("least") * (1 + _TIE_SHARE)), ["discount_code"], ["decay"])
-    return best.select("discount_code", "observed_days", "decay", "base_orders", "lift", F.sqrt("error").alias("rmse"))
+    tried = np.sort(np.array(decays, dtype=float))
+
+    def best_fit(day_nos: np.ndarray, aired: np.ndarray, orders: np.ndarray) -> tuple | None:
+        kept = tried ** np.diff(day_nos)[:, None]
+        stocks = np.tile(aired[:, None], len(tried))
+        for day in range(np.argmax(aired != 0), len(kept)):
+            stocks[day + 1] += stocks[day] * kept[day]
+
+        sold = ~np.isnan(orders)
+        usable = np.ptp(stocks[sold], axis=0) > _MIN_STOCK_SPREAD
+        if not usable.any():
+            return None
+        x, y = stocks[sold][:, usable], orders[sold]
+        dx, dy = x - x.mean(axis=0), y - y.mean()
+        lifts = dy @ dx / (dx**2).sum(axis=0)
+        errors = ((dy[:, None] - lifts * dx) ** 2).mean(axis=0)
+        best = np.argmax(errors <= errors.min() * (1 + _TIE_SHARE) + _NOISE_SHARE * (y**2).mean())
+        return len(y), tried[usable][best], y.mean() - lifts[best] * x[:, best].mean(), lifts[best], errors[best] ** 0.5
+
+    def fit_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = [(code, *fit) for code, *days in batch.itertuples(index=False) if (fit := best_fit(*days))]
+            yield pd.DataFrame(fits, columns=list(_CARRYOVER_FIT))
+
+    return _calendars(gold, min_days).mapInPandas(fit_codes, ddl(_CARRYOVER_FIT))
 
 
 def _calendars(gold: DataFrame, min_days: int) -> DataFrame:
-    """Per advertised code with enough selling days, its `days` in order. The list has one entry per calendar day."""
+    """Per advertised code with enough selling days: its days, their thousands of impressions and their orders."""
     daily = (
         gold.where(is_real_code("discount_code"))
         .groupBy("discount_code", F.unix_date("fact_date").alias("day_no"))
         .agg(
-            (total("impressions", where=is_ad()) / 1000).alias("stock"),
+            (total("impressions", where=is_ad()) / 1000).alias("aired"),
             F.sum(F.when(~is_ad(), F.col("order_count"))).alias("orders"),
         )
     )
     codes = daily.groupBy("discount_code").agg(
-        F.sort_array(F.collect_list(F.struct("day_no", "stock", "orders"))).alias("days"),
-        ((F.count("orders") >= min_days) & F.bool_or(F.col("stock") != 0)).alias("can_be_fitted"),
+        F.sort_array(F.collect_list(F.struct("day_no", "aired", "orders"))).alias("days"),
+        ((F.count("orders") >= min_days) & F.bool_or(F.col("aired") != 0)).alias("can_be_fitted"),
     )
-    return codes.where("can_be_fitted")
-
-
-def _ad_stocks(calendars: DataFrame, decays: Sequence[float]) -> DataFrame:
-    """One row per code, decay and day, with the stock carried forward from day to day."""
-
-    def carry(done: Column, day: Column) -> Column:
-        before = F.try_element_at(done, F.lit(-1))
-        left_over = F.coalesce(before["stock"] * F.pow("decay", day["day_no"] - before["day_no"]), F.lit(0.0))
-        return F.array_append(done, day.withField("stock", day["stock"] + left_over))
-
-    nothing = F.array().cast("array<struct<day_no: int, stock: double, orders: double>>")
-    tried = calendars.withColumn("decay", F.explode(F.lit([float(decay) for decay in decays])))
-    return tried.select("discount_code", "decay", F.inline(F.aggregate("days", nothing, carry)))
+    return codes.where("can_be_fitted").select("discount_code", "days.day_no", "days.aired", "days.orders")

@@ -1,7 +1,8 @@
-"""A short forecast of each code's daily revenue: the code's level times its client's weekday factor.
+"""A short forecast of each code's daily revenue, as the code's own level times a factor for the day.
 
-Revenue has spikes and refunds, so the level is a median. Ads lift a code's sales while they air, so the level is
-taken from the days that are like the last known one: on air if that was, and off air otherwise.
+Weekdays and ad seasons move all codes together, so a day's factor is learned from all series at once, and a coming
+day takes the factor of the same weekday in the last known week. Revenue has spikes and refunds, so a series' level is
+a median.
 """
 
 from datetime import date, timedelta
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import days_between
+from airtally.functions.facts import is_ad
 from airtally.functions.measures import ratio, total
 from airtally.functions.text import is_filled
 from airtally.operators.joins import join_on
-from airtally.reporting.attribution import is_ad
-from airtally.session import checkpointed
+from airtally.storage.scratch import checkpointed
 
 SERIES = ("client_id", "discount_code")
 
@@ -24,13 +25,7 @@ HISTORY_DAYS = 112
 RECENT_DAYS = 28
 MIN_RECENT_VALUES = 14
 
-# A code is on air on the day of an ad and for this many days after.
-_AFTERGLOW_DAYS = 2
-
-# With fewer like days than this, the level comes from all days.
-_MIN_LIKE_DAYS = 7
-
-# One day counts towards a weekday factor as at least this fraction of its series' median, and at most the inverse.
+# A value counts towards its day's factor as at least this fraction of its series' median, and at most the inverse.
 _FACTOR_FLOOR = 0.4
 
 
@@ -39,55 +34,45 @@ def forecast_revenue(gold: DataFrame, last_known: date, horizon_days: int = 7) -
 
     Beside each prediction stand the series' recent mean, as `baseline_revenue`, and its `actual_revenue` if known.
     """
-    first_day, last_day = last_known - timedelta(HISTORY_DAYS - 1), last_known + timedelta(horizon_days)
-    facts = gold.where(is_filled("discount_code") & F.col("fact_date").between(first_day, last_day))
-    daily = checkpointed(facts.where(~is_ad()).groupBy(*SERIES, "fact_date").agg(total("revenue").alias("revenue")))
-    is_known = F.col("fact_date") <= F.lit(last_known)
-    factors = checkpointed(_weekday_factors(daily.where(is_known)))
-    levels = _levels(_with_factor(daily.where(is_known), factors), facts.where(is_ad() & is_known), last_known)
-
-    ahead = levels.withColumn("fact_date", days_between(F.lit(last_known + timedelta(1)), F.lit(last_day)))
-    return join_on(_with_factor(ahead, factors), daily.where(~is_known), [*SERIES, "fact_date"], "left").select(
-        *SERIES,
-        F.col("fact_date").alias("forecast_date"),
-        F.greatest(F.round(F.col("level") * F.col("factor"), 2), F.lit(0.0)).alias("predicted_revenue"),
-        "baseline_revenue",
-        F.col("revenue").alias("actual_revenue"),
+
+    def daily(first_day: date, last_day: date) -> DataFrame:
+        sales = gold.where(~is_ad() & is_filled("discount_code") & F.col("fact_date").between(first_day, last_day))
+        return sales.groupBy(*SERIES, "fact_date").agg(total("revenue").alias("revenue"))
+
+    history = daily(last_known - timedelta(HISTORY_DAYS - 1), last_known)
+    horizon = last_known + timedelta(1), last_known + timedelta(horizon_days)
+    # There is at most one factor for each of the HISTORY_DAYS.
+    factors = F.broadcast(checkpointed(_day_factors(history)))
+    levels = _levels(history.join(factors, "fact_date", "left").fillna({"factor": 1.0}), last_known)
+
+    same_weekday = F.date_sub(F.lit(last_known), F.pmod(F.datediff(F.lit(last_known), "forecast_date"), 7))
+    ahead = (
+        levels.withColumn("forecast_date", days_between(*map(F.lit, horizon)))
+        .withColumn("fact_date", same_weekday)
+        .join(factors, "fact_date", "left")
+        .fillna({"factor": 1.0})
+    )
+    actual = daily(*horizon).withColumnsRenamed({"fact_date": "forecast_date", "revenue": "actual_revenue"})
+    predicted = F.greatest(F.round(F.col("level") * F.col("factor"), 2), F.lit(0.0))
+    return join_on(ahead, actual, [*SERIES, "forecast_date"], "left").select(
+        *SERIES, "forecast_date", predicted.alias("predicted_revenue"), "baseline_revenue", "actual_revenue"
     )
 
 
-def _weekday_factors(history: DataFrame) -> DataFrame:
-    """Per client and weekday, how a day's revenue typically compares with the median of its series."""
+def _day_factors(history: DataFrame) -> DataFrame:
+    """Per day, how a series' revenue on it typically compares with that series' median."""
     relative = ratio("revenue", F.median("revenue").over(Window.partitionBy(*SERIES)))
     bounded = F.least(F.greatest("relative", F.lit(_FACTOR_FLOOR)), F.lit(1 / _FACTOR_FLOOR))
-    return (
-        history.withColumn("relative", relative)
-        .dropna(subset="relative")
-        .groupBy("client_id", F.weekday("fact_date").alias("weekday"))
-        .agg(F.round(F.avg(bounded), 6).alias("factor"))
-    )
-
+    compared = history.withColumn("relative", relative).dropna(subset="relative")
+    return compared.groupBy("fact_date").agg(F.round(F.avg(bounded), 6).alias("factor"))
 
-def _with_factor(days: DataFrame, factors: DataFrame) -> DataFrame:
-    dated = days.withColumn("weekday", F.weekday("fact_date"))
-    return join_on(dated, factors, ["client_id", "weekday"], "left").fillna({"factor": 1.0})
 
-
-def _levels(history: DataFrame, ad_facts: DataFrame, last_known: date) -> DataFrame:
+def _levels(history: DataFrame, last_known: date) -> DataFrame:
     """The `level` and `baseline_revenue` of each active series."""
-    air_days = (
-        ad_facts.where(F.col("impressions") > 0)
-        .select("discount_code", days_between("fact_date", F.date_add("fact_date", _AFTERGLOW_DAYS)).alias("day"))
-        .groupBy("discount_code")
-        .agg(F.collect_set("day").alias("air_days"))
-    )
-    is_alike = F.equal_null(F.array_contains("air_days", F.col("fact_date")), F.array_contains("air_days", last_known))
-    plain = F.col("revenue") / F.col("factor")
     recent = F.when(F.col("fact_date") > F.lit(last_known - timedelta(RECENT_DAYS)), F.col("revenue"))
-    level = F.when(F.count_if(is_alike) >= _MIN_LIKE_DAYS, F.median(F.when(is_alike, plain))).otherwise(F.median(plain))
-    series = (
-        join_on(history, air_days, ["discount_code"], "left")
-        .groupBy(*SERIES)
-        .agg(level.alias("level"), F.avg(recent).alias("baseline_revenue"), F.count(recent).alias("recent_values"))
+    series = history.groupBy(*SERIES).agg(
+        F.median(F.col("revenue") / F.col("factor")).alias("level"),
+        F.avg(recent).alias("baseline_revenue"),
+        F.count(recent).alias("recent_values"),
     )
     return series.where(F.col("recent_values") >= MIN_RECENT_VALUES)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.sampling import exponential_draw
-from airtally.session import checkpointed
+from airtally.storage.scratch import checkpointed
 
 Centre = Sequence[float]
 
@@ -20,7 +20,9 @@ _MAX_STEPS = 500
 _PLACES = 12
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], k: int, start: Column, tolerance: float = 0.004) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, features: Sequence[str], k: int, start: Column, tolerance: float = 0.004
+) -> DataFrame:
     """Add `cluster_no`, from 0, by refining the at most `k` groups that `start` puts the rows in.
 
     No step raises the summed squared distance, so the result is at least as tight as `start`. It ends once no centre

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import join_on
-from airtally.session import checkpointed
+from airtally.storage.scratch import checkpointed
 
 CHUNK_LINKS = 200_000
 

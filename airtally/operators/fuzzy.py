@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import first_per_group, union_all
-from airtally.session import checkpointed
+from airtally.storage.scratch import checkpointed
 
 MAX_EDITS = 2
 

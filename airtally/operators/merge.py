@@ -6,16 +6,14 @@ one rule, which takes one join: each unit keeps the rows of the last run that ha
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.facts import is_too_wide
 from airtally.functions.text import or_empty
 from airtally.operators.joins import join_on
 from airtally.operators.rows import union_all
-from airtally.schemas import AD_CLIENT, AD_TABLE, GOLD_WIDTHS, UPLOADS_TABLE
 
 RUN = ("client_id", "run_no")
 UNIT = ("client_id", "fact_date", "unit_code", "unit_show")
@@ -54,20 +52,10 @@ def merge_late_runs(existing: DataFrame, staged: DataFrame, date_clients: Sequen
     return _keep_highest_rank(both.withColumn("_rank", rank), date_clients).drop("_staged")
 
 
-def target_table() -> Column:
-    """The gold table that holds the facts of a row's client."""
-    return F.when(F.col("client_id") == AD_CLIENT, AD_TABLE).otherwise(UPLOADS_TABLE)
-
-
-def is_too_wide() -> Column:
-    """Whether a fact holds a value longer than its gold column. Null always fits."""
-    overflows = (F.octet_length(name) > width for name, width in GOLD_WIDTHS.items())
-    return F.coalesce(reduce(or_, overflows), F.lit(False))
-
-
 def failed_runs(staged: DataFrame) -> DataFrame:
-    """The runs that cannot be loaded, each with its number of `too_wide_rows`."""
-    return staged.where(is_too_wide()).groupBy(*RUN).agg(F.count("*").alias("too_wide_rows"))
+    """The runs that cannot be loaded, each with its `run_id` and its number of `too_wide_rows`."""
+    too_wide = staged.where(is_too_wide()).groupBy(*RUN)
+    return too_wide.agg(F.min("run_id").alias("run_id"), F.count("*").alias("too_wide_rows"))
 
 
 def loadable_runs(staged: DataFrame) -> DataFrame:

@@ -40,3 +40,13 @@ def fact_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days whose revenue is far from a code's usual level, as after a misread amount or a double load."""
     return gold.revenue_outliers(Tables(spark, data_dir)["gold_facts"])
+
+
+def repeated_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fact keys that gold holds more than once, and that reports therefore count more than once."""
+    return gold.repeated_keys(Tables(spark, data_dir)["gold_facts"])
+
+
+def overlong_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the values that are too long for gold and so keep their whole run from loading."""
+    return restatements.overlong_values(Tables(spark, data_dir)["staged_facts"])

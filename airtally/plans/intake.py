@@ -7,8 +7,10 @@ from airtally.audits import landing
 from airtally.intake import backfill, batches, ledger, notifications, rebuild
 from airtally.intake.batches import BATCH
 from airtally.jobs.dispatch import dispatch
+from airtally.jobs.ingestion import report_failed_batches
 from airtally.sources.tables import Tables
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import checkpointed
 
 
 def _assessed(tables: Tables) -> DataFrame:
@@ -69,8 +71,8 @@ def header_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every batch whether it is complete and well-formed, and leave a notice for each that fails."""
-    assessed = _assessed(Tables(spark, data_dir))
-    Lake.scratch(spark).notify(batches.offending_files(assessed), F.col("batch_status"), "source_object", "detail")
+    assessed = checkpointed(_assessed(Tables(spark, data_dir)))
+    report_failed_batches(Lake.scratch(spark), assessed)
     return assessed.select(
         *BATCH,
         "batch_status",
@@ -136,3 +138,14 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per client and day how long arrived files wait until the ledger records them."""
     tables = Tables(spark, data_dir)
     return landing.commit_latency(_arrivals(tables), tables["ledger_entries"])
+
+
+def failed_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the files that clients have to deliver again, because their batch fails on them."""
+    return batches.offending_files(_assessed(Tables(spark, data_dir)))
+
+
+def stranded_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find complete folders that file-by-file deduplication never runs, because their last file came unchanged."""
+    tables = Tables(spark, data_dir)
+    return landing.stranded_folders(rebuild.replay_arrivals(_arrivals(tables), tables.specs))

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.intake.batches import assess_batches
+from airtally.feeds import ads
+from airtally.functions.facts import is_ad
 from airtally.jobs import ad_pulls, loading
 from airtally.jobs.ingestion import Ingestion, ingestion_totals
 from airtally.operators.merge import merge_runs
-from airtally.reporting.attribution import is_ad
 from airtally.schemas import AD_CLIENT, FACT_KEY, FACT_WITHOUT_RATIOS, MEASURES
 from airtally.session import run_together
 from airtally.sources.tables import Tables
@@ -30,14 +30,6 @@ def lake_with_history(tables: Tables) -> Lake:
     return lake
 
 
-def planned_ingestion(tables: Tables, lake: Lake, name: str = "backfill") -> Ingestion:
-    """The ingestion of the tables' landing zone into a lake. It is planned now, unless the lake holds its plan."""
-    ingestion = Ingestion(lake, tables.specs, tables.feed, name)
-    if not ingestion.is_planned():
-        ingestion.plan(assess_batches(tables["landing_files"], tables.specs))
-    return ingestion
-
-
 def gold_by_batch(lake: Lake) -> DataFrame:
     """Every stored gold row with the batch that loaded it; null for a row that was there before."""
     return lake.gold.read().select(*FACT_KEY, *MEASURES, F.col("run_no").alias("batch_id"))
@@ -47,7 +39,7 @@ def ingest_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all ready, unprocessed batches, merge their facts into gold, and commit the ledger."""
     tables = Tables(spark, data_dir)
     lake = lake_with_history(tables)
-    planned_ingestion(tables, lake).run()
+    Ingestion(lake, tables, "backfill").plan().run()
     return gold_by_batch(lake)
 
 
@@ -56,17 +48,17 @@ def resume_ingest_after_stop(
 ) -> DataFrame:
     """Rehearse recovery: stop an ingestion between the gold merge and the ledger commit, then finish it.
 
-    The first attempt commits the oldest `committed_share` of the plan and loads on as far as `loaded_share`. The
+    The first attempt loads the oldest `loaded_share` of the plan but commits only as far as `committed_share`. The
     second knows only the lake's folder. The totals returned equal those of an unbroken ingestion.
     """
     tables = Tables(spark, data_dir)
-    first = planned_ingestion(tables, lake_with_history(tables))
+    first = Ingestion(lake_with_history(tables), tables, "backfill").plan()
     if cuts := first.planned().approxQuantile("batch_id", [committed_share, loaded_share], 0.01):
-        committed, loaded = (F.col("batch_id") <= cut for cut in cuts)
-        first.run(first.planned().where(committed))
-        first.load(first.planned().where(loaded & ~committed))
+        committed, loaded = (first.planned().where(F.col("batch_id") <= cut) for cut in sorted(cuts))
+        first.load(loaded)
+        first.commit(committed)
 
-    second = planned_ingestion(tables, Lake(spark, first.lake.root))
+    second = Ingestion(Lake(spark, first.lake.root), tables, first.name)
     second.run()
     return ingestion_totals(second.lake, tables.specs)
 
@@ -131,7 +123,7 @@ def daily_ad_pull(spark: SparkSession, data_dir: str, year: int = PULL_YEAR, loo
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
     lake.gold.import_facts(tables["gold_facts"].where(is_ad()))
     requests = ad_pulls.pull_requests(spark, date(year, 1, 1), date(year, 12, 31), [look_back])
-    ad_pulls.pull_ads(lake, tables["ad_rows"], requests, tables.main_input(AD_CLIENT))
+    ad_pulls.pull_ads(lake, ads.dated_spots(tables["ad_rows"]), requests, tables.main_input(AD_CLIENT))
     return lake.gold.read().select(
         *("fact_date", "discount_code", "show_name", "revenue", "order_count", "impressions"),
         ad_pulls.pulled_on().alias("pulled_on"),
@@ -143,4 +135,4 @@ def ad_lookback_windows(
 ) -> DataFrame:
     """Work out each day's look-back window and how much ad data a pull of it would fetch."""
     requests = ad_pulls.pull_requests(spark, date(year, 1, 1), date(year, 12, 31), look_backs)
-    return ad_pulls.window_volumes(Tables(spark, data_dir)["ad_rows"], requests)
+    return ad_pulls.window_volumes(ads.dated_spots(Tables(spark, data_dir)["ad_rows"]), requests)

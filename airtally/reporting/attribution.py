@@ -1,25 +1,21 @@
 """Relating what clients sold to the ads that aired. Promo codes are the only link between the two."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import days_between
+from airtally.functions.facts import is_ad
 from airtally.functions.measures import ratio, total
 from airtally.functions.text import clean_key, is_filled, is_real_code
 from airtally.operators.components import connected_components
 from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import first_that_applies, rollup
-from airtally.schemas import AD_CLIENT
 
 # Shows and codes are nodes of one graph. Their prefixes keep them apart and sort every show before every code.
 _SHOW_NODE = "1"
 _CODE_NODE = "2"
 
 
-def is_ad() -> Column:
-    return F.col("client_id") == AD_CLIENT
-
-
 def ads_beside_sales(gold: DataFrame) -> DataFrame:
     """Per day and code, the ad delivery and the sales of all clients. One aggregate, so nothing is multiplied."""
     coverage = first_that_applies({"ads_only": F.bool_and(is_ad()), "both": F.bool_or(is_ad())}, otherwise="sales_only")
@@ -50,7 +46,8 @@ def credit_shows(gold: DataFrame, window_days: int = 7) -> DataFrame:
     airings = rollup(named, [*code_day, "show_key"], ["impressions"])
 
     days_reached = days_between("fact_date", F.date_add("fact_date", window_days - 1))
-    reach = rollup(rollup(named, code_day, ["impressions"]).withColumn("fact_date", days_reached), code_day, ["impressions"])
+    per_code = rollup(named, code_day, ["impressions"])
+    reach = rollup(per_code.withColumn("fact_date", days_reached), code_day, ["impressions"])
     sales = (
         gold.where(~is_ad())
         .groupBy("client_id", *code_day)
@@ -67,7 +64,8 @@ def credit_shows(gold: DataFrame, window_days: int = 7) -> DataFrame:
         *((F.col(name) / F.coalesce("impressions", F.lit(1.0))).alias(name) for name in measures),
     )
     per_impression = rollup(handed_back, ["client_id", *code_day], measures)
-    credited = join_on(per_impression, airings, code_day, "left").fillna({"impressions": 1.0})
+    matched = join_on(per_impression, airings, code_day, "left")
+    credited = matched.where(F.isnotnull("show_key") | F.isnull("fact_date")).fillna({"impressions": 1.0})
     return rollup(credited, ["client_id", "show_key"], measures, weight="impressions")
 
 

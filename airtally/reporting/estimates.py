@@ -85,5 +85,8 @@ def active_codes(gold: DataFrame, span_days: int = 31) -> DataFrame:
         "client_id",
         "fact_date",
         F.sum("active_rows").over(span).alias("active_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(span)).alias(name) for name in ("active_codes", "active_shows")),
+        *(
+            F.hll_sketch_estimate(F.hll_union_agg(name).over(span)).alias(name)
+            for name in ("active_codes", "active_shows")
+        ),
     )

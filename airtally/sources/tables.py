@@ -50,16 +50,24 @@ class Tables:
     def specs(self) -> FeedSpecs:
         return FeedSpecs.from_table(self["feed_configs"])
 
-    def feed(self, client_id: str, batches: DataFrame | None = None) -> dict[str, DataFrame]:
-        """One client's raw rows by file type: of all batches, or of those whose `batch_id` is in `batches`."""
+    def files(self, near: DataFrame | None = None) -> DataFrame:
+        """The landing zone's listing: of all batches, or of those that hold an `object_key` of `near`."""
+        files = self["landing_files"]
+        if near is None:
+            return files
+        named = join_on(files, near.select("object_key").distinct(), ["object_key"], "left_semi")
+        return join_on(files, named.select("batch_id").distinct(), ["batch_id"], "left_semi")
+
+    def feed(self, client_id: str, runs: DataFrame | None = None) -> dict[str, DataFrame]:
+        """One client's raw rows by file type: of all batches, or of those whose `batch_id` is in `runs`."""
         inputs = {file_type: self[name] for file_type, name in FEED_TABLES[client_id].items()}
-        if batches is None:
+        if runs is None:
             return inputs
         # The range reaches the scans, which then skip the files of older and newer batches.
-        in_range = F.col("batch_id").between(*batches.agg(F.min("batch_id"), F.max("batch_id")).first())
+        in_range = F.col("batch_id").between(*runs.agg(F.min("batch_id"), F.max("batch_id")).first())
         inputs = {file_type: rows.where(in_range) for file_type, rows in inputs.items()}
         main_type = next(iter(inputs))
-        return {**inputs, main_type: join_on(inputs[main_type], batches.select("batch_id"), ["batch_id"], "left_semi")}
+        return {**inputs, main_type: join_on(inputs[main_type], runs.select("batch_id"), ["batch_id"], "left_semi")}
 
     def feeds(self, *client_ids: str) -> dict[str, dict[str, DataFrame]]:
         """`feed` for the named clients, or for all."""

@@ -5,6 +5,8 @@ import hashlib
 import io
 import re
 import sys
+from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
 
 from pyarrow import fs
@@ -29,12 +31,18 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
-def read_header(uri: str) -> list[str]:
-    """The first record of a UTF-8 CSV file, as written. Only the start of the file is read."""
+def read_records(uri: str) -> Iterator[list[str]]:
+    """The records of a UTF-8 CSV file, without blank lines, read only as far as they are asked for."""
     filesystem, path = locate(uri)
     with filesystem.open_input_stream(path) as stream:
         text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-        return next(filter(None, csv.reader(text)), [])
+        csv.field_size_limit(sys.maxsize)
+        yield from filter(None, csv.reader(text))
+
+
+def read_header(uri: str) -> list[str]:
+    with closing(read_records(uri)) as records:
+        return next(records, [])
 
 
 def digest(uri: str, head_bytes: int) -> tuple[str, str | None]:

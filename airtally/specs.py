@@ -3,11 +3,14 @@
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.dates import DATE_FORMATS
+
 # Settings are compiled into query plans as literals, so their number has to stay small.
 MAX_CLIENTS = 1_000
 
@@ -20,6 +23,23 @@ _SETTING_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class FeedOptions:
+    """Ways to read a client's rows differently. The audits show what each default costs.
+
+    `date_formats` and `single_comma` are those of `parse_date` and `parse_amount`. `distinct_crm` stops repeated CRM
+    keys from multiplying sales. `quarantine_unusable` rejects the beta sales that would otherwise just vanish.
+    """
+
+    date_formats: Sequence[str] = DATE_FORMATS
+    single_comma: str = "decimal"
+    distinct_crm: bool = False
+    quarantine_unusable: bool = False
+
+
+DEFAULT_OPTIONS = FeedOptions()
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     """One client.
@@ -36,6 +56,7 @@ class FeedSpec:
     required_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
     strategy: str = "upsert"
     transform: str | None = None
+    options: FeedOptions = DEFAULT_OPTIONS
 
     def __post_init__(self) -> None:
         for name in (self.client_id, *self.patterns):
@@ -63,7 +84,13 @@ class FeedSpecs:
     @classmethod
     def from_json(cls, text: str) -> Self:
         """Read a JSON list of objects with the fields of `FeedSpec`."""
-        return cls(FeedSpec(**settings) for settings in json.loads(text))
+        clients = json.loads(text)
+        return cls(FeedSpec(**{**client, "options": FeedOptions(**client.get("options", {}))}) for client in clients)
+
+    @classmethod
+    def built_in(cls) -> Self:
+        """The three sales clients and the ad feed, as `clients.json` describes them."""
+        return cls.from_json(Path(__file__).with_name("clients.json").read_text(encoding="utf-8"))
 
     @classmethod
     def from_table(cls, feed_configs: DataFrame) -> Self:

@@ -1,6 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer, on any storage that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,20 @@ def make_marker(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small settings file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small settings file that does not exist yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 class WorkFolder:
     """A folder under a name invented here. It is the only kind of folder that the library ever removes."""
 
@@ -52,5 +67,5 @@ class WorkFolder:
         self._filesystem, self._location = _locate(spark, self.path)
 
     def discard(self) -> None:
-        if not self._filesystem.delete(self._location, True):
+        if not self._filesystem.delete(self._location, True) and self._filesystem.exists(self._location):
             raise OSError(f"Could not remove the work folder {self.path}")

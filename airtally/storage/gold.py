@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.facts import target_table
 from airtally.functions.text import ColumnOrName, as_column
-from airtally.operators.merge import merge_late_runs, merge_runs, newest_runs, target_table
+from airtally.operators.merge import merge_late_runs, merge_runs, newest_runs
 from airtally.operators.rows import conform, union_all
 from airtally.schemas import AD_TABLE, GOLD, UPLOADS_TABLE
-from airtally.session import cached
 from airtally.storage.catalog import create_database, register_table
 from airtally.storage.parquet_table import ParquetTable, PartitionSizes
 
@@ -21,12 +21,10 @@ class GoldTables:
     """`fact_uploads` and `fact_adscribe`, side by side under one folder, so that one job can load both.
 
     Each is partitioned by client and `period`. A load rewrites only the periods that it has facts for, so choose a
-    shorter period as the tables grow.
+    shorter period as the tables grow. It reads the staged rows more than once, so these should be a stored table.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
         self.period = period
         schema = {"target_table": "string", **GOLD, "period_start": "date"}
         self.table = ParquetTable(spark, path, schema, ["target_table", "client_id", "period_start"], ["fact_date"])
@@ -76,11 +74,9 @@ class GoldTables:
 
     def _merge(self, staged: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame]) -> PartitionSizes:
         self.table.recover()
-        with cached(self._placed(staged.drop("loaded_at"))) as placed:
-            touched = self.table.partition_sizes(placed)
-            if touched:
-                stamped = placed.withColumn("loaded_at", F.current_timestamp())
-                self.table.replace_partitions(revise(self.table.read(touched), stamped))
+        placed = self._placed(staged.withColumn("loaded_at", F.current_timestamp()))
+        if touched := self.table.partition_sizes(placed):
+            self.table.replace_partitions(revise(self.table.read(touched), placed))
         return touched
 
     def _placed(self, facts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Everything that the jobs store, under one root folder."""
 
+import json
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,26 +10,37 @@ from airtally.functions.text import ColumnOrName, as_column
 from airtally.operators.joins import join_on
 from airtally.operators.rows import conform
 from airtally.schemas import NOTICE, QUARANTINE, RUN_FACT
-from airtally.session import scratch_folder
-from airtally.storage.gold import GoldTables
+from airtally.storage import filesystem
+from airtally.storage.gold import PERIODS, GoldTables
 from airtally.storage.ledger import LedgerStore
 from airtally.storage.parquet_table import ParquetTable
+from airtally.storage.scratch import scratch_folder
 from airtally.storage.silver import CuratedHistory, RunStore
 
+_LAYOUT_FILE = "layout.json"
+_DEFAULT_LAYOUT = {"run_buckets": 8, "gold_period": "month", "run_key": "run_id"}
+
 
 class Lake:
     """The output tables. One job at a time may write to a lake.
 
-    The options shape the folders, so keep them the same for the life of a lake: `run_buckets` folders per client
-    hold snapshots and rejects, gold is partitioned by `gold_period`, and `run_key` is the column that tells the runs
-    of a client apart in the snapshots and the curated history.
+    The options shape the folders of a new lake, which remembers them: `run_buckets` folders per client hold snapshots
+    and rejects, gold is partitioned by `gold_period`, and `run_key` is the column that tells the runs of a client
+    apart in the snapshots and the curated history.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, run_buckets: int = 8, gold_period: str = "month", run_key: str = "run_id"
+        self,
+        spark: SparkSession,
+        root: str,
+        run_buckets: int | None = None,
+        gold_period: str | None = None,
+        run_key: str | None = None,
     ):
         self.spark = spark
-        self.root = root = str(root).rstrip("/")
+        self.root = root = filesystem.full_uri(spark, str(root))
+        layout = self._layout(run_buckets=run_buckets, gold_period=gold_period, run_key=run_key)
+        run_buckets, gold_period, run_key = (layout[name] for name in _DEFAULT_LAYOUT)
         self.snapshots = RunStore(spark, f"{root}/silver/snapshots", RUN_FACT, run_buckets, run_key)
         self.curated = CuratedHistory(spark, f"{root}/silver/curated", run_key)
         self.quarantine = RunStore(spark, f"{root}/quarantine", QUARANTINE, run_buckets)
@@ -37,6 +49,13 @@ class Lake:
         self.ledger = LedgerStore(spark, f"{root}/ledger")
         self.notices = ParquetTable(spark, f"{root}/notices", NOTICE)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """Open a lake for reading. A mistyped root is an error here, and not a new lake that reports nothing."""
+        if not filesystem.exists(spark, f"{root}/{_LAYOUT_FILE}"):
+            raise ValueError(f"There is no lake at {root}")
+        return cls(spark, root)
+
     @classmethod
     def scratch(cls, spark: SparkSession, **options) -> Self:
         """A new, empty lake in the session's shared folder."""
@@ -47,3 +66,17 @@ class Lake:
         fields = {"kind": F.lit(kind), "subject": as_column(subject), "detail": as_column(detail)}
         notices = conform(rows.withColumns(fields), NOTICE).distinct()
         self.notices.append(join_on(notices, self.notices.read(), list(NOTICE), "left_anti"))
+
+    def _layout(self, **options) -> dict:
+        """The stored layout. Rows would be looked for in the wrong folders under another, so that is refused."""
+        chosen = {name: value for name, value in options.items() if value is not None}
+        path = f"{self.root}/{_LAYOUT_FILE}"
+        if not filesystem.exists(self.spark, path):
+            layout = {**_DEFAULT_LAYOUT, **chosen}
+            if layout["run_buckets"] < 1 or layout["gold_period"] not in PERIODS or layout["run_key"] not in RUN_FACT:
+                raise ValueError(f"Not a possible layout: {layout}")
+            filesystem.write_text(self.spark, path, json.dumps(layout))
+        stored = json.loads(filesystem.read_text(self.spark, path))
+        if not chosen.items() <= stored.items():
+            raise ValueError(f"The lake at {self.root} has the layout {stored}, not {chosen}")
+        return stored

@@ -10,9 +10,9 @@ from airtally.functions.text import or_empty
 from airtally.operators.joins import join_on
 from airtally.operators.rows import conform, union_all
 from airtally.schemas import RUN_FACT, Schema
-from airtally.session import cached
 from airtally.storage.catalog import register_table
 from airtally.storage.parquet_table import ParquetTable
+from airtally.storage.scratch import materialized
 
 CATALOG_PREFIX = "silver_"
 
@@ -53,7 +53,7 @@ class RunStore:
         if not held:
             self.table.append(rows)
             return
-        with cached(rows):
+        with materialized(rows) as rows, materialized(runs) as runs:
             kept = join_on(self._stored().where(self.table.within(held)), runs, runs.columns, "left_anti")
             revised = union_all(kept, rows.where(self.table.within(held)))
             # Spark only replaces a folder that receives a row, so one that is left empty gets a row without a run.

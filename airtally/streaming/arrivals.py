@@ -152,4 +152,5 @@ class StalledArrivals(StreamJob):
         state = first_that_applies(
             {"open": F.isnull("committed_at"), "late": waited > deadline // timedelta(microseconds=1)}
         )
-        return matched.where(F.greatest("trigger_no", "commit_trigger_no") == trigger_no).withColumn("arrival_state", state)
+        has_changed = F.greatest("trigger_no", "commit_trigger_no") == trigger_no
+        return matched.where(has_changed).withColumn("arrival_state", state)

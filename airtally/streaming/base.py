@@ -16,6 +16,8 @@ from airtally.schemas import Schema, ddl
 from airtally.storage import filesystem
 from airtally.storage.lake import Lake
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class KeyedTable:
     """A stored table with one row per key, which a stream updates at each trigger.
@@ -48,7 +50,8 @@ class KeyedTable:
     def _written(self, before: int | None) -> DataFrame:
         needed = []
         for trigger_no in sorted(map(int, filesystem.child_names(self.spark, self.path)), reverse=True):
-            if (before is None or trigger_no < before) and filesystem.is_complete(self.spark, f"{self.path}/{trigger_no}"):
+            is_wanted = before is None or trigger_no < before
+            if is_wanted and filesystem.is_complete(self.spark, f"{self.path}/{trigger_no}"):
                 needed.append(trigger_no)
                 if trigger_no % self.full_every == 0:
                     break
@@ -65,13 +68,15 @@ class StreamJob:
     """A streaming job whose checkpoints and tables lie in a lake. Starting it again resumes it.
 
     With `every`, an interval such as "1 minute", it keeps running. Without, it works off what has arrived and stops.
+    `state_partitions` is fixed at the first start and defaults to the session's number of shuffle partitions.
     """
 
     name: ClassVar[str]
 
-    def __init__(self, lake: Lake, every: str | None = None):
+    def __init__(self, lake: Lake, every: str | None = None, state_partitions: int | None = None):
         self.lake = lake
         self.folder = f"{lake.root}/streams/{self.name}"
+        self._state_partitions = state_partitions
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def _keyed_table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
@@ -92,4 +97,14 @@ class StreamJob:
         return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
 
     def _start(self, writer: DataStreamWriter, part: str) -> StreamingQuery:
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{part}").trigger(**self._trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{part}").trigger(**self._trigger)
+        if self._state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings when it starts, and has no option of its own for this one.
+        settings = self.lake.spark.conf
+        before = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self._state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, before)

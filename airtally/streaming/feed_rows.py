@@ -36,10 +36,11 @@ class AlphaFactStream(StreamJob):
         inputs = {"orders": orders, "codes": codes}
         accepted = filter_parsed(alpha.screen(inputs), F.isnull("reason"))
         facts = rollup(accepted, list(self._KEY), ["revenue", "order_count"]).withColumns(sales_ratios())
-        output = FeedOutput.of(client_id, alpha.TRANSFORM, inputs).with_lineage(batch_run_id("client_id"), F.lit(source))
+        output = FeedOutput.of(client_id, alpha.TRANSFORM, inputs)
+        rejects = output.with_lineage(batch_run_id("client_id"), F.lit(source)).rejects
         return [
             self._on_each_trigger(facts, self.facts.update, "update"),
-            self._append_to(conform(output.rejects, QUARANTINE), "quarantine"),
+            self._append_to(conform(rejects, QUARANTINE), "quarantine"),
         ]
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.intake.batches import BATCH
 from airtally.intake.notifications import announced_files
 from airtally.jobs.ingestion import Ingestion
-from airtally.operators.joins import join_on
+from airtally.sources.landing_zone import LandingZone
 from airtally.storage import filesystem
 from airtally.storage.parquet_table import ParquetTable
+from airtally.storage.scratch import materialized
 from airtally.streaming.base import StreamJob
 
 
@@ -58,17 +58,22 @@ class GoldLoadStream(StreamJob):
 
 
 class RestatementStream(StreamJob):
-    """Runs each batch of a planned ingestion as soon as one of its input files is announced."""
+    """Event-driven ingestion: checks, transforms and merges each batch once one of its inputs is announced."""
 
     name = "restatement"
 
-    def start(self, notifications: DataFrame, ingestion: Ingestion) -> list[StreamingQuery]:
+    def start(self, notifications: DataFrame, zone: LandingZone, **planning) -> list[StreamingQuery]:
+        """`planning` goes to `Ingestion.plan`.
+
+        By default a batch is skipped if its files were already loaded as another batch, which depends on the order of
+        the announcements. To rule that out, pass the ledger as it stood at the first start as `entries`.
+        """
         keys = announced_files(notifications).select("object_key")
-        return [self._on_each_trigger(keys, lambda announced, _: self.ingest(announced, ingestion), "append")]
-
-    @staticmethod
-    def ingest(announced: DataFrame, ingestion: Ingestion) -> None:
-        """One trigger. Of the announced batches it runs those that are ready and that the ledger does not yet hold."""
-        inputs = ingestion.planned().select(*BATCH, F.explode("inputs.object_key").alias("object_key"))
-        batches = join_on(inputs, announced.distinct(), ["object_key"], "left_semi")
-        ingestion.run(join_on(ingestion.pending(), batches, BATCH, "left_semi"))
+        return [self._on_each_trigger(keys, lambda rows, number: self.ingest(rows, number, zone, **planning), "append")]
+
+    def ingest(self, announced: DataFrame, trigger_no: int, zone: LandingZone, **planning) -> None:
+        """One trigger is one ingestion, so a replayed trigger finishes its stored plan and repeats nothing."""
+        ingestion = Ingestion(self.lake, zone, f"{self.name}-{trigger_no}")
+        with materialized(announced) as keys:
+            ingestion.plan(keys, **planning)
+        ingestion.run()
