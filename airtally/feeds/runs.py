@@ -27,11 +27,6 @@ def pack_cells(cells: Sequence[str]) -> Column:
     return F.to_json(F.struct(*cells), {"ignoreNullFields": "false"})
 
 
-def unpack_cells(payload: ColumnOrName, cell_types: str) -> Column:
-    """The struct of cells in a quarantine payload."""
-    return F.from_json(payload, cell_types)
-
-
 class FeedOutput(NamedTuple):
     """The runs of a job, with their facts and rejects. Each table has `client_id` and `batch_id`."""
 

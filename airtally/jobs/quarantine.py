@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.feeds import alpha
-from airtally.feeds.runs import batch_of_run, unpack_cells
+from airtally.feeds.runs import batch_of_run
 from airtally.functions.measures import sales_ratios
 from airtally.operators.joins import join_on
 from airtally.operators.ordered import with_next_mark
 from airtally.operators.rows import rollup
 from airtally.schemas import QUARANTINE
+from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 from airtally.storage.lake import Lake
-from airtally.storage.scratch import checkpointed
+from airtally.storage.scratch import materialized
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
@@ -23,32 +24,41 @@ def reason_counts(quarantine: DataFrame) -> DataFrame:
     return counts.withColumn("reason_share", F.col("rejected_rows") / of_batch)
 
 
-def with_release(quarantined: DataFrame, listed_codes: DataFrame) -> DataFrame:
-    """Restore and parse quarantined orders, and add `released_by`: the first later batch that lists their code.
+def restored_orders(quarantined: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Quarantined alpha orders with their `batch_id` and with what their stored cells are read as."""
+    cells = F.from_json("raw_payload", "code string, order_date string, subtotal_price string")
+    orders = alpha.parse(quarantined.select("*", F.inline(F.array(cells))), options)
+    read = ("fact_date", "discount_code", "revenue", "order_count")
+    return orders.select(*QUARANTINE, batch_of_run().alias("batch_id"), *read)
 
-    It is null for an order that still fails, as one with an unreadable date or amount always will.
-    """
-    cells = unpack_cells("raw_payload", "code string, order_date string, subtotal_price string")
-    orders = alpha.parse(quarantined.select("*", batch_of_run().alias("run_no"), F.inline(F.array(cells))))
-    waiting = orders.withColumn("batch_id", F.try_add("run_no", F.lit(1)))
-    matched = with_next_mark(waiting, listed_codes, ["discount_code"], "batch_id", "released_by")
-    can_pass = alpha.is_readable() & F.isnotnull("batch_id")
-    return matched.withColumn("released_by", F.when(can_pass, F.col("released_by"))).drop("batch_id")
+
+def _next_listings(orders: DataFrame, listed_codes: DataFrame) -> DataFrame:
+    """For each batch and code among the orders, the first later batch that lists the code, as `released_by`."""
+    waiting = orders.select(*alpha.BATCH_CODE).distinct().withColumn("position", F.try_add("batch_id", F.lit(1)))
+    lists = listed_codes.withColumnRenamed("batch_id", "position")
+    return with_next_mark(waiting.dropna(), lists, ["discount_code"], "position", "released_by").drop("position")
 
 
-def release_orders(lake: Lake, listed_codes: DataFrame, client_id: str = "alpha") -> None:
-    """Move the quarantined orders that now pass into `lake.recovered`, as daily facts. The others stay.
+def release_orders(
+    lake: Lake, listed_codes: DataFrame, client_id: str = "alpha", options: FeedOptions = DEFAULT_OPTIONS
+) -> None:
+    """Move the readable orders whose code a later batch lists into `lake.recovered`, as daily facts.
 
-    The facts are stored before the orders leave the quarantine, so a replay that stops midway can be repeated.
+    The others stay in the quarantine. The facts are stored first, so a replay that stops midway can be repeated.
     """
-    judged = with_release(lake.quarantine.read().where(F.col("client_id") == client_id), listed_codes)
-    fact_key = ["run_no", "fact_date", "discount_code", "released_by"]
-    orders = checkpointed(judged.select(*QUARANTINE, *fact_key, "revenue", "order_count"))
-    released = orders.where(F.isnotnull("released_by"))
-    facts = rollup(released, ["client_id", "source_file", "run_id", *fact_key], ["revenue", "order_count"])
-    release_id = F.concat_ws("-", "run_id", F.lit("released-by"), "released_by")
-    lake.recovered.replace(facts.withColumns({**sales_ratios(), "run_id": release_id}))
-
-    changed_runs = released.select("client_id", "run_id").distinct()
-    still_failing = join_on(orders.where(F.isnull("released_by")), changed_runs, changed_runs.columns, "left_semi")
-    lake.quarantine.replace(still_failing, changed_runs)
+    lake.quarantine.table.recover()
+    quarantined = lake.quarantine.read().where(F.col("client_id") == client_id)
+    with (
+        materialized(restored_orders(quarantined, options)) as orders,
+        materialized(_next_listings(orders.where(alpha.is_readable()), listed_codes)) as listings,
+    ):
+        judged = join_on(orders, listings, alpha.BATCH_CODE, "left")
+        passes = alpha.is_readable() & F.isnotnull("released_by")
+        keys = ["client_id", "source_file", "run_id", "batch_id", "fact_date", "discount_code", "released_by"]
+        facts = rollup(judged.where(passes), keys, ["revenue", "order_count"]).withColumns(sales_ratios())
+        release_id = F.concat_ws("-", "run_id", F.lit("released-by"), "released_by")
+        lake.recovered.replace(facts.withColumns({"run_id": release_id, "run_no": F.col("batch_id")}))
+
+        changed_runs = judged.where(passes).select("client_id", "run_id").distinct()
+        still_failing = join_on(judged.where(~passes), changed_runs, changed_runs.columns, "left_semi")
+        lake.quarantine.replace(still_failing, changed_runs)

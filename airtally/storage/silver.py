@@ -1,12 +1,13 @@
 """What feed runs leave behind: tables that hold each run once, and the curated history of all runs."""
 
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.text import or_empty
+from airtally.functions.text import ColumnOrName, or_empty
 from airtally.operators.joins import join_on
 from airtally.operators.rows import conform, union_all
 from airtally.schemas import RUN_FACT, Schema
@@ -48,19 +49,25 @@ class RunStore:
         """
         self.table.recover()
         rows = self._bucketed(conform(rows, self.schema))
-        runs = self._bucketed((rows if runs is None else runs).select("client_id", self.run_key).distinct())
-        held = self.table.partition_sizes(self._earlier_attempts(runs)) if self.table.exists() else {}
-        if not held:
+        if not self.table.exists():
             self.table.append(rows)
             return
-        with materialized(rows) as rows, materialized(runs) as runs:
-            kept = join_on(self._stored().where(self.table.within(held)), runs, runs.columns, "left_anti")
-            revised = union_all(kept, rows.where(self.table.within(held)))
-            # Spark only replaces a folder that receives a row, so one that is left empty gets a row without a run.
-            folders = self.table.partition_by
-            emptied = runs.where(self.table.within(held)).select(*folders).subtract(revised.select(*folders).distinct())
-            self.table.replace_partitions(union_all(revised, emptied))
-            self.table.append(rows.where(~self.table.within(held)))
+        named = (rows if runs is None else runs).select("client_id", self.run_key).distinct()
+        with materialized(self._bucketed(named)) as keys:
+            if held := self.table.partition_sizes(self._earlier_attempts(keys)):
+                with materialized(rows) as saved:
+                    self._rewrite(held, keys, saved)
+                    self.table.append(saved.where(~self.table.within(held)))
+            else:
+                self.table.append(rows)
+
+    def _rewrite(self, partitions: Collection[str], runs: DataFrame, rows: DataFrame) -> None:
+        """In the named partitions, put `rows` in the place of what is stored for the `runs`."""
+        inside, folder = self.table.within(partitions), self.table.partition_by
+        revised = union_all(join_on(self._stored(), runs, runs.columns, "left_anti"), rows).where(inside)
+        # Spark only replaces a folder that receives a row, so one that is left empty gets a row without a run.
+        emptied = runs.where(inside).select(*folder).subtract(revised.select(*folder).distinct())
+        self.table.replace_partitions(union_all(revised, emptied))
 
     def _stored(self) -> DataFrame:
         return self.table.read().where(F.isnotnull(self.run_key))
@@ -71,7 +78,7 @@ class RunStore:
         in_range = reduce(or_, (F.col(self.run_key).between(low, high) for _, low, high in ranges), F.lit(False))
         return join_on(self.table.read().where(in_range), runs, runs.columns, "left_semi")
 
-    def _bucket(self, run):
+    def _bucket(self, run: ColumnOrName) -> Column:
         return F.pmod(F.xxhash64(run), self.buckets).cast("int")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:

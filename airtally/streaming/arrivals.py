@@ -13,7 +13,12 @@ from airtally.intake.notifications import DELIVERY_ORDER, announced_files, route
 from airtally.operators.joins import join_on
 from airtally.operators.rows import first_that_applies, union_all
 from airtally.specs import FeedSpecs
-from airtally.streaming.base import KeyedTable, StreamJob
+from airtally.storage.scratch import materialized
+from airtally.streaming.base import KeyedTable, StreamJob, earliest_per_key
+
+
+def _csv_records(notifications: DataFrame, specs: FeedSpecs) -> DataFrame:
+    return route(announced_files(notifications).where(is_csv("object_key")), specs)
 
 
 class ArrivalStream(StreamJob):
@@ -25,20 +30,30 @@ class ArrivalStream(StreamJob):
         "received_at": "timestamp",
     }
 
+    @property
+    def _versions(self) -> KeyedTable:
+        return self._keyed_table("versions", self._ARRIVAL, ["run_id"])
+
     def start(self, notifications: DataFrame, specs: FeedSpecs) -> list[StreamingQuery]:
-        records = route(announced_files(notifications).where(is_csv("object_key")), specs)
-        return [self._append_to(records.select(*self._ARRIVAL).dropDuplicates(["run_id"]), "versions")]
+        def append_new(changed: DataFrame, trigger_no: int) -> None:
+            self._versions.update(changed.where("is_new"), trigger_no)
+
+        records = _csv_records(notifications, specs).select(*self._ARRIVAL)
+        return [self._on_each_trigger(earliest_per_key(records, ["run_id"], ["received_at"]), append_new, "update")]
 
     def arrivals(self) -> DataFrame:
-        return self._appended("versions", self._ARRIVAL).where(F.isnotnull("client_id"))
+        return self._versions.read().where(F.isnotnull("client_id"))
 
     def set_aside(self) -> DataFrame:
         """The announced files that belong to no configured client."""
-        return self._appended("versions", self._ARRIVAL).where(F.isnull("client_id"))
+        return self._versions.read().where(F.isnull("client_id"))
 
 
 class BatchGate(StreamJob):
-    """Holds each upload folder until all its required files have been announced, then requests its run once."""
+    """Holds each upload folder until all its required files have been announced, then requests its run once.
+
+    A folder's state is a count and one time per required pattern, however many files it holds.
+    """
 
     name = "batch_gate"
     _FOLDER = ("client_id", "folder")
@@ -50,47 +65,55 @@ class BatchGate(StreamJob):
     }
 
     @property
-    def gates(self) -> KeyedTable:
-        return self._keyed_table("gates", self._GATE, self._FOLDER)
+    def _folders(self) -> KeyedTable:
+        progress = {"supplied_at": "array<timestamp>", "was_ready": "boolean"}
+        return self._keyed_table("folders", {**self._GATE, **progress}, self._FOLDER)
 
     @property
     def run_requests(self) -> KeyedTable:
         return self._keyed_table("run_requests", self._REQUEST, self._FOLDER)
 
-    def start(self, notifications: DataFrame, specs: FeedSpecs) -> list[StreamingQuery]:
-        return [self._on_each_trigger(self._folder_states(notifications, specs), self._store, "update")]
-
-    def _folder_states(self, notifications: DataFrame, specs: FeedSpecs) -> DataFrame:
-        """A folder's state is a count and one time per required pattern, however many files it holds."""
-        routed = route(announced_files(notifications).where(is_csv("object_key")), specs)
-        records = routed.where(F.isnotnull("client_id")).select(*self._FOLDER, "object_key", "received_at")
-        new_files = records.drop("received_at").dropDuplicates(["object_key"]).withColumn("is_new", F.lit(True))
+    def gates(self) -> DataFrame:
+        return self._folders.read().select(*self._GATE)
 
+    def start(self, notifications: DataFrame, specs: FeedSpecs) -> list[StreamingQuery]:
+        def advance(changed_files: DataFrame, trigger_no: int) -> None:
+            with materialized(changed_files) as files:
+                earlier = self._folders.look_up(files, before=trigger_no)
+                self._folders.update(self._with_files(earlier, files, specs), trigger_no)
+            completed = (F.col("gate_state") == READY) & ~F.col("was_ready")
+            self.run_requests.update(self._folders.changed_by(trigger_no).where(completed), trigger_no)
+
+        file = [*self._FOLDER, "object_key"]
+        records = _csv_records(notifications, specs).where(F.isnotnull("client_id")).select(*file, "received_at")
+        return [self._on_each_trigger(earliest_per_key(records, file, ["received_at"]), advance, "update")]
+
+    def _with_files(self, folders: DataFrame, files: DataFrame, specs: FeedSpecs) -> DataFrame:
+        """The state of some folders after a trigger has announced files in them."""
         required = specs.setting("required_patterns")
-        first_supplied = [
-            F.min(F.when(F.contains(F.lower("object_key"), F.get(required, slot)), F.col("received_at")))
-            for slot in range(max(len(spec.required_patterns) for spec in specs))
-        ]
-        folders = (
-            union_all(records, new_files)
+        supplies = F.transform(
+            required, lambda pattern: F.when(F.contains(F.lower("object_key"), pattern), F.col("received_at"))
+        )
+        added = files.withColumns({"file_count": F.col("is_new").cast("bigint"), "supplied_at": supplies})
+        slots = range(max(len(spec.required_patterns) for spec in specs))
+        merged = (
+            union_all(folders, added)
             .groupBy(*self._FOLDER)
-            .agg(F.count("is_new").alias("file_count"), F.array(*first_supplied).alias("supplied_at"))
+            .agg(
+                F.sum("file_count").alias("file_count"),
+                F.array(*(F.min(F.get("supplied_at", slot)) for slot in slots)).alias("supplied_at"),
+                (F.count("ready_at") > 0).alias("was_ready"),
+            )
         )
         missing = F.filter(required, lambda _, slot: F.isnull(F.get("supplied_at", slot)))
         is_ready = F.col("missing_patterns") == ""
-        return folders.withColumn("missing_patterns", F.array_join(missing, ",")).withColumns(
+        return merged.withColumn("missing_patterns", F.array_join(missing, ",")).withColumns(
             {
                 "gate_state": F.when(is_ready, READY).otherwise(WAITING),
                 "ready_at": F.when(is_ready, F.array_max("supplied_at")),
             }
         )
 
-    def _store(self, changed: DataFrame, trigger_no: int) -> None:
-        self.gates.update(changed, trigger_no)
-        ready = self.gates.changed_by(trigger_no).where(F.col("gate_state") == READY)
-        requested = self.run_requests.read(before=trigger_no)
-        self.run_requests.update(join_on(ready, requested, self._FOLDER, "left_anti"), trigger_no)
-
 
 class StalledArrivals(StreamJob):
     """Keeps a table of the arrivals whose content the ledger did not record in time.
@@ -128,8 +151,8 @@ class StalledArrivals(StreamJob):
             records.withColumn("subject", F.col("run_id")),
             commits.withColumn("subject", F.to_json(F.array(*self._CONTENT))),
         )
-        first = F.min(F.struct(*DELIVERY_ORDER, "run_id", "object_key", *self._CONTENT))
-        earliest = sightings.groupBy("subject").agg(first.alias("first")).select("subject", "first.*")
+        needed = sightings.select("subject", "run_id", "object_key", *self._CONTENT, *DELIVERY_ORDER)
+        earliest = earliest_per_key(needed, ["subject"], DELIVERY_ORDER)
 
         def judge(changed: DataFrame, trigger_no: int) -> None:
             self._sightings.update(changed.withColumnRenamed("received_at", "seen_at"), trigger_no)

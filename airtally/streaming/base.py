@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airtally.operators.joins import join_on
 from airtally.operators.rows import conform, last_per_group, no_rows, union_all
 from airtally.schemas import Schema, ddl
 from airtally.storage import filesystem
@@ -19,6 +20,20 @@ from airtally.storage.lake import Lake
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row so far of each key of a stream, for update mode, and whether the key `is_new` in this trigger.
+
+    Unlike `dropDuplicates`, an aggregate thins out a flood of copies before the shuffle. Within a stream the current
+    time is that of the trigger, so a key is new as long as it has been seen at only one time.
+    """
+    values = [name for name in rows.columns if name not in (*keys, *order)]
+    seen = rows.withColumn("trigger_time", F.current_timestamp()).groupBy(*keys)
+    return seen.agg(
+        F.min(F.struct(*order, *values)).alias("first"),
+        (F.min("trigger_time") == F.max("trigger_time")).alias("is_new"),
+    ).select(*keys, "first.*", "is_new")
+
+
 class KeyedTable:
     """A stored table with one row per key, which a stream updates at each trigger.
 
@@ -40,9 +55,14 @@ class KeyedTable:
             rows = self._newest(union_all(self._written(before=trigger_no), rows))
         rows.write.mode("overwrite").parquet(f"{self.path}/{trigger_no}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as they are, or were `before` a trigger, each with the `trigger_no` that last changed it."""
-        return self._newest(self._written(before))
+    def read(self) -> DataFrame:
+        """The current rows, each with the `trigger_no` that last changed it."""
+        return self._newest(self._written(before=None))
+
+    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows with some keys, as they were before a trigger."""
+        wanted = keys.select(*self.keys).distinct()
+        return self._newest(join_on(self._written(before), wanted, self.keys, "left_semi"))
 
     def changed_by(self, trigger_no: int) -> DataFrame:
         return self._scan([trigger_no]).where(F.col("trigger_no") == trigger_no)
@@ -85,10 +105,10 @@ class StreamJob:
     def _on_each_trigger(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), "triggers")
 
-    def _append_to(self, rows: DataFrame, table: str, *partition_by: str) -> StreamingQuery:
+    def _append_to(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append each row exactly once, which Spark's file sink ensures through its own commit log."""
         sink = rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
-        return self._start(sink.partitionBy(*partition_by), table)
+        return self._start(sink, table)
 
     def _appended(self, table: str, schema: Schema) -> DataFrame:
         spark, path = self.lake.spark, f"{self.folder}/{table}"

@@ -11,8 +11,7 @@ from airtally.feeds import alpha
 from airtally.feeds.runs import FeedOutput, batch_run_id
 from airtally.functions.amounts import parse_amount
 from airtally.functions.dates import parse_date
-from airtally.functions.measures import sales_ratios
-from airtally.operators.rows import conform, filter_parsed, rollup
+from airtally.operators.rows import conform
 from airtally.schemas import QUARANTINE
 from airtally.streaming.base import KeyedTable, StreamJob
 
@@ -34,12 +33,10 @@ class AlphaFactStream(StreamJob):
     def start(self, orders: DataFrame, codes: DataFrame, source: str, client_id: str = "alpha") -> list[StreamingQuery]:
         """`orders` is a stream, `codes` a table, and `source` says in the quarantine where the orders came from."""
         inputs = {"orders": orders, "codes": codes}
-        accepted = filter_parsed(alpha.screen(inputs), F.isnull("reason"))
-        facts = rollup(accepted, list(self._KEY), ["revenue", "order_count"]).withColumns(sales_ratios())
         output = FeedOutput.of(client_id, alpha.TRANSFORM, inputs)
         rejects = output.with_lineage(batch_run_id("client_id"), F.lit(source)).rejects
         return [
-            self._on_each_trigger(facts, self.facts.update, "update"),
+            self._on_each_trigger(alpha.facts(inputs), self.facts.update, "update"),
             self._append_to(conform(rejects, QUARANTINE), "quarantine"),
         ]
 

@@ -57,18 +57,19 @@ def test_redeliveries_are_dropped_however_late_and_old_arrivals_are_not(lake, sp
     assert_same_rows(
         job.arrivals().select("object_key", "received_at"), [(ORDERS, minute(0)), (CODES, minute(-A_YEAR))]
     )
+    assert_same_rows(job.arrivals().select("object_key", "trigger_no"), [(ORDERS, 0), (CODES, 1)])
     assert_same_rows(job.set_aside().select("object_key"), [("raw/delta/b1/x.csv",)])
 
 
 def test_a_folder_requests_its_run_once_and_only_when_complete(lake, specs, arrive):
     job, state = BatchGate(lake, state_partitions=2), ("gate_state", "missing_patterns", "file_count", "ready_at")
     finish(job.start(arrive("notifications", message(1, 0, ORDERS)), specs))
-    assert_same_rows(job.gates.read().select(*state), [("waiting", "codes", 1, None)])
+    assert_same_rows(job.gates().select(*state), [("waiting", "codes", 1, None)])
     assert job.run_requests.read().isEmpty()
 
     finish(job.start(arrive("notifications", message(2, A_YEAR, CODES, ORDERS)), specs))
     finish(job.start(arrive("notifications", message(3, 5, CODES)), specs))
-    assert_same_rows(job.gates.read().select(*state), [("ready", "", 2, minute(5))])
+    assert_same_rows(job.gates().select(*state), [("ready", "", 2, minute(5))])
     assert_same_rows(job.run_requests.read().select("folder", "trigger_no"), [("raw/alpha/b1/", 1)])
 
 
