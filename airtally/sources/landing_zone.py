@@ -12,7 +12,7 @@ from airtally.functions.object_keys import client_of, folder_of
 from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import conform
 from airtally.schemas import LANDING_FILES
-from airtally.sources.csv_files import CsvFiles, in_layout
+from airtally.sources.csv_files import CsvFiles
 from airtally.sources.manifest import list_files, list_folders
 from airtally.specs import FeedSpecs
 from airtally.storage.filesystem import full_uri
@@ -67,9 +67,9 @@ class CsvLandingZone:
         tables = {}
         for file_type, paths in inputs.groupBy("file_type").agg(F.collect_list("file_path")).collect():
             if file_type in layouts:
-                rows = CsvFiles.named(self.spark, paths, self._multiline).rows()
+                source = CsvFiles.named(self.spark, paths, self._multiline)
                 batches = inputs.where(F.col("file_type") == file_type).select("file_path", "batch_id")
-                tables[file_type] = in_layout(join_on(rows, batches, ["file_path"]), layouts[file_type])
+                tables[file_type] = source.rows(layouts[file_type], join_on(source.files, batches, ["file_path"]))
         return tables
 
     def _folders(self, keys: DataFrame) -> DataFrame:

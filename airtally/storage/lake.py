@@ -18,7 +18,7 @@ from airtally.storage.scratch import scratch_folder
 from airtally.storage.silver import CuratedHistory, RunStore
 
 _LAYOUT_FILE = "layout.json"
-_DEFAULT_LAYOUT = {"run_buckets": 8, "gold_period": "month", "run_key": "run_id"}
+_DEFAULT_LAYOUT = {"run_buckets": 4, "gold_period": "month", "run_key": "run_id"}
 
 
 class Lake:

@@ -35,17 +35,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `checkpointed`, as a Parquet table, which lets readers skip columns and tells Spark its true size."""
+    path = path or scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` as a Parquet table that exists for the length of the block.
-
-    Unlike a cache, the table keeps its source's plan out of every later plan and task, lets readers skip columns,
-    and tells Spark its true size before a join is planned.
-    """
-    spark = rows.sparkSession
-    folder = WorkFolder(spark, shared_folder(spark))
+    """`stored` for the length of the block. Unlike a cache, it keeps the plan of `rows` out of every later task."""
+    folder = WorkFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield stored(rows, folder.path)
     finally:
         folder.discard()

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally import schemas
+from airtally.feeds.transform import Layout
 
 START = datetime(2024, 3, 15, 12, tzinfo=UTC)
 
@@ -37,10 +38,14 @@ def table(spark: SparkSession, schema: schemas.Schema | str, rows: Iterable[Mapp
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def headed_rows(spark: SparkSession, text: str, batch_id: int = 1) -> DataFrame:
-    """The rows of a CSV text, each with the header."""
-    headers, *rows = csv.reader(io.StringIO(text.strip("\n")))
-    return table(spark, schemas.HEADED_ROWS, [(batch_id, headers, [cell or None for cell in row]) for row in rows])
+def csv_rows(spark: SparkSession, text: str, layout: Layout = None) -> DataFrame:
+    """A CSV text as the table that a transform expects, in batch 1."""
+    headers, *records = csv.reader(io.StringIO(text.strip("\n")))
+    rows = [[cell or None for cell in record] for record in records]
+    if layout is None:
+        return table(spark, schemas.HEADED_ROWS, [(1, headers, cells) for cells in rows])
+    schema = {"batch_id": "bigint", **dict.fromkeys(layout, "string")}
+    return table(spark, schema, [(1, *map(dict(zip(headers, cells)).get, layout.values())) for cells in rows])
 
 
 def fact(day: int | date, code: str | None, revenue: float | None, run_no: int | None = None, **more) -> dict:

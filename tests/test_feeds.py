@@ -7,10 +7,9 @@ import pytest
 
 from airtally.feeds import TRANSFORMS, transform_of
 from airtally.feeds.runs import FeedOutput
-from airtally.sources.csv_files import in_layout
 from airtally.sources.tables import Tables
 from airtally.specs import MAX_CLIENTS, FeedOptions, FeedSpec, FeedSpecs
-from tests.building import headed_rows, march
+from tests.building import csv_rows, march
 from tests.comparing import assert_same_rows
 from tests.sample_feeds import DELIVERIES
 
@@ -21,7 +20,7 @@ def delivery(spark):
 
     def build(client_id, **changes):
         layouts, texts = TRANSFORMS[client_id].layouts, {**DELIVERIES[client_id], **changes}
-        return {name: in_layout(headed_rows(spark, text), layouts[name]) for name, text in texts.items() if text}
+        return {name: csv_rows(spark, text, layouts[name]) for name, text in texts.items() if text}
 
     return build
 

@@ -20,7 +20,7 @@ from airtally.sources.landing_zone import CsvLandingZone
 from airtally.sources.tables import Tables
 from airtally.storage.gold import GoldTables
 from airtally.storage.lake import Lake
-from tests.building import fact, facts, headed_rows, march, message, minute, table, write_files
+from tests.building import csv_rows, fact, facts, march, message, minute, table, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sample_feeds import ADS, ALPHA, DELIVERIES, GAMMA
 
@@ -172,7 +172,7 @@ def test_a_pull_replaces_only_the_dates_that_it_finds(spark, lake):
         facts(spark, *(fact(day, "old", 1.0, client_id="adscribe") for day in (15, 17)), fact(15, "old", 2.0))
     )
     spots, requests = ads.dated_spots(
-        headed_rows(spark, ADS["adscribe"])
+        csv_rows(spark, ADS["adscribe"])
     ), ad_pulls.pull_requests(spark, march(15), march(18), [2])
     for _ in range(2):
         ad_pulls.pull_ads(lake, spots, requests, "export.csv")

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.sources.csv_files import CsvFiles, in_layout
+from airtally.sources.csv_files import CsvFiles
 from airtally.sources.landing_zone import CsvLandingZone
 from airtally.sources.manifest import list_files
 from tests.building import settings, table, write_files
@@ -24,7 +24,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         ["1", "2"], ["short", None], ["1", "2"], [" x ", 'say "hi", \\'], [None, None], ["a", "b"], ["#1", "two\nlines"]
     ]
     expected = [(["a", "b"], cells) for cells in rows] + [(["b,1", " c ", "A"], ["3", "4", "5"])]
-    assert_same_rows(CsvFiles(spark, str(tmp_path)).rows().drop("file_path"), expected)
+    assert_same_rows(CsvFiles(spark, str(tmp_path)).rows(), expected)
 
 
 def test_a_large_file_can_be_split_over_tasks(spark, tmp_path):
@@ -39,10 +39,8 @@ def test_a_large_file_can_be_split_over_tasks(spark, tmp_path):
 )
 def test_a_file_is_read_whatever_its_name(spark, tmp_path, name):
     paths = write_files(tmp_path, {name: 'a,b\n1,"x\n""y"""\n\n,2,3\n4\n', "sales 1 a.csv": "other\n0\n"})
-    rows = CsvFiles.named(spark, [f"file:{paths[name]}"]).rows()
-    assert_same_rows(
-        rows, [(f"file:{paths[name]}", ["a", "b"], cells) for cells in (["1", 'x\n"y"'], [None, "2"], ["4", None])]
-    )
+    rows = CsvFiles.named(spark, [paths[name]]).rows()
+    assert_same_rows(rows, [(["a", "b"], cells) for cells in (["1", 'x\n"y"'], [None, "2"], ["4", None])])
 
 
 def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
@@ -50,10 +48,10 @@ def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
         tmp_path,
         {"one.csv": "CODE,Show\nc1,s1\n", "two.csv": "extra, show\t,code\nx,s2,c2\n", "three.csv": "code\nc3\n"},
     )
-    rows = CsvFiles(spark, str(tmp_path)).rows().withColumn("batch_id", F.lit(1))
-    assert_same_rows(
-        in_layout(rows, {"code": "CODE", "show_name": "Show"}), [(1, "c1", "s1"), (1, "c2", "s2"), (1, "c3", None)]
-    )
+    source = CsvFiles(spark, str(tmp_path))
+    named = source.files.withColumn("name", F.substring_index("file_path", "/", -1))
+    rows = source.rows({"code": "CODE", "show_name": "Show"}, named)
+    assert_same_rows(rows, [("one.csv", "c1", "s1"), ("two.csv", "c2", "s2"), ("three.csv", "c3", None)])
 
 
 @pytest.mark.parametrize("spread_levels", [0, 2])
