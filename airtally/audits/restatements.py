@@ -40,7 +40,10 @@ def change_preview(gold: DataFrame, staged: DataFrame, date_clients: Sequence[st
 
 
 def restatement_history(staged: DataFrame) -> DataFrame:
-    """Each run's version of each fact key, beside the version before it and the run that superseded it."""
+    """Each run's version of each fact key, beside the version before it and the run that superseded it.
+
+    A run's rows are summed first, so the window over a hot key sees one row per run.
+    """
     versions = rollup(_by_fact_key(staged), [*FACT_KEY, "run_no"], ["revenue", "order_count"])
     in_run_order = Window.partitionBy(*FACT_KEY).orderBy("run_no")
     return versions.select(

@@ -1,12 +1,13 @@
 """The command line: `python -m airtally <command>`, or `spark-submit airtally/__main__.py <command>`."""
 
 import inspect
+import uuid
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.feeds import ads
 from airtally.jobs import ad_pulls, loading
@@ -21,6 +22,7 @@ from airtally.sources.csv_files import CsvFiles
 from airtally.sources.landing_zone import CsvLandingZone
 from airtally.sources.tables import read_stream
 from airtally.specs import FeedSpecs
+from airtally.storage.filesystem import full_uri
 from airtally.storage.gold import PERIODS
 from airtally.storage.lake import Lake
 from airtally.streaming.gold import RestatementStream
@@ -90,7 +92,7 @@ def _notices(args: Namespace) -> None:
 
 def _job(args: Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
-    _deliver(jobs_by_name()[args.name](build_session(), args.data_dir), args)
+    _deliver(jobs_by_name()[args.name](_session(args), args.data_dir), args)
 
 
 def _jobs(_: Namespace) -> None:
@@ -99,20 +101,27 @@ def _jobs(_: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _session(args: Namespace) -> SparkSession:
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.log_level)
+    return spark
+
+
 def _specs(args: Namespace) -> FeedSpecs:
     return FeedSpecs.from_json(args.clients.read_text(encoding="utf-8")) if args.clients else FeedSpecs.built_in()
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(build_session(), args.lake, run_buckets=args.run_buckets, gold_period=args.gold_period)
+    return Lake(_session(args), args.lake, run_buckets=args.run_buckets, gold_period=args.gold_period)
 
 
 def _existing_lake(args: Namespace) -> Lake:
-    return Lake.existing(build_session(), args.lake)
+    return Lake.existing(_session(args), args.lake)
 
 
 def _zone(lake: Lake, args: Namespace) -> CsvLandingZone:
-    return CsvLandingZone(lake.spark, args.landing, _specs(args), multiline=not args.splittable)
+    manifest_path = f"{lake.root}/manifests/{uuid.uuid5(uuid.NAMESPACE_URL, full_uri(lake.spark, args.landing))}"
+    return CsvLandingZone(lake.spark, args.landing, _specs(args), manifest_path, multiline=not args.splittable)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -143,6 +152,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
 
     parser = ArgumentParser(prog="airtally", description="Promo-code and advertising attribution on Apache Spark.")
+    parser.add_argument("--log-level", choices=("ERROR", "WARN", "INFO"), default="ERROR", help="of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[Namespace], int | None], *shared: ArgumentParser) -> ArgumentParser:
@@ -159,7 +169,7 @@ def _parser() -> ArgumentParser:
 
     run_feed = command("run-feed", _run_feed, lake, loads)
     run_feed.add_argument("--client", required=True)
-    run_feed.add_argument("--run-id", required=True, help="running an id again replaces that run")
+    run_feed.add_argument("--run-id", required=True, help="the same id for a retry, a new one for new files")
     run_feed.add_argument("--input", required=True, action="append", type=_typed_path, metavar="TYPE=PATH")
 
     pull_ads = command("pull-ads", _pull_ads, lake, loads)

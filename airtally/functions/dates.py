@@ -32,9 +32,10 @@ _FIELD_DIGITS = {
     "ss": "[0-5][0-9]",
 }
 
-_ISO_DAY = r"\d{4}-\d\d-\d\d"
-_ISO_TIME = r"T\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# Its groups are year, month, day, hour, minute, second, fraction and offset; all from the hour on may be missing.
+_ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def _shape(date_format: str) -> str:
@@ -83,11 +84,9 @@ def first_date(cells: Sequence[ColumnOrName], formats: Sequence[str] = DATE_FORM
 
 def parse_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 time as an instant, in UTC unless it names an offset; null for anything else."""
-    fits = F.rlike(text, F.lit(rf"\A{_ISO_DAY}({_ISO_TIME}{_ISO_OFFSET}?)?\z"))
-    with_time = F.regexp_replace(text, rf"\A{_ISO_DAY}\z", "$0T00:00")
-    with_seconds = F.regexp_replace(with_time, r"T\d\d:\d\d(?!:)", "$0:00")
-    with_offset = F.regexp_replace(with_seconds, rf"{_ISO_TIME}\z", "$0Z")
-    return F.when(fits, with_offset.try_cast("timestamp"))
+    spelled_out = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3 $4:$5:$6.$7 UTC$8")
+    filled = F.replace(F.regexp_replace(spelled_out, "(?<=[ :.])(?=[ :.])", "00"), F.lit("Z"))
+    return F.when(F.rlike(text, F.lit(_ISO_INSTANT)), filled.try_cast("timestamp"))
 
 
 def utc_clock(instant: ColumnOrName) -> Column:

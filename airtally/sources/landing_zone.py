@@ -13,10 +13,11 @@ from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import conform
 from airtally.schemas import LANDING_FILES
 from airtally.sources.csv_files import CsvFiles
-from airtally.sources.manifest import list_files, list_folders
+from airtally.sources.manifest import FILE_VERSION, MANIFEST, list_files, list_folders
 from airtally.specs import FeedSpecs
 from airtally.storage.filesystem import full_uri
-from airtally.storage.scratch import checkpointed
+from airtally.storage.parquet_table import ParquetTable
+from airtally.storage.scratch import scratch_folder, stored
 
 
 class LandingZone(Protocol):
@@ -32,19 +33,25 @@ class LandingZone(Protocol):
 
 
 class CsvLandingZone:
-    """A root folder that clients deliver to, as `raw/<client>/<batch>/<file>.csv`. Each folder is one batch."""
+    """A root folder that clients deliver to, as `raw/<client>/<batch>/<file>.csv`. Each folder is one batch.
+
+    With `manifest_path`, a folder for this zone alone, hashes are kept there and each file version is read for its hash
+    only once.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         specs: FeedSpecs,
+        manifest_path: str | None = None,
         transforms: Mapping[str, Transform] = TRANSFORMS,
         multiline: bool = True,
     ):
         self.spark = spark
         self.root = full_uri(spark, str(root)).rstrip("/")
         self.specs = specs
+        self._manifest = ParquetTable(spark, manifest_path or scratch_folder(spark, "manifest"), MANIFEST)
         self._transforms = transforms
         self._multiline = multiline
 
@@ -54,8 +61,7 @@ class CsvLandingZone:
         A batch's number is the second of its last upload followed by a hash of its folder. It therefore rises with
         delivery time, and a folder that receives a correction becomes a newer batch.
         """
-        found = list_files(self.spark, self.root) if near is None else list_folders(self._folders(near), self.root)
-        dated = with_group_totals(checkpointed(found), ["folder"], delivered_at=F.max("modified_at"))
+        dated = with_group_totals(self._listed(near), ["folder"], delivered_at=F.max("modified_at"))
         batch_id = F.shiftleft(F.unix_seconds("delivered_at"), 31) + F.pmod(F.xxhash64("folder"), 2**31)
         listed = dated.withColumns({"batch_id": batch_id, "object_key": F.col("file_path"), "etag": F.col("file_hash")})
         return conform(listed, LANDING_FILES, {"bucket_name": self.root})
@@ -72,6 +78,15 @@ class CsvLandingZone:
                 tables[file_type] = source.rows(layouts[file_type], join_on(source.files, batches, ["file_path"]))
         return tables
 
+    def _listed(self, near: DataFrame | None) -> DataFrame:
+        known = self._manifest.read()
+        if near is None:
+            found = stored(list_files(self.spark, self.root, known=known))
+        else:
+            found = stored(list_folders(self._folders(near), self.root, known))
+        self._manifest.append(join_on(found, known, FILE_VERSION, "left_anti"))
+        return found
+
     def _folders(self, keys: DataFrame) -> DataFrame:
         """The folders of announced keys. Keys come from outside, so one that could leave the root is ignored."""
         is_plain = ~F.col("object_key").rlike(r"/\.{0,2}/|\x00")

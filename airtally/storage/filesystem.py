@@ -5,6 +5,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options that make a job leave the marker that `is_complete` looks for, even where a cluster has it turned off.
+WITH_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,8 +67,11 @@ class WorkFolder:
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/{uuid.uuid4().hex}"
-        self._filesystem, self._location = _locate(spark, self.path)
+        self._spark = spark
 
     def discard(self) -> None:
-        if not self._filesystem.delete(self._location, True) and self._filesystem.exists(self._location):
-            raise OSError(f"Could not remove the work folder {self.path}")
+        """Remove the folder, its commit marker first, so that what a crash leaves of it is never taken for whole."""
+        for path in (f"{self.path}/_SUCCESS", self.path):
+            filesystem, location = _locate(self._spark, path)
+            if not filesystem.delete(location, True) and filesystem.exists(location):
+                raise OSError(f"Could not remove {path}")

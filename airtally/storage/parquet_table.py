@@ -59,7 +59,8 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Only for tables that can be derived again from others."""
-        self._writer(self._laid_out(rows)).mode("overwrite").parquet(self.path)
+        writer = self._writer(self._laid_out(rows))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Like `overwrite`, for the partitions that `rows` fall into."""
@@ -72,7 +73,7 @@ class ParquetTable:
         rows. The new contents are therefore saved beside the table first, where `recover` finds them.
         """
         rewrite = filesystem.WorkFolder(self.spark, self._rewrites)
-        self._writer(self._laid_out(rows)).parquet(rewrite.path)
+        self._writer(self._laid_out(rows)).options(**filesystem.WITH_COMMIT_MARKER).parquet(rewrite.path)
         self._swap_in(self._scan(rewrite.path))
         rewrite.discard()
 

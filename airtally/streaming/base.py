@@ -53,7 +53,7 @@ class KeyedTable:
         rows = conform(changed.drop("trigger_no"), self.schema, {"trigger_no": trigger_no})
         if trigger_no > 0 and trigger_no % self.full_every == 0:
             rows = self._newest(union_all(self._written(before=trigger_no), rows))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{trigger_no}")
+        rows.write.mode("overwrite").options(**filesystem.WITH_COMMIT_MARKER).parquet(f"{self.path}/{trigger_no}")
 
     def read(self) -> DataFrame:
         """The current rows, each with the `trigger_no` that last changed it."""

@@ -52,9 +52,10 @@ def assert_same_rows(actual, expected) -> None:
     ), f"left over: {actual[len(expected) :][:3]}, missing: {expected[len(actual) :][:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, at_least: int = 0) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str, at_least: int = 0) -> None:
     """The result has the columns, types and rows that the statement gives, and those are `at_least` so many."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert expected.num_rows >= at_least
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

@@ -11,13 +11,14 @@ from tests.rough_tables import write_empty_copy, write_rough_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC and has summer time, which no result may depend on."""
+    """A session far from UTC, with summer time and without commit markers. No result may depend on any of that."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # Hadoop starts a process for each local file that it writes, so the tests do without checksum files.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

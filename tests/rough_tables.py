@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 
 from airtally.sources.tables import TABLE_SCHEMAS
 
-LABELS = [None, "", " ", "n/a", "N/A", "\tx", "x\xa0", "ÄÖ ü", "a|b", 'say "hi", \\', "two\nlines", "#1", "🎙 mic"]
+LABELS = [
+    *(None, "", " ", "n/a", "N/A", "\tx", "x\xa0", "ÄÖ ü", "a|b", "#1", "🎙 mic", "null"),
+    *('say "hi", \\', '"', "two\nlines", "two\r\nlines", "ends\r", "a\0b"),
+]
 DATES = [
     *(None, "", " ", "0000-01-01", "0001-01-01", "9999-12-31", "1582-10-10", "2023-02-29", "02/29/2024"),
     *("2024-03-15 24:00:00", "2024-03-15 23:59:60", "2024-09-29 02:30:00", "2024-03-15\n", "\t2024-03-15"),
@@ -24,6 +27,8 @@ HEADER_LISTS = [
     [" DATE ", "date", "Revenue", "revenue", "Show"],
     ["sale_date", "Date", " ID", "units", "a,b", ""],
     ["date"],
+    [],
+    ["\N{BYTE ORDER MARK}date", 'the "show"', "two\nlines"],
     ["\tdate", "showid", "omaha showname"],
 ]
 FIRST_LINES = [None, "", ",", "\u2003Promo Code\xa0,", "é" * 8_190 + ",Promo Code", "Promo Code," + "é" * 9_000]

@@ -163,6 +163,7 @@ def test_only_whole_json_documents_are_read(check):
 def test_instants_do_not_depend_on_the_session_time_zone(check):
     noon = datetime(2024, 3, 15, 12, tzinfo=UTC)
     texts = ["2024-03-15T12:00:00.000Z", "2024-03-15T17:30:00+05:30", "2024-03-15T11:00-0100", "2024-03-15T12:00:00"]
+    texts += ["20240315T120000Z", "2024-03-15T14+02", "2024-03-15T12:00:00,000000000Z"]
     unreadable = [None, "yesterday", "2024-03-15T25:00:00Z", "2024", "15/03/2024"]
     check(parse_instant("cell"), {**dict.fromkeys(texts, noon), **dict.fromkeys(unreadable)})
     check(utc_clock("cell").cast("string"), {noon.replace(microsecond=999_999): "2024-03-15 12:00:00"}, "timestamp")

@@ -1,5 +1,7 @@
 """Every ready-made job against its plain SQL statement, on rough tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airtally.plans import intake
@@ -11,18 +13,31 @@ JOBS = jobs_by_name()
 STATED = sorted(JOBS.keys() & statement_files().keys())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir, empty_dir):
+    """The results of the selected cases, by job and tables. Small jobs mostly wait, so several run at a time."""
+    folders = {"rough": rough_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+
+    def run(name, tables):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_on_rough_tables(spark, rough_dir, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), statement(name), rough_dir, at_least=2)
+@pytest.mark.parametrize("tables", ["rough", "empty"])
+def test_job_matches_its_statement(request, results, name, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    assert_matches_sql(results[name, tables].result(), statement(name), data_dir, at_least=2 * (tables == "rough"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, statement(name), empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_without_a_statement_copes_with_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
 
 
 def test_committed_entries_match_their_statement_and_share_a_run_id_per_batch(spark, rough_dir):

@@ -1,6 +1,7 @@
 """Reading CSV files and listing folders. All files are made up."""
 
 import hashlib
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,15 @@ def test_announced_keys_list_only_their_own_folders_inside_the_zone(spark, tmp_p
     keys = [(names[0],), ("raw/alpha/gone/orders.csv",), ("raw/alpha/../../../outside/orders.csv",)]
     listed = CsvLandingZone(spark, tmp_path / "zone", specs).files(table(spark, "object_key string", keys))
     assert_same_rows(listed.select("object_key"), [(name,) for name in names[:2]])
+
+
+def test_a_file_is_read_again_only_if_its_size_or_time_has_changed(spark, tmp_path, specs):
+    def hashes_after(text, modified):
+        for path in write_files(tmp_path / "zone", {"raw/alpha/b1/orders.csv": text}).values():
+            os.utime(path, (modified, modified))
+        zone = CsvLandingZone(spark, tmp_path / "zone", specs, str(tmp_path / "manifest"))
+        return zone.files().select("etag", "first_line").collect()
+
+    first = hashes_after("one", 100)
+    assert hashes_after("two", 100) == first == [(hashlib.md5(b"one").hexdigest(), "one")]
+    assert hashes_after("two", 200) == [(hashlib.md5(b"two").hexdigest(), "two")]
