@@ -14,7 +14,7 @@ from airtally.jobs import ad_pulls, loading
 from airtally.jobs.csv_runs import missing_types, run_feeds
 from airtally.jobs.ingestion import Ingestion
 from airtally.jobs.reports import report
-from airtally.plans.index import jobs_by_name
+from airtally.plans.index import default_parameters, jobs_by_name, typed_parameters
 from airtally.reporting.performance import REPORT_ROWS, ReportRequest, ad_view, kpis, uploads_view
 from airtally.schemas import AD_CLIENT
 from airtally.session import build_session
@@ -92,13 +92,17 @@ def _notices(args: Namespace) -> None:
 
 def _job(args: Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
-    _deliver(jobs_by_name()[args.name](_session(args), args.data_dir), args)
+    job = jobs_by_name()[args.name]
+    parameters = typed_parameters(job, dict(args.set))
+    _deliver(job(_session(args), args.data_dir, **parameters), args)
 
 
 def _jobs(_: Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in jobs_by_name().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        for parameter, default in default_parameters(job).items():
+            print(f"{'':32}--set {parameter}=... (default: {default})")
 
 
 def _session(args: Namespace) -> SparkSession:
@@ -131,11 +135,11 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(REPORT_ROWS, truncate=False)
 
 
-def _typed_path(text: str) -> tuple[str, str]:
-    file_type, _, path = text.partition("=")
-    if not path:
-        raise ArgumentTypeError(f"expected TYPE=PATH, got {text!r}")
-    return file_type, path
+def _named_value(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise ArgumentTypeError(f"expected a name, an equals sign and a value, not {text!r}")
+    return name, value
 
 
 def _parser() -> ArgumentParser:
@@ -170,7 +174,7 @@ def _parser() -> ArgumentParser:
     run_feed = command("run-feed", _run_feed, lake, loads)
     run_feed.add_argument("--client", required=True)
     run_feed.add_argument("--run-id", required=True, help="the same id for a retry, a new one for new files")
-    run_feed.add_argument("--input", required=True, action="append", type=_typed_path, metavar="TYPE=PATH")
+    run_feed.add_argument("--input", required=True, action="append", type=_named_value, metavar="TYPE=PATH")
 
     pull_ads = command("pull-ads", _pull_ads, lake, loads)
     pull_ads.add_argument("--exports", required=True, help="CSV file, folder or glob of ad results")
@@ -190,6 +194,7 @@ def _parser() -> ArgumentParser:
     job = command("job", _job, output)
     job.add_argument("name", choices=jobs_by_name(), metavar="name")
     job.add_argument("data_dir")
+    job.add_argument("--set", action="append", default=[], type=_named_value, metavar="PARAMETER=VALUE")
 
     command("jobs", _jobs)
     return parser

@@ -5,6 +5,7 @@ batches. Every step can be repeated, and a batch counts as done only once the le
 stopped anywhere is therefore finished by starting it again under the same name.
 """
 
+import math
 import re
 from collections.abc import Mapping
 from functools import partial
@@ -20,6 +21,7 @@ from airtally.intake.backfill import PLANNED_RUN, ledger_entries_of, planned_run
 from airtally.intake.batches import BATCH, assess_batches, batches_with_input, offending_files
 from airtally.jobs.publishing import publish
 from airtally.operators.joins import join_on
+from airtally.operators.rows import in_slices
 from airtally.session import run_together
 from airtally.sources.landing_zone import LandingZone
 from airtally.specs import FeedSpecs
@@ -28,8 +30,8 @@ from airtally.storage.lake import Lake
 from airtally.storage.parquet_table import ParquetTable
 from airtally.storage.scratch import materialized
 
-# Batches are loaded and committed in waves of at most this many. That bounds the work that a failure can undo, and
-# the list of files that one read is planned from.
+# Batches are loaded and committed in waves of about this many. That bounds the work that a failure can undo, the list
+# of files that one read is planned from, and the lookups that the raw rows are joined with.
 WAVE_BATCHES = 100_000
 
 
@@ -85,13 +87,11 @@ class Ingestion:
     def run(self, wave_batches: int = WAVE_BATCHES) -> int:
         """Load and commit all pending runs, oldest first, and return their number."""
         done = 0
-        while True:
-            with materialized(self.pending().orderBy("batch_id", "client_id").limit(wave_batches)) as wave:
-                if loaded := self.load(wave):
-                    self.commit(wave)
-            done += loaded
-            if loaded < wave_batches:
-                return done
+        with materialized(self.pending()) as pending:
+            for wave in in_slices(pending, "batch_id", math.ceil(pending.count() / wave_batches)):
+                done += self.load(wave)
+                self.commit(wave)
+        return done
 
     def load(self, runs: DataFrame) -> int:
         """Write the snapshots, curated facts, rejects and gold rows of planned runs, and return their number."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def in_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """All rows, in `count` slices of about equal size along a never-null integer. Equal values stay together."""
+    if count <= 1:
+        return [rows] * count
+    value = F.col(column)
+    least, greatest = rows.agg(F.min(value), F.max(value)).first()
+    if least is None:
+        return [rows] * count
+    # Percentiles are found as doubles, which tell large numbers apart only by their distance from the least.
+    shares = [number / count for number in range(1, count)]
+    offsets = rows.agg(F.percentile_approx(value.cast("decimal(20, 0)") - least, shares)).first()[0]
+    cuts = [min(least + int(offset), greatest) for offset in offsets]
+    between = ((value > low) & (value <= high) for low, high in pairwise(cuts))
+    return [rows.where(condition) for condition in (value <= cuts[0], *between, value > cuts[-1])]
+
+
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds. Checks use it to give each row one reason."""
     return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()), F.lit(otherwise))

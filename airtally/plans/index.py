@@ -1,7 +1,8 @@
 """Finding the ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,3 +17,30 @@ def jobs_by_name() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def default_parameters(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """What a job takes besides `(spark, data_dir)`."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(job).parameters.values())[2:]}
+
+
+def typed_parameters(job: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Parameters given as text, in the types of the job's defaults. A time without an offset is in UTC."""
+    defaults = default_parameters(job)
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{job.__name__} has no parameter {unknown[0]!r}")
+    return {name: _like(defaults[name], text) for name, text in texts.items()}
+
+
+def _like(default: object, text: str) -> object:
+    match default:
+        case datetime():
+            moment = datetime.fromisoformat(text)
+            return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+        case date():
+            return date.fromisoformat(text)
+        case int():
+            return int(text)
+        case tuple():
+            return tuple(_like(default[0], piece) for piece in text.split(","))
+    return text

@@ -11,6 +11,7 @@ from airtally.functions.facts import is_ad
 from airtally.jobs import ad_pulls, loading
 from airtally.jobs.ingestion import Ingestion, ingestion_totals
 from airtally.operators.merge import merge_runs
+from airtally.operators.rows import in_slices
 from airtally.schemas import AD_CLIENT, FACT_KEY, FACT_WITHOUT_RATIOS, MEASURES
 from airtally.session import run_together
 from airtally.sources.tables import Tables
@@ -43,20 +44,17 @@ def ingest_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_by_batch(lake)
 
 
-def resume_ingest_after_stop(
-    spark: SparkSession, data_dir: str, committed_share: float = 1 / 3, loaded_share: float = 2 / 3
-) -> DataFrame:
+def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: stop an ingestion between the gold merge and the ledger commit, then finish it.
 
-    The first attempt loads the oldest `loaded_share` of the plan but commits only as far as `committed_share`. The
-    second knows only the lake's folder. The totals returned equal those of an unbroken ingestion.
+    The first attempt loads the older two thirds of the plan but commits only the oldest third. The second knows only
+    the lake's folder. The totals returned equal those of an unbroken ingestion.
     """
     tables = Tables(spark, data_dir)
     first = Ingestion(lake_with_history(tables), tables, "backfill").plan()
-    if cuts := first.planned().approxQuantile("batch_id", [committed_share, loaded_share], 0.01):
-        committed, loaded = (first.planned().where(F.col("batch_id") <= cut) for cut in sorted(cuts))
-        first.load(loaded)
-        first.commit(committed)
+    committed, interrupted, _ = in_slices(first.planned(), "batch_id", 3)
+    first.load(committed.union(interrupted))
+    first.commit(committed)
 
     second = Ingestion(Lake(spark, first.lake.root), tables, first.name)
     second.run()
@@ -99,13 +97,12 @@ def catalog_curated_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is registered once the older half of the runs is in. The newer half follows and is retried.
     """
-    staged = Tables(spark, data_dir)["staged_facts"]
+    older, newer = in_slices(Tables(spark, data_dir)["staged_facts"], "run_no", 2)
     history, name = Lake.scratch(spark, run_key="run_no").curated, f"curated_{uuid.uuid4().hex}"
-    is_older = F.col("run_no") <= F.lit(staged.agg(F.percentile_approx("run_no", 0.5)).first()[0])
-    history.append(staged.where(is_older))
+    history.append(older)
     history.register(name)
-    history.append(staged.where(~is_older))
-    history.append(staged.where(~is_older))
+    history.append(newer)
+    history.append(newer)
     return (
         history.register(name)
         .groupBy("client_id", "fact_date")

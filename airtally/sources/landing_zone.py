@@ -15,7 +15,7 @@ from airtally.schemas import LANDING_FILES
 from airtally.sources.csv_files import CsvFiles
 from airtally.sources.manifest import FILE_VERSION, MANIFEST, list_files, list_folders
 from airtally.specs import FeedSpecs
-from airtally.storage.filesystem import full_uri
+from airtally.storage.filesystem import exists, full_uri
 from airtally.storage.parquet_table import ParquetTable
 from airtally.storage.scratch import scratch_folder, stored
 
@@ -48,6 +48,8 @@ class CsvLandingZone:
         transforms: Mapping[str, Transform] = TRANSFORMS,
         multiline: bool = True,
     ):
+        if not exists(spark, str(root)):
+            raise ValueError(f"There is no landing zone at {root}")
         self.spark = spark
         self.root = full_uri(spark, str(root)).rstrip("/")
         self.specs = specs

@@ -156,7 +156,10 @@ class StalledArrivals(StreamJob):
 
         def judge(changed: DataFrame, trigger_no: int) -> None:
             self._sightings.update(changed.withColumnRenamed("received_at", "seen_at"), trigger_no)
-            self._verdicts.update(self._changed_verdicts(trigger_no, deadline), trigger_no)
+            contents = self._sightings.changed_by(trigger_no).select(*self._CONTENT).distinct()
+            with materialized(self._sightings.keys_with(contents)) as subjects:
+                concerned = join_on(self._sightings.look_up(subjects), contents, self._CONTENT, "left_semi")
+                self._verdicts.update(self._changed_verdicts(concerned, trigger_no, deadline), trigger_no)
 
         return [self._on_each_trigger(earliest, judge, "update")]
 
@@ -164,8 +167,7 @@ class StalledArrivals(StreamJob):
         """The arrivals that were committed "late" or are still "open"."""
         return self._verdicts.read().where(F.isnotnull("arrival_state")).drop("trigger_no")
 
-    def _changed_verdicts(self, trigger_no: int, deadline: timedelta) -> DataFrame:
-        sightings = self._sightings.read()
+    def _changed_verdicts(self, sightings: DataFrame, trigger_no: int, deadline: timedelta) -> DataFrame:
         arrivals = sightings.where(F.isnotnull("run_id")).withColumnRenamed("seen_at", "received_at")
         commits = sightings.where(F.isnull("run_id")).select(
             *self._CONTENT, F.col("seen_at").alias("committed_at"), F.col("trigger_no").alias("commit_trigger_no")

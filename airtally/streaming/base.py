@@ -59,11 +59,16 @@ class KeyedTable:
         """The current rows, each with the `trigger_no` that last changed it."""
         return self._newest(self._written(before=None))
 
-    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows with some keys, as they were before a trigger."""
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows with some keys, as they are or were before a trigger. Few keys need no shuffle of the table."""
         wanted = keys.select(*self.keys).distinct()
         return self._newest(join_on(self._written(before), wanted, self.keys, "left_semi"))
 
+    def keys_with(self, values: DataFrame) -> DataFrame:
+        """The keys whose row equals, or once equalled, a row of `values` in that table's columns."""
+        found = join_on(self._written(before=None), values.distinct(), values.columns, "left_semi")
+        return found.select(*self.keys).distinct()
+
     def changed_by(self, trigger_no: int) -> DataFrame:
         return self._scan([trigger_no]).where(F.col("trigger_no") == trigger_no)
 

@@ -8,16 +8,21 @@ from airtally.specs import FeedSpecs
 from airtally.storage.lake import Lake
 from tests.rough_tables import write_empty_copy, write_rough_copy
 
+# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, with summer time and without commit markers. No result may depend on any of that."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # Hadoop starts a process for each local file that it writes, so the tests do without checksum files.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

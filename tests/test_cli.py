@@ -5,7 +5,8 @@ import json
 import pytest
 
 from airtally.cli import main
-from tests.building import write_files
+from airtally.plans.index import jobs_by_name, typed_parameters
+from tests.building import START, write_files
 from tests.sample_feeds import ADS, ALPHA, GAMMA
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -32,6 +33,17 @@ def test_jobs_are_listed_and_run_by_name(tiny_dir, capsys):
     assert "dashboard_kpis" in capsys.readouterr().out
     main(["job", "dashboard_kpis", tiny_dir])
     assert "shown" in capsys.readouterr().out
+    main(["job", "client_report", tiny_dir, "--set", "client_id=gamma", "--set", "today=2024-01-02"])
+    printed = capsys.readouterr().out
+    assert "2024-01-02|gamma" in printed and "2024-01-03" not in printed
+
+
+def test_job_parameters_take_the_types_of_their_defaults():
+    jobs = jobs_by_name()
+    assert typed_parameters(jobs["report_as_of"], {"moment": "2024-03-15T12:00"}) == {"moment": START}
+    assert typed_parameters(jobs["ad_lookback_windows"], {"look_backs": "1,2"}) == {"look_backs": (1, 2)}
+    with pytest.raises(ValueError, match="no parameter 'days'"):
+        typed_parameters(jobs["daily_ad_pull"], {"days": "3"})
 
 
 @pytest.mark.parametrize(

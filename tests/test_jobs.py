@@ -36,6 +36,7 @@ def deliver(zone, folder, texts, at):
 
 def test_a_landing_zone_is_ingested_once_and_corrections_replace_their_facts(spark, tmp_path, specs, lake):
     root = tmp_path / "landing zone"
+    root.mkdir()
     zone = CsvLandingZone(spark, root, specs)
     for client_id, texts in DELIVERIES.items():
         deliver(root, f"raw/{client_id}/first [a]", texts, at=0)

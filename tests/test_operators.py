@@ -14,7 +14,7 @@ from airtally.operators.fuzzy import nearest_names
 from airtally.operators.joins import join_on, with_match_count
 from airtally.operators.merge import loadable_runs, merge_late_runs, merge_runs
 from airtally.operators.ordered import exact_percentiles, with_next_mark
-from airtally.operators.rows import conform, repeat_rows, rollup, union_all
+from airtally.operators.rows import conform, in_slices, repeat_rows, rollup, union_all
 from airtally.operators.sampling import sample_per_group
 from tests.building import fact, facts, table
 from tests.comparing import assert_same_rows
@@ -40,6 +40,15 @@ def test_union_keeps_repeats_and_fills_missing_columns(spark):
     assert_same_rows(union_all(one, one, other), [(1, None), (1, None), (3, 2)])
 
 
+@pytest.mark.parametrize("values", [[], [7], [5] * 8 + [9], [2**62 + offset for offset in range(9)]])
+def test_slices_hold_every_row_once_and_in_order(spark, values):
+    slices = in_slices(table(spark, "n bigint", [(value,) for value in values]), "n", 3)
+    contents = [sorted(row.n for row in rows.collect()) for rows in slices]
+    assert len(contents) == 3 and sum(contents, []) == values
+    assert sum(len(set(content)) for content in contents) == len(set(values))
+    assert all(len(set(content)) <= 3 for content in contents)
+
+
 def test_rows_are_repeated_exactly(spark):
     counts = [1, 2, 4_095, 4_096, 4_097, 8_192, 10_000]
     repeated = repeat_rows(table(spark, "wanted bigint, times bigint", zip(counts, counts)), "times")
