@@ -6,6 +6,7 @@ aggregate and a join, so a node with very many links is never gathered in one ta
 collapses the chains within bounded chunks of its own links, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.joins import join_on
-from airtally.storage.scratch import checkpointed
+from airtally.storage.scratch import settled
 
 CHUNK_LINKS = 200_000
 
@@ -23,10 +24,13 @@ def connected_components(edges: DataFrame, one: str, other: str, chunk_links: in
     """Each `node` that is linked to another, with the smallest node of its component as `root`."""
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     while True:
-        links = checkpointed(_collapse_chunks(links.distinct(), chunk_links))
+        # Each pass starts from a stored table, whose size Spark knows; an estimate would be squared by every join.
+        links = settled(links.distinct())
+        chunks = math.ceil(links.count() / chunk_links)
+        links = settled(_collapse_chunks(links.coalesce(max(chunks, 1)), chunk_links))
         ends = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         nodes = ends.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("rival"))
-        if nodes.where(F.col("root") != F.col("rival")).isEmpty():
+        if chunks <= 1 or nodes.where(F.col("root") != F.col("rival")).isEmpty():
             return nodes.drop("rival")
         links = _small_star(_large_star(links))
 

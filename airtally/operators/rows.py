@@ -62,11 +62,16 @@ def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says, which must be at least 1. Large counts need no large array."""
+def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Each row as often as its column `times` says, which must be at least 1, with the copies counted in `number`.
+
+    Copies are made in bounded lots, and the lots are dealt out first, so no single task makes all copies of a row.
+    """
     remaining = F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_ARRAY)))
-    copy = F.explode(F.sequence(F.lit(1), F.least("_remaining", F.lit(_COPIES_PER_ARRAY))))
-    return rows.withColumn("_remaining", remaining).withColumn("_copy", copy).drop("_remaining", "_copy", times)
+    lots = rows.withColumn("_remaining", remaining).hint("rebalance")
+    first = F.greatest(F.col("_remaining") - _COPIES_PER_ARRAY + 1, F.lit(1))
+    copies = lots.withColumn("_copy", F.explode(F.sequence(first, "_remaining"))).drop("_remaining", times)
+    return copies.withColumnRenamed("_copy", number) if number else copies.drop("_copy")
 
 
 def rollup(

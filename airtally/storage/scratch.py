@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.storage.filesystem import WorkFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`, which all executors can reach.
@@ -42,6 +44,21 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """`stored` for one step of a long chain: tightly compressed, and with the step's shuffle files given back at once.
+
+    Spark otherwise keeps them until the application happens to collect garbage, and disk use adds up over the steps.
+    """
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "rows")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`stored` for the length of the block. Unlike a cache, it keeps the plan of `rows` out of every later task."""
