@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # How much text a task works on at a time, however large the batches that Spark hands it.
 CHUNK_BYTES = 1 << 21
+_LEAST_ROW_BYTES = 512
 _CHUNK_ROWS = 512
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -75,8 +76,8 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of at most `limit` bytes plus one text."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    """Consecutive ranges of whole texts, each of at most `limit` bytes plus one text, and bounded in rows too."""
+    starts = offsets_of(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _LEAST_ROW_BYTES))[:-1]
     cuts = np.flatnonzero(np.diff(starts // limit)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 

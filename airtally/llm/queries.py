@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm import extraction, packing, sharding, top_k
+from airtally.llm import bpe, extraction, language_model, near_duplicates, packing, quality, sharding, top_k, toxicity
+from airtally.llm.labelled import fold_of
 from airtally.storage.scratch import scratch_folder, settled
 
 
@@ -33,6 +34,35 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of six sevenths of them. The rest is `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = fold_of("doc_id", 7).eqNullSafe(2)
+    model = language_model.train(documents.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return language_model.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as the number of its tokens and digests of both results."""
+    tokenizer = bpe.load_tokenizer(tokenizer_path)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
+        }
+    )
+    decoded = bpe.decode(encoded, tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extraction.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
@@ -44,8 +74,24 @@ def packed_documents(spark: SparkSession, data_dir: str, capacity: int = packing
     return packing.pack(packing.as_items(read_table(spark, data_dir, "documents")), capacity)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels. The other fifth of the ids is `held_out`."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = fold_of("doc_id", 5).eqNullSafe(0)
+    scored = toxicity.with_toxicity(documents, toxicity.train(documents, labels.where(~held_out)))
+    predicted = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
     """For each embedding whose id is divisible by `every`, the `k` others with the highest integer inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", top_k.quantized(F.col("embedding")).alias("vector"))
     return top_k.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, its probability of being good, and whether it is kept."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = quality.with_quality(documents, quality.train(documents, labels))
+    return judged.select("doc_id", *quality.STATISTICS, "base_failed", "kept", "quality")
