@@ -38,7 +38,7 @@ class Design:
 
     width: int = 32
     shortlist: int = 256
-    stem_letters: int = 3
+    stem_letters: int = 2
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 16
     steps: int = 6
@@ -81,8 +81,8 @@ class LanguageModel:
 
 def train(documents: DataFrame, design: Design = Design()) -> LanguageModel:
     """A model of all the documents' whole texts. Repeated rows count again; without rows, all symbols are alike."""
-    if not 0 < design.shortlist < design.width**2:
-        raise ValueError("The shortlist must hold the end mark and leave symbols for other words")
+    if design.width % 2 or not 0 < design.shortlist < design.width**2:
+        raise ValueError("The width must be even, and the shortlist hold the end mark and leave symbols for the rest")
     texts = documents.select("doc_id", "text")
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     counts = settled(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -150,7 +150,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _rate(step: int, steps: int) -> float:
     """Bold steps at first, and careful ones at the end, which the noise of their part would otherwise spoil."""
-    return 2 - step / steps
+    return 1.75 - step / steps
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

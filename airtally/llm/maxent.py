@@ -13,14 +13,15 @@ import numpy as np
 
 from airtally.llm.arrays import GOLDEN_RATIO, scramble, top_bits
 
-_TOKENS_PER_STEP = 1 << 15
+# Few enough for their logits to stay in the processor's cache.
+_TOKENS_PER_STEP = 1 << 11
 # Added to observed and expected counts, so that a context seen a few times barely moves its weights.
-_PSEUDO_COUNT = 2.0
+_PSEUDO_COUNT = 1.0
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """`width` classes of `width` symbols. Each of `contexts` lists how far back its symbols stand.
+    """`width` classes, an even number, of `width` symbols. Each of `contexts` lists how far back its symbols stand.
 
     `cells` holds each symbol's class and place in it as one number. Both softmaxes start from the log of the symbols'
     frequencies, so with all `weights` at zero this is a unigram model.
@@ -53,22 +54,25 @@ class MaxEnt:
 
         Their difference is the gradient of the log-likelihood.
         """
+        width = len(self.class_bias)
+        # Scattered additions cost by the item, so neighbouring floats are added in pairs, as complex numbers.
+        observed, expected = counts[0].reshape(-1), counts[1].reshape(-1).view(np.complex64)
         for _, rows, outcomes, logits in self._predictions(symbols, offsets):
-            odds = np.exp(logits, out=logits)
-            by_outcome = np.ascontiguousarray(odds.T) / np.einsum("ij->i", odds)
+            probabilities = np.exp(logits, out=logits)
+            probabilities /= np.einsum("ij->i", probabilities)[:, None]
             for row in rows:
-                np.add.at(counts[0].reshape(-1), outcomes * len(self.weights) + row, np.float32(1))
-                for expected, probabilities in zip(counts[1], by_outcome):
-                    np.add.at(expected, row, probabilities)
+                np.add.at(observed, row * width + outcomes, np.float32(1))
+                pairs = np.add.outer(row * (width // 2), np.arange(width // 2))
+                np.add.at(expected, pairs.reshape(-1), probabilities.reshape(-1).view(np.complex64))
 
     def empty_counts(self) -> np.ndarray:
-        return np.zeros((2, *self.weights.T.shape), np.float32)
+        return np.zeros((2, *self.weights.shape), np.float32)
 
     def stepped(self, counts: np.ndarray, rate: float) -> Self:
         """The model after one step up the gradient, scaled for each weight by its curvature as in iterative scaling."""
         observed, expected = counts
         step = np.log1p((observed - expected) / (expected + _PSEUDO_COUNT))
-        return replace(self, weights=self.weights + np.float32(rate / len(self.contexts)) * step.T)
+        return replace(self, weights=self.weights + np.float32(rate / len(self.contexts)) * step)
 
     def _predictions(
         self, symbols: np.ndarray, offsets: np.ndarray

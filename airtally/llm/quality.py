@@ -42,9 +42,9 @@ SHARD_BYTES = 1 << 22
 
 _FOLDS = 4
 _EPOCHS = 6
-_LEARNING_RATE = 4.0
+_LEARNING_RATE = 20.0
 # Keeps the first steps on a rare feature small, which is all the regularization that the model needs.
-_INITIAL_CURVATURE = 1e-4
+_INITIAL_CURVATURE = 0.1
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
