@@ -75,6 +75,12 @@ def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts as numbers, and where each text starts."""
+    joined = "".join(texts.to_numpy(zero_copy_only=False))
+    return np.frombuffer(joined.encode("utf-32-le"), np.uint32), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of at most `limit` bytes plus one text, and bounded in rows too."""
     starts = offsets_of(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _LEAST_ROW_BYTES))[:-1]

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|hidden|itemprop|style")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits already lie beyond Unicode, and Python refuses to read numbers of thousands of digits.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 UNMARKED, MAIN, ARTICLE = range(3)
 
@@ -71,7 +73,7 @@ def page_lines(page: str | None) -> list[Line]:
     lines, runs = [], []
     for scope, text in _text_runs(page or ""):
         if text is not None:
-            runs.append((scope, html.unescape(text)))
+            runs.append((scope, html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))))
         elif runs:
             if words := "".join(text for _, text in runs).split():
                 lines.append(_line(" ".join(words), runs))

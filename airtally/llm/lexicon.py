@@ -11,27 +11,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airtally.llm.arrays import offsets_of, run_indexes
+from airtally.llm.arrays import code_points, offsets_of, run_indexes
 
 # The states of a word, and of up to two letters more, have to fit 32 bits.
 LONGEST_TERM = 28
 MOST_EDITS = 2
 
+ANY_ENDING = "*"
+
 _CELLS_PER_DESCENT = 1 << 18
 
 
 class Lexicon:
     """A trie of terms, each with the number of edits up to which a word still counts as that term.
 
-    An edit inserts, deletes or replaces a letter, or swaps two neighbouring ones.
+    An edit inserts, deletes or replaces a letter, or swaps two neighbouring ones. A term that ends in `*` is a stem,
+    and stands for all words that start like it.
     """
 
     def __init__(self, terms: Sequence[str], edits: Sequence[int]):
         if not all(0 < len(term) <= LONGEST_TERM for term in terms) or max(edits, default=0) > MOST_EDITS:
             raise ValueError(f"Terms have 1 to {LONGEST_TERM} letters and allow at most {MOST_EDITS} edits")
+        stems = [term.endswith(ANY_ENDING) for term in terms]
+        terms = [term.removesuffix(ANY_ENDING) for term in terms]
         self._most_edits = max(edits, default=0)
         self._shortest = min((len(term) - allowed for term, allowed in zip(terms, edits)), default=1)
-        self._longest = max((len(term) + allowed for term, allowed in zip(terms, edits)), default=0)
+        self._longest = (LONGEST_TERM if any(stems) else max(map(len, terms), default=0)) + self._most_edits
         self._alphabet = np.array(sorted({ord(letter) for term in terms for letter in term}), np.uint32)
 
         # Nodes are numbered level by level, so the children of each are consecutive.
@@ -41,8 +46,9 @@ class Lexicon:
         self._child_count = np.bincount(parents, minlength=len(nodes))
         self._first_child = 1 + offsets_of(self._child_count)[:-1]
         self._letter = np.searchsorted(self._alphabet, [ord(prefix[-1:] or "\0") for prefix in nodes])
-        self._term, self._allowed = np.full((2, len(nodes)), -1)
-        ends = [nodes[term] for term in terms]
+        # For the whole word and for the stem that end at each node: its index, and the edits that it allows.
+        self._term, self._allowed = np.full((2, 2, len(nodes)), -1)
+        ends = list(map(int, stems)), [nodes[term] for term in terms]
         self._term[ends], self._allowed[ends] = range(len(terms)), edits
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +67,10 @@ class Lexicon:
 
     def _letter_masks(self, words: pa.Array) -> np.ndarray:
         """For each word and each letter of the alphabet, bit j + 1 for every place j at which the word has it."""
-        spelled = words.to_numpy(zero_copy_only=False).astype(f"U{self._longest}").view(np.uint32)
-        word, place = np.divmod(np.flatnonzero(spelled), self._longest)
-        letter = np.minimum(np.searchsorted(self._alphabet, spelled[spelled > 0]), len(self._alphabet) - 1)
-        bits = np.where(self._alphabet[letter] == spelled[spelled > 0], 2 << place, 0)
+        spelled, offsets = code_points(words)
+        word = np.repeat(np.arange(len(words)), np.diff(offsets))
+        letter = np.minimum(np.searchsorted(self._alphabet, spelled), len(self._alphabet) - 1)
+        bits = np.where(self._alphabet[letter] == spelled, 2 << (np.arange(len(spelled)) - offsets[word]), 0)
         masks = np.bincount(word * len(self._alphabet) + letter, bits, len(words) * len(self._alphabet))
         return masks.astype(np.uint32)
 
@@ -84,10 +90,11 @@ class Lexicon:
             alive = np.flatnonzero(states[-1])
             word, node = word[alive], node[alive]
             states, half_swaps = ([row[alive] for row in rows] for rows in (states, half_swaps))
-            for edits, state in enumerate(states):
-                ends = np.flatnonzero(self._allowed[node] >= edits)
-                ends = ends[state[ends] & final[word[ends]] > 0]
-                found.append(np.stack([word[ends], np.full(len(ends), edits), self._term[node[ends]]]))
+            for terms, allowed, accepting in zip(self._term, self._allowed, (final, 2 * final - 1)):
+                ends = np.flatnonzero(terms[node] >= 0)
+                for edits, state in enumerate(states):
+                    met = ends[(allowed[node[ends]] >= edits) & (state[ends] & accepting[word[ends]] > 0)]
+                    found.append(np.stack([word[met], np.full(len(met), edits), terms[node[met]]]))
         return np.hstack(found)
 
 

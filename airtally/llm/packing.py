@@ -94,8 +94,7 @@ def pack(
     )
 
     def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), *((name, "ascending") for name in ("cluster_id", "source", "doc_id"))]
-        pool = pool.drop_columns("pool").sort_by([*order, ("piece_no", "ascending")])
+        pool = _hardest_first(pool.drop_columns("pool"))
         sources, clusters = _bits(pool["source"], per_source), _bits(pool["cluster_id"], 1)
         places = best_fit(zip(pool["n_tokens"].to_pylist(), sources, clusters), capacity, per_source)
         numbers, offsets = np.array(list(places), np.int64).T
@@ -144,6 +143,13 @@ def sequences(packed: DataFrame, encoded: DataFrame) -> DataFrame:
     return bins.select("bin_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.bin_offset").alias("piece_starts"))
 
 
+def _hardest_first(pool: pa.Table) -> pa.Table:
+    """Longest pieces first, but copies before all others: left to the end, each would open a bin and not fill it."""
+    pool = pool.append_column("is_copy", pa.array(map(bool, _bits(pool["cluster_id"], 1)), pa.bool_()))
+    ties = [(name, "ascending") for name in ("cluster_id", "source", "doc_id", "piece_no")]
+    return pool.sort_by([("is_copy", "descending"), ("n_tokens", "descending"), *ties]).drop_columns("is_copy")
+
+
 def _bits(values: pa.ChunkedArray, quota: int) -> list[int]:
     """A bit for each value. Nulls, and values too rare in the pool to exceed the quota, need none and get 0."""
     codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_pylist()

@@ -1,8 +1,9 @@
 """Quality filtering: two plain rules, and a calibrated logistic regression on hashed n-grams.
 
-A text's features are the relative frequencies of its words, word pairs and character n-grams, hashed into a table of
-fixed size. The labelled sample is cut into shards of bounded bytes. Each shard trains by cross-validation, the
-weights of all these runs are averaged, and the held-out margins fit the calibration (Platt, 1999).
+A text's features are the relative frequencies of its words, word pairs, character n-grams and n-grams of kinds of
+characters, hashed into a table of fixed size. The labelled sample is cut into shards of bounded bytes. Each shard
+trains by cross-validation, the weights of all these runs are averaged, and the held-out margins fit the calibration
+(Platt, 1999).
 """
 
 import math
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import (
     GOLDEN_RATIO,
+    code_points,
     distinct,
     list_offsets,
-    offsets_of,
     run_sums,
     top_bits,
     window_hashes,
@@ -37,7 +38,7 @@ THRESHOLD = 0.5
 
 MAX_TRAINING_ROWS = 10_000
 HASH_BITS = 18
-CHARACTER_ORDERS = (2, 4)
+CHARACTER_ORDER = 3
 SHARD_BYTES = 1 << 22
 
 _FOLDS = 4
@@ -46,6 +47,10 @@ _LEARNING_RATE = 20.0
 # Keeps the first steps on a rare feature small, which is all the regularization that the model needs.
 _INITIAL_CURVATURE = 0.1
 
+# Each character's kind, as a number beyond Unicode: lower case or not ASCII, upper case, digit, space, or other.
+_KIND_TESTS = (lambda c: c.islower() or not c.isascii(), str.isupper, str.isdigit, str.isspace, bool)
+_CHARACTER_KINDS = np.array([2**21 + [test(chr(n)) for test in _KIND_TESTS].index(True) for n in range(129)], np.uint32)
+
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -151,15 +156,14 @@ def _feature_families(texts: pa.Array, words: Words, hashes: np.ndarray) -> Iter
     # Pairs hash by their difference, so that any word said twice in a row is one and the same feature.
     yield top_bits(hashes - _previous(hashes, words.offsets), HASH_BITS), words.offsets
 
-    letters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-    grams = letters
-    for order in range(2, max(CHARACTER_ORDERS) + 1):
-        grams = _previous(grams, offsets)
-        grams *= GOLDEN_RATIO
-        grams += letters
-        if order in CHARACTER_ORDERS:
-            yield top_bits(grams, HASH_BITS), offsets
+    letters, offsets = code_points(texts)
+    for characters in (letters, _CHARACTER_KINDS.take(letters, mode="clip")):
+        grams = characters.astype(np.uint64)
+        for _ in range(CHARACTER_ORDER - 1):
+            grams = _previous(grams, offsets)
+            grams *= GOLDEN_RATIO
+            grams += characters
+        yield top_bits(grams, HASH_BITS), offsets
 
 
 def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

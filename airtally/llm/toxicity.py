@@ -1,6 +1,6 @@
 """Toxicity scores from a learned lexicon, matched despite misspellings and read in context.
 
-1. Terms are the words that mark toxic documents in the labelled rows. Each gets a weight from 0 to 1.
+1. Terms are the words and stems that mark toxic documents in the labelled rows. Each gets a weight from 0 to 1.
 2. A word within a few edits of a term counts as a misspelling of it, unless clean documents show it to be a word of
    its own, as "crash" is beside "trash".
 3. A window around each hit tells how far it is abuse rather than a quotation or a report of abuse.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import GOLDEN_RATIO, distinct, in_chunks, with_text_measures
 from airtally.llm.labelled import fit_logistic, labelled_sample, sigmoid
-from airtally.llm.lexicon import LONGEST_TERM, Lexicon
+from airtally.llm.lexicon import ANY_ENDING, LONGEST_TERM, Lexicon
 from airtally.llm.words import Words, hash_strings
 from airtally.storage.scratch import settled
 
@@ -27,6 +27,7 @@ MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 20_000
 THRESHOLD = 0.5
 LETTERS_PER_EDIT = 4
+STEM_LETTERS = range(4, 8)
 
 QUOTE_WINDOW = 16
 CUE_WINDOW = 4
@@ -46,14 +47,19 @@ _ADDRESSING = pa.array("you you're your yourself bist dein dich dir toi ton tu v
 _QUOTED, _REPORTED, _ADDRESSED = -0.85, -0.4, 0.15
 
 # The belief behind a term's weight: one word in a thousand is abusive, and nine in ten documents with one are toxic.
-_TERM_ODDS, _TERM_PRECISION, _LEAST_WEIGHT = 1e-3, 0.9, 0.2
+_TERM_ODDS, _TERM_PRECISION, _LEAST_WEIGHT = 1e-3, 0.9, 0.5
+# Words added to every text's length, so that a faint hit in a few words is not a great density.
+_DENSITY_PADDING = 50
 # Coefficients before any labels: the intercept, and those of abuse, of its density, and of quoted or reported hits.
 _PRIOR = (-4.0, 3.0, 1.0, 0.0)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of each term when spelled right and when misspelled, and the `ordinary` words that only resemble one."""
+    """Weights of each term when spelled right and when misspelled, and the `ordinary` words that only resemble one.
+
+    `chance_rate` is the weight of hits per word that even clean text has, and that a long text is not blamed for.
+    """
 
     terms: list[str]
     lexicon: Lexicon
@@ -61,14 +67,15 @@ class ToxicityModel:
     misspelled_weights: np.ndarray
     ordinary: list[str]
     coefficients: np.ndarray
+    chance_rate: float = 0.0
 
 
 def lexicon_model(weights: Mapping[str, float], max_edits: int = 1) -> ToxicityModel:
-    """A model from lower-case terms and their weights alone. A term allows an edit for every four letters."""
+    """A model from lower-case terms and their weights alone. A whole word allows an edit per four letters."""
     terms = sorted(weights, key=lambda term: (-weights[term], term))
-    lexicon = Lexicon(terms, [min(len(term) // LETTERS_PER_EDIT, max_edits) for term in terms])
+    edits = [0 if term.endswith(ANY_ENDING) else min(len(term) // LETTERS_PER_EDIT, max_edits) for term in terms]
     strengths = np.array([weights[term] for term in terms], float)
-    return ToxicityModel(terms, lexicon, strengths, strengths, [], np.array(_PRIOR))
+    return ToxicityModel(terms, Lexicon(terms, edits), strengths, strengths, [], np.array(_PRIOR))
 
 
 def train(
@@ -81,8 +88,8 @@ def train(
     """Learn from up to `max_rows` documents that have a `toxic` label. Without toxic ones, nothing scores as toxic."""
     sample = labelled_sample(documents, labels, "toxic", max_rows)
     evidence = settled(_word_evidence(sample))
-    model = lexicon_model(_term_weights(evidence, max_terms), max_edits)
-    model = _with_ordinary_words(model, evidence, max_terms)
+    weights, chance_rate = _term_weights(evidence, max_terms)
+    model = replace(_with_ordinary_words(lexicon_model(weights, max_edits), evidence, max_terms), chance_rate=chance_rate)
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
         return {"features": pa.array(list(_features(texts, model)), pa.list_(pa.float64()))}
@@ -126,7 +133,8 @@ def _features(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     owners = np.searchsorted(words.offsets, hits, side="right") - 1
     strength, degree = weights[words.codes[hits]], _degree_of_abuse(words, bare, hits, owners)
     abuse, cited = (np.bincount(owners, strength * share, len(texts)) for share in (degree, 1 - degree))
-    per_hundred = 100 * abuse / np.maximum(words.counts, 1)
+    abuse = np.maximum(abuse - model.chance_rate * words.counts, 0)
+    per_hundred = 100 * abuse / (words.counts + _DENSITY_PADDING)
     return np.column_stack([np.ones(len(texts)), *np.log1p([abuse, per_hundred, cited])])
 
 
@@ -186,21 +194,28 @@ def _word_evidence(sample: DataFrame) -> DataFrame:
     return spellable.groupBy("word").agg(F.count_distinct("use").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _term_weights(evidence: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words most likely to be abusive rather than to have met toxic documents by chance, with that probability."""
+def _term_weights(evidence: DataFrame, max_terms: int) -> tuple[dict[str, float], float]:
+    """The words and stems likeliest to be abusive, with that probability, and the rate of their hits in clean text."""
     toxic, clean = evidence.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
-        return {}
+        return {}, 0.0
     chance = toxic / (toxic + clean)
     precision = max(_TERM_PRECISION, (1 + chance) / 2)
-    log_odds = (
-        math.log(_TERM_ODDS)
-        + F.col("toxic") * math.log(precision / chance)
-        + F.col("clean") * math.log((1 - precision) / (1 - chance))
+    support = F.col("toxic") * math.log(precision / chance) + F.col("clean") * math.log((1 - precision) / (1 - chance))
+    words = evidence.withColumn("support", support)
+
+    # A stem's strongest word is left out of its support, so that only a family of words makes one.
+    beginnings = F.array(*(F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LETTERS))
+    stems = (
+        words.withColumn("stem", F.explode(F.array_compact(beginnings)))
+        .groupBy(F.concat("stem", F.lit(ANY_ENDING)).alias("word"))
+        .agg(F.sum("toxic"), F.sum("clean"), F.sum("support") - F.max("support"))
     )
-    weighed = evidence.select("word", log_odds.alias("log_odds"), (1 / (1 + F.exp(-log_odds))).alias("weight"))
-    terms = weighed.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("log_odds"), "word").limit(max_terms)
-    return dict(terms.select("word", "weight").collect())
+    weighed = words.union(stems).withColumn("weight", 1 / (1 + F.exp(-F.col("support")) / _TERM_ODDS))
+    terms = weighed.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("support"), "word").take(max_terms)
+    # A doubtful term may be an ordinary word, which clean texts use as often as the toxic ones did.
+    chance_rate = sum(term.weight * (term.clean / clean + (1 - term.weight) * term.toxic / (toxic + clean)) for term in terms)
+    return {term.word: term.weight for term in terms}, chance_rate
 
 
 def _with_ordinary_words(model: ToxicityModel, evidence: DataFrame, most: int) -> ToxicityModel:
