@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import or_zero
 
+_FILTER_BITS = 1 << 25
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join on columns of the same name, with null equal to null.
@@ -21,6 +23,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def thinned_for(rows: DataFrame, wanted: DataFrame, key: str, bits: int = _FILTER_BITS) -> DataFrame:
+    """All rows whose `key` occurs in `wanted`, and a few others. It spares a selective join most of its shuffle.
+
+    The wanted keys are hashed into a bitmap, which is broadcast. Its size is fixed, so with very many keys it merely
+    lets more rows through.
+    """
+    spot = F.pmod(F.xxhash64(key), bits)
+    word, bit = F.shiftright(spot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def with_match_count(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add, as column `name`, how many rows of `lookup` have each row's keys. A null key matches nothing."""
     counts = lookup.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
