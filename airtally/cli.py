@@ -1,6 +1,8 @@
 """The command line: `python -m airtally <command>`, or `spark-submit airtally/__main__.py <command>`."""
 
+import csv
 import inspect
+import sys
 import uuid
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -9,10 +11,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.feeds import ads
-from airtally.jobs import ad_pulls, loading
-from airtally.jobs.csv_runs import missing_types, run_feeds
+from airtally.jobs import ad_pulls, loading, manual_runs
+from airtally.jobs.csv_runs import SOURCE_TYPE, load_feed, missing_types
 from airtally.jobs.ingestion import Ingestion
+from airtally.jobs.landed_pulls import ingest_pulls
 from airtally.jobs.reports import report
 from airtally.plans.index import default_parameters, jobs_by_name, typed_parameters
 from airtally.reporting.performance import REPORT_ROWS, ReportRequest, ad_view, kpis, uploads_view
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _ingest(args: Namespace) -> None:
     """Load every ready batch of a landing zone that the ledger has not seen."""
     lake = _lake(args)
-    ingestion = Ingestion(lake, _zone(lake, args), args.name)
+    ingestion = Ingestion(lake, _zone(lake, args), args.name, check_widths=not args.any_width)
     ingestion.plan(match=args.match, lenient_headers=args.lenient_headers)
     print(f"batches loaded: {ingestion.run()}")
 
@@ -54,29 +56,44 @@ def _watch(args: Namespace) -> None:
     """Load each batch of a landing zone as soon as its files are announced."""
     lake = _lake(args)
     notifications = read_stream(lake.spark, "notifications", args.notifications)
-    job = RestatementStream(lake, args.every)
-    for query in job.start(notifications, _zone(lake, args), match=args.match, lenient_headers=args.lenient_headers):
+    options = {"match": args.match, "lenient_headers": args.lenient_headers, "check_widths": not args.any_width}
+    for query in RestatementStream(lake, args.every).start(notifications, _zone(lake, args), **options):
         query.awaitTermination()
 
 
 def _run_feed(args: Namespace) -> int:
     """Transform the named files of one client and load them into gold, whatever the ledger says."""
-    specs, files = _specs(args), dict(args.input)
-    if missing := missing_types(specs[args.client], files):
+    spec, files = _specs(args)[args.client], dict(args.input)
+    if missing := missing_types(spec, files):
         raise ValueError(f"Client {args.client!r} also needs: {', '.join(missing)}")
-    lake = _lake(args)
-    run_feeds(lake, specs, {args.client: files}, args.run_id, multiline=not args.splittable)
-    outcome = loading.load_run(lake, specs, args.client, args.run_id)
+    outcome = load_feed(_lake(args), spec, files, args.run_id)
     print(outcome)
     return int(outcome == loading.VALUE_TOO_WIDE)
 
 
+def _run_manual(args: Namespace) -> None:
+    """Run the corrections that were handed in below manual/<client>/, whatever the ledger says."""
+    lake = _lake(args)
+    zone = _zone(lake, args)
+    requests = manual_runs.waiting_requests(zone)
+    chosen = requests.where(requests["folder"].startswith(args.folder))
+    _deliver(manual_runs.run_requests(lake, zone, chosen, args.name), args)
+
+
 def _pull_ads(args: Namespace) -> None:
-    """Replace, from the provider's exports, the ad dates that the daily pulls of some days cover."""
+    """Land the daily windows of some days from the provider's exports, and ingest them."""
     lake = _lake(args)
-    rows = CsvFiles(lake.spark, args.exports, not args.splittable).rows()
+    rows = CsvFiles.at(lake.spark, args.exports).rows()
     requests = ad_pulls.pull_requests(lake.spark, args.as_of, args.through or args.as_of, [args.look_back])
-    ad_pulls.pull_ads(lake, ads.dated_spots(rows, _specs(args)[AD_CLIENT].options), requests, args.exports)
+    _deliver(ingest_pulls(lake, _zone(lake, args), rows, requests, args.name, check_widths=not args.any_width), args)
+
+
+def _refresh(args: Namespace) -> int:
+    """Load ad exports again, whatever the ledger says, and then answer the report."""
+    ReportRequest.of(args.start, args.end)
+    outcome = load_feed(_existing_lake(args), _specs(args)[AD_CLIENT], {SOURCE_TYPE: args.exports}, args.run_id)
+    _report(args)
+    return int(outcome == loading.VALUE_TOO_WIDE)
 
 
 def _report(args: Namespace) -> None:
@@ -116,7 +133,7 @@ def _specs(args: Namespace) -> FeedSpecs:
 
 
 def _lake(args: Namespace) -> Lake:
-    return Lake(_session(args), args.lake, run_buckets=args.run_buckets, gold_period=args.gold_period)
+    return Lake(_session(args), args.lake, runs_per_lot=args.runs_per_lot, gold_period=args.gold_period)
 
 
 def _existing_lake(args: Namespace) -> Lake:
@@ -125,14 +142,16 @@ def _existing_lake(args: Namespace) -> Lake:
 
 def _zone(lake: Lake, args: Namespace) -> CsvLandingZone:
     manifest_path = f"{lake.root}/manifests/{uuid.uuid5(uuid.NAMESPACE_URL, full_uri(lake.spark, args.landing))}"
-    return CsvLandingZone(lake.spark, args.landing, _specs(args), manifest_path, multiline=not args.splittable)
+    return CsvLandingZone(lake.spark, args.landing, _specs(args), manifest_path)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.format(args.format).option("header", True).save(args.output)
     else:
-        rows.show(REPORT_ROWS, truncate=False)
+        writer = csv.writer(sys.stdout, delimiter="|", lineterminator="\n")
+        writer.writerow(rows.columns)
+        writer.writerows(rows.select(*(rows[name].cast("string") for name in rows.columns)).toLocalIterator())
 
 
 def _named_value(text: str) -> tuple[str, str]:
@@ -143,16 +162,24 @@ def _named_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> ArgumentParser:
-    lake, loads, zone, output = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, clients, zone, checks, widths, request, output = (ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="root folder of the output tables")
-    loads.add_argument("--run-buckets", type=int, help="for a new lake: snapshot and quarantine folders per client")
+    clients.add_argument("--clients", type=Path, help="JSON file of client settings; default: the built-in clients")
+    loads = ArgumentParser(add_help=False, parents=[lake, clients])
+    loads.add_argument("--runs-per-lot", type=int, help="for a new lake: runs whose snapshots share a folder")
     loads.add_argument("--gold-period", choices=PERIODS, help="for a new lake: how the gold tables are partitioned")
-    loads.add_argument("--clients", type=Path, help="JSON file of client settings; default: the built-in clients")
-    loads.add_argument("--splittable", action="store_true", help="no cell holds a line break, so files may be split")
     zone.add_argument("--landing", required=True, help="folder that holds raw/<client>/<batch>/")
-    zone.add_argument("--match", choices=("substring", "longest"), default="substring", help="how files get a type")
-    zone.add_argument("--lenient-headers", action="store_true", help="ignore quotes and byte-order marks in headers")
-    output.add_argument("--output", help="new folder for all rows; default: print the first 1,000")
+    checks.add_argument("--match", choices=("substring", "longest"), default="substring", help="how files get a type")
+    checks.add_argument("--lenient-headers", action="store_true", help="ignore quotes and byte-order marks in headers")
+    widths.add_argument("--any-width", action="store_true", help="load values that exceed the gold column widths")
+    request.add_argument("--start", help="default: 30 days ago")
+    request.add_argument("--end", help="default: today")
+    request.add_argument("--client")
+    request.add_argument("--view", choices=_VIEWS, default="rows")
+    request.add_argument("--all-rows", action="store_true", help="do not cut the report at 1,000 rows")
+    planned = ArgumentParser(add_help=False, parents=[loads, zone])
+    planned.add_argument("--name", required=True, help="a new name makes a new plan; a used one finishes its plan")
+    output.add_argument("--output", help="new folder for the rows; default: print them")
     output.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
 
     parser = ArgumentParser(prog="airtally", description="Promo-code and advertising attribution on Apache Spark.")
@@ -164,30 +191,31 @@ def _parser() -> ArgumentParser:
         arguments.set_defaults(command=run)
         return arguments
 
-    ingest = command("ingest", _ingest, lake, loads, zone)
-    ingest.add_argument("--name", required=True, help="a new name makes a new plan; a used one finishes its plan")
+    command("ingest", _ingest, planned, checks, widths)
 
-    watch = command("watch", _watch, lake, loads, zone)
+    watch = command("watch", _watch, loads, zone, checks, widths)
     watch.add_argument("--notifications", required=True, help="folder in which notifications arrive as Parquet files")
     watch.add_argument("--every", help='trigger interval, such as "1 minute"; default: work off the backlog and stop')
 
-    run_feed = command("run-feed", _run_feed, lake, loads)
+    run_feed = command("run-feed", _run_feed, loads)
     run_feed.add_argument("--client", required=True)
     run_feed.add_argument("--run-id", required=True, help="the same id for a retry, a new one for new files")
     run_feed.add_argument("--input", required=True, action="append", type=_named_value, metavar="TYPE=PATH")
 
-    pull_ads = command("pull-ads", _pull_ads, lake, loads)
+    run_manual = command("run-manual", _run_manual, planned, output)
+    run_manual.add_argument("--folder", required=True, help="the request's folder in the zone, or manual/ for all")
+
+    pull_ads = command("pull-ads", _pull_ads, planned, widths, output)
     pull_ads.add_argument("--exports", required=True, help="CSV file, folder or glob of ad results")
     pull_ads.add_argument("--as-of", required=True, type=date.fromisoformat, help="day of the first pull")
     pull_ads.add_argument("--through", type=date.fromisoformat, help="day of the last pull, to catch up")
     pull_ads.add_argument("--look-back", type=int, default=1, help="days that each pull covers, up to 7")
 
-    report_arguments = command("report", _report, lake, output)
-    report_arguments.add_argument("--start", help="default: 30 days ago")
-    report_arguments.add_argument("--end", help="default: today")
-    report_arguments.add_argument("--client")
-    report_arguments.add_argument("--view", choices=_VIEWS, default="rows")
-    report_arguments.add_argument("--all-rows", action="store_true", help="do not cut the report at 1,000 rows")
+    command("report", _report, lake, request, output)
+
+    refresh = command("refresh", _refresh, lake, clients, request, output)
+    refresh.add_argument("--exports", required=True, help="CSV file, folder or glob of ad results")
+    refresh.add_argument("--run-id", required=True, help="the same id for a retry, a new one for new files")
 
     command("notices", _notices, lake, output)
 

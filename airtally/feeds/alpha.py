@@ -35,7 +35,9 @@ def is_readable() -> Column:
 
 
 def listed_codes(codes: DataFrame) -> DataFrame:
-    """The distinct codes that each batch allows. A blank line in a code list allows nothing."""
+    """The distinct codes that each batch allows. A blank line allows nothing, and a finished list stays as it is."""
+    if "discount_code" in codes.columns:
+        return codes
     cleaned = codes.select("batch_id", clean_key("code").alias("discount_code"))
     return cleaned.where(is_filled("discount_code")).distinct()
 

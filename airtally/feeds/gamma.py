@@ -9,6 +9,7 @@ from airtally.functions.amounts import amount_or, parse_amount
 from airtally.functions.dates import parse_date
 from airtally.functions.measures import sales_ratios
 from airtally.functions.text import clean_key, clean_label
+from airtally.operators.joins import join_on
 from airtally.operators.rows import filter_parsed, first_that_applies, rollup
 from airtally.specs import DEFAULT_OPTIONS, FeedOptions
 
@@ -18,6 +19,8 @@ DATE_OR_REVENUE_INVALID = "GAMMA_INVALID_DATE_OR_REVENUE"
 # Headers under which a CRM export may hold the show's id, best first.
 CRM_KEY_HEADERS = ("id", "showid")
 
+_BATCH_SHOW = ("batch_id", "lookup_key")
+
 
 def parse(sales: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the values of a sale. Revenue stays in euros."""
@@ -33,10 +36,15 @@ def parse(sales: DataFrame, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame
     )
 
 
+def _checked(rows: DataFrame, inputs: Inputs, options: FeedOptions) -> DataFrame:
+    """The CRM check takes two joins, one of them on the batch alone, so it is never given the raw sales."""
+    return with_crm_copies(rows, inputs.get(CRM_TYPE), "lookup_key", CRM_KEY_HEADERS, options.distinct_crm)
+
+
 def screen(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every sale with its verdict. The CRM check comes before the check of date and amount."""
     parsed = parse(inputs["sales"], options)
-    sales = with_crm_copies(parsed, inputs.get(CRM_TYPE), "lookup_key", CRM_KEY_HEADERS, options.distinct_crm)
+    sales = join_on(parsed, _checked(parsed.select(*_BATCH_SHOW).distinct(), inputs, options), _BATCH_SHOW, "left")
     reason = first_that_applies(
         {
             ID_NOT_IN_CRM: F.col("crm_copies") == 0,
@@ -48,10 +56,11 @@ def screen(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
 
 def facts(inputs: Inputs, options: FeedOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Daily facts per code, labelled with the greatest item id. Sales without a code form a group of their own."""
-    accepted = filter_parsed(screen(inputs, options), F.isnull("reason"))
-    daily = rollup(
-        accepted, ["batch_id", "fact_date", "discount_code"], ["revenue", "order_count"], ["show_name"], weight="copies"
-    )
+    sums, day = ["revenue", "order_count"], ["batch_id", "fact_date", "discount_code"]
+    readable = filter_parsed(parse(inputs["sales"], options), F.isnotnull("fact_date") & F.isnotnull("revenue"))
+    subtotals = rollup(readable, [*day, "lookup_key", "show_name"], sums)
+    accepted = _checked(subtotals, inputs, options).where(F.col("crm_copies") > 0)
+    daily = rollup(accepted, day, sums, ["show_name"], weight="crm_copies")
     return daily.withColumns(sales_ratios())
 
 

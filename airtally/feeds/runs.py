@@ -11,6 +11,18 @@ from airtally.functions.text import ColumnOrName
 from airtally.operators.joins import join_on
 from airtally.operators.rows import repeat_rows, union_all
 
+_PLACE_BITS = 31
+
+
+def run_number(moment: Column, place: Column | None = None) -> Column:
+    """The `run_no` of a run whose data dates from `moment`: the second, followed by the run's `place` within it.
+
+    Uploads, pulls and manual runs are all numbered like this, so the newest data wins whichever way it came.
+    Without a place, the run comes after all others of its second.
+    """
+    second = F.shiftleft(F.unix_seconds(moment), _PLACE_BITS)
+    return second + (1 << _PLACE_BITS) - 1 if place is None else second + place
+
 
 def batch_run_id(name: ColumnOrName, batch_id: ColumnOrName = "batch_id") -> Column:
     """The id of the run that a job called `name` makes of one batch."""

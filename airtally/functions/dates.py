@@ -37,6 +37,10 @@ _ISO_INSTANT = (
     r"\A(\d{4})-?(\d\d)-?(\d\d)(?:T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 
+# Date and clock are written either both with their dashes and colons, or both without. The offset is free in this,
+# because common formatters end a time with colons in an offset without one.
+_ONE_ISO_FORM = r"\A(?:\d{8}(?!T\d*:)|\d{4}-\d\d-\d\d(?!T(?:\d\d:)?\d{3}))"
+
 
 def _shape(date_format: str) -> str:
     return re.sub("|".join(_FIELD_DIGITS), lambda field: _FIELD_DIGITS[field[0]], re.escape(date_format))
@@ -86,7 +90,7 @@ def parse_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 time as an instant, in UTC unless it names an offset; null for anything else."""
     spelled_out = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3 $4:$5:$6.$7 UTC$8")
     filled = F.replace(F.regexp_replace(spelled_out, "(?<=[ :.])(?=[ :.])", "00"), F.lit("Z"))
-    return F.when(F.rlike(text, F.lit(_ISO_INSTANT)), filled.try_cast("timestamp"))
+    return F.when(F.rlike(text, F.lit(_ISO_INSTANT)) & F.rlike(text, F.lit(_ONE_ISO_FORM)), filled.try_cast("timestamp"))
 
 
 def utc_clock(instant: ColumnOrName) -> Column:

@@ -7,6 +7,8 @@ ColumnOrName = Column | str
 
 NOT_AVAILABLE = "n/a"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -55,9 +57,10 @@ def bar_joined(cells: ColumnOrName) -> Column:
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """`text` as `data_type`, or null unless the whole text is valid JSON.
 
-    `from_json` alone stops after the first value and keeps what it read before an error. Reading the text as the
-    first member of an enclosing object shows whether the parser got cleanly past its end.
+    `from_json` alone stops after the first value and keeps what it read before an error. So the text is first read as
+    an element of a list that goes on with the text's own hash, which no text can hold: if the list has just these two
+    elements, the parser got cleanly to the text's end and no further.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, f"value {data_type}, complete boolean", {"allowSingleQuotes": "false"})
-    return F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["value"]
+    seal = F.sha2(text, 256)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.when(F.slice(elements, 2, 2) == F.array(seal), F.from_json(text, data_type, _STRICT_JSON))

@@ -162,12 +162,18 @@ def batches_with_input(batches: DataFrame, keys: DataFrame) -> DataFrame:
     return join_on(batches, named, BATCH, "left_semi")
 
 
+def delivery_order() -> list[Column]:
+    """When an assessed batch's last input was stored, and its folder. Both are null for a batch without inputs."""
+    return [F.array_max("inputs.modified_at"), folder_of(F.get("inputs.object_key", 0))]
+
+
 def offending_files(batches: DataFrame) -> DataFrame:
-    """The inputs that make each failed batch fail, with a `detail` for the operator. A waiting batch has not failed."""
-    inputs = batches.select(*BATCH, "batch_status", F.inline("inputs")).where(F.col("fault") == F.col("batch_status"))
+    """Every faulty input of a failed batch, with its own `fault` and a `detail`. A waiting batch has not failed."""
+    failed = batches.where(F.col("batch_status") != WAITING)
+    inputs = failed.select(*BATCH, "batch_status", F.inline("inputs")).where(F.isnotnull("fault"))
     lacking = F.when(F.col("fault") == BAD_HEADER, F.concat(F.lit("lacks "), F.array_join("missing_columns", ",")))
     detail = F.concat_ws(" ", F.lit("batch"), "batch_id", "file_type", lacking)
-    return inputs.select(*BATCH, "batch_status", "file_type", "source_object", detail.alias("detail"))
+    return inputs.select(*BATCH, "batch_status", "file_type", "source_object", "fault", detail.alias("detail"))
 
 
 def resent_batches(batches: DataFrame) -> DataFrame:

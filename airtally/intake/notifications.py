@@ -25,8 +25,13 @@ DELIVERY_ORDER = ("received_at", "message_id", "record_no")
 def announced_files(messages: DataFrame) -> DataFrame:
     """One row per storage event in each message, of a table or a stream. A broken payload gives no rows."""
     events = parse_json("payload", "struct<Records: array<string>>")["Records"]
-    listed = messages.select("message_id", "received_at", F.posexplode(events).alias("record_no", "event"))
-    records = listed.select("message_id", "received_at", "record_no", F.inline(F.array(F.from_json("event", _RECORD))))
+    # Read as text, an object looks like a string that spells one out. Only its variant tells them apart.
+    variants = F.from_json("payload", "Records array<variant>")["Records"]
+    are_strings = F.transform(variants, lambda value: F.schema_of_variant(value) == "STRING")
+    pairs = F.arrays_zip(events.alias("event"), F.coalesce(are_strings, F.array()).alias("is_string"))
+    listed = messages.select("message_id", "received_at", F.posexplode(pairs).alias("record_no", "element"))
+    event = F.from_json(F.when(~F.equal_null("element.is_string", F.lit(True)), F.col("element.event")), _RECORD)
+    records = listed.select("message_id", "received_at", "record_no", F.inline(F.array(event)))
     typed = records.where(F.col("eventSource") == STORAGE_SOURCE).select(
         "message_id",
         "record_no",

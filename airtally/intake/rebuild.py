@@ -3,8 +3,9 @@
 Whether an arrival runs depends on which of its client's arrivals ran before it, so the replay is sequential. To
 keep a client's history out of a single task, the ordered arrivals are cut into blocks of bounded size, and all
 blocks are replayed at once. Each starts from the ledger that the present guess about earlier blocks implies, and
-passes repeat until no verdict changes. Every pass settles at least one more block, so the result is exact; since
-most files are new and run whatever came before, two or three passes are the rule.
+passes repeat until no verdict changes. A pass replays only the blocks whose start has changed, and settles at least
+one more, so the result is exact; since most files are new and run whatever came before, two or three passes are the
+rule. Each pass is stored as a table, whose size Spark knows, where an estimate would be multiplied by every join.
 """
 
 import math
@@ -26,20 +27,21 @@ from airtally.intake.ledger import (
 from airtally.operators.joins import join_on
 from airtally.operators.rows import first_that_applies, union_all
 from airtally.specs import FeedSpecs
-from airtally.storage.scratch import checkpointed
+from airtally.storage.scratch import stored
 
 BLOCK_ROWS = 100_000
 
 
 def replay_arrivals(arrivals: DataFrame, specs: FeedSpecs, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each arrival with its `file_type`, `dedup_reason`, `outcome` and the `files` that its folder then held."""
-    arrivals = checkpointed(
+    arrivals = stored(
         arrivals.select("run_id", "client_id", "folder", "bucket_name", "object_key", "file_hash", "received_at")
     )
     blocks = max(1, math.ceil(arrivals.count() / block_rows))
-    steps = _with_folder_state(_in_blocks(arrivals, blocks), specs).withColumn("ran", F.col("runnable"))
+    unjudged = {"dedup_reason": F.lit(None).cast("string"), "judged_from": F.lit(""), "ran": F.col("runnable")}
+    steps = stored(_with_folder_state(_in_blocks(arrivals, blocks), specs).withColumns(unjudged))
     for settled in range(1, blocks + 1):
-        steps = checkpointed(_replay_blocks(steps))
+        steps = stored(_replay_blocks(steps))
         if settled == blocks or steps.where(F.col("ran") != F.col("guessed")).isEmpty():
             break
     outcome = first_that_applies(
@@ -83,7 +85,7 @@ def _in_blocks(arrivals: DataFrame, blocks: int) -> DataFrame:
     order = ["client_id", "received_at", "run_id"]
     ordered = arrivals.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
     numbering = {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    return checkpointed(ordered.withColumns(numbering))
+    return stored(ordered.withColumns(numbering))
 
 
 def _from_earlier_blocks(
@@ -133,7 +135,10 @@ def _with_folder_state(steps: DataFrame, specs: FeedSpecs) -> DataFrame:
 
 
 def _replay_blocks(steps: DataFrame) -> DataFrame:
-    """One pass: judge every arrival anew, taking `ran` as true for earlier blocks. The old value becomes `guessed`."""
+    """One pass: judge the arrivals anew, taking `ran` as true for earlier blocks. The old value becomes `guessed`.
+
+    `judged_from` remembers what a verdict assumed about earlier blocks. A block in which all of that still holds stands.
+    """
 
     def replay(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("position")
@@ -149,15 +154,21 @@ def _replay_blocks(steps: DataFrame) -> DataFrame:
             if step.runnable and reasons[-1] != SAME_PARTNERS:
                 latest_run = step.hashes
                 run_of_version.update(dict.fromkeys(enumerate(step.hashes), step.hashes))
-        return pd.DataFrame({"position": block["position"], "dedup_reason": reasons})
+        return block[["position", "assumed"]].assign(reason=reasons)
 
     runs = steps.where("ran").select("client_id", "block", "position", "hashes")
     commits = runs.select("*", F.posexplode("hashes").alias("slot", "file_hash"))
-    asked = steps.select("client_id", "block", "position", "slot", "file_hash", "hashes", "required_slots", "runnable")
+    asked = steps.select(*runs.columns, "slot", "file_hash", "required_slots", "runnable", "judged_from")
     with_latest = _from_earlier_blocks(asked, runs, ["client_id"], {"latest_run": F.col("hashes")})
     informed = _from_earlier_blocks(
         with_latest, commits, ["client_id", "slot", "file_hash"], {"version_run": F.col("hashes")}
     )
-    reasons = informed.groupBy("client_id", "block").applyInPandas(replay, "position bigint, dedup_reason string")
+    informed = stored(informed.withColumn("assumed", F.md5(F.to_json(F.struct("latest_run", "version_run")))))
+    outdated = informed.where(F.col("assumed") != F.col("judged_from")).select("client_id", "block").distinct()
+    blocks = join_on(informed, outdated, outdated.columns, "left_semi").groupBy(*outdated.columns)
+    reasons = blocks.applyInPandas(replay, "position bigint, assumed string, reason string")
+    judged = join_on(steps, reasons, ["position"], "left").withColumns(
+        {"dedup_reason": F.coalesce("reason", "dedup_reason"), "judged_from": F.coalesce("assumed", "judged_from")}
+    )
     verdict = {"guessed": F.col("ran"), "ran": F.col("runnable") & (F.col("dedup_reason") != SAME_PARTNERS)}
-    return join_on(steps.drop("dedup_reason"), reasons, ["position"]).withColumns(verdict)
+    return judged.withColumns(verdict).drop("assumed", "reason")

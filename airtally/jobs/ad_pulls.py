@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.feeds import ads
+from airtally.feeds.runs import run_number
 from airtally.functions.dates import days_between
 from airtally.functions.measures import total
 from airtally.operators.joins import join_on
@@ -19,6 +20,7 @@ from airtally.storage.scratch import materialized
 OUT_OF_SEASON = "pull_out_of_season"
 
 _RUN_PREFIX = "ad-pull-"
+_DAY_SECONDS = 86_400
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def pulled_facts(spots: DataFrame, requests: DataFrame, season: Season = Season(
     return join_on(ads.daily_facts(spots), last_pulls, ["fact_date"]).withColumns(
         {
             "client_id": F.lit(AD_CLIENT),
-            "run_no": F.unix_date("as_of_date"),
+            "run_no": run_number(F.timestamp_seconds(F.unix_date("as_of_date").cast("bigint") * _DAY_SECONDS)),
             "run_id": F.concat(F.lit(_RUN_PREFIX), F.col("as_of_date").cast("string")),
         }
     )
@@ -80,19 +82,25 @@ def pulled_facts(spots: DataFrame, requests: DataFrame, season: Season = Season(
 
 def pulled_on() -> Column:
     """The as-of day of the pull that loaded a gold row; null for a row that no pull loaded."""
-    return F.when(F.startswith("run_id", F.lit(_RUN_PREFIX)), F.date_from_unix_date(F.col("run_no").try_cast("int")))
+    return F.when(F.startswith("run_id", F.lit(_RUN_PREFIX)), F.right("run_id", F.lit(10)).try_cast("date"))
 
 
 def pull_ads(lake: Lake, spots: DataFrame, requests: DataFrame, source: str, season: Season = Season()) -> None:
     """Replace the pulled dates in the ad table, and report the requests that fall before the season.
 
     `spots` are the provider's dated rows and `source` is where they came from. A date without any keeps its gold rows.
+    This only repairs gold; `landed_pulls` also keeps the raw files, the history, the rejects and the ledger.
     """
     facts = pulled_facts(spots, requests, season).withColumn("source_file", F.lit(source))
-    skipped = with_windows(requests, season).where(F.isnull("window_end")).withColumn("client_id", F.lit(AD_CLIENT))
     with materialized(facts) as staged:
         run_together(
             lake.spark,
             lambda: lake.gold.load(staged, [AD_CLIENT]),
-            lambda: lake.notify(skipped, OUT_OF_SEASON, "as_of_date", F.lit("the season has not begun")),
+            lambda: report_out_of_season(lake, with_windows(requests, season)),
         )
+
+
+def report_out_of_season(lake: Lake, pulls: DataFrame) -> None:
+    """Leave a notice for each pull that has no window."""
+    skipped = pulls.where(F.isnull("window_end")).withColumn("client_id", F.lit(AD_CLIENT))
+    lake.notify(skipped, OUT_OF_SEASON, "as_of_date", F.lit("the season has not begun"))

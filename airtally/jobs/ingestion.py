@@ -17,35 +17,50 @@ from pyspark.sql import functions as F
 from airtally.feeds import TRANSFORMS, transform_of
 from airtally.feeds.runs import FeedOutput
 from airtally.feeds.transform import Transform
+from airtally.functions.facts import is_too_wide
 from airtally.intake.backfill import PLANNED_RUN, ledger_entries_of, planned_runs
 from airtally.intake.batches import BATCH, assess_batches, batches_with_input, offending_files
 from airtally.jobs.publishing import publish
 from airtally.operators.joins import join_on
-from airtally.operators.rows import in_slices
+from airtally.operators.rows import in_slices, rollup, union_all
 from airtally.session import run_together
-from airtally.sources.landing_zone import LandingZone
+from airtally.sources.landing_zone import FAULT, Delivery, LandingZone
 from airtally.specs import FeedSpecs
 from airtally.storage import filesystem
 from airtally.storage.lake import Lake
 from airtally.storage.parquet_table import ParquetTable
-from airtally.storage.scratch import materialized
+from airtally.storage.scratch import materialized, scratch_scope, stored
 
-# Batches are loaded and committed in waves of about this many. That bounds the work that a failure can undo, the list
-# of files that one read is planned from, and the lookups that the raw rows are joined with.
+# Batches are loaded and committed in waves of about this many. That bounds the work that a failure can undo, and the
+# lookups that the raw rows are joined with.
 WAVE_BATCHES = 100_000
 
+TOO_WIDE = "too_wide"
+
 
 class Ingestion:
-    """One named ingestion of a landing zone into a lake. It holds no state of its own; all that it knows is stored."""
+    """One named ingestion of a landing zone into a lake. It holds no state of its own; all that it knows is stored.
+
+    With `check_widths`, a batch fails if one of its facts holds a value that is too long for its gold column.
+    """
 
-    def __init__(self, lake: Lake, zone: LandingZone, name: str, transforms: Mapping[str, Transform] = TRANSFORMS):
+    def __init__(
+        self,
+        lake: Lake,
+        zone: LandingZone,
+        name: str,
+        transforms: Mapping[str, Transform] = TRANSFORMS,
+        check_widths: bool = False,
+    ):
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"An ingestion's name becomes a folder name, which {name!r} cannot be")
         self.lake = lake
         self.zone = zone
         self.name = name
+        self._check_widths = check_widths
         self._transforms = {spec.client_id: transform_of(spec, transforms) for spec in zone.specs}
         self._plan = ParquetTable(lake.spark, f"{lake.root}/plans/{name}", PLANNED_RUN)
+        self._failures = ParquetTable(lake.spark, f"{lake.root}/failures/{name}", FAULT)
 
     def plan(
         self,
@@ -54,23 +69,28 @@ class Ingestion:
         match: str = "substring",
         lenient_headers: bool = False,
     ) -> Self:
-        """Report the batches that fail their checks and store which others have to run, unless a plan is stored.
+        """List the zone, report the batches that fail their checks, and store which others have to run.
 
         With `announced`, only batches that have one of its `object_key`s as an input are considered. They are judged
-        against the ledger `entries`, by default the lake's.
+        against the ledger `entries`, by default the lake's. A plan that is already stored stays as it is.
         """
-        if self._is_planned():
-            return self
-        batches = assess_batches(self.zone.files(announced), self.zone.specs, match, lenient_headers)
-        entries = self.lake.ledger.entries() if entries is None else entries
-        with materialized(batches) as assessed:
+        if not self._is_planned():
+            with scratch_scope(self.lake.spark):
+                batches = assess_batches(self.zone.files(announced), self.zone.specs, match, lenient_headers)
+                self.plan_batches(stored(self.zone.numbered(batches)), entries, announced)
+        return self
+
+    def plan_batches(self, assessed: DataFrame, entries: DataFrame | None, announced: DataFrame | None = None) -> Self:
+        """`plan` for batches that are already assessed and numbered."""
+        if not self._is_planned():
+            entries = self.lake.ledger.entries() if entries is None else entries
             due = assessed if announced is None else batches_with_input(assessed, announced)
             run_together(
                 self.lake.spark,
                 lambda: report_failed_batches(self.lake, assessed),
                 lambda: self._plan.overwrite(planned_runs(due, entries, self.zone.specs)),
             )
-        filesystem.make_marker(self.lake.spark, f"{self._plan.path}/_PLANNED")
+            filesystem.make_marker(self.lake.spark, f"{self._plan.path}/_PLANNED")
         return self
 
     def planned(self) -> DataFrame:
@@ -84,24 +104,41 @@ class Ingestion:
         uncommitted = self.lake.ledger.uncommitted(ledger_entries_of(planned))
         return join_on(planned, uncommitted.select(*BATCH), BATCH, "left_semi")
 
+    def failures(self) -> DataFrame:
+        """The faults of the planned runs that were tried and are still pending. The next plan takes them up again."""
+        return join_on(self._failures.read().distinct(), self.pending().select(*BATCH), BATCH, "left_semi")
+
     def run(self, wave_batches: int = WAVE_BATCHES) -> int:
-        """Load and commit all pending runs, oldest first, and return their number."""
+        """Load and commit all pending runs, oldest first, and return the number of those that did not fail."""
         done = 0
         with materialized(self.pending()) as pending:
             for wave in in_slices(pending, "batch_id", math.ceil(pending.count() / wave_batches)):
-                done += self.load(wave)
-                self.commit(wave)
+                with scratch_scope(self.lake.spark):
+                    loaded = self.load(wave)
+                    done += run_together(self.lake.spark, loaded.count, partial(self.commit, loaded))[0]
         return done
 
-    def load(self, runs: DataFrame) -> int:
-        """Write the snapshots, curated facts, rejects and gold rows of planned runs, and return their number."""
-        runs_per_client = dict(runs.groupBy("client_id").count().collect())
-        if runs_per_client:
-            steps = (partial(self._transform, client_id, runs) for client_id in runs_per_client)
-            output = FeedOutput.union(run_together(self.lake.spark, *steps)).of_runs(runs)
-            merge = partial(self.lake.gold.load_in_any_order, date_clients=self.zone.specs.date_clients)
-            publish(self.lake, output, merge)
-        return sum(runs_per_client.values())
+    def load(self, runs: DataFrame) -> DataFrame:
+        """Write the snapshots, curated facts, rejects and gold rows of planned runs, and return the runs so loaded.
+
+        A batch that is unreadable, changed or too wide gets a notice instead, and changes no other table.
+        """
+        clients = [row.client_id for row in runs.select("client_id").distinct().collect()]
+        if not clients:
+            return runs
+        delivery = self.zone.open(runs)
+        steps = (partial(self._transform, client_id, delivery) for client_id in clients)
+        output, faults = FeedOutput.union(run_together(self.lake.spark, *steps)).of_runs(runs), delivery.faults
+        if self._check_widths:
+            output = output._replace(facts=stored(output.facts))
+            faults = union_all(faults, _too_wide(output.facts))
+        if not faults.isEmpty():
+            self._failures.append(faults)
+            self.lake.notify(faults, F.col("kind"), "subject", "detail")
+            runs, *sound = (join_on(rows, faults.select(*BATCH), BATCH, "left_anti") for rows in (runs, *output))
+            output = FeedOutput(*sound)
+        publish(self.lake, output, partial(self.lake.gold.load_in_any_order, date_clients=self.zone.specs.date_clients))
+        return runs
 
     def commit(self, runs: DataFrame) -> None:
         """Record loaded runs in the ledger."""
@@ -110,14 +147,36 @@ class Ingestion:
     def _is_planned(self) -> bool:
         return filesystem.exists(self.lake.spark, f"{self._plan.path}/_PLANNED")
 
-    def _transform(self, client_id: str, runs: DataFrame) -> FeedOutput:
-        inputs = self.zone.feed(client_id, runs.where(F.col("client_id") == client_id))
-        return FeedOutput.of(client_id, self._transforms[client_id], inputs)
+    def _transform(self, client_id: str, delivery: Delivery) -> FeedOutput:
+        return FeedOutput.of(client_id, self._transforms[client_id], delivery.feed(client_id))
 
 
 def report_failed_batches(lake: Lake, batches: DataFrame) -> None:
-    """Leave a notice that names the offending file for each assessed batch that fails."""
-    lake.notify(offending_files(batches), F.col("batch_status"), "source_object", "detail")
+    """Leave a notice for each offending file of the assessed batches that fail."""
+    lake.notify(offending_files(batches), F.col("fault"), "source_object", "detail")
+
+
+def _too_wide(facts: DataFrame) -> DataFrame:
+    batches = facts.where(is_too_wide()).groupBy(*BATCH, F.col("source_file").alias("subject"))
+    detail = F.format_string("%d facts exceed a column width", F.count("*"))
+    return batches.agg(F.lit(TOO_WIDE).alias("kind"), detail.alias("detail"))
+
+
+def stored_by_run(lake: Lake, runs: DataFrame) -> DataFrame:
+    """Add to each run how many rows the lake's tables hold of it now, and the revenue of those in gold."""
+    run = ["client_id", "run_id"]
+    tables = {
+        "fact_rows": lake.snapshots.read(),
+        "curated_rows": lake.curated.read(),
+        "quarantined_rows": lake.quarantine.read(),
+        "ledger_rows": lake.ledger.entries(),
+    }
+    marks = union_all(
+        *(rows.select(*run, F.lit(1).alias(name)) for name, rows in tables.items()),
+        lake.gold.read().select(*run, F.lit(1).alias("gold_rows"), F.col("revenue").alias("gold_revenue")),
+    )
+    figures = marks.columns[len(run) :]
+    return join_on(runs, rollup(marks, run, figures), run, "left").fillna(0, figures)
 
 
 def ingestion_totals(lake: Lake, specs: FeedSpecs) -> DataFrame:

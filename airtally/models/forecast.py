@@ -7,7 +7,7 @@ a median.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.dates import days_between
@@ -19,8 +19,6 @@ from airtally.storage.scratch import checkpointed
 
 SERIES = ("client_id", "discount_code")
 
-HISTORY_DAYS = 112
-
 # A series is forecast if it has values on at least MIN_RECENT_VALUES of the last RECENT_DAYS.
 RECENT_DAYS = 28
 MIN_RECENT_VALUES = 14
@@ -30,18 +28,18 @@ _FACTOR_FLOOR = 0.4
 
 
 def forecast_revenue(gold: DataFrame, last_known: date, horizon_days: int = 7) -> DataFrame:
-    """Predict each active series for the days after `last_known`, learning from no later day.
+    """Predict each active series for the days after `last_known`, learning from all days up to it.
 
     Beside each prediction stand the series' recent mean, as `baseline_revenue`, and its `actual_revenue` if known.
     """
 
-    def daily(first_day: date, last_day: date) -> DataFrame:
-        sales = gold.where(~is_ad() & is_filled("discount_code") & F.col("fact_date").between(first_day, last_day))
+    def daily(days: Column) -> DataFrame:
+        sales = gold.where(~is_ad() & is_filled("discount_code") & days)
         return sales.groupBy(*SERIES, "fact_date").agg(total("revenue").alias("revenue"))
 
-    history = daily(last_known - timedelta(HISTORY_DAYS - 1), last_known)
+    history = daily(F.col("fact_date") <= F.lit(last_known))
     horizon = last_known + timedelta(1), last_known + timedelta(horizon_days)
-    # There is at most one factor for each of the HISTORY_DAYS.
+    # There is at most one factor for each calendar day.
     factors = F.broadcast(checkpointed(_day_factors(history)))
     levels = _levels(history.join(factors, "fact_date", "left").fillna({"factor": 1.0}), last_known)
 
@@ -52,7 +50,7 @@ def forecast_revenue(gold: DataFrame, last_known: date, horizon_days: int = 7) -
         .join(factors, "fact_date", "left")
         .fillna({"factor": 1.0})
     )
-    actual = daily(*horizon).withColumnsRenamed({"fact_date": "forecast_date", "revenue": "actual_revenue"})
+    actual = daily(F.col("fact_date").between(*horizon)).toDF(*SERIES, "forecast_date", "actual_revenue")
     predicted = F.greatest(F.round(F.col("level") * F.col("factor"), 2), F.lit(0.0))
     return join_on(ahead, actual, [*SERIES, "forecast_date"], "left").select(
         *SERIES, "forecast_date", predicted.alias("predicted_revenue"), "baseline_revenue", "actual_revenue"

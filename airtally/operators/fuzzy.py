@@ -3,7 +3,8 @@
 Cut a known name into four pieces. Two edits spoil at most two of them, so a name within two edits shares the other
 two, in place or shifted a little. Names therefore meet only in buckets that stand for "these two pieces agree".
 Where many names agree on those, as with a shared prefix, the bucket is cut again by the same rule applied to the
-pieces that were left out. No candidate is ever dropped.
+pieces that were left out. Once only two letters are left to tell a crowd apart, it is summed up by its smallest name
+for each choice of letters that match. No candidate that could win is ever dropped.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.joins import join_on, with_group_totals
 from airtally.operators.rows import first_per_group, union_all
-from airtally.storage.scratch import checkpointed
+from airtally.storage.scratch import stored
 
 MAX_EDITS = 2
 
@@ -31,9 +32,16 @@ def nearest_names(asked: DataFrame, known: DataFrame, keys: Sequence[str], name:
 
     Ties go to the bytewise smallest. A name with nothing within two edits has no row.
     """
+    candidates = candidate_pairs(asked, known, keys, name, crowd)
+    measured = candidates.withColumn("distance", F.levenshtein(name, "nearest", MAX_EDITS))
+    return first_per_group(measured.where(F.col("distance") >= 0), [*keys, name], ["distance", "nearest"])
+
+
+def candidate_pairs(asked: DataFrame, known: DataFrame, keys: Sequence[str], name: str, crowd: int = CROWD) -> DataFrame:
+    """Asked names beside known ones, as `nearest`, among which the nearest of each is sure to be."""
     sides = (rows.select(*keys, name, F.lit(flag).alias("is_asked")) for rows, flag in ((asked, True), (known, False)))
     pending = union_all(*sides).withColumns({"bucket": F.xxhash64(*keys), "rest": F.col(name)})
-    is_crowded = (F.col("smaller_side") > crowd) & (F.col("longest_rest") > MAX_EDITS)
+    is_crowded, can_be_cut = F.col("smaller_side") > crowd, F.col("longest_rest") > MAX_EDITS
     settled = []
     while not settled or not pending.isEmpty():
         sized = with_group_totals(
@@ -42,9 +50,9 @@ def nearest_names(asked: DataFrame, known: DataFrame, keys: Sequence[str], name:
             smaller_side=F.least(F.count_if("is_asked"), F.count_if(~F.col("is_asked"))),
             longest_rest=F.max(F.when(~F.col("is_asked"), F.length("rest"))),
         )
-        shared = checkpointed(sized.where(F.col("smaller_side") > 0))
-        settled.append(shared.where(~is_crowded))
-        pending = shared.where(is_crowded)
+        shared = stored(sized.where(F.col("smaller_side") > 0))
+        settled += [shared.where(~is_crowded), _by_last_letters(shared.where(is_crowded & ~can_be_cut), keys, name)]
+        pending = shared.where(is_crowded & can_be_cut)
 
     entries = union_all(*settled)
     candidates = join_on(
@@ -52,8 +60,22 @@ def nearest_names(asked: DataFrame, known: DataFrame, keys: Sequence[str], name:
         entries.where(~F.col("is_asked")).select(*keys, "bucket", F.col(name).alias("nearest")),
         [*keys, "bucket"],
     )
-    measured = candidates.select(*keys, name, "nearest", F.levenshtein(name, "nearest", MAX_EDITS).alias("distance"))
-    return first_per_group(measured.where(F.col("distance") >= 0), [*keys, name], ["distance", "nearest"])
+    return candidates.select(*keys, name, "nearest")
+
+
+def _by_last_letters(entries: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Split buckets whose known names differ in two letters at most into buckets of one known name each.
+
+    In the best alignment, each of those letters either meets an equal one in the asked name's `rest` or is edited, and
+    then any other letter would do as well. So only the smallest name for each choice of matching letters can win.
+    """
+    letters, any_letter = F.regexp_extract_all("rest", F.lit("(?s)."), 0), F.array(F.lit(""))
+    for place in range(1, MAX_EDITS + 1):
+        choices = F.array_union(F.when(F.col("is_asked"), letters).otherwise(F.slice(letters, place, 1)), any_letter)
+        chosen = entries.withColumn("letter", F.explode(choices))
+        entries = chosen.withColumn("bucket", F.xxhash64("bucket", F.lit(place), "letter"))
+    smallest = entries.where(~F.col("is_asked")).groupBy(*keys, "bucket", "is_asked").agg(F.min(name).alias(name))
+    return union_all(entries.where("is_asked"), smallest)
 
 
 def _pairs(pairs: Sequence[tuple[int, int]]) -> Column:

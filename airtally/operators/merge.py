@@ -2,7 +2,7 @@
 
 A run replaces what it restates and never adds to it. The unit of replacement is a client's whole date for the
 `date_clients`, and a single fact key for all others. Applying any number of runs in order therefore comes down to
-one rule, which takes one join: each unit keeps the rows of the last run that has it.
+one rule: each unit keeps the rows of the last run that has it.
 """
 
 from collections.abc import Sequence
@@ -27,12 +27,25 @@ def with_unit(facts: DataFrame, date_clients: Sequence[str]) -> DataFrame:
     )
 
 
-def _keep_highest_rank(facts: DataFrame, date_clients: Sequence[str]) -> DataFrame:
-    """Per unit, the rows with the greatest `_rank`; unranked rows stay only where no row is ranked."""
-    keyed = with_unit(facts, date_clients)
+def _winning_rows(keyed: DataFrame, by_date: bool) -> DataFrame:
+    """Per unit, the rows with the greatest `_rank`; unranked rows stay only where no row is ranked.
+
+    Dates are few and would be hot keys, so their winners, one per configured client and calendar day, are broadcast.
+    """
     winners = keyed.where(F.isnotnull("_rank")).groupBy(*UNIT).agg(F.max("_rank").alias("_winner"))
-    kept = join_on(keyed, winners, UNIT, "left").where(F.equal_null("_rank", "_winner"))
-    return kept.drop("unit_code", "unit_show", "_rank", "_winner")
+    ranked = join_on(keyed, F.broadcast(winners) if by_date else winners, UNIT, "left")
+    return ranked.where(F.equal_null("_rank", "_winner")).drop("unit_code", "unit_show", "_rank", "_winner")
+
+
+def _keep_highest_rank(facts: DataFrame, date_clients: Sequence[str]) -> DataFrame:
+    keyed, has_dates = with_unit(facts, date_clients), F.col("client_id").isin(list(date_clients))
+    return union_all(_winning_rows(keyed.where(~has_dates), False), _winning_rows(keyed.where(has_dates), True))
+
+
+def replace_dates(existing: DataFrame, staged: DataFrame, client_id: str) -> DataFrame:
+    """One client's facts after each of its staged runs has replaced the dates that it has. No fact is shuffled."""
+    both = union_all(existing, staged.withColumn("_rank", F.col("run_no"))).where(F.col("client_id") == client_id)
+    return _winning_rows(with_unit(both, [client_id]), by_date=True)
 
 
 def merge_runs(existing: DataFrame, staged: DataFrame, date_clients: Sequence[str] = ()) -> DataFrame:

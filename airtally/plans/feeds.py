@@ -7,7 +7,7 @@ from airtally.audits.feed_rows import review_sample
 from airtally.feeds import TRANSFORMS, alpha
 from airtally.feeds.runs import FeedOutput, batch_run_id
 from airtally.functions.text import bar_joined
-from airtally.jobs.publishing import publish
+from airtally.jobs.publishing import publish, store_rejects
 from airtally.jobs.quarantine import reason_counts, release_orders
 from airtally.schemas import AD_CLIENT, RATIOS, SEGMENT_ORDERS
 from airtally.sources.tables import FEED_TABLES, Tables
@@ -80,14 +80,14 @@ def quarantine_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rejects of all feeds in one quarantine, and count the stored rows by batch and reason."""
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
     output = FeedOutput.union(all_runs(tables, client_id) for client_id in FEED_TABLES)
-    lake.quarantine.replace(output.rejects, output.runs)
+    store_rejects(lake, output)
     return reason_counts(lake.quarantine.read())
 
 
 def replay_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay alpha's stored rejects against the code lists of later batches, and sum up the orders that now pass."""
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
-    lake.quarantine.replace(all_runs(tables, "alpha").rejects)
+    store_rejects(lake, all_runs(tables, "alpha"))
     release_orders(lake, alpha.own_listed_codes(tables.feed("alpha")))
     return lake.recovered.read().select(
         F.col("run_no").alias("batch_id"), "fact_date", "discount_code", "order_count", "revenue", "released_by"

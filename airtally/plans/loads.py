@@ -10,12 +10,16 @@ from airtally.feeds import ads
 from airtally.functions.facts import is_ad
 from airtally.jobs import ad_pulls, loading
 from airtally.jobs.ingestion import Ingestion, ingestion_totals
-from airtally.operators.merge import merge_runs
+from airtally.jobs.landed_pulls import ingest_pulls
+from airtally.operators.merge import merge_runs, replace_dates
 from airtally.operators.rows import in_slices
 from airtally.schemas import AD_CLIENT, FACT_KEY, FACT_WITHOUT_RATIOS, MEASURES
 from airtally.session import run_together
+from airtally.sources.landing_zone import CsvLandingZone
 from airtally.sources.tables import Tables
+from airtally.storage.filesystem import make_folder
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import scratch_folder
 
 PULL_YEAR = 2024
 
@@ -80,8 +84,7 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged ad runs into the ad facts by replacing whole dates."""
     tables = Tables(spark, data_dir)
-    merged = merge_runs(tables["gold_facts"].where(is_ad()), tables["staged_facts"].where(is_ad()), [AD_CLIENT])
-    return merged.select(*FACT_WITHOUT_RATIOS)
+    return replace_dates(tables["gold_facts"], tables["staged_facts"], AD_CLIENT).select(*FACT_WITHOUT_RATIOS)
 
 
 def stage_run_snapshots(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:
@@ -127,6 +130,15 @@ def daily_ad_pull(spark: SparkSession, data_dir: str, year: int = PULL_YEAR, loo
     )
 
 
+def ingest_ad_pulls(spark: SparkSession, data_dir: str, year: int = PULL_YEAR, look_back: int = 1) -> DataFrame:
+    """Land a year of daily ad pulls as raw files, ingest them like any upload, and tell what became of each."""
+    tables, lake, root = Tables(spark, data_dir), Lake.scratch(spark), scratch_folder(spark, "landing")
+    make_folder(spark, root)
+    lake.gold.import_facts(tables["gold_facts"].where(is_ad()))
+    requests = ad_pulls.pull_requests(spark, date(year, 1, 1), date(year, 12, 31), [look_back])
+    return ingest_pulls(lake, CsvLandingZone(spark, root, tables.specs), tables["ad_rows"], requests, f"pulls-{year}")
+
+
 def ad_lookback_windows(
     spark: SparkSession, data_dir: str, year: int = PULL_YEAR, look_backs: tuple[int, ...] = (0, 3, 30)
 ) -> DataFrame:

@@ -31,6 +31,8 @@ SELECT
     headers,
     cells,
     fact_date,
+    cells[code_at] AS code_cell,
+    cells[show_at] AS show_cell,
     lower(trim(cells[code_at], ' ')) AS discount_code,
     trim(cells[show_at], ' ') AS show_name,
     if(revenue_at IS NULL, 0, money.amount) AS revenue,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,5 +32,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent actions side by side and return their results. Waits for all, then raises the first error."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

@@ -1,16 +1,18 @@
 """Where an ingestion finds its batches."""
 
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Callable, Mapping
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.feeds import TRANSFORMS, transform_of
+from airtally.feeds.runs import run_number
 from airtally.feeds.transform import Inputs, Transform
 from airtally.functions.object_keys import client_of, folder_of
-from airtally.operators.joins import join_on, with_group_totals
-from airtally.operators.rows import conform
+from airtally.intake.batches import BATCH, delivery_order
+from airtally.operators.joins import join_on
+from airtally.operators.rows import conform, first_that_applies
 from airtally.schemas import LANDING_FILES
 from airtally.sources.csv_files import CsvFiles
 from airtally.sources.manifest import FILE_VERSION, MANIFEST, list_files, list_folders
@@ -19,6 +21,21 @@ from airtally.storage.filesystem import exists, full_uri
 from airtally.storage.parquet_table import ParquetTable
 from airtally.storage.scratch import scratch_folder, stored
 
+UNREADABLE = "unreadable_file"
+CHANGED = "changed_file"
+
+FAULT = {"client_id": "string", "batch_id": "bigint", "kind": "string", "subject": "string", "detail": "string"}
+
+# Batches of one second are numbered this far apart, and the gap holds a hash that sets separate listings apart.
+_NUMBER_GAP = 1 << 11
+
+
+class Delivery(NamedTuple):
+    """Planned runs, opened: each client's raw rows, and a `FAULT` for each file that keeps its batch from running."""
+
+    feed: Callable[[str], Inputs]
+    faults: DataFrame
+
 
 class LandingZone(Protocol):
     """Delivered files and their rows. `Tables` is one that is already in Parquet; `CsvLandingZone` reads the files."""
@@ -28,15 +45,17 @@ class LandingZone(Protocol):
     def files(self, near: DataFrame | None = None) -> DataFrame:
         """The listing, as in `landing_files`: of all batches, or of those that hold an `object_key` of `near`."""
 
-    def feed(self, client_id: str, runs: DataFrame) -> Inputs:
-        """The raw rows of some of a client's planned runs."""
+    def numbered(self, batches: DataFrame) -> DataFrame:
+        """Assessed batches under the `batch_id` that orders their runs."""
+
+    def open(self, runs: DataFrame) -> Delivery:
+        """Get ready to read the inputs of planned runs."""
 
 
 class CsvLandingZone:
     """A root folder that clients deliver to, as `raw/<client>/<batch>/<file>.csv`. Each folder is one batch.
 
-    With `manifest_path`, a folder for this zone alone, hashes are kept there and each file version is read for its hash
-    only once.
+    With `manifest_path`, a folder for this zone alone, hashes are kept there, and planning reads only new file versions.
     """
 
     def __init__(
@@ -46,51 +65,57 @@ class CsvLandingZone:
         specs: FeedSpecs,
         manifest_path: str | None = None,
         transforms: Mapping[str, Transform] = TRANSFORMS,
-        multiline: bool = True,
     ):
         if not exists(spark, str(root)):
             raise ValueError(f"There is no landing zone at {root}")
         self.spark = spark
         self.root = full_uri(spark, str(root)).rstrip("/")
         self.specs = specs
+        self.transforms = transforms
         self._manifest = ParquetTable(spark, manifest_path or scratch_folder(spark, "manifest"), MANIFEST)
-        self._transforms = transforms
-        self._multiline = multiline
 
     def files(self, near: DataFrame | None = None) -> DataFrame:
-        """List and hash the files.
-
-        A batch's number is the second of its last upload followed by a hash of its folder. It therefore rises with
-        delivery time, and a folder that receives a correction becomes a newer batch.
-        """
-        dated = with_group_totals(self._listed(near), ["folder"], delivered_at=F.max("modified_at"))
-        batch_id = F.shiftleft(F.unix_seconds("delivered_at"), 31) + F.pmod(F.xxhash64("folder"), 2**31)
-        listed = dated.withColumns({"batch_id": batch_id, "object_key": F.col("file_path"), "etag": F.col("file_hash")})
-        return conform(listed, LANDING_FILES, {"bucket_name": self.root})
-
-    def feed(self, client_id: str, runs: DataFrame) -> Inputs:
-        """Read exactly the planned inputs. Spark needs their paths as a list, which the size of a wave bounds."""
-        layouts = transform_of(self.specs[client_id], self._transforms).layouts
-        inputs = runs.select("batch_id", F.inline("inputs")).withColumnRenamed("source_object", "file_path")
-        tables = {}
-        for file_type, paths in inputs.groupBy("file_type").agg(F.collect_list("file_path")).collect():
-            if file_type in layouts:
-                source = CsvFiles.named(self.spark, paths, self._multiline)
-                batches = inputs.where(F.col("file_type") == file_type).select("file_path", "batch_id")
-                tables[file_type] = source.rows(layouts[file_type], join_on(source.files, batches, ["file_path"]))
-        return tables
-
-    def _listed(self, near: DataFrame | None) -> DataFrame:
-        known = self._manifest.read()
+        """List and hash the files. Until a batch is `numbered`, its id is a hash of its folder."""
         if near is None:
-            found = stored(list_files(self.spark, self.root, known=known))
-        else:
-            found = stored(list_folders(self._folders(near), self.root, known))
-        self._manifest.append(join_on(found, known, FILE_VERSION, "left_anti"))
-        return found
-
-    def _folders(self, keys: DataFrame) -> DataFrame:
-        """The folders of announced keys. Keys come from outside, so one that could leave the root is ignored."""
-        is_plain = ~F.col("object_key").rlike(r"/\.{0,2}/|\x00")
-        routed = keys.where(F.isnotnull(client_of("object_key", self.specs)) & is_plain)
-        return routed.select(folder_of("object_key").alias("folder"))
+            return self._recorded(list_files(self.spark, self.root, known=self._manifest.read()))
+        routed = near.where(F.isnotnull(client_of("object_key", self.specs)))
+        return self.files_in(routed.select(folder_of("object_key").alias("folder")))
+
+    def files_in(self, folders: DataFrame) -> DataFrame:
+        """`files` for each `folder`. Their names come from outside, so one that could leave the root is ignored."""
+        plain = folders.where(~F.col("folder").rlike(r"(\A|/)\.{0,2}/|\x00"))
+        return self._recorded(list_folders(plain, self.root, self._manifest.read()))
+
+    def numbered(self, batches: DataFrame) -> DataFrame:
+        """Number batches by the second of their last input, then by folder. A correction makes a newer batch."""
+        delivered_at, folder = delivery_order()
+        same_second = Window.partitionBy("client_id", F.coalesce(F.unix_seconds(delivered_at), "batch_id"))
+        place = F.row_number().over(same_second.orderBy(delivered_at, folder)).cast("bigint")
+        return batches.withColumn("batch_id", run_number(delivered_at, place * _NUMBER_GAP + F.pmod("batch_id", _NUMBER_GAP)))
+
+    def open(self, runs: DataFrame) -> Delivery:
+        """Survey exactly the planned inputs. One that cannot be read, or has another hash than planned, is a fault."""
+        source = CsvFiles(runs.select(*BATCH, F.inline("inputs")).withColumnRenamed("source_object", "file_path"))
+        kind = first_that_applies({UNREADABLE: F.isnotnull("error"), CHANGED: F.col("content_md5") != F.col("content_hash")})
+        detail = F.coalesce("error", F.concat(F.lit("was planned with the hash "), "content_hash"))
+        files = source.files.withColumns({"kind": kind, "subject": F.col("file_path"), "detail": detail})
+
+        def feed(client_id: str) -> Inputs:
+            sound = files.where(F.isnull("kind") & (F.col("client_id") == client_id))
+            layouts = transform_of(self.specs[client_id], self.transforms).layouts
+            return {
+                file_type: source.rows(layout, sound.where(F.col("file_type") == file_type), ["batch_id"])
+                for file_type, layout in layouts.items()
+            }
+
+        return Delivery(feed, files.where(F.isnotnull("kind")).select(*FAULT))
+
+    def key_of(self, uri: str) -> Column:
+        """The key of a file of this zone, from the column that holds its address."""
+        return F.substr(uri, F.lit(len(f"{self.root}/") + 1))
+
+    def _recorded(self, listing: DataFrame) -> DataFrame:
+        found = stored(listing)
+        self._manifest.append(join_on(found, self._manifest.read(), FILE_VERSION, "left_anti"))
+        named = found.withColumns({"batch_id": F.xxhash64("folder"), "object_key": F.col("file_path"), "etag": F.col("file_hash")})
+        return conform(named, LANDING_FILES, {"bucket_name": self.root})

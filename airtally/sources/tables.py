@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airtally import schemas
 from airtally.operators.joins import join_on
+from airtally.operators.rows import no_rows
+from airtally.sources.landing_zone import FAULT, Delivery
 from airtally.specs import FeedSpecs
 
 TABLE_SCHEMAS = {
@@ -58,6 +60,14 @@ class Tables:
         named = join_on(files, near.select("object_key").distinct(), ["object_key"], "left_semi")
         return join_on(files, named.select("batch_id").distinct(), ["batch_id"], "left_semi")
 
+    def numbered(self, batches: DataFrame) -> DataFrame:
+        """The tables number their batches themselves, in order of delivery."""
+        return batches
+
+    def open(self, runs: DataFrame) -> Delivery:
+        """The rows of planned runs. They are in the tables already, so no file can be at fault."""
+        return Delivery(lambda client: self.feed(client, runs.where(F.col("client_id") == client)), no_rows(self.spark, FAULT))
+
     def feed(self, client_id: str, runs: DataFrame | None = None) -> dict[str, DataFrame]:
         """One client's raw rows by file type: of all batches, or of those whose `batch_id` is in `runs`."""
         inputs = {file_type: self[name] for file_type, name in FEED_TABLES[client_id].items()}
@@ -65,9 +75,8 @@ class Tables:
             return inputs
         # The range reaches the scans, which then skip the files of older and newer batches.
         in_range = F.col("batch_id").between(*runs.agg(F.min("batch_id"), F.max("batch_id")).first())
-        inputs = {file_type: rows.where(in_range) for file_type, rows in inputs.items()}
-        main_type = next(iter(inputs))
-        return {**inputs, main_type: join_on(inputs[main_type], runs.select("batch_id"), ["batch_id"], "left_semi")}
+        planned = runs.select("batch_id")
+        return {name: join_on(rows.where(in_range), planned, ["batch_id"], "left_semi") for name, rows in inputs.items()}
 
     def feeds(self, *client_ids: str) -> dict[str, dict[str, DataFrame]]:
         """`feed` for the named clients, or for all."""

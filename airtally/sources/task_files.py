@@ -1,12 +1,11 @@
 """File access from inside Spark tasks, through Arrow's file systems (local, HDFS, S3, GCS and Azure)."""
 
-import csv
 import hashlib
-import io
+import posixpath
 import re
+import shutil
 import sys
 from collections.abc import Iterator
-from contextlib import closing
 from functools import partial
 
 from pyarrow import fs
@@ -31,18 +30,43 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path
 
 
-def read_records(uri: str) -> Iterator[list[str]]:
-    """The records of a UTF-8 CSV file, without blank lines, read only as far as they are asked for."""
+def line_blocks(uri: str, block_bytes: int) -> Iterator[bytes]:
+    """A file's text in blocks of about this size, all but the last of which end with a whole line end."""
     filesystem, path = locate(uri)
     with filesystem.open_input_stream(path) as stream:
-        text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-        csv.field_size_limit(sys.maxsize)
-        yield from filter(None, csv.reader(text))
+        waiting = bytearray()
+        while chunk := stream.read(min(block_bytes, _CHUNK_BYTES)):
+            waiting += chunk
+            if len(waiting) >= block_bytes and (end := max(waiting.rfind(b"\n"), waiting.rfind(b"\r", 0, -1)) + 1):
+                yield bytes(waiting[:end])
+                del waiting[:end]
+        if waiting:
+            yield bytes(waiting)
 
 
-def read_header(uri: str) -> list[str]:
-    with closing(read_records(uri)) as records:
-        return next(records, [])
+def read_range(uri: str, start: int, stop: int) -> bytes:
+    """Some bytes of a file's text. A compressed file has to be unpacked from its beginning for that."""
+    filesystem, path = locate(uri)
+    if not is_compressed(uri):
+        with filesystem.open_input_file(path) as file:
+            return file.read_at(stop - start, start)
+    with filesystem.open_input_stream(path) as stream:
+        while start and (skipped := stream.read(min(start, _CHUNK_BYTES))):
+            start -= len(skipped)
+            stop -= len(skipped)
+        return stream.read(stop)
+
+
+def copy_file(source: str, target: str) -> None:
+    """Copy a file within one file system."""
+    (filesystem, old), (_, new) = locate(source), locate(target)
+    filesystem.create_dir(posixpath.dirname(new))
+    with filesystem.open_input_stream(old, None) as reader, filesystem.open_output_stream(new, None) as writer:
+        shutil.copyfileobj(reader, writer, _CHUNK_BYTES)
+
+
+def is_compressed(uri: str) -> bool:
+    return uri.endswith((".gz", ".bz2", ".lz4", ".zst"))
 
 
 def digest(uri: str, head_bytes: int) -> tuple[str, str | None]:

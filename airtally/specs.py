@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Self
 
@@ -83,9 +83,9 @@ class FeedSpecs:
 
     @classmethod
     def from_json(cls, text: str) -> Self:
-        """Read a JSON list of objects with the fields of `FeedSpec`."""
-        clients = json.loads(text)
-        return cls(FeedSpec(**{**client, "options": FeedOptions(**client.get("options", {}))}) for client in clients)
+        """Read a JSON list of objects with the fields of `FeedSpec`. The strategy may be written in any case."""
+        specs = (FeedSpec(**client | {"options": FeedOptions(**client.get("options", {}))}) for client in json.loads(text))
+        return cls(replace(spec, strategy=spec.strategy.lower()) for spec in specs)
 
     @classmethod
     def built_in(cls) -> Self:

@@ -1,6 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer, on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of some paths on one file system that exist."""
+    paths = list(paths)
+    filesystem, as_path = _locate(spark, paths[0] if paths else "/")[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if filesystem.exists(as_path(path))]
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of a partition value."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority of the file system that Spark resolves it on."""
     filesystem, location = _locate(spark, path)

@@ -20,11 +20,12 @@ PERIODS = ("day", "week", "month")
 class GoldTables:
     """`fact_uploads` and `fact_adscribe`, side by side under one folder, so that one job can load both.
 
-    Each is partitioned by client and `period`. A load rewrites only the periods that it has facts for, so choose a
-    shorter period as the tables grow. It reads the staged rows more than once, so these should be a stored table.
+    Each is partitioned by client and `period`. A load reads and rewrites only the periods that it has facts for; a
+    longer period than a day means fewer files for a small lake. Staged rows are read more than once, so they should be
+    a stored table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, path: str, period: str = "day"):
         self.period = period
         schema = {"target_table": "string", **GOLD, "period_start": "date"}
         self.table = ParquetTable(spark, path, schema, ["target_table", "client_id", "period_start"], ["fact_date"])
@@ -54,7 +55,8 @@ class GoldTables:
 
     def load(self, staged: DataFrame, date_clients: Sequence[str]) -> PartitionSizes:
         """Apply whole runs in ascending `run_no`, over whatever is stored. Returns the partitions rewritten."""
-        return self._merge(staged, lambda stored, runs: merge_runs(stored, runs, date_clients))
+        replaced = date_clients if self.period == "day" else ()
+        return self._merge(staged, lambda stored, runs: merge_runs(stored, runs, date_clients), replaced)
 
     def load_in_any_order(self, staged: DataFrame, date_clients: Sequence[str]) -> PartitionSizes:
         """Like `load` for runs that may arrive late: an older run never overwrites a newer one."""
@@ -72,11 +74,15 @@ class GoldTables:
 
         return self._merge(staged.withColumn("load_id", F.lit(load_id)), revise)
 
-    def _merge(self, staged: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame]) -> PartitionSizes:
+    def _merge(
+        self, staged: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame], replaced: Sequence[str] = ()
+    ) -> PartitionSizes:
+        """Revise the touched partitions. Those of the `replaced` clients are overwritten without being read."""
         self.table.recover()
         placed = self._placed(staged.withColumn("loaded_at", F.current_timestamp()))
         if touched := self.table.partition_sizes(placed):
-            self.table.replace_partitions(revise(self.table.read(touched), placed))
+            stored = self.table.read([partition for partition in touched if partition[1] not in replaced])
+            self.table.revise(stored, revise(stored, placed))
         return touched
 
     def _placed(self, facts: DataFrame) -> DataFrame:

@@ -18,14 +18,14 @@ from airtally.storage.scratch import scratch_folder
 from airtally.storage.silver import CuratedHistory, RunStore
 
 _LAYOUT_FILE = "layout.json"
-_DEFAULT_LAYOUT = {"run_buckets": 4, "gold_period": "month", "run_key": "run_id"}
+_DEFAULT_LAYOUT = {"runs_per_lot": 256, "gold_period": "day", "run_key": "run_id"}
 
 
 class Lake:
     """The output tables. One job at a time may write to a lake.
 
-    The options shape the folders of a new lake, which remembers them: `run_buckets` folders per client hold snapshots
-    and rejects, gold is partitioned by `gold_period`, and `run_key` is the column that tells the runs of a client
+    The options shape the folders of a new lake, which remembers them: the snapshots or rejects of `runs_per_lot` runs
+    share a folder, gold is partitioned by `gold_period`, and `run_key` is the column that tells the runs of a client
     apart in the snapshots and the curated history.
     """
 
@@ -33,18 +33,18 @@ class Lake:
         self,
         spark: SparkSession,
         root: str,
-        run_buckets: int | None = None,
+        runs_per_lot: int | None = None,
         gold_period: str | None = None,
         run_key: str | None = None,
     ):
         self.spark = spark
         self.root = root = filesystem.full_uri(spark, str(root))
-        layout = self._layout(run_buckets=run_buckets, gold_period=gold_period, run_key=run_key)
-        run_buckets, gold_period, run_key = (layout[name] for name in _DEFAULT_LAYOUT)
-        self.snapshots = RunStore(spark, f"{root}/silver/snapshots", RUN_FACT, run_buckets, run_key)
+        layout = self._layout(runs_per_lot=runs_per_lot, gold_period=gold_period, run_key=run_key)
+        runs_per_lot, gold_period, run_key = (layout[name] for name in _DEFAULT_LAYOUT)
+        self.snapshots = RunStore(spark, f"{root}/silver/snapshots", RUN_FACT, runs_per_lot, run_key)
         self.curated = CuratedHistory(spark, f"{root}/silver/curated", run_key)
-        self.quarantine = RunStore(spark, f"{root}/quarantine", QUARANTINE, run_buckets)
-        self.recovered = RunStore(spark, f"{root}/recovered", {**RUN_FACT, "released_by": "bigint"}, run_buckets)
+        self.quarantine = RunStore(spark, f"{root}/quarantine", QUARANTINE, runs_per_lot)
+        self.recovered = RunStore(spark, f"{root}/recovered", {**RUN_FACT, "released_by": "bigint"}, runs_per_lot)
         self.gold = GoldTables(spark, f"{root}/gold", gold_period)
         self.ledger = LedgerStore(spark, f"{root}/ledger")
         self.notices = ParquetTable(spark, f"{root}/notices", NOTICE)
@@ -73,10 +73,10 @@ class Lake:
         path = f"{self.root}/{_LAYOUT_FILE}"
         if not filesystem.exists(self.spark, path):
             layout = {**_DEFAULT_LAYOUT, **chosen}
-            if layout["run_buckets"] < 1 or layout["gold_period"] not in PERIODS or layout["run_key"] not in RUN_FACT:
+            if layout["runs_per_lot"] < 1 or layout["gold_period"] not in PERIODS or layout["run_key"] not in RUN_FACT:
                 raise ValueError(f"Not a possible layout: {layout}")
             filesystem.write_text(self.spark, path, json.dumps(layout))
         stored = json.loads(filesystem.read_text(self.spark, path))
-        if not chosen.items() <= stored.items():
-            raise ValueError(f"The lake at {self.root} has the layout {stored}, not {chosen}")
+        if stored.keys() != _DEFAULT_LAYOUT.keys() or not chosen.items() <= stored.items():
+            raise ValueError(f"The lake at {self.root} has the layout {stored}, not {_DEFAULT_LAYOUT | chosen}")
         return stored

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from airtally.intake.ledger import FILE_SLOT, VERSION, latest_entries, ledger_versions, successful
 from airtally.operators.joins import join_on
+from airtally.operators.rows import no_rows, union_all
 from airtally.schemas import LEDGER
 from airtally.session import run_together
+from airtally.storage import filesystem
 from airtally.storage.parquet_table import ParquetTable
+from airtally.storage.scratch import materialized
 
 
 class LedgerStore:
@@ -17,6 +20,7 @@ class LedgerStore:
         self.log = ParquetTable(spark, f"{path}/log", LEDGER)
         self.pointers = ParquetTable(spark, f"{path}/pointers", LEDGER)
         self.versions = ParquetTable(spark, f"{path}/versions", {**LEDGER, "write_count": "bigint"})
+        self._pointers_marker = f"{self.pointers.path}/_WHOLE"
 
     def entries(self) -> DataFrame:
         return self.log.read()
@@ -25,23 +29,39 @@ class LedgerStore:
         """Fill a new ledger with entries that are already numbered."""
         self.log.append(entries)
 
+    def last_batch_id(self) -> int:
+        """The number of the newest batch that was ever committed; 0 if none was."""
+        return self.entries().agg(F.max("batch_id")).first()[0] or 0
+
     def uncommitted(self, entries: DataFrame) -> DataFrame:
-        """Those of `entries` that the log does not hold yet under their run id."""
+        """Those of `entries` that the log does not hold yet under their run id. Older parts of the log are not read."""
+        oldest = entries.agg(F.min("batch_id")).first()[0]
+        recent = successful(self.entries()).where(F.col("batch_id") >= F.lit(oldest).cast("bigint"))
         identity = [*VERSION, "run_id"]
-        return join_on(entries, successful(self.entries()).select(*identity).distinct(), identity, "left_anti")
+        return join_on(entries, recent.select(*identity).distinct(), identity, "left_anti")
 
     def commit(self, entries: DataFrame) -> None:
-        """Append the uncommitted entries in ascending `batch_id`, after all others, and move the latest pointers."""
-        last_no = self.entries().agg(F.max("entry_no")).first()[0] or 0
+        """Append the uncommitted entries in ascending `batch_id`, after all others, and move the latest pointers.
+
+        The pointers sum up the log as far as the newest of them, so only what follows that is read.
+        """
+        is_whole = filesystem.exists(self.log.spark, self._pointers_marker)
+        pointers = self.pointers.read() if is_whole else no_rows(self.log.spark, LEDGER)
+        pointed_no = pointers.agg(F.max("entry_no")).first()[0]
+        is_later = F.lit(True) if pointed_no is None else F.col("entry_no") > pointed_no
+        last_no = self.entries().where(is_later).agg(F.max("entry_no")).first()[0] or pointed_no or 0
         # Ids rise along a sorted table without passing it through one task. They leave gaps, which do no harm.
         numbering = {"entry_no": F.monotonically_increasing_id() + (last_no + 1), "updated_at": F.current_timestamp()}
         self.log.append(self.uncommitted(entries).orderBy("batch_id", *FILE_SLOT).withColumns(numbering))
-        self._write_pointers()
+        with materialized(latest_entries(union_all(pointers, self.entries().where(is_later)))) as latest:
+            self._write_pointers(latest)
 
     def compact(self) -> None:
         """Write the current row of every file version and the latest pointers. The log stays as it is."""
         run_together(
-            self.log.spark, lambda: self.versions.overwrite(ledger_versions(self.entries())), self._write_pointers
+            self.log.spark,
+            lambda: self.versions.overwrite(ledger_versions(self.entries())),
+            lambda: self._write_pointers(latest_entries(self.entries())),
         )
 
     def with_latest_flag(self, entries: DataFrame) -> DataFrame:
@@ -49,5 +69,6 @@ class LedgerStore:
         pointed = self.pointers.read().select("entry_no", F.lit(True).alias("is_latest"))
         return join_on(entries, pointed, ["entry_no"], "left").fillna({"is_latest": False})
 
-    def _write_pointers(self) -> None:
-        self.pointers.overwrite(latest_entries(self.entries()))
+    def _write_pointers(self, latest: DataFrame) -> None:
+        self.pointers.overwrite(latest)
+        filesystem.make_marker(self.log.spark, self._pointers_marker)

@@ -1,20 +1,29 @@
 """A plain partitioned Parquet folder whose writes can be repeated after a crash."""
 
+import math
+import posixpath
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import cache, partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.text import or_empty
 from airtally.operators.rows import conform, no_rows
 from airtally.schemas import Schema, ddl
+from airtally.sources.task_files import copy_file
 from airtally.storage import filesystem
 
 # A partition of up to this many rows is written by one task, as one file.
 _ROWS_PER_TASK = 2_000_000
+_FILES_PER_COPY_TASK = 16
 
-PartitionSizes = Mapping[str, int]
+# A partition is known by its values as text, with the empty text for null.
+Partition = tuple[str, ...]
+PartitionSizes = Mapping[Partition, int]
 
 
 class ParquetTable:
@@ -33,26 +42,27 @@ class ParquetTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
-        self._rewrites = f"{path}.rewrites"
+        self._backups = f"{path}.backups"
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows stored now, of all partitions or of the named ones; none if nothing was ever written."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(self.path)
-        return rows if partitions is None else rows.where(self.within(partitions))
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows stored now; none if nothing was ever written. With `partitions`, no other folder is even listed."""
+        folders = [self.path] if partitions is None else self._folders(partitions)
+        folders = filesystem.existing(self.spark, folders)
+        return self._scan(self.path, folders) if folders else no_rows(self.spark, self.schema)
 
     def partition_sizes(self, rows: DataFrame) -> PartitionSizes:
         """How many of `rows` fall into each partition. The result is no larger than a listing of the table."""
         sizes = rows.groupBy(*self.partition_by).count()
-        return dict(sizes.select(self._partition_name(), "count").collect())
+        texts = (or_empty(F.col(name).cast("string")) for name in self.partition_by)
+        return {tuple(values): count for *values, count in sizes.select(*texts, "count").collect()}
 
-    def within(self, partitions: Collection[str]) -> Column:
-        """A filter for the named partitions, by which Spark skips all other folders."""
-        return self._partition_name().isin(list(partitions))
+    def within(self, partitions: Collection[Partition]) -> Column:
+        """A filter for the rows of the named partitions."""
+        texts = (or_empty(F.col(name).cast("string")) for name in self.partition_by)
+        return F.concat_ws("\0", *texts).isin(["\0".join(values) for values in partitions])
 
     def append(self, rows: DataFrame, sizes: PartitionSizes | None = None) -> None:
         self._writer(self._laid_out(rows, sizes)).mode("append").parquet(self.path)
@@ -66,38 +76,60 @@ class ParquetTable:
         """Like `overwrite`, for the partitions that `rows` fall into."""
         self._swap_in(self._laid_out(rows))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. The rows may be computed from the table itself.
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Put `new` in the place of `old`, which is some partitions as `read` gave them and may be a source of `new`.
 
         Spark swaps a partition by deleting it and then renaming its successor, so a crash in between would lose
-        rows. The new contents are therefore saved beside the table first, where `recover` finds them.
+        rows. Tasks therefore first copy the old files, byte for byte, to where `recover` finds them.
         """
-        rewrite = filesystem.WorkFolder(self.spark, self._rewrites)
-        self._writer(self._laid_out(rows)).options(**filesystem.WITH_COMMIT_MARKER).parquet(rewrite.path)
-        self._swap_in(self._scan(rewrite.path))
-        rewrite.discard()
+        files = [unquote(uri).split("/")[-len(self.partition_by) - 1 :] for uri in old.inputFiles()]
+        backup = filesystem.WorkFolder(self.spark, self._backups)
+        if files:
+            self._copy(["/".join(parts) for parts in files], backup.path)
+            filesystem.make_marker(self.spark, f"{backup.path}/_SUCCESS")
+        self._swap_in(self._laid_out(new))
+        # Spark replaces only the folders that receive rows; one that still holds an old file has been left with none.
+        witnesses = {tuple(folder): "/".join([self.path, *folder, name]) for *folder, name in files}
+        for survivor in filesystem.existing(self.spark, witnesses.values()):
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(posixpath.dirname(survivor))
+        backup.discard()
 
     def recover(self) -> None:
-        """Finish a `replace_partitions` that was cut off. Writers call this before they read the table."""
-        for name in filesystem.child_names(self.spark, self._rewrites):
-            rewrite = f"{self._rewrites}/{name}"
-            published = f"{rewrite}/_PUBLISHED"
-            if filesystem.is_complete(self.spark, rewrite) and not filesystem.exists(self.spark, published):
-                self._swap_in(self._scan(rewrite))
-                filesystem.make_marker(self.spark, published)
+        """Take back a `revise` that was cut off. Writers call this before they read the table."""
+        for name in filesystem.child_names(self.spark, self._backups):
+            backup = f"{self._backups}/{name}"
+            restored = f"{backup}/_RESTORED"
+            if filesystem.is_complete(self.spark, backup) and not filesystem.exists(self.spark, restored):
+                self._swap_in(self._scan(backup, [backup]))
+                filesystem.make_marker(self.spark, restored)
+
+    def _copy(self, files: Sequence[str], target: str) -> None:
+        source = self.path
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    copy_file(f"{source}/{files[number]}", f"{target}/{files[number]}")
+                yield batch
+
+        tasks = min(math.ceil(len(files) / _FILES_PER_COPY_TASK), self.spark.sparkContext.defaultParallelism)
+        numbers = self.spark.range(len(files), numPartitions=tasks)
+        numbers.mapInArrow(copy, numbers.schema).write.format("noop").mode("append").save()
 
     def _swap_in(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _scan(self, path: str) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(path)
+    def _scan(self, root: str, folders: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(ddl(self.schema)).option("basePath", root).parquet(*folders)
         if "client_id" in self.partition_by:
             # Spark reads an empty partition value back as null, and client ids are never null.
             rows = rows.withColumn("client_id", or_empty("client_id"))
         return rows.selectExpr(*self.schema)
 
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *self.partition_by)
+    def _folders(self, partitions: Collection[Partition]) -> list[str]:
+        spelled = cache(partial(filesystem.partition_folder, self.spark))
+        return ["/".join([self.path, *map(spelled, self.partition_by, values)]) for values in partitions]
 
     def _laid_out(self, rows: DataFrame, sizes: PartitionSizes | None = None) -> DataFrame:
         """Bring each partition's rows together, so that it gets few files. A large one is split over tasks."""

@@ -1,19 +1,17 @@
 """What feed runs leave behind: tables that hold each run once, and the curated history of all runs."""
 
-from collections.abc import Collection
-from functools import reduce
-from operator import or_
+import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.text import ColumnOrName, or_empty
+from airtally.functions.text import or_empty
 from airtally.operators.joins import join_on
 from airtally.operators.rows import conform, union_all
 from airtally.schemas import RUN_FACT, Schema
 from airtally.storage.catalog import register_table
 from airtally.storage.parquet_table import ParquetTable
-from airtally.storage.scratch import materialized
 
 CATALOG_PREFIX = "silver_"
 
@@ -21,68 +19,55 @@ CATALOG_PREFIX = "silver_"
 class RunStore:
     """Rows by client and run, where storing a run again replaces it. Snapshots and the quarantine are such stores.
 
-    Runs are many and mostly small, so a folder per run would mean a tiny file per run. They share `buckets` folders
-    per client instead and are sorted inside each file. Reading one run opens one folder and skips most of it by
-    Parquet statistics. `run_key` is the column that identifies a run within its client.
+    Runs are many and mostly small, so a folder per run would mean a tiny file per run. The runs that are stored
+    together share new folders of about `runs_per_lot` instead, and an index says which lot holds which run. Reading or
+    replacing a run touches only its lot, however long the history. `run_key` identifies a run within its client.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, buckets: int, run_key: str = "run_id"):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, runs_per_lot: int, run_key: str = "run_id"):
         self.schema = schema
-        self.buckets = buckets
+        self.runs_per_lot = runs_per_lot
         self.run_key = run_key
-        self.table = ParquetTable(spark, path, {**schema, "run_bucket": "int"}, ["client_id", "run_bucket"], [run_key])
+        self.table = ParquetTable(spark, path, {**schema, "lot": "string"}, ["client_id", "lot"], [run_key])
+        self._run = ["client_id", run_key]
+        self._index = ParquetTable(spark, f"{path}.index", {name: self.table.schema[name] for name in (*self._run, "lot")})
 
     def read(self) -> DataFrame:
-        return self._stored().drop("run_bucket")
+        return self.table.read().drop("lot")
 
     def read_run(self, client_id: str, run: str | int) -> DataFrame:
         if run is None or run == "":
             raise ValueError(f"A {self.run_key} is required to read a run of client {client_id!r}")
-        key = F.lit(run).cast(self.schema[self.run_key])
-        in_folder = (F.col("client_id") == client_id) & (F.col("run_bucket") == self._bucket(key))
-        return self.table.read().where(in_folder & (F.col(self.run_key) == key)).drop("run_bucket")
+        is_run = (F.col("client_id") == client_id) & (F.col(self.run_key) == F.lit(run).cast(self.schema[self.run_key]))
+        return self.table.read(self.table.partition_sizes(self._index.read().where(is_run))).where(is_run).drop("lot")
 
     def replace(self, rows: DataFrame, runs: DataFrame | None = None) -> None:
         """Make `rows` the whole content of their runs. Name the `runs` if some may have no rows this time.
 
-        New runs are appended. Only a folder that holds an earlier attempt of one of the runs is rewritten.
+        New runs are appended. Only a lot that holds an earlier attempt of one of the runs is rewritten. `rows` are
+        read twice, so they should be a stored table.
         """
         self.table.recover()
-        rows = self._bucketed(conform(rows, self.schema))
-        if not self.table.exists():
-            self.table.append(rows)
-            return
-        named = (rows if runs is None else runs).select("client_id", self.run_key).distinct()
-        with materialized(self._bucketed(named)) as keys:
-            if held := self.table.partition_sizes(self._earlier_attempts(keys)):
-                with materialized(rows) as saved:
-                    self._rewrite(held, keys, saved)
-                    self.table.append(saved.where(~self.table.within(held)))
-            else:
-                self.table.append(rows)
-
-    def _rewrite(self, partitions: Collection[str], runs: DataFrame, rows: DataFrame) -> None:
-        """In the named partitions, put `rows` in the place of what is stored for the `runs`."""
-        inside, folder = self.table.within(partitions), self.table.partition_by
-        revised = union_all(join_on(self._stored(), runs, runs.columns, "left_anti"), rows).where(inside)
-        # Spark only replaces a folder that receives a row, so one that is left empty gets a row without a run.
-        emptied = runs.where(inside).select(*folder).subtract(revised.select(*folder).distinct())
-        self.table.replace_partitions(union_all(revised, emptied))
-
-    def _stored(self) -> DataFrame:
-        return self.table.read().where(F.isnotnull(self.run_key))
-
-    def _earlier_attempts(self, runs: DataFrame) -> DataFrame:
-        """The stored rows of `runs`. Each client's range of run keys lets Parquet statistics skip older files."""
-        ranges = runs.groupBy("client_id").agg(F.min(self.run_key), F.max(self.run_key)).collect()
-        in_range = reduce(or_, (F.col(self.run_key).between(low, high) for _, low, high in ranges), F.lit(False))
-        return join_on(self.table.read().where(in_range), runs, runs.columns, "left_semi")
-
-    def _bucket(self, run: ColumnOrName) -> Column:
-        return F.pmod(F.xxhash64(run), self.buckets).cast("int")
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_bucket", self._bucket(self.run_key))
+        rows, index = conform(rows, self.schema), self._index.read()
+        present = rows.select(*self._run).distinct()
+        earlier = join_on(index, present if runs is None else runs.select(*self._run), self._run, "left_semi")
+        held = self.table.partition_sizes(earlier) if self._index.exists() else {}
+        new_lot = self._enter(join_on(present, index, self._run, "left_anti"))
+        if held:
+            placed = join_on(rows, earlier, self._run, "left").withColumn("lot", F.coalesce("lot", new_lot))
+            old = self.table.read(held)
+            self.table.revise(old, union_all(join_on(old, earlier.drop("lot"), self._run, "left_anti"), placed))
+        else:
+            self.table.append(rows.withColumn("lot", new_lot))
+
+    def _enter(self, runs: DataFrame) -> Column:
+        """Deal new runs into new lots, and index them before any row is written, so that a retry finds them."""
+        most = runs.groupBy("client_id").count().agg(F.max("count")).first()[0]
+        number = F.pmod(F.xxhash64(self.run_key), math.ceil((most or 1) / self.runs_per_lot))
+        lot = F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), number)
+        if most:
+            self._index.append(runs.withColumn("lot", lot))
+        return lot
 
 
 class CuratedHistory:
@@ -118,5 +103,6 @@ class CuratedHistory:
         found = join_on(stored.groupBy(*self._run_day).count(), offered, self._run_day)
         torn = self.table.partition_sizes(found.where(F.col("count") < F.col("offered")))
         if torn:
-            others = join_on(self.table.read(torn), offered, self._run_day, "left_anti")
-            self.table.replace_partitions(union_all(others, facts.where(self.table.within(torn))))
+            old = self.table.read(torn)
+            others = join_on(old, offered, self._run_day, "left_anti")
+            self.table.revise(old, union_all(others, facts.where(self.table.within(torn))))

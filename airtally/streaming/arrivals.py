@@ -14,7 +14,7 @@ from airtally.operators.joins import join_on
 from airtally.operators.rows import first_that_applies, union_all
 from airtally.specs import FeedSpecs
 from airtally.storage.scratch import materialized
-from airtally.streaming.base import KeyedTable, StreamJob, earliest_per_key
+from airtally.streaming.base import AppendedTable, KeyedTable, StreamJob, earliest_per_key
 
 
 def _csv_records(notifications: DataFrame, specs: FeedSpecs) -> DataFrame:
@@ -31,8 +31,8 @@ class ArrivalStream(StreamJob):
     }
 
     @property
-    def _versions(self) -> KeyedTable:
-        return self._keyed_table("versions", self._ARRIVAL, ["run_id"])
+    def _versions(self) -> AppendedTable:
+        return AppendedTable(self.lake.spark, f"{self.folder}/versions", self._ARRIVAL, ["run_id"])
 
     def start(self, notifications: DataFrame, specs: FeedSpecs) -> list[StreamingQuery]:
         def append_new(changed: DataFrame, trigger_no: int) -> None:

@@ -4,6 +4,7 @@ No job sets a watermark. Files and corrections count however late they come, so
 fact, never per raw row, and is not expired.
 """
 
+import sys
 from collections.abc import Callable, Sequence
 from typing import ClassVar
 
@@ -89,6 +90,16 @@ class KeyedTable:
         return last_per_group(rows, self.keys, ["trigger_no"]).selectExpr(*self.schema)
 
 
+class AppendedTable(KeyedTable):
+    """A `KeyedTable` whose stream writes each key only once. It is never rewritten, and reading it needs no shuffle."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
+        super().__init__(spark, path, schema, keys, full_every=sys.maxsize)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema)
+
+
 class StreamJob:
     """A streaming job whose checkpoints and tables lie in a lake. Starting it again resumes it.
 

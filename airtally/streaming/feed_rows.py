@@ -13,6 +13,7 @@ from airtally.functions.amounts import parse_amount
 from airtally.functions.dates import parse_date
 from airtally.operators.rows import conform
 from airtally.schemas import QUARANTINE
+from airtally.storage.scratch import stored
 from airtally.streaming.base import KeyedTable, StreamJob
 
 
@@ -32,7 +33,7 @@ class AlphaFactStream(StreamJob):
 
     def start(self, orders: DataFrame, codes: DataFrame, source: str, client_id: str = "alpha") -> list[StreamingQuery]:
         """`orders` is a stream, `codes` a table, and `source` says in the quarantine where the orders came from."""
-        inputs = {"orders": orders, "codes": codes}
+        inputs = {"orders": orders, "codes": stored(alpha.listed_codes(codes))}
         output = FeedOutput.of(client_id, alpha.TRANSFORM, inputs)
         rejects = output.with_lineage(batch_run_id("client_id"), F.lit(source)).rejects
         return [

@@ -63,7 +63,7 @@ class RestatementStream(StreamJob):
     name = "restatement"
 
     def start(self, notifications: DataFrame, zone: LandingZone, **planning) -> list[StreamingQuery]:
-        """`planning` goes to `Ingestion.plan`.
+        """`planning` goes to `Ingestion.plan`, but for `check_widths`, which goes to `Ingestion`.
 
         By default a batch is skipped if its files were already loaded as another batch, which depends on the order of
         the announcements. To rule that out, pass the ledger as it stood at the first start as `entries`.
@@ -71,9 +71,11 @@ class RestatementStream(StreamJob):
         keys = announced_files(notifications).select("object_key")
         return [self._on_each_trigger(keys, lambda rows, number: self.ingest(rows, number, zone, **planning), "append")]
 
-    def ingest(self, announced: DataFrame, trigger_no: int, zone: LandingZone, **planning) -> None:
+    def ingest(
+        self, announced: DataFrame, trigger_no: int, zone: LandingZone, check_widths: bool = False, **planning
+    ) -> None:
         """One trigger is one ingestion, so a replayed trigger finishes its stored plan and repeats nothing."""
-        ingestion = Ingestion(self.lake, zone, f"{self.name}-{trigger_no}")
+        ingestion = Ingestion(self.lake, zone, f"{self.name}-{trigger_no}", check_widths=check_widths)
         with materialized(announced) as keys:
             ingestion.plan(keys, **planning)
         ingestion.run()

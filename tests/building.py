@@ -102,3 +102,8 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
 
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a table's size. Planning stalls if passes multiply it without bound."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

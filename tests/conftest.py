@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, tmp_path / "lake", run_buckets=2)
+    return Lake(spark, tmp_path / "lake", runs_per_lot=2)
 
 
 @pytest.fixture(scope="session")
@@ -43,14 +43,20 @@ def specs():
     return FeedSpecs.built_in()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,31 +1,54 @@
 """The command line, run in the test session."""
 
 import json
+import os
 
 import pytest
 
 from airtally.cli import main
 from airtally.plans.index import jobs_by_name, typed_parameters
-from tests.building import START, write_files
+from airtally.storage.lake import Lake
+from tests.building import START, fact, facts, write_files
 from tests.sample_feeds import ADS, ALPHA, GAMMA
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_from_files_to_the_dashboard_figures(tmp_path, capsys):
-    lake = ["--lake", str(tmp_path / "lake")]
+def test_uploads_pulls_and_manual_runs_end_in_the_newest_data(spark, tmp_path, capsys):
+    lake, zone = ["--lake", str(tmp_path / "lake")], ["--landing", str(tmp_path / "zone")]
     write_files(tmp_path / "zone/raw/alpha/monday", {f"{name}.csv": text for name, text in ALPHA.items()})
-    paths = write_files(tmp_path, {**GAMMA, **ADS})
+    paths = write_files(tmp_path, {**GAMMA, **ADS, "restated": ADS["adscribe"].replace(",60,", ",70,")})
+
+    def figures(command, *arguments):
+        output = ["--output", str(tmp_path / command), "--format", "json", "--view", "kpis"]
+        assert main([command, *lake, "--start", "2024-03-15", "--end", "2024-03-16", *output, *arguments]) == 0
+        [row] = [json.loads(path.read_text()) for path in (tmp_path / command).glob("*.json")]
+        return row["row_count"], row["total_revenue"], row["client_count"]
 
-    assert main(["ingest", *lake, "--landing", str(tmp_path / "zone"), "--name", "first", "--gold-period", "day"]) == 0
     assert main(["run-feed", *lake, "--client", "gamma", "--run-id", "g1", "--input", f"sales={paths['sales']}"]) == 0
-    assert main(["pull-ads", *lake, "--exports", paths["adscribe"], "--as-of", "2024-03-16"]) == 0
-    assert capsys.readouterr().out == "batches loaded: 1\nloaded\n"
+    assert main(["pull-ads", *lake, *zone, "--name", "pull", "--exports", paths["adscribe"], "--as-of", "2024-03-16"]) == 0
+    outdated = {
+        "raw/gamma/late/sales.csv": GAMMA["sales"].replace(",20,", ",999,"),
+        "raw/adscribe/late/adscribe.csv": "date,revenue\n2024-03-15,999\n",
+    }
+    for path in write_files(tmp_path / "zone", outdated).values():
+        os.utime(path, (START.timestamp(),) * 2)
+    assert main(["ingest", *lake, *zone, "--name", "first"]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    pulled = "2024-03-16|loaded|raw/adscribe/2024-03-15/adscribe_2024-03-15_2024-03-15.csv|3|1|1|1|1|100.0"
+    assert [printed[0], *printed[2:]] == ["loaded", pulled, "batches loaded: 3"]
+
+    assert figures("report") == (5, 1350.5 + 27.5 + 100, 3)
+    assert figures("refresh", "--exports", paths["restated"], "--run-id", "r1") == (6, 1350.5 + 27.5 + 110, 3)
+    entries = Lake.existing(spark, lake[1]).ledger.entries()
+    assert dict(entries.groupBy("client_id").count().collect()) == {"alpha": 2, "gamma": 2, "adscribe": 3}
+
 
-    output = ["--output", str(tmp_path / "kpis"), "--format", "json"]
-    assert main(["report", *lake, "--start", "2024-03-15", "--end", "2024-03-16", "--view", "kpis", *output]) == 0
-    [figures] = [json.loads(path.read_text()) for path in (tmp_path / "kpis").glob("*.json")]
-    assert (figures["row_count"], figures["total_revenue"], figures["client_count"]) == (5, 1350.5 + 27.5 + 100, 3)
+def test_all_rows_are_printed_when_asked_for(spark, lake, capsys):
+    lake.gold.import_facts(facts(spark, *(fact(15, f"code{number}", 1.0) for number in range(1_200))))
+    for flags, rows in ([], 1_000), (["--all-rows"], 1_200):
+        main(["report", "--lake", lake.root, "--start", "2024-03-15", "--end", "2024-03-15", *flags])
+        assert capsys.readouterr().out.count("2024-03-15|alpha") == rows
 
 
 def test_jobs_are_listed_and_run_by_name(tiny_dir, capsys):

@@ -144,6 +144,11 @@ def test_settings_are_checked():
         FeedSpecs.built_in()["delta"]
 
 
+def test_a_strategy_may_be_written_in_any_case():
+    client = '{"client_id": "ads", "key_prefix": "raw/ads/", "required_patterns": ["a"], "strategy": "DELETE_INSERT"}'
+    assert FeedSpecs.from_json(f"[{client}]").date_clients == ["ads"]
+
+
 def test_built_in_clients_agree_with_the_settings_table(spark, tiny_dir, specs):
     for spec in Tables(spark, tiny_dir).specs:
         built_in = specs[spec.client_id]

@@ -157,9 +157,16 @@ def test_a_field_is_under_its_first_alias_present_even_if_that_cell_is_missing(s
 
 def test_only_whole_json_documents_are_read(check):
     broken = [None, "", '{"a":"1"', '{"a":"1"} x', '{"a":"1"}}', "{'a':'1'}", '[{"a":"1"}]']
+    broken += ['{"a":"1"},"x":1', '{"a":"1"},"complete":true} x', '{"a":"1"},"x"]', '{"a":"1"},{}', '{"a":"1","b":NaN}']
     check(parse_json("cell", "map<string, string>")["a"], {' {"a":"1"}\n': "1", **dict.fromkeys(broken)})
 
 
+def test_an_instant_is_written_in_one_form_throughout(check):
+    mixed = ["2024-0315T10:3000Z", "202403-15", "2024-03-15T103000Z", "20240315T10:30Z", "2024-03-15T10:3000Z"]
+    whole = ["20240315T103000Z", "20240315", "2024-03-15T10:30:00.123456+01:00"]
+    check(F.isnotnull(parse_instant("cell")), {**dict.fromkeys(mixed, False), **dict.fromkeys(whole, True)})
+
+
 def test_instants_do_not_depend_on_the_session_time_zone(check):
     noon = datetime(2024, 3, 15, 12, tzinfo=UTC)
     texts = ["2024-03-15T12:00:00.000Z", "2024-03-15T17:30:00+05:30", "2024-03-15T11:00-0100", "2024-03-15T12:00:00"]

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from airtally.audits.landing import stranded_folders
 from airtally.intake.backfill import ledger_entries_of, plan_batches, planned_runs
-from airtally.intake.batches import assess_batches, check_files
+from airtally.intake.batches import assess_batches, check_files, offending_files
 from airtally.intake.ledger import NEW_OR_CHANGED, PARTNER_CHANGED, SAME_PARTNERS, dedup_decisions
-from airtally.intake.notifications import arrivals
+from airtally.intake.notifications import announced_files, arrivals
 from airtally.intake.rebuild import rebuilt_entries, replay_arrivals
 from airtally.plans import intake
 from airtally.schemas import LANDING_FILES, NOTIFICATIONS
 from airtally.sources.tables import Tables
-from tests.building import message, minute, table
+from tests.building import estimated_bytes, message, minute, table
 from tests.comparing import assert_same_rows
 
 
@@ -89,6 +89,18 @@ def test_replay_in_blocks_equals_replay_one_by_one(spark, specs):
     assert entries.select("client_id", "file_type", "content_hash", "processed_with").collect() == ledger
 
 
+def test_a_chain_of_verdicts_through_ten_blocks_is_replayed_to_its_end(spark, specs):
+    messages = []
+    for folder in range(30):
+        for name, version in zip(("codes", "orders") if folder % 2 else ("orders", "codes"), (folder + 1, folder)):
+            messages.append(message(len(messages), len(messages), f"raw/alpha/b{folder}/{name}.csv", etag=f"h{version}"))
+    arrived = arrivals(table(spark, NOTIFICATIONS, messages), specs)
+    replayed = replay_arrivals(arrived, specs, block_rows=6)
+    verdicts = replayed.select("run_id", "client_id", "folder", "file_type", "dedup_reason", "outcome")
+    assert_same_rows(verdicts, replay_one_by_one(arrived.toArrow().to_pylist(), specs)[0])
+    assert estimated_bytes(replayed) < 10**7
+
+
 def test_rebuild_and_stranded_folders_on_rough_tables(spark, rough_dir, specs):
     rows = arrivals(Tables(spark, rough_dir)["notifications"], specs).toArrow().to_pylist()
     verdicts, _, stranded = replay_one_by_one(rows, specs)
@@ -144,3 +156,26 @@ def test_a_manual_file_needs_neither_prefix_nor_pattern(spark, specs):
     files = table(spark, LANDING_FILES, [("manual/export.csv", 1, "zone", 9, minute(0))])
     checked = check_files(files.withColumn("client_id", F.lit("adscribe")), specs)
     assert_same_rows(checked.select("file_type", "violation"), [("adscribe", None)])
+
+
+def test_every_faulty_file_of_a_batch_is_named_with_its_own_fault(spark, specs):
+    files = [
+        ("raw/ALPHA/b/orders.csv", 1, "zone", 9, minute(0), "o", "order_id,code,order_date,subtotal_price"),
+        ("raw/alpha/b/codes.csv", 1, "zone", 9, minute(0), "c", "Coupon"),
+    ]
+    offending = offending_files(assess_batches(table(spark, LANDING_FILES, files), specs))
+    assert_same_rows(offending.select("file_type", "fault"), [("orders", "bad_prefix"), ("codes", "bad_header")])
+
+
+def test_only_objects_in_a_valid_payload_announce_files(spark):
+    valid = message(0, 0, "raw/alpha/b/orders.csv")["payload"]
+    [event] = json.loads(valid)["Records"]
+    payloads = [
+        json.dumps({"Records": [json.dumps(event), None, 7, [event], event]}),
+        valid.replace('"size": 1', '"size": 1, "size": 1'),
+        f'{valid},"x":1',
+        f'{valid},"complete":true}} trailing',
+        valid.replace('"size": 1', '"size": NaN'),
+    ]
+    messages = table(spark, NOTIFICATIONS, [(number, minute(0), payload) for number, payload in enumerate(payloads)])
+    assert_same_rows(announced_files(messages).select("message_id", "record_no"), [(0, 4), (1, 0)])

@@ -1,15 +1,18 @@
 """The batch jobs, from made-up CSV files to the report."""
 
+import hashlib
 import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.feeds import ads
 from airtally.jobs import ad_pulls, loading
 from airtally.jobs.csv_runs import run_feed, run_feeds
 from airtally.jobs.dispatch import dispatch
 from airtally.jobs.ingestion import Ingestion, ingestion_totals
+from airtally.jobs.manual_runs import run_requests, waiting_requests
 from airtally.jobs.quarantine import release_orders
 from airtally.jobs.reports import report
 from airtally.plans.loads import lake_with_history
@@ -18,8 +21,10 @@ from airtally.reporting.performance import ReportRequest, kpis
 from airtally.schemas import NOTIFICATIONS
 from airtally.sources.landing_zone import CsvLandingZone
 from airtally.sources.tables import Tables
+from airtally.storage.filesystem import child_names
 from airtally.storage.gold import GoldTables
 from airtally.storage.lake import Lake
+from airtally.storage.scratch import shared_folder
 from tests.building import csv_rows, fact, facts, march, message, minute, table, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.sample_feeds import ADS, ALPHA, DELIVERIES, GAMMA
@@ -68,6 +73,60 @@ def test_a_landing_zone_is_ingested_once_and_corrections_replace_their_facts(spa
     assert lake.curated.read().where("discount_code = 'save10'").count() == 2
 
 
+def test_a_bad_batch_gets_a_notice_and_no_ledger_entry_while_the_others_load(spark, tmp_path, specs, lake):
+    def sales(code):
+        return f'id,sale_date,value_eur,item_id,units,code\nA1,2024-03-15,5,"stray,1,x\nA1,2024-03-15,5,item,1,{code}\n'
+
+    root = tmp_path / "zone"
+    for name in ("healthy", "vanished", "changed", "wide"):
+        deliver(root, f"raw/gamma/{name}", {"sales 10:30": sales("x" * 300 if name == "wide" else name)}, at=0)
+    zone = CsvLandingZone(spark, root, specs)
+    ingestion = Ingestion(lake, zone, "monday", check_widths=True).plan()
+    scratch = set(child_names(spark, shared_folder(spark)))
+    (root / "raw/gamma/vanished/sales 10:30.csv").unlink()
+    deliver(root, "raw/gamma/changed", {"sales 10:30": sales("corrected")}, at=1)
+
+    def by_folder(rows, path, *columns):
+        return rows.select(F.regexp_extract(path, r"gamma/(\w+)", 1), *columns).distinct()
+
+    assert ingestion.run() == 1
+    failures = [("vanished", "unreadable_file"), ("changed", "changed_file"), ("wide", "too_wide")]
+    assert_same_rows(by_folder(lake.notices.read(), "subject", "kind"), failures)
+    assert_same_rows(by_folder(lake.ledger.entries(), "source_object"), [("healthy",)])
+    assert_same_rows(by_folder(lake.gold.read(), "source_file"), [("healthy",)])
+    assert {name for name in child_names(spark, shared_folder(spark)) if not name.startswith("rdd-")} <= scratch
+
+    assert Ingestion(lake, zone, "tuesday", check_widths=True).plan().run() == 1
+    hashes = [(hashlib.md5(sales(code).encode()).hexdigest(),) for code in ("healthy", "corrected")]
+    assert_same_rows(lake.ledger.entries().select("content_hash"), hashes)
+    assert_same_rows(lake.ledger.pointers.read().select("content_hash"), hashes[1:])
+
+
+def test_manual_requests_are_never_skipped_and_each_is_told_how_it_ended(spark, tmp_path, specs, lake):
+    header, root = GAMMA["sales"].splitlines()[0], tmp_path / "zone"
+    deliver(root, "manual/gamma/older", {"sales": GAMMA["sales"]}, at=0)
+    deliver(root, "manual/GAMMA/newer", {"sales": GAMMA["sales"]}, at=1)
+    deliver(root, "manual/gamma/empty", {"sales": header}, at=2)
+    deliver(root, "manual/gamma/wide", {"sales": f"{header}\n1,2024-03-15,1,{'é' * 257},1,g1"}, at=3)
+    deliver(root, "manual/gamma/renamed", {"sales": "id"}, at=0)
+    deliver(root, "manual/alpha/half", {"notes": "x"}, at=0)
+    deliver(root, "manual/delta/stray", {"sales": "x"}, at=0)
+    zone, nothing = CsvLandingZone(spark, root, specs), (0, 0, 0, 0, 0.0)
+    assert_same_rows(
+        run_requests(lake, zone, waiting_requests(zone), "fixes"),
+        [
+            ("manual/gamma/older/", "gamma", "loaded", 2, 2, 1, 0, 0.0),
+            ("manual/GAMMA/newer/", "gamma", "loaded", 2, 2, 1, 2, 27.5),
+            ("manual/gamma/empty/", "gamma", "skipped_no_load_rows", 0, 0, 1, 0, 0.0),
+            ("manual/gamma/wide/", "gamma", "too_wide", *nothing),
+            ("manual/gamma/renamed/", "gamma", "bad_header", *nothing),
+            ("manual/alpha/half/", "alpha", "waiting", *nothing),
+            ("manual/delta/stray/", "delta", "unknown_client", *nothing),
+        ],
+    )
+    assert {row.kind for row in lake.notices.read().collect()} == {"too_wide", "bad_header", "waiting", "unknown_client"}
+
+
 def test_an_ingestion_whose_gold_merge_fails_commits_nothing_and_can_be_finished(spark, tiny_dir, monkeypatch):
     tables = Tables(spark, tiny_dir)
     first = Ingestion(lake_with_history(tables), tables, "nightly").plan()

@@ -8,15 +8,16 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.operators import components
 from airtally.operators.clustering import with_clusters
 from airtally.operators.components import connected_components
-from airtally.operators.fuzzy import nearest_names
-from airtally.operators.joins import join_on, with_match_count
+from airtally.operators.fuzzy import candidate_pairs, nearest_names
+from airtally.operators.joins import join_on, thinned_for, with_match_count
 from airtally.operators.merge import loadable_runs, merge_late_runs, merge_runs
 from airtally.operators.ordered import exact_percentiles, with_next_mark
 from airtally.operators.rows import conform, in_slices, repeat_rows, rollup, union_all
 from airtally.operators.sampling import sample_per_group
-from tests.building import fact, facts, table
+from tests.building import estimated_bytes, fact, facts, table
 from tests.comparing import assert_same_rows
 
 
@@ -27,6 +28,12 @@ def test_null_keys_join_each_other_but_match_no_lookup(spark):
     assert_same_rows(with_match_count(rows, lookup, ["key"], "found"), [("a", 2), ("b", 0), (None, 0)])
 
 
+@pytest.mark.parametrize("bits, most", [(1 << 20, 110), (64, 10_000)])
+def test_thinning_keeps_every_wanted_row(spark, bits, most):
+    kept = {row.id for row in thinned_for(spark.range(10_000), spark.range(0, 10_000, 100), "id", bits).collect()}
+    assert kept >= set(range(0, 10_000, 100)) and len(kept) <= most
+
+
 def test_conform_casts_fills_and_orders_but_keeps_present_columns(spark):
     rows = table(spark, "extra int, amount string, client string", [(1, "2.5", None), (2, "x", "own")])
     schema = {"client": "string", "run": "string", "day": "date", "amount": "double"}
@@ -157,6 +164,16 @@ def test_nearest_names_are_those_that_comparing_all_pairs_finds(spark, prefix, c
     assert_same_rows(nearest_names(*sides, ["batch"], "name", crowd), expected)
 
 
+def test_crowds_of_very_short_names_are_not_paired(spark):
+    rng, letters = random.Random(8), [chr(0x4E00 + number) for number in range(400)]
+    asked, known = ({(1, "".join(rng.choices(letters, k=rng.choice(sizes)))) for _ in range(600)} for sizes in ((1, 2, 2, 3, 4), (2,)))
+    sides = [table(spark, "batch int, name string", side) for side in (asked, known)]
+    nearest = {key: min((_edits(key[1], name), name) for _, name in known) for key in asked}
+    expected = [(*key, name, distance) for key, (distance, name) in nearest.items() if distance <= 2]
+    assert_same_rows(nearest_names(*sides, ["batch"], "name"), expected)
+    assert candidate_pairs(*sides, ["batch"], "name").count() < 20 * len(asked)
+
+
 @pytest.mark.parametrize("chunk_links", [7, 100_000])
 def test_components_are_whole_for_long_chains_and_hubs(spark, chunk_links):
     rng = random.Random(7)
@@ -165,8 +182,17 @@ def test_components_are_whole_for_long_chains_and_hubs(spark, chunk_links):
     chain, hub, pairs = nodes[:400], nodes[400:800], [nodes[start : start + 2] for start in range(800, 900, 2)]
     edges = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub), *map(tuple, pairs * 2)]
     rng.shuffle(edges)
-    components = connected_components(table(spark, "a string, b string", edges), "a", "b", chunk_links)
-    assert_same_rows(components, [(node, min(family)) for family in (chain, hub, *pairs) for node in family])
+    found = connected_components(table(spark, "a string, b string", edges), "a", "b", chunk_links)
+    assert_same_rows(found, [(node, min(family)) for family in (chain, hub, *pairs) for node in family])
+
+
+def test_components_get_through_ten_passes(spark, monkeypatch):
+    sizes, large_star = [], components._large_star
+    monkeypatch.setattr(components, "_collapse_chunks", lambda links, _: links)
+    monkeypatch.setattr(components, "_large_star", lambda links: sizes.append(estimated_bytes(links)) or large_star(links))
+    found = connected_components(spark.range(1_000).selectExpr("id", "id + 1 AS next"), "id", "next", chunk_links=500)
+    assert_same_rows(found, [(node, 0) for node in range(1_001)])
+    assert len(sizes) >= 10 and max(sizes) < 10**6
 
 
 def test_samples_are_repeatable_and_never_overdraw_a_row(spark):

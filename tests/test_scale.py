@@ -53,6 +53,25 @@ def test_keys_that_repeat_on_both_sides_are_weighed_and_never_paired(spark):
     assert TRANSFORMS["beta"].facts(inputs).first().revenue == 2 * 100_000**3
 
 
+def shuffled_columns(rows):
+    """For each shuffle of a plan, the names of the columns that go through it."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
+def test_gamma_shuffles_raw_rows_once_for_its_rejects_and_never_for_its_facts(spark, tiny_dir):
+    transform, inputs = TRANSFORMS["gamma"], Tables(spark, tiny_dir).feed("gamma")
+    with settings(spark, LARGE_TABLES):
+        assert sum("value_eur" in columns for columns in shuffled_columns(transform.counted_rejects(inputs))) == 1
+        below_the_joins = executed_plan(transform.facts(inputs)).rpartition("SortMergeJoin")[2]
+        assert below_the_joins.index("partial_sum(revenue") < below_the_joins.index("FileScan")
+
+
+def test_replacing_dates_shuffles_no_facts(spark, tiny_dir):
+    with settings(spark, LARGE_TABLES):
+        assert not any("revenue" in columns for columns in shuffled_columns(loads.replace_fact_dates(spark, tiny_dir)))
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,16 +1,22 @@
 """Reading CSV files and listing folders. All files are made up."""
 
+import gzip
 import hashlib
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from airtally.audits.csv_damage import damage_by_file
 from airtally.sources.csv_files import CsvFiles
+from airtally.sources.csv_records import read_records, survey
 from airtally.sources.landing_zone import CsvLandingZone
-from airtally.sources.manifest import list_files
-from tests.building import settings, table, write_files
+from airtally.sources.manifest import list_files, list_paths
+from tests.building import table, write_files
 from tests.comparing import assert_same_rows
+from tests.plain_csv import plain_records
 
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
@@ -25,14 +31,51 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         ["1", "2"], ["short", None], ["1", "2"], [" x ", 'say "hi", \\'], [None, None], ["a", "b"], ["#1", "two\nlines"]
     ]
     expected = [(["a", "b"], cells) for cells in rows] + [(["b,1", " c ", "A"], ["3", "4", "5"])]
-    assert_same_rows(CsvFiles(spark, str(tmp_path)).rows(), expected)
+    assert_same_rows(CsvFiles.at(spark, str(tmp_path)).rows(), expected)
 
 
-def test_a_large_file_can_be_split_over_tasks(spark, tmp_path):
-    write_files(tmp_path, {"large.csv": "n,text\n" + "".join(f'{n},"a, b"\n' for n in range(5_000))})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8_000}):
-        rows = CsvFiles(spark, str(tmp_path), multiline=False).rows()
-        assert_same_rows(rows.select("cells"), [([str(n), "a, b"],) for n in range(5_000)])
+@given(st.lists(st.sampled_from(['"', '""', '"a"', '"\n"', *",,\n\r a\\é", "\r\n"]), max_size=25), st.booleans(), st.integers(1, 30))
+@settings(deadline=None, database=None, max_examples=1_000)
+def test_records_do_not_depend_on_where_a_file_is_cut(tmp_path_factory, pieces, has_mark, split_bytes):
+    text = "\N{BYTE ORDER MARK}" * has_mark + "".join(pieces)
+    [path] = write_files(tmp_path_factory.getbasetemp(), {"cut.csv": text}).values()
+    found = survey(path, split_bytes)
+    records = [record for split in found.splits for record in read_records(path, split, found.well_quoted)]
+    assert (found.well_quoted, records) == plain_records(text)
+    assert found.content_md5 == hashlib.md5(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("name, pack", [("large.csv", bytes), ("large.csv.gz", gzip.compress)])
+def test_a_large_file_is_split_over_tasks_despite_quoted_line_breaks(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(("n,text\n" + "".join(f'{n},"a,\nb"\n' for n in range(5_000))).encode()))
+    rows = CsvFiles.at(spark, str(tmp_path), split_bytes=2_000).rows()
+    assert_same_rows(rows.select("cells"), [([str(n), "a,\nb"],) for n in range(5_000)])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_a_stray_quote_spoils_only_its_own_line_under_any_name(spark, tmp_path):
+    text = 'id,note\n0,"oops\n1,"The "Late" Show"\n\n2\n' + "".join(f"{n},fine,more\n" for n in range(3, 1_000))
+    write_files(tmp_path, dict.fromkeys(["a.csv", "_b.csv", ".c.csv", "_old/sales 10:30.csv"], text))
+    source = CsvFiles.at(spark, str(tmp_path))
+    notes = ["oops", '"The "Late" Show"', None, *["fine"] * 997]
+    assert_same_rows(source.rows({"id": "id", "note": "note"}), [(str(n), note) for n, note in enumerate(notes)] * 4)
+    assert_same_rows(damage_by_file(source).drop("file_path"), [(False, 2, 1_000, 1, 997, 0, 2, 2)] * 4)
+
+
+def test_globs_and_missing_paths(spark, tmp_path):
+    write_files(tmp_path, dict.fromkeys(["1/_a.csv", "1/b.txt", "2/c.csv", "2/deep/d.csv", "3/e.csv", "x/f.csv"], "h"))
+    listed = list_paths(spark, [f"{tmp_path}/[0-2]/*.csv", f"{tmp_path}/{{x,y}}", f"{tmp_path}/2/c.csv"])
+    assert sorted(row.file_path.rpartition("/")[2] for row in listed.collect()) == ["_a.csv", "c.csv", "f.csv"]
+    with pytest.raises(ValueError, match="missing"):
+        list_paths(spark, [f"{tmp_path}/absent.csv"])
+
+
+def test_a_file_that_changes_after_its_survey_is_not_read(tmp_path):
+    [path] = write_files(tmp_path, {"a.csv": "h\n1\n"}).values()
+    found = survey(path, 100)
+    write_files(tmp_path, {"a.csv": "h\n2\n"})
+    with pytest.raises(OSError, match="changed"):
+        list(read_records(path, found.splits[0], found.well_quoted))
 
 
 @pytest.mark.parametrize(
@@ -40,7 +83,7 @@ def test_a_large_file_can_be_split_over_tasks(spark, tmp_path):
 )
 def test_a_file_is_read_whatever_its_name(spark, tmp_path, name):
     paths = write_files(tmp_path, {name: 'a,b\n1,"x\n""y"""\n\n,2,3\n4\n', "sales 1 a.csv": "other\n0\n"})
-    rows = CsvFiles.named(spark, [paths[name]]).rows()
+    rows = CsvFiles.at(spark, [paths[name]]).rows()
     assert_same_rows(rows, [(["a", "b"], cells) for cells in (["1", 'x\n"y"'], [None, "2"], ["4", None])])
 
 
@@ -49,9 +92,9 @@ def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
         tmp_path,
         {"one.csv": "CODE,Show\nc1,s1\n", "two.csv": "extra, show\t,code\nx,s2,c2\n", "three.csv": "code\nc3\n"},
     )
-    source = CsvFiles(spark, str(tmp_path))
+    source = CsvFiles.at(spark, str(tmp_path))
     named = source.files.withColumn("name", F.substring_index("file_path", "/", -1))
-    rows = source.rows({"code": "CODE", "show_name": "Show"}, named)
+    rows = source.rows({"code": "CODE", "show_name": "Show"}, named, ["name"])
     assert_same_rows(rows, [("one.csv", "c1", "s1"), ("two.csv", "c2", "s2"), ("three.csv", "c3", None)])
 
 

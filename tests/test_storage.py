@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from airtally.schemas import FACT, QUARANTINE
@@ -40,6 +41,17 @@ def test_new_runs_rewrite_no_file(spark, lake):
     assert before < data_files(lake.root)
 
 
+@pytest.mark.parametrize("stored_runs", [1_000, 10_000])
+def test_a_rerun_rewrites_one_lot_however_long_the_history(spark, tmp_path, stored_runs):
+    snapshots = Lake(spark, tmp_path).snapshots
+    snapshots.replace(spark.range(stored_runs).selectExpr("'alpha' AS client_id", "concat('run-', id) AS run_id"))
+    before = data_files(snapshots.table.path)
+    snapshots.replace(facts(spark, fact(1, "a", 1.0, 7)))
+    rewritten = data_files(snapshots.table.path) - before
+    assert sum(pq.read_metadata(path).num_rows for path in rewritten) < 1.3 * snapshots.runs_per_lot
+    assert snapshots.read().count() == stored_runs
+
+
 def test_reading_a_run_needs_its_id(lake):
     with pytest.raises(ValueError, match="run_id is required"):
         lake.snapshots.read_run("alpha", "")
@@ -51,7 +63,7 @@ def test_a_rerun_without_rejects_clears_the_earlier_ones(spark, lake):
     assert not data_files(lake.root)
     lake.quarantine.replace(rejects)
     lake.quarantine.replace(rejects.limit(0), runs=rejects)
-    assert lake.quarantine.read().isEmpty()
+    assert lake.quarantine.read().isEmpty() and spark.read.parquet(lake.quarantine.table.path).isEmpty()
     lake.quarantine.replace(rejects)
     assert_same_rows(lake.quarantine.read(), rejects)
 
@@ -79,7 +91,7 @@ def test_history_completes_an_append_that_was_cut_off(spark, lake):
 
 def test_a_load_rewrites_only_its_periods_and_stamps_its_rows(spark, lake):
     lake.gold.import_facts(facts(spark, fact(1, "a", 1.0), fact(2, "a", 2.0), fact(date(2024, 4, 1), "a", 3.0)))
-    april = {path for path in data_files(lake.root) if "2024-04-01" in str(path)}
+    other_days = {path for path in data_files(lake.root) if "2024-03-01" not in str(path)}
     lake.gold.load(facts(spark, fact(1, "a", 5.0, 1), fact(1, "a", 6.0, 1, client_id="adscribe")), ["adscribe"])
     assert_same_rows(
         lake.gold.read().selectExpr("target_table", "revenue", "loaded_at IS NOT NULL"),
@@ -90,7 +102,22 @@ def test_a_load_rewrites_only_its_periods_and_stamps_its_rows(spark, lake):
             ("fact_adscribe", 6.0, True),
         ],
     )
-    assert april and april < data_files(lake.root) == data_files(lake.gold.table.path)
+    assert len(other_days) == 2 and other_days < data_files(lake.root) == data_files(lake.gold.table.path)
+
+
+def test_replacing_a_date_does_not_read_its_old_rows(spark, lake):
+    lake.gold.import_facts(facts(spark, fact(1, "old", 1.0, client_id="adscribe")))
+    for path in data_files(lake.root):
+        path.write_bytes(b"made-up damage")
+    lake.gold.load(facts(spark, fact(1, "new", 2.0, 1, client_id="adscribe")), ["adscribe"])
+    assert revenues(lake.gold.read()) == [2]
+
+
+def test_partitions_of_any_name_are_revised(spark, lake):
+    clients = ["a/b=c", "50% {of} [it]*", " é,"]
+    lake.gold.import_facts(facts(spark, *(fact(1, code, 1.0, client_id=name) for name in clients for code in "ab")))
+    lake.gold.load(facts(spark, *(fact(1, "a", 2.0, 1, client_id=name) for name in clients)), [])
+    assert_same_rows(lake.gold.read().select("client_id", "revenue"), [(name, n) for name in clients for n in (1.0, 2.0)])
 
 
 @pytest.mark.parametrize("period", ["day", "week", "month"])
@@ -109,12 +136,13 @@ def test_gold_tables_can_be_created_before_they_have_rows(spark, lake):
     assert revenues(spark.sql("SELECT * FROM gold_test.fact_uploads")) == [5]
 
 
-def test_a_load_that_dies_while_swapping_partitions_loses_nothing(spark, lake, monkeypatch):
+def test_a_load_that_dies_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
     def lose_the_partition(self, rows):
         monkeypatch.undo()
         self._swap_in(rows.limit(1))
         raise Crash
 
+    lake = Lake(spark, tmp_path, gold_period="month")
     lake.gold.import_facts(facts(spark, fact(1, "a", 1.0), fact(2, "a", 2.0), fact(3, "a", 3.0)))
     monkeypatch.setattr(ParquetTable, "_swap_in", lose_the_partition)
     with pytest.raises(Crash):
@@ -136,10 +164,10 @@ def test_an_append_ignores_the_task_files_of_a_job_that_died(spark, tmp_path):
 
 
 def test_a_lake_remembers_its_layout(spark, tmp_path):
-    Lake(spark, tmp_path, run_buckets=3, gold_period="day")
-    assert Lake(spark, tmp_path).gold.period == "day"
+    Lake(spark, tmp_path, runs_per_lot=3, gold_period="week")
+    assert Lake(spark, tmp_path).gold.period == "week"
     with pytest.raises(ValueError, match="has the layout"):
-        Lake(spark, tmp_path, run_buckets=4)
+        Lake(spark, tmp_path, runs_per_lot=4)
     with pytest.raises(ValueError, match="Not a possible layout"):
         Lake(spark, tmp_path / "other", gold_period="year")
 
