@@ -142,7 +142,7 @@ def _existing_lake(args: Namespace) -> Lake:
 
 def _zone(lake: Lake, args: Namespace) -> CsvLandingZone:
     manifest_path = f"{lake.root}/manifests/{uuid.uuid5(uuid.NAMESPACE_URL, full_uri(lake.spark, args.landing))}"
-    return CsvLandingZone(lake.spark, args.landing, _specs(args), manifest_path)
+    return CsvLandingZone(lake.spark, args.landing, _specs(args), manifest_path, skip_bookkeeping=True)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

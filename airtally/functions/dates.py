@@ -90,7 +90,8 @@ def parse_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 time as an instant, in UTC unless it names an offset; null for anything else."""
     spelled_out = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3 $4:$5:$6.$7 UTC$8")
     filled = F.replace(F.regexp_replace(spelled_out, "(?<=[ :.])(?=[ :.])", "00"), F.lit("Z"))
-    return F.when(F.rlike(text, F.lit(_ISO_INSTANT)) & F.rlike(text, F.lit(_ONE_ISO_FORM)), filled.try_cast("timestamp"))
+    is_iso = F.rlike(text, F.lit(_ISO_INSTANT)) & F.rlike(text, F.lit(_ONE_ISO_FORM))
+    return F.when(is_iso, filled.try_cast("timestamp"))
 
 
 def utc_clock(instant: ColumnOrName) -> Column:

@@ -137,7 +137,7 @@ def _with_folder_state(steps: DataFrame, specs: FeedSpecs) -> DataFrame:
 def _replay_blocks(steps: DataFrame) -> DataFrame:
     """One pass: judge the arrivals anew, taking `ran` as true for earlier blocks. The old value becomes `guessed`.
 
-    `judged_from` remembers what a verdict assumed about earlier blocks. A block in which all of that still holds stands.
+    `judged_from` remembers what a verdict assumed about earlier blocks. A block where all of that still holds stands.
     """
 
     def replay(block: pd.DataFrame) -> pd.DataFrame:

@@ -20,7 +20,7 @@ from airtally.feeds.transform import Transform
 from airtally.functions.facts import is_too_wide
 from airtally.intake.backfill import PLANNED_RUN, ledger_entries_of, planned_runs
 from airtally.intake.batches import BATCH, assess_batches, batches_with_input, offending_files
-from airtally.jobs.publishing import publish
+from airtally.jobs.publishing import publish, report_broken_quoting
 from airtally.operators.joins import join_on
 from airtally.operators.rows import in_slices, rollup, union_all
 from airtally.session import run_together
@@ -127,6 +127,8 @@ class Ingestion:
         if not clients:
             return runs
         delivery = self.zone.open(runs)
+        if delivery.files is not None:
+            report_broken_quoting(self.lake, delivery.files)
         steps = (partial(self._transform, client_id, delivery) for client_id in clients)
         output, faults = FeedOutput.union(run_together(self.lake.spark, *steps)).of_runs(runs), delivery.faults
         if self._check_widths:

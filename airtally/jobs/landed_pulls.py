@@ -46,7 +46,8 @@ def ingest_pulls(
     report_out_of_season(lake, pulls)
 
     landed = join_on(pulls, written.join(zone.files(windows), "object_key"), ["object_key"], "left")
-    pulls = stored(landed.withColumn("is_first", F.row_number().over(Window.partitionBy("etag").orderBy("as_of_date")) == 1))
+    is_first = F.row_number().over(Window.partitionBy("etag").orderBy("as_of_date")) == 1
+    pulls = stored(landed.withColumn("is_first", is_first))
     ingestion = Ingestion(lake, zone, name, zone.transforms, check_widths)
     ingestion.plan(pulls.where("is_first").select("object_key")).run()
 
@@ -87,7 +88,8 @@ def _land(zone: CsvLandingZone, ad_rows: DataFrame, windows: DataFrame) -> DataF
     fields |= {field: field_value("names", aliases) for field, aliases in ads.FIELD_HEADERS.items()}
     fields["revenue"] = F.nvl2(field_position("names", ads.FIELD_HEADERS["revenue"]), fields["revenue"], F.lit("0"))
     fields["exported_row"] = pack_cells(["headers", "cells"])
-    lines = dated.withColumn("names", header_names()).select("fact_date", csv_line(F.array(*fields.values())).alias("text"))
+    text = csv_line(F.array(*fields.values())).alias("text")
+    lines = dated.withColumn("names", header_names()).select("fact_date", text)
 
     first_file = windows.agg(F.min("object_key").alias("object_key")).dropna()
     # There are at most seven days for each requested pull.

@@ -55,14 +55,14 @@ def run_requests(lake: Lake, zone: CsvLandingZone, requests: DataFrame, name: st
     folder = folder_of(zone.key_of("source_file")).alias("folder")
     runs = join_on(stored_by_run(lake, ingestion.planned()), failures, BATCH, "left").select("*", folder)
     request = ["folder", "client_id"]
-    judged = join_on(join_on(requests, batches.select(*request, "batch_status"), request, "left"), runs, request, "left")
+    checked = join_on(requests, batches.select(*request, "batch_status"), request, "left")
     status = F.coalesce(
         F.when(~is_known, UNKNOWN_CLIENT),
         F.nullif(F.coalesce("batch_status", F.lit(WAITING)), F.lit(READY)),
         "failure",
         F.when(F.col("fact_rows") > 0, LOADED).otherwise(SKIPPED_NO_ROWS),
     )
-    judged = stored(judged.withColumn("run_status", status))
-    lake.notify(judged.where(F.isnull("run_id")), F.col("run_status"), "folder", F.lit("the manual request was not run"))
+    judged = stored(join_on(checked, runs, request, "left").withColumn("run_status", status))
+    lake.notify(judged.where(F.isnull("run_id")), F.col("run_status"), "folder", F.lit("the request was not run"))
     figures = ("fact_rows", "quarantined_rows", "ledger_rows", "gold_rows", "gold_revenue")
     return judged.select(*request, "run_status", *figures).fillna(0)

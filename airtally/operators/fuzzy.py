@@ -37,7 +37,9 @@ def nearest_names(asked: DataFrame, known: DataFrame, keys: Sequence[str], name:
     return first_per_group(measured.where(F.col("distance") >= 0), [*keys, name], ["distance", "nearest"])
 
 
-def candidate_pairs(asked: DataFrame, known: DataFrame, keys: Sequence[str], name: str, crowd: int = CROWD) -> DataFrame:
+def candidate_pairs(
+    asked: DataFrame, known: DataFrame, keys: Sequence[str], name: str, crowd: int = CROWD
+) -> DataFrame:
     """Asked names beside known ones, as `nearest`, among which the nearest of each is sure to be."""
     sides = (rows.select(*keys, name, F.lit(flag).alias("is_asked")) for rows, flag in ((asked, True), (known, False)))
     pending = union_all(*sides).withColumns({"bucket": F.xxhash64(*keys), "rest": F.col(name)})

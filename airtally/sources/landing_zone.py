@@ -15,7 +15,7 @@ from airtally.operators.joins import join_on
 from airtally.operators.rows import conform, first_that_applies
 from airtally.schemas import LANDING_FILES
 from airtally.sources.csv_files import CsvFiles
-from airtally.sources.manifest import FILE_VERSION, MANIFEST, list_files, list_folders
+from airtally.sources.manifest import FILE_VERSION, MANIFEST, is_bookkeeping, list_files, list_folders
 from airtally.specs import FeedSpecs
 from airtally.storage.filesystem import exists, full_uri
 from airtally.storage.parquet_table import ParquetTable
@@ -31,10 +31,14 @@ _NUMBER_GAP = 1 << 11
 
 
 class Delivery(NamedTuple):
-    """Planned runs, opened: each client's raw rows, and a `FAULT` for each file that keeps its batch from running."""
+    """Planned runs, opened: each client's raw rows, and a `FAULT` for each file that keeps its batch from running.
+
+    `files` are the surveyed inputs, where the rows come from CSV files.
+    """
 
     feed: Callable[[str], Inputs]
     faults: DataFrame
+    files: DataFrame | None = None
 
 
 class LandingZone(Protocol):
@@ -55,7 +59,8 @@ class LandingZone(Protocol):
 class CsvLandingZone:
     """A root folder that clients deliver to, as `raw/<client>/<batch>/<file>.csv`. Each folder is one batch.
 
-    With `manifest_path`, a folder for this zone alone, hashes are kept there, and planning reads only new file versions.
+    With `manifest_path`, a folder for this zone alone, hashes are kept there, and planning reads only new versions of
+    files. No name hides a file, unless `skip_bookkeeping` leaves out the markers and checksums that Hadoop writes.
     """
 
     def __init__(
@@ -65,6 +70,7 @@ class CsvLandingZone:
         specs: FeedSpecs,
         manifest_path: str | None = None,
         transforms: Mapping[str, Transform] = TRANSFORMS,
+        skip_bookkeeping: bool = False,
     ):
         if not exists(spark, str(root)):
             raise ValueError(f"There is no landing zone at {root}")
@@ -72,12 +78,13 @@ class CsvLandingZone:
         self.root = full_uri(spark, str(root)).rstrip("/")
         self.specs = specs
         self.transforms = transforms
+        self._skip_bookkeeping = skip_bookkeeping
         self._manifest = ParquetTable(spark, manifest_path or scratch_folder(spark, "manifest"), MANIFEST)
 
     def files(self, near: DataFrame | None = None) -> DataFrame:
         """List and hash the files. Until a batch is `numbered`, its id is a hash of its folder."""
         if near is None:
-            return self._recorded(list_files(self.spark, self.root, known=self._manifest.read()))
+            return self._recorded(list_files(self.spark, self.root, known=self._manifest.read(), bookkeeping=True))
         routed = near.where(F.isnotnull(client_of("object_key", self.specs)))
         return self.files_in(routed.select(folder_of("object_key").alias("folder")))
 
@@ -91,12 +98,14 @@ class CsvLandingZone:
         delivered_at, folder = delivery_order()
         same_second = Window.partitionBy("client_id", F.coalesce(F.unix_seconds(delivered_at), "batch_id"))
         place = F.row_number().over(same_second.orderBy(delivered_at, folder)).cast("bigint")
-        return batches.withColumn("batch_id", run_number(delivered_at, place * _NUMBER_GAP + F.pmod("batch_id", _NUMBER_GAP)))
+        number = run_number(delivered_at, place * _NUMBER_GAP + F.pmod("batch_id", _NUMBER_GAP))
+        return batches.withColumn("batch_id", number)
 
     def open(self, runs: DataFrame) -> Delivery:
         """Survey exactly the planned inputs. One that cannot be read, or has another hash than planned, is a fault."""
         source = CsvFiles(runs.select(*BATCH, F.inline("inputs")).withColumnRenamed("source_object", "file_path"))
-        kind = first_that_applies({UNREADABLE: F.isnotnull("error"), CHANGED: F.col("content_md5") != F.col("content_hash")})
+        has_changed = F.col("content_md5") != F.col("content_hash")
+        kind = first_that_applies({UNREADABLE: F.isnotnull("error"), CHANGED: has_changed})
         detail = F.coalesce("error", F.concat(F.lit("was planned with the hash "), "content_hash"))
         files = source.files.withColumns({"kind": kind, "subject": F.col("file_path"), "detail": detail})
 
@@ -108,14 +117,14 @@ class CsvLandingZone:
                 for file_type, layout in layouts.items()
             }
 
-        return Delivery(feed, files.where(F.isnotnull("kind")).select(*FAULT))
+        return Delivery(feed, files.where(F.isnotnull("kind")).select(*FAULT), source.files)
 
     def key_of(self, uri: str) -> Column:
         """The key of a file of this zone, from the column that holds its address."""
         return F.substr(uri, F.lit(len(f"{self.root}/") + 1))
 
     def _recorded(self, listing: DataFrame) -> DataFrame:
-        found = stored(listing)
+        found = stored(listing.where(~is_bookkeeping()) if self._skip_bookkeeping else listing)
         self._manifest.append(join_on(found, self._manifest.read(), FILE_VERSION, "left_anti"))
-        named = found.withColumns({"batch_id": F.xxhash64("folder"), "object_key": F.col("file_path"), "etag": F.col("file_hash")})
-        return conform(named, LANDING_FILES, {"bucket_name": self.root})
+        named = found.withColumnsRenamed({"file_path": "object_key", "file_hash": "etag"})
+        return conform(named.withColumn("batch_id", F.xxhash64("folder")), LANDING_FILES, {"bucket_name": self.root})

@@ -66,7 +66,11 @@ class Tables:
 
     def open(self, runs: DataFrame) -> Delivery:
         """The rows of planned runs. They are in the tables already, so no file can be at fault."""
-        return Delivery(lambda client: self.feed(client, runs.where(F.col("client_id") == client)), no_rows(self.spark, FAULT))
+
+        def feed(client_id: str) -> dict[str, DataFrame]:
+            return self.feed(client_id, runs.where(F.col("client_id") == client_id))
+
+        return Delivery(feed, no_rows(self.spark, FAULT))
 
     def feed(self, client_id: str, runs: DataFrame | None = None) -> dict[str, DataFrame]:
         """One client's raw rows by file type: of all batches, or of those whose `batch_id` is in `runs`."""
@@ -76,7 +80,7 @@ class Tables:
         # The range reaches the scans, which then skip the files of older and newer batches.
         in_range = F.col("batch_id").between(*runs.agg(F.min("batch_id"), F.max("batch_id")).first())
         planned = runs.select("batch_id")
-        return {name: join_on(rows.where(in_range), planned, ["batch_id"], "left_semi") for name, rows in inputs.items()}
+        return {kind: rows.where(in_range).join(planned, "batch_id", "left_semi") for kind, rows in inputs.items()}
 
     def feeds(self, *client_ids: str) -> dict[str, dict[str, DataFrame]]:
         """`feed` for the named clients, or for all."""

@@ -84,7 +84,8 @@ class FeedSpecs:
     @classmethod
     def from_json(cls, text: str) -> Self:
         """Read a JSON list of objects with the fields of `FeedSpec`. The strategy may be written in any case."""
-        specs = (FeedSpec(**client | {"options": FeedOptions(**client.get("options", {}))}) for client in json.loads(text))
+        clients = json.loads(text)
+        specs = (FeedSpec(**{**client, "options": FeedOptions(**client.get("options", {}))}) for client in clients)
         return cls(replace(spec, strategy=spec.strategy.lower()) for spec in specs)
 
     @classmethod

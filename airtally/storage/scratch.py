@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Scratch tables that are made inside the block go when it ends, so a job that runs for weeks leaves none behind."""
+    """Scratch tables that are made inside the block go when it ends, so a job that runs for weeks leaves none."""
     folder = WorkFolder(spark, shared_folder(spark))
     outer = _scope.set(folder.path)
     try:

@@ -30,7 +30,8 @@ class RunStore:
         self.run_key = run_key
         self.table = ParquetTable(spark, path, {**schema, "lot": "string"}, ["client_id", "lot"], [run_key])
         self._run = ["client_id", run_key]
-        self._index = ParquetTable(spark, f"{path}.index", {name: self.table.schema[name] for name in (*self._run, "lot")})
+        indexed = {name: self.table.schema[name] for name in (*self._run, "lot")}
+        self._index = ParquetTable(spark, f"{path}.index", indexed)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("lot")

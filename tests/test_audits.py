@@ -69,7 +69,8 @@ def test_the_label_that_was_loaded_last_is_the_current_one(spark):
 
 def test_a_preview_tells_inserts_replacements_and_deletions(spark):
     old = facts(spark, fact(1, "a", 1.0), fact(1, "a", 2.0), fact(1, "kept", 9.0), ad(1, "gone", "s"))
-    staged = facts(spark, fact(1, "a", 5.0, 1), fact(1, None, 6.0, 1), ad(1, "brief", "s", run_no=1), ad(1, "new", "s", run_no=2))
+    ads = ad(1, "brief", "s", run_no=1), ad(1, "new", "s", run_no=2)
+    staged = facts(spark, fact(1, "a", 5.0, 1), fact(1, None, 6.0, 1), *ads)
     assert_same_rows(
         restatements.change_preview(old, staged, ["adscribe"]).drop("fact_date", "client_id", "show_name"),
         [

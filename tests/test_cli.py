@@ -26,7 +26,8 @@ def test_uploads_pulls_and_manual_runs_end_in_the_newest_data(spark, tmp_path, c
         return row["row_count"], row["total_revenue"], row["client_count"]
 
     assert main(["run-feed", *lake, "--client", "gamma", "--run-id", "g1", "--input", f"sales={paths['sales']}"]) == 0
-    assert main(["pull-ads", *lake, *zone, "--name", "pull", "--exports", paths["adscribe"], "--as-of", "2024-03-16"]) == 0
+    pull = ["--name", "pull", "--exports", paths["adscribe"], "--as-of", "2024-03-16"]
+    assert main(["pull-ads", *lake, *zone, *pull]) == 0
     outdated = {
         "raw/gamma/late/sales.csv": GAMMA["sales"].replace(",20,", ",999,"),
         "raw/adscribe/late/adscribe.csv": "date,revenue\n2024-03-15,999\n",

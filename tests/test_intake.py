@@ -93,7 +93,8 @@ def test_a_chain_of_verdicts_through_ten_blocks_is_replayed_to_its_end(spark, sp
     messages = []
     for folder in range(30):
         for name, version in zip(("codes", "orders") if folder % 2 else ("orders", "codes"), (folder + 1, folder)):
-            messages.append(message(len(messages), len(messages), f"raw/alpha/b{folder}/{name}.csv", etag=f"h{version}"))
+            key = f"raw/alpha/b{folder}/{name}.csv"
+            messages.append(message(len(messages), len(messages), key, etag=f"h{version}"))
     arrived = arrivals(table(spark, NOTIFICATIONS, messages), specs)
     replayed = replay_arrivals(arrived, specs, block_rows=6)
     verdicts = replayed.select("run_id", "client_id", "folder", "file_type", "dedup_reason", "outcome")

@@ -91,7 +91,8 @@ def test_a_bad_batch_gets_a_notice_and_no_ledger_entry_while_the_others_load(spa
 
     assert ingestion.run() == 1
     failures = [("vanished", "unreadable_file"), ("changed", "changed_file"), ("wide", "too_wide")]
-    assert_same_rows(by_folder(lake.notices.read(), "subject", "kind"), failures)
+    remarks = [(name, "broken_quoting") for name in ("healthy", "changed", "wide")]
+    assert_same_rows(by_folder(lake.notices.read(), "subject", "kind"), failures + remarks)
     assert_same_rows(by_folder(lake.ledger.entries(), "source_object"), [("healthy",)])
     assert_same_rows(by_folder(lake.gold.read(), "source_file"), [("healthy",)])
     assert {name for name in child_names(spark, shared_folder(spark)) if not name.startswith("rdd-")} <= scratch
@@ -124,7 +125,8 @@ def test_manual_requests_are_never_skipped_and_each_is_told_how_it_ended(spark,
             ("manual/delta/stray/", "delta", "unknown_client", *nothing),
         ],
     )
-    assert {row.kind for row in lake.notices.read().collect()} == {"too_wide", "bad_header", "waiting", "unknown_client"}
+    kinds = sorted(row.kind for row in lake.notices.read().collect())
+    assert kinds == ["bad_header", "too_wide", "unknown_client", "waiting"]
 
 
 def test_an_ingestion_whose_gold_merge_fails_commits_nothing_and_can_be_finished(spark, tiny_dir, monkeypatch):

@@ -166,7 +166,9 @@ def test_nearest_names_are_those_that_comparing_all_pairs_finds(spark, prefix, c
 
 def test_crowds_of_very_short_names_are_not_paired(spark):
     rng, letters = random.Random(8), [chr(0x4E00 + number) for number in range(400)]
-    asked, known = ({(1, "".join(rng.choices(letters, k=rng.choice(sizes)))) for _ in range(600)} for sizes in ((1, 2, 2, 3, 4), (2,)))
+    asked, known = (
+        {(1, "".join(rng.choices(letters, k=rng.choice(sizes)))) for _ in range(600)} for sizes in ([1, 2, 3, 4], [2])
+    )
     sides = [table(spark, "batch int, name string", side) for side in (asked, known)]
     nearest = {key: min((_edits(key[1], name), name) for _, name in known) for key in asked}
     expected = [(*key, name, distance) for key, (distance, name) in nearest.items() if distance <= 2]
@@ -189,7 +191,9 @@ def test_components_are_whole_for_long_chains_and_hubs(spark, chunk_links):
 def test_components_get_through_ten_passes(spark, monkeypatch):
     sizes, large_star = [], components._large_star
     monkeypatch.setattr(components, "_collapse_chunks", lambda links, _: links)
-    monkeypatch.setattr(components, "_large_star", lambda links: sizes.append(estimated_bytes(links)) or large_star(links))
+    monkeypatch.setattr(
+        components, "_large_star", lambda links: sizes.append(estimated_bytes(links)) or large_star(links)
+    )
     found = connected_components(spark.range(1_000).selectExpr("id", "id + 1 AS next"), "id", "next", chunk_links=500)
     assert_same_rows(found, [(node, 0) for node in range(1_001)])
     assert len(sizes) >= 10 and max(sizes) < 10**6

@@ -18,6 +18,8 @@ from tests.building import table, write_files
 from tests.comparing import assert_same_rows
 from tests.plain_csv import plain_records
 
+CSV_PIECES = ['"', '""', '"a"', '"\n"', *",,\n\r a\\é", "\r\n"]
+
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     files = {
@@ -34,7 +36,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     assert_same_rows(CsvFiles.at(spark, str(tmp_path)).rows(), expected)
 
 
-@given(st.lists(st.sampled_from(['"', '""', '"a"', '"\n"', *",,\n\r a\\é", "\r\n"]), max_size=25), st.booleans(), st.integers(1, 30))
+@given(st.lists(st.sampled_from(CSV_PIECES), max_size=25), st.booleans(), st.integers(1, 30))
 @settings(deadline=None, database=None, max_examples=1_000)
 def test_records_do_not_depend_on_where_a_file_is_cut(tmp_path_factory, pieces, has_mark, split_bytes):
     text = "\N{BYTE ORDER MARK}" * has_mark + "".join(pieces)

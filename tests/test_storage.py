@@ -117,7 +117,8 @@ def test_partitions_of_any_name_are_revised(spark, lake):
     clients = ["a/b=c", "50% {of} [it]*", " é,"]
     lake.gold.import_facts(facts(spark, *(fact(1, code, 1.0, client_id=name) for name in clients for code in "ab")))
     lake.gold.load(facts(spark, *(fact(1, "a", 2.0, 1, client_id=name) for name in clients)), [])
-    assert_same_rows(lake.gold.read().select("client_id", "revenue"), [(name, n) for name in clients for n in (1.0, 2.0)])
+    expected = [(name, revenue) for name in clients for revenue in (1.0, 2.0)]
+    assert_same_rows(lake.gold.read().select("client_id", "revenue"), expected)
 
 
 @pytest.mark.parametrize("period", ["day", "week", "month"])
