@@ -23,7 +23,7 @@ from airtally.llm.arrays import as_lists, distinct, offsets_of, run_indexes, run
 from airtally.llm.linking import linked_components
 from airtally.llm.odd_sketches import SketchDesign
 from airtally.llm.words import Words
-from airtally.operators.joins import join_on, with_group_totals
+from airtally.operators.joins import join_on, thinned_for, with_group_totals
 from airtally.storage.scratch import settled
 
 SHINGLE_WORDS = 5
@@ -121,9 +121,9 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     buckets = entries.groupBy("group").agg(
         F.count("*").alias("group_weight"), F.bit_xor(F.xxhash64("node")).alias("membership")
     )
-    shared = buckets.where(F.col("group_weight") > 1).groupBy("membership", "group_weight")
-    members = join_on(entries, settled(shared.agg(F.min("group").alias("group"))), ["group"])
-    return members.join(originals.select("node", "sketch"), "node").select(
+    alike = buckets.where(F.col("group_weight") > 1).groupBy("membership", "group_weight")
+    members = settled(_joined(entries, settled(alike.agg(F.min("group").alias("group"))), "group"))
+    return _joined(originals.select("node", "sketch"), members, "node").select(
         "group", "group_weight", F.col("node").alias("id"), F.lit(1).alias("weight"), F.col("sketch").alias("payload")
     )
 
@@ -137,7 +137,12 @@ def _family_members(families: DataFrame, originals: DataFrame, documents: DataFr
     members = families.join(originals.select("node", "weight"), "node").toDF("id", "group", "weight")
     members = settled(with_group_totals(members, ["group"], group_weight=F.sum("weight")))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("payload"))
-    return texts.join(members, "id").distinct()
+    return _joined(texts, members, "id").distinct()
+
+
+def _joined(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """A join that most of `many` will miss. `few` still grows with the corpus, so it is never broadcast."""
+    return thinned_for(many, few, key).join(few.hint("merge"), key)
 
 
 def _full_test(texts: pa.Array, percent: int, width: int) -> Callable[[int, np.ndarray], np.ndarray]:
