@@ -31,6 +31,7 @@ CAPACITY = 2048
 PIECES_PER_SOURCE = 3
 POOL_PIECES = 20_000
 
+_CROWDED_SHARE = 0.2
 _PACKED = (
     "doc_id long, source string, cluster_id long, piece_no int, token_start long, n_tokens int, "
     "bin_id long, bin_offset int"
@@ -94,7 +95,7 @@ def pack(
     )
 
     def pack_pool(key: tuple, pool: pa.Table) -> pa.Table:
-        pool = _hardest_first(pool.drop_columns("pool"))
+        pool = _hardest_first(pool.drop_columns("pool"), capacity, per_source)
         sources, clusters = _bits(pool["source"], per_source), _bits(pool["cluster_id"], 1)
         places = best_fit(zip(pool["n_tokens"].to_pylist(), sources, clusters), capacity, per_source)
         numbers, offsets = np.array(list(places), np.int64).T
@@ -143,11 +144,16 @@ def sequences(packed: DataFrame, encoded: DataFrame) -> DataFrame:
     return bins.select("bin_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.bin_offset").alias("piece_starts"))
 
 
-def _hardest_first(pool: pa.Table) -> pa.Table:
-    """Longest pieces first, but copies before all others: left to the end, each would open a bin and not fill it."""
-    pool = pool.append_column("is_copy", pa.array(map(bool, _bits(pool["cluster_id"], 1)), pa.bool_()))
+def _hardest_first(pool: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    """Longest pieces first, but before all others the copies, and the pieces of sources that need many of the bins.
+
+    Left to the end, those would open bins that nothing else could fill any more.
+    """
+    crowd = pc.sum(pool["n_tokens"]).as_py() / capacity * per_source * _CROWDED_SHARE
+    conflicts = zip(_bits(pool["cluster_id"], 1), _bits(pool["source"], max(int(crowd), per_source)))
+    pool = pool.append_column("is_hard", pa.array(map(any, conflicts), pa.bool_()))
     ties = [(name, "ascending") for name in ("cluster_id", "source", "doc_id", "piece_no")]
-    return pool.sort_by([("is_copy", "descending"), ("n_tokens", "descending"), *ties]).drop_columns("is_copy")
+    return pool.sort_by([("is_hard", "descending"), ("n_tokens", "descending"), *ties]).drop_columns("is_hard")
 
 
 def _bits(values: pa.ChunkedArray, quota: int) -> list[int]:

@@ -20,7 +20,8 @@ def checked_bins(rows, capacity, per_source):
         *starts, end = accumulate((piece.n_tokens for piece in pieces), initial=0)
         assert [piece.bin_offset for piece in pieces] == starts and end <= capacity
         for column, most in ("cluster_id", 1), ("source", per_source):
-            assert all(n <= most for value, n in Counter(piece[column] for piece in pieces).items() if value is not None)
+            held = Counter(piece[column] for piece in pieces if piece[column] is not None)
+            assert max(held.values(), default=0) <= most
     return bins
 
 
@@ -67,6 +68,13 @@ def test_hot_source_cluster_and_repeated_row_are_spread_over_pools(spark):
     assert_same_rows(packing.pack(items.repartition(7), 128, 2, pool_pieces=500), packed)
 
 
+def test_a_source_with_a_third_of_the_documents_wastes_no_room(spark, small_dir):
+    documents = queries.read_table(spark, small_dir, "documents")
+    skewed = documents.withColumn("source", F.when(F.col("doc_id") % 3 == 0, "hot").otherwise(F.col("source")))
+    rows = packing.pack(packing.as_items(skewed)).collect()
+    assert sum(row.n_tokens for row in rows) > 0.98 * 2048 * len(checked_bins(rows, 2048, 3))
+
+
 def test_nulls_and_lengths_at_the_edges(spark):
     rows = [(None, None, None, None), (1, None, None, 0), (2, None, None, 10), (3, None, 3, 21), (4, None, None, -1)]
     packed = packing.pack(with_extras(table(spark, rows, ITEMS), "pool", "length", "bin_id"), 10, 1).collect()
@@ -87,4 +95,4 @@ def test_sequences_hold_the_tokens_of_their_pieces(spark):
     encoded = table(spark, [(1, [1, 2, 3, 4, 5]), (2, [6, 7, 8])], "doc_id long, ids array<int>")
     items = encoded.withColumns({"source": F.lit("web"), "cluster_id": F.col("doc_id"), "n_tokens": F.size("ids")})
     sequences = packing.sequences(packing.pack(items, 4), encoded)
-    assert_same_rows(sequences.drop("bin_id"), [([1, 2, 3, 4], [0]), ([6, 7, 8, 5], [0, 3])])
+    assert_same_rows(sequences.drop("bin_id"), [([1, 2, 3, 4], [0]), ([5, 6, 7, 8], [0, 1])])
