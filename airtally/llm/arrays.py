@@ -82,8 +82,9 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of at most `limit` bytes plus one text, and bounded in rows too."""
-    starts = offsets_of(np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), _LEAST_ROW_BYTES))[:-1]
+    """Consecutive ranges of whole texts or lists, each of at most `limit` bytes or items plus one row's worth."""
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    starts = offsets_of(np.maximum(sizes.fill_null(0).to_numpy(), _LEAST_ROW_BYTES))[:-1]
     cuts = np.flatnonzero(np.diff(starts // limit)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 

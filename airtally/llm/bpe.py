@@ -85,21 +85,32 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_words: int = FRE
     return joined.mapInArrow(fill_in, f"{documents.select('doc_id').schema.toDDL()}, ids array<int>")
 
 
+def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
+    """Each `id` of the vocabulary with its `piece`."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+
+
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace each row's `ids` by their `text`: the pieces, special ones too, joined by spaces.
 
     Null ids and ids without a piece are passed over, so a null or empty list gives an empty text. Other columns and
-    repeated rows stay. The pieces are bounded by the vocabulary and are broadcast; the join then keeps each row's
-    tokens together and in order, and putting them back together needs no shuffle.
+    repeated rows stay. The piece table, which the vocabulary bounds, is broadcast and hash-joined with the ids inside
+    each batch; tokens thus keep their order and never become rows.
     """
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    rows = encoded.select(F.struct("*").withField("text", F.lit("")).dropFields("ids").alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    heads = joined.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row")).alias("row"), "piece")
-    stitched = heads.mapInArrow(_stitched, rows.select("row", F.lit("").alias("text")).schema)
-    return stitched.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+
+    def joined(ids: pa.Array) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), value_set=pieces.value["id"])
+        offsets = np.searchsorted(np.flatnonzero(matches.is_valid()), list_offsets(ids))
+        return pc.binary_join(as_lists(pieces.value["piece"].take(matches.drop_null()), offsets), " ")
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches, "ids", CHUNK_BYTES // 2):
+            yield batch.drop_columns("ids").append_column("text", joined(batch["ids"]))
+
+    rows = encoded.drop("text")
+    return rows.mapInArrow(decode_batches, rows.drop("ids").withColumn("text", F.lit("")).schema)
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
@@ -131,24 +142,3 @@ def _filled(outlines: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) -> p
     by_word = both.take(np.where(is_rare, np.cumsum(is_rare), len(rare_ids) + np.cumsum(~is_rare)) - 1)
     first_words = np.cumsum([0, *(plane.shape[1] for plane in planes)])
     return as_lists(by_word.flatten(), list_offsets(by_word)[first_words])
-
-
-def _stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join consecutive pieces into texts. A text starts wherever a piece comes with its row."""
-
-    def texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-        starts = np.append(np.flatnonzero(tokens["row"].is_valid()), len(tokens))
-        known = np.flatnonzero(tokens["piece"].is_valid())
-        pieces = as_lists(tokens["piece"].drop_null(), np.searchsorted(known, starts))
-        space = pa.scalar(" ", tokens["piece"].type)
-        return pa.record_batch({"row": tokens["row"].flatten(), "text": pc.binary_join(pieces, space)})
-
-    waiting = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        if len(starts):
-            yield texts(pa.concat_batches([*waiting, batch[: starts[-1]]]))
-            waiting, batch = [], batch[starts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield texts(pa.concat_batches(waiting))

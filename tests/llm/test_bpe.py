@@ -46,7 +46,8 @@ def test_word_table_holds_each_word_once(spark, tokenizer):
 
 def test_decoding_keeps_rows_and_columns_without_a_shuffle(spark, tokenizer):
     lists = [None, [], [49407], [320, None, 999_999, 321], [999_999], list(range(30_000)), [5], [5]]
-    encoded = with_extras(table(spark, ((7, ids) for ids in lists), "doc_id long, ids array<int>"), "id", "row", "piece")
+    encoded = table(spark, ((7, ids) for ids in lists), "doc_id long, ids array<int>")
+    encoded = with_extras(encoded, "id", "row", "piece", "text")
     decoded = bpe.decode(encoded, tokenizer)
     texts = (tokenizer.decode([n for n in ids or [] if n is not None], skip_special_tokens=False) for ids in lists)
     assert_same_rows(decoded, ((7, "id", "row", "piece", text) for text in texts))
