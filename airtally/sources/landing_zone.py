@@ -33,7 +33,7 @@ _NUMBER_GAP = 1 << 11
 class Delivery(NamedTuple):
     """Planned runs, opened: each client's raw rows, and a `FAULT` for each file that keeps its batch from running.
 
-    `files` are the surveyed inputs, where the rows come from CSV files.
+    `files` are the inspected inputs, where the rows come from CSV files.
     """
 
     feed: Callable[[str], Inputs]
@@ -102,7 +102,7 @@ class CsvLandingZone:
         return batches.withColumn("batch_id", number)
 
     def open(self, runs: DataFrame) -> Delivery:
-        """Survey exactly the planned inputs. One that cannot be read, or has another hash than planned, is a fault."""
+        """Inspect exactly the planned inputs. One that cannot be read, or has another hash than planned, is a fault."""
         source = CsvFiles(runs.select(*BATCH, F.inline("inputs")).withColumnRenamed("source_object", "file_path"))
         has_changed = F.col("content_md5") != F.col("content_hash")
         kind = first_that_applies({UNREADABLE: F.isnotnull("error"), CHANGED: has_changed})

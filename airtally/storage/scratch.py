@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.storage.filesystem import WorkFolder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,18 +62,24 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """`stored` for one step of a long chain: tightly compressed, and with the step's shuffle files given back at once.
+def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """`stored` for one step of a long chain, which is sparing with disk and memory.
 
-    Spark otherwise keeps them until the application happens to collect garbage, and disk use adds up over the steps.
+    The table is tightly compressed, Python gets its rows in small batches, and the step's shuffle files are given back
+    at once. Spark otherwise keeps those until it happens to collect garbage, and disk use adds up over the steps.
     """
-    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "rows")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession, "rows")
+    before = {name: spark.conf.get(name, None) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

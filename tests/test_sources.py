@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.audits.csv_damage import damage_by_file
 from airtally.sources.csv_files import CsvFiles
-from airtally.sources.csv_records import read_records, survey
+from airtally.sources.csv_records import inspect_file, read_records
 from airtally.sources.landing_zone import CsvLandingZone
 from airtally.sources.manifest import list_files, list_paths
 from tests.building import table, write_files
@@ -41,7 +41,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
 def test_records_do_not_depend_on_where_a_file_is_cut(tmp_path_factory, pieces, has_mark, split_bytes):
     text = "\N{BYTE ORDER MARK}" * has_mark + "".join(pieces)
     [path] = write_files(tmp_path_factory.getbasetemp(), {"cut.csv": text}).values()
-    found = survey(path, split_bytes)
+    found = inspect_file(path, split_bytes)
     records = [record for split in found.splits for record in read_records(path, split, found.well_quoted)]
     assert (found.well_quoted, records) == plain_records(text)
     assert found.content_md5 == hashlib.md5(text.encode()).hexdigest()
@@ -72,9 +72,9 @@ def test_globs_and_missing_paths(spark, tmp_path):
         list_paths(spark, [f"{tmp_path}/absent.csv"])
 
 
-def test_a_file_that_changes_after_its_survey_is_not_read(tmp_path):
+def test_a_file_that_changes_after_its_inspection_is_not_read(tmp_path):
     [path] = write_files(tmp_path, {"a.csv": "h\n1\n"}).values()
-    found = survey(path, 100)
+    found = inspect_file(path, 100)
     write_files(tmp_path, {"a.csv": "h\n2\n"})
     with pytest.raises(OSError, match="changed"):
         list(read_records(path, found.splits[0], found.well_quoted))
