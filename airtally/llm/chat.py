@@ -4,7 +4,7 @@ A log holds events, not messages: answers are streamed in deltas, and people edi
 partitioned by conversation and sorted by sequence number, its events are folded into the messages as they finally
 stood, and those are rendered with a loss mask over what the assistant said.
 
-An event has `conv_id`, `turn` (the message's place in the conversation), `seq`, `kind`, `role` and `text`:
+An event has the integers `conv_id`, `turn` (the message's place in it) and `seq`, and `kind`, `role` and `text`:
 
 | kind         | effect                                                                |
 |--------------|-----------------------------------------------------------------------|

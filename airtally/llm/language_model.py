@@ -189,12 +189,13 @@ def _gradient_counts(texts: DataFrame, tasks: int, alphabet: Alphabet, maxent: M
         total = np.sum([np.frombuffer(sums, np.float32) for sums in slabs["sums"].to_pylist()], axis=0, dtype=float)
         return slabs.select(["slab", "branch"])[:1].append_column("sums", [[total.astype(np.float32).tobytes()]])
 
-    slabs = texts.coalesce(tasks).mapInArrow(count, "slab long, sums binary").withColumn("branch", F.spark_partition_id())
+    slabs = texts.coalesce(tasks).mapInArrow(count, "slab long, sums binary")
+    slabs = slabs.withColumn("branch", F.spark_partition_id())
     while tasks > 1:
         tasks = math.ceil(tasks / _SUMS_PER_MERGE)
         branches = slabs.withColumn("branch", F.col("branch") % tasks).groupBy("slab", "branch")
         slabs = branches.applyInArrow(merge, "slab long, branch int, sums binary")
-    merged = slabs.select("slab", "sums").toArrow().sort_by("slab")["sums"].to_pylist()
+    merged = settled(slabs.select("slab", "sums")).toArrow().sort_by("slab")["sums"].to_pylist()
     weights.unpersist()
     counts = maxent.empty_counts()
     return np.frombuffer(b"".join(merged), np.float32).reshape(counts.shape) if merged else counts

@@ -1,7 +1,7 @@
 """Connected components under a pairwise test, inside groups of any size, without listing their pairs.
 
 A task compares the members of a bounded block and reports only a spanning forest. A group that needs several blocks
-takes two rounds. In the first, a few scouts visit all its blocks, which ties a crowd of similar members together at
+takes two passes. In the first, a few scouts visit all its blocks, which ties a crowd of similar members together at
 linear cost. In the second, those left outside the group's largest component meet everyone else, block by block. So
 every pair of a group is either compared or known to be connected.
 """
@@ -81,7 +81,7 @@ def _tiles_of_outsiders(members: DataFrame, block_weight: int) -> DataFrame:
     block = F.col("block")
     later, earlier = F.sequence(block, outer + inner - 1), F.sequence(F.lit(0), F.least(block, outer - 1))
     rows = blocks.where(block < outer).select("group", block.alias("row"), F.explode(later).alias("column"), "members")
-    columns = blocks.select("group", F.explode(earlier).alias("row"), block.alias("column"), F.col("members").alias("met"))
+    columns = blocks.select("group", F.explode(earlier), block, "members").toDF("group", "row", "column", "met")
     is_diagonal = F.col("row") == F.col("column")
     return rows.join(columns, ["group", "row", "column"]).select(
         F.when(is_diagonal, F.col("members")).otherwise(F.concat("members", "met")).alias("members"),

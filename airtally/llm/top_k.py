@@ -32,6 +32,7 @@ BLOCK_ROWS = 8192
 _NOMINEES_PER_RESULT = 4
 _QUERIES_PER_PRODUCT = 128
 _NO_FLOOR = -(1 << 62)
+_TILE = ("query_block", "block")
 _ENTRIES = "query_id long, query_block int, block int, ids array<long>, scores array<long>"
 
 
@@ -111,7 +112,8 @@ def _grid(asked: DataFrame, offered: DataFrame, slices: int, block_rows: int) ->
     if highest_score >= -_NO_FLOOR // 2:
         raise ValueError("The components are too large for scores to fit 64 bits")
     dtype = np.float64 if highest_score < 2**53 else np.int64
-    return _Grid(math.ceil(queries / block_rows), math.ceil(rows / block_rows), slices, math.ceil(width / slices), dtype)
+    query_blocks, blocks = (math.ceil(count / block_rows) for count in (queries, rows))
+    return _Grid(query_blocks, blocks, slices, math.ceil(width / slices), dtype)
 
 
 def _cutoff(tau: np.ndarray, slices: int) -> np.ndarray:
@@ -140,7 +142,7 @@ def _local_entries(
     )
     part = F.slice("vector", F.col("slice") * grid.slice_width + 1, grid.slice_width)
     left, right = (
-        tiles.withColumn("slice", _every(grid.slices)).withColumn("vector", part).groupBy("query_block", "block", "slice")
+        tiles.withColumn("slice", _every(grid.slices)).withColumn("vector", part).groupBy(*_TILE, "slice")
         for tiles in (query_tiles, _candidate_tiles(offered, grid))
     )
 
@@ -164,18 +166,19 @@ def _best_of_rows(scores: np.ndarray, depth: int) -> np.ndarray:
 
 def _resolved(entries: DataFrame, asked: DataFrame, offered: DataFrame, grid: _Grid, depth: int) -> DataFrame:
     """Score the reported candidates that may reach their query's tau exactly, and rank the `depth` best."""
-    gathered = entries.groupBy("query_id", "query_block", "block").agg(
+    gathered = entries.groupBy("query_id", *_TILE).agg(
         F.collect_list(F.struct("ids", "scores")).alias("lists")
     )
     reports = gathered.withColumns({name: F.flatten(f"lists.{name}") for name in ("ids", "scores")}).drop("lists")
-    left = reports.join(asked, "query_id").groupBy("query_block", "block")
-    right = _candidate_tiles(offered, grid).groupBy("query_block", "block")
+    left = reports.join(asked, "query_id").groupBy(*_TILE)
+    right = _candidate_tiles(offered, grid).groupBy(*_TILE)
 
     def exact(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         candidates, width = candidates.sort_by("vec_id"), grid.slices * grid.slice_width
         known = candidates["vec_id"].to_numpy()
         asking, offering = (_matrix(side["vector"], width, np.int64) for side in (queries, candidates))
-        for vector, tau, reported, partials in zip(asking, queries["tau"].to_numpy(), queries["ids"], queries["scores"]):
+        reports = zip(asking, queries["tau"].to_numpy(), queries["ids"], queries["scores"])
+        for vector, tau, reported, partials in reports:
             ids, entry = np.unique(reported.values.to_numpy(), return_inverse=True)
             unreported = _cutoff(tau, grid.slices) - 1
             ceiling = np.full(len(ids), unreported * grid.slices)
@@ -202,7 +205,7 @@ def _entry_table(queries: pa.Table, entries: Iterator[tuple[np.ndarray, np.ndarr
     """The rows of `queries` with the ids and scores found for each."""
     entries = list(entries)
     offsets = offsets_of([len(ids) for ids, _ in entries])
-    table = queries.select(["query_id", "query_block", "block"])
+    table = queries.select(["query_id", *_TILE])
     for place, name in enumerate(("ids", "scores")):
         values = np.concatenate([np.empty(0, np.int64), *(entry[place] for entry in entries)])
         table = table.append_column(name, as_lists(values, offsets))

@@ -8,13 +8,13 @@
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import GOLDEN_RATIO, distinct, in_chunks, with_text_measures
@@ -32,6 +32,8 @@ STEM_LETTERS = range(4, 8)
 QUOTE_WINDOW = 16
 CUE_WINDOW = 4
 
+_HITS_PER_STEP = 1 << 14
+
 # Marks that open or close a quotation, and other marks that cling to a word.
 _QUOTES = "\"'`«»‹›‘’‚“”„"
 _PUNCTUATION = _QUOTES + "!#$%&()*+,-./:;<=>?@[\\]^_{|}~¡¿…–—"
@@ -89,7 +91,8 @@ def train(
     sample = labelled_sample(documents, labels, "toxic", max_rows)
     evidence = settled(_word_evidence(sample))
     weights, chance_rate = _term_weights(evidence, max_terms)
-    model = replace(_with_ordinary_words(lexicon_model(weights, max_edits), evidence, max_terms), chance_rate=chance_rate)
+    model = replace(lexicon_model(weights, max_edits), chance_rate=chance_rate)
+    model = _with_ordinary_words(model, evidence, max_terms)
 
     def describe(texts: pa.Array) -> dict[str, pa.Array]:
         return {"features": pa.array(list(_features(texts, model)), pa.list_(pa.float64()))}
@@ -129,37 +132,36 @@ def _features(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     weights[_is_among(bare.dictionary, pa.array(model.ordinary, pa.string()))] = 0
     weights = weights[bare.indices.to_numpy()]
 
-    hits = np.flatnonzero((weights > 0)[words.codes])
-    owners = np.searchsorted(words.offsets, hits, side="right") - 1
-    strength, degree = weights[words.codes[hits]], _degree_of_abuse(words, bare, hits, owners)
-    abuse, cited = (np.bincount(owners, strength * share, len(texts)) for share in (degree, 1 - degree))
+    marks, all_hits = _context_marks(words, bare), np.flatnonzero((weights > 0)[words.codes])
+    abuse, cited = np.zeros((2, len(texts)))
+    for hits in np.array_split(all_hits, len(all_hits) // _HITS_PER_STEP + 1):
+        owners = np.searchsorted(words.offsets, hits, side="right") - 1
+        strength, degree = weights[words.codes[hits]], _degree_of_abuse(words, marks, hits, owners)
+        abuse += np.bincount(owners, strength * degree, len(texts))
+        cited += np.bincount(owners, strength * (1 - degree), len(texts))
     abuse = np.maximum(abuse - model.chance_rate * words.counts, 0)
     per_hundred = 100 * abuse / (words.counts + _DENSITY_PADDING)
     return np.column_stack([np.ones(len(texts)), *np.log1p([abuse, per_hundred, cited])])
 
 
-def _degree_of_abuse(words: Words, bare: pa.DictionaryArray, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _context_marks(words: Words, bare: pa.DictionaryArray) -> np.ndarray:
+    """For each distinct word, whether it opens a quotation, closes one, reports speech, and addresses the reader."""
+    edged, quotes = pc.utf8_trim(words.distinct, _PUNCTUATION[len(_QUOTES) :]), pa.array(list(_QUOTES))
+    edges = pc.utf8_slice_codeunits(edged, 0, 1), pc.utf8_slice_codeunits(edged, -1)
+    cues = (_is_among(bare.dictionary, listed)[bare.indices.to_numpy()] for listed in (_REPORTING, _ADDRESSING))
+    return np.stack([*(_is_among(edge, quotes) for edge in edges), *cues])
+
+
+def _degree_of_abuse(words: Words, marks: np.ndarray, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each hit, from 0 for a clear quotation to 1 for plain abuse."""
     steps = np.arange(-QUOTE_WINDOW, QUOTE_WINDOW + 1)
     places = hits[:, None] + steps
     inside = (places >= words.offsets[owners, None]) & (places < words.offsets[owners + 1, None])
-    nearby = words.codes[np.where(inside, places, hits[:, None])]
-
-    def marked(flags: np.ndarray) -> np.ndarray:
-        return flags.reshape(inside.shape) & inside
-
-    edged = pc.utf8_trim(words.distinct.take(nearby.ravel()), _PUNCTUATION[len(_QUOTES) :])
-    quotes = pa.array(list(_QUOTES))
-    opens = marked(_is_among(pc.utf8_slice_codeunits(edged, 0, 1), quotes))
-    closes = marked(_is_among(pc.utf8_slice_codeunits(edged, -1), quotes))
+    opens, closes, *cues = marks[:, words.codes.take(places, mode="clip")] & inside
     last_opened = np.where(opens & (steps <= 0), steps, -np.inf).max(axis=1)
     last_closed = np.where(closes & (steps < 0), steps, -np.inf).max(axis=1)
     quoted = (last_opened > last_closed) & (closes & (steps >= 0)).any(axis=1)
-
-    near, forms = np.abs(steps) <= CUE_WINDOW, bare.indices.to_numpy()[nearby]
-    reported, addressed = (
-        (marked(_is_among(bare.dictionary, cues)[forms]) & near).any(axis=1) for cues in (_REPORTING, _ADDRESSING)
-    )
+    reported, addressed = (cue[:, np.abs(steps) <= CUE_WINDOW].any(axis=1) for cue in cues)
     return np.clip(1 + _QUOTED * quoted + _REPORTED * reported + _ADDRESSED * addressed, 0, 1)
 
 
@@ -212,12 +214,30 @@ def _term_weights(evidence: DataFrame, max_terms: int) -> tuple[dict[str, float]
         .agg(F.sum("toxic"), F.sum("clean"), F.sum("support") - F.max("support"))
     )
     weighed = words.union(stems).withColumn("weight", 1 / (1 + F.exp(-F.col("support")) / _TERM_ODDS))
-    terms = weighed.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("support"), "word").take(max_terms)
+    best_first = [-F.round("support", 6), -F.length("word"), "word"]
+    likely = weighed.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(best_first)
+    terms = list(_without_nested_stems(likely.take(max_terms)))
     # A doubtful term may be an ordinary word, which clean texts use as often as the toxic ones did.
-    chance_rate = sum(term.weight * (term.clean / clean + (1 - term.weight) * term.toxic / (toxic + clean)) for term in terms)
+    chance_rate = sum(
+        term.weight * (term.clean / clean + (1 - term.weight) * term.toxic / (toxic + clean)) for term in terms
+    )
     return {term.word: term.weight for term in terms}, chance_rate
 
 
+def _without_nested_stems(terms: Iterable[Row]) -> Iterator[Row]:
+    """Of stems that start one another, only the first."""
+    chosen, above_chosen = set(), set()
+    for term in terms:
+        if term.word.endswith(ANY_ENDING):
+            stem = term.word.removesuffix(ANY_ENDING)
+            beginnings = {stem[:letters] for letters in STEM_LETTERS}
+            if stem in above_chosen or chosen & beginnings:
+                continue
+            chosen.add(stem)
+            above_chosen |= beginnings
+        yield term
+
+
 def _with_ordinary_words(model: ToxicityModel, evidence: DataFrame, most: int) -> ToxicityModel:
     """Find the words of clean documents that resemble a term.
 
