@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 1 << 21
 _LEAST_ROW_BYTES = 512
 _CHUNK_ROWS = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,8 +100,11 @@ def with_text_measures(
 ) -> DataFrame:
     """Add the columns, of the given SQL types, that `measure` computes for a chunk of texts.
 
-    Only the text goes to Python, and a null text arrives as an empty one.
+    Only the text goes to Python, and a null text arrives as an empty one. Each task holds its batch of texts several
+    times over, outside the heap, so a session that has not chosen a batch size is given a small one.
     """
+    settings = documents.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or 4 * CHUNK_BYTES)
 
     def measured(texts: pa.Array) -> pa.Array:
         parts = (pa.record_batch(measure(texts[rows].fill_null(""))).select(list(types)) for rows in chunks(texts))

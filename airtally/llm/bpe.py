@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from airtally.llm.arrays import CHUNK_BYTES, as_lists, in_chunks, list_offsets, with_text_measures
 from airtally.llm.words import WHITE_SPACE, Words, is_frequent
 from airtally.operators.joins import join_on
-from airtally.storage.scratch import settled
+from airtally.storage.scratch import scratch_folder, scratch_scope, settled
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 FREQUENT_WORDS = 1 << 19
@@ -62,18 +62,20 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_words: int = FRE
 
     A null or blank text has no ids. Repeated rows, and rows with a null or shared id, each get their own result.
     """
-    table = settled(word_table(documents, tokenizer))
-    frequent = is_frequent(table, frequent_words)
-    head = table.where(frequent).select("word", "ids").toArrow()
-    head_words, head_ids = (documents.sparkSession.sparkContext.broadcast(column.combine_chunks()) for column in head)
-
-    keys = ["doc_id", "text_hash"]
+    spark, keys = documents.sparkSession, ["doc_id", "text_hash"]
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    rare = with_text_measures(texts, lambda chunk: _rare_words(chunk, head_words), rare="array<string>")
-    occurrences = rare.select(*keys, F.posexplode_outer("rare").alias("position", "word")).dropna(subset="word")
-    answers = settled(occurrences.join(table.where(~frequent), "word").select(*keys, "position", "ids"))
-    in_order = F.array_sort(F.collect_set(F.struct("position", "ids")))
-    rare_ids = settled(answers.groupBy(*keys).agg(in_order.ids.alias("rare_ids")))
+    lasting = scratch_folder(spark, "rare-ids")
+    with scratch_scope(spark):
+        table = settled(word_table(documents, tokenizer))
+        frequent = is_frequent(table, frequent_words)
+        head = table.where(frequent).select("word", "ids").toArrow()
+        head_words, head_ids = (spark.sparkContext.broadcast(column.combine_chunks()) for column in head)
+
+        rare = with_text_measures(texts, lambda chunk: _rare_words(chunk, head_words), rare="array<string>")
+        occurrences = rare.select(*keys, F.posexplode_outer("rare").alias("position", "word")).dropna(subset="word")
+        answers = settled(occurrences.join(table.where(~frequent), "word").select(*keys, "position", "ids"))
+        in_order = F.array_sort(F.collect_set(F.struct("position", "ids")))
+        rare_ids = settled(answers.groupBy(*keys).agg(in_order.ids.alias("rare_ids")), lasting)
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "outline", CHUNK_BYTES // 4):
