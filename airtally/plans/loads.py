@@ -26,7 +26,7 @@ PULL_YEAR = 2024
 
 def lake_with_history(tables: Tables) -> Lake:
     """A new lake that starts with the gold facts and the ledger of the tables."""
-    lake = Lake.scratch(tables.spark)
+    lake = Lake.scratch_for(tables["gold_facts"])
     run_together(
         tables.spark,
         lambda: lake.gold.import_facts(tables["gold_facts"]),
@@ -67,7 +67,8 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_gold_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged runs into the two gold tables, by key or by date as each client's strategy demands."""
-    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    tables = Tables(spark, data_dir)
+    lake = Lake.scratch_for(tables["gold_facts"])
     lake.gold.import_facts(tables["gold_facts"])
     loading.load_staged(lake, tables["staged_facts"], tables.specs.date_clients)
     lake.gold.register(f"gold_{uuid.uuid4().hex}")
@@ -120,7 +121,8 @@ def catalog_curated_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ad_pull(spark: SparkSession, data_dir: str, year: int = PULL_YEAR, look_back: int = 1) -> DataFrame:
     """Catch up a year of daily ad pulls, each replacing the dates of its window in the ad table."""
-    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    tables = Tables(spark, data_dir)
+    lake = Lake.scratch_for(tables["gold_facts"])
     lake.gold.import_facts(tables["gold_facts"].where(is_ad()))
     requests = ad_pulls.pull_requests(spark, date(year, 1, 1), date(year, 12, 31), [look_back])
     ad_pulls.pull_ads(lake, ads.dated_spots(tables["ad_rows"]), requests, tables.main_input(AD_CLIENT))
@@ -132,7 +134,8 @@ def daily_ad_pull(spark: SparkSession, data_dir: str, year: int = PULL_YEAR, loo
 
 def ingest_ad_pulls(spark: SparkSession, data_dir: str, year: int = PULL_YEAR, look_back: int = 1) -> DataFrame:
     """Land a year of daily ad pulls as raw files, ingest them like any upload, and tell what became of each."""
-    tables, lake, root = Tables(spark, data_dir), Lake.scratch(spark), scratch_folder(spark, "landing")
+    tables, root = Tables(spark, data_dir), scratch_folder(spark, "landing")
+    lake = Lake.scratch_for(tables["gold_facts"])
     make_folder(spark, root)
     lake.gold.import_facts(tables["gold_facts"].where(is_ad()))
     requests = ad_pulls.pull_requests(spark, date(year, 1, 1), date(year, 12, 31), [look_back])

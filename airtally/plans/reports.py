@@ -47,7 +47,8 @@ def client_report(
 
 def refresh_report(spark: SparkSession, data_dir: str, today: Day = REPORT_DAY) -> DataFrame:
     """Ingest the whole ad feed into gold again, then answer the report from the refreshed tables."""
-    tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
+    tables = Tables(spark, data_dir)
+    lake = Lake.scratch_for(tables["gold_facts"])
     lake.gold.import_facts(tables["gold_facts"])
     return refresh(lake, all_runs(tables, AD_CLIENT), ReportRequest.of(today=today))
 

@@ -19,6 +19,7 @@ from airtally.storage.silver import CuratedHistory, RunStore
 
 _LAYOUT_FILE = "layout.json"
 _DEFAULT_LAYOUT = {"runs_per_lot": 256, "gold_period": "day", "run_key": "run_id"}
+_SMALL_GOLD_ROWS = 1_000_000
 
 
 class Lake:
@@ -61,6 +62,11 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "lake"), **options)
 
+    @classmethod
+    def scratch_for(cls, gold: DataFrame) -> Self:
+        """`scratch`, laid out for facts like `gold`: by day, unless they are so few that daily files would be tiny."""
+        return cls.scratch(gold.sparkSession, gold_period="day" if gold.count() > _SMALL_GOLD_ROWS else "month")
+
     def notify(self, rows: DataFrame, kind: str | Column, subject: ColumnOrName, detail: ColumnOrName) -> None:
         """Record one notice for operators per row, about the row's `client_id`. A notice is never stored twice."""
         fields = {"kind": F.lit(kind), "subject": as_column(subject), "detail": as_column(detail)}
