@@ -92,7 +92,8 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `limit` bytes of `column`."""
-    return (batch[rows] for batch in batches for rows in chunks(batch[column], limit))
+    yield from (batch[rows] for batch in batches for rows in chunks(batch[column], limit))
+    _release_memory()
 
 
 def with_text_measures(
@@ -108,7 +109,9 @@ def with_text_measures(
 
     def measured(texts: pa.Array) -> pa.Array:
         parts = (pa.record_batch(measure(texts[rows].fill_null(""))).select(list(types)) for rows in chunks(texts))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+        result = pa.concat_arrays([part.to_struct_array() for part in parts])
+        _release_memory()
+        return result
 
     measures = F.arrow_udf(measured, ", ".join(f"{name} {kind}" for name, kind in types.items()))("text")
     return documents.withColumns({name: measures[name] for name in types})
@@ -125,3 +128,8 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tup
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
     return rows.mapInArrow(stream, schema)
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and each idle one would go on holding the most that it ever used."""
+    pa.default_memory_pool().release_unused()
