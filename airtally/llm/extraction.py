@@ -13,18 +13,19 @@ at the ends of each range, whose neighbours lie in another task, are paired in a
 
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import map_rows
-from airtally.llm.html_lines import UNMARKED, Line, page_lines
+from airtally.llm.html_lines import MAIN, UNMARKED, Line, page_lines
 from airtally.storage.scratch import settled
 
 PARTNERS = 3
@@ -32,6 +33,8 @@ REACH = 4
 
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 _PAIRED = "host string, path string, digest string, hashes array<long>, shared array<int>, pending boolean"
+_ORDER = ("host", "path", "digest")
+_REACHES_PER_BLOCK = 32
 
 
 class _Page(NamedTuple):
@@ -119,7 +122,7 @@ def _candidates(lines: Sequence[Line]) -> list[tuple[int, str, bool]]:
         (place, line.text, vouched)
         for place, line in enumerate(lines)
         if not line.furniture and line.zone == zone
-        if (vouched := line.prose and zone != UNMARKED) or not line.mostly_links
+        if (vouched := line.prose and zone >= MAIN) or not line.mostly_links
     ]
 
 
@@ -133,19 +136,37 @@ def _shared_lines(outlines: DataFrame, partners: int, reach: int) -> DataFrame:
                 page = page._replace(shared=_differenced(page, before[:reach], after[:reach], partners), pending=False)
             yield page if margin < 2 * reach else page._replace(hashes=None)
 
-    def across_ranges(pages: Iterator[tuple]) -> Iterator[_Page]:
-        for page, before, after in _with_surroundings(pages, reach):
-            if page.pending:
-                yield page._replace(shared=_differenced(page, before, after, partners), hashes=None)
+    def across_ranges(rows: Iterator[tuple]) -> Iterator[_Page]:
+        for _, block in groupby(rows, itemgetter(0)):
+            for page, before, after in _with_surroundings((row[1:] for row in block), reach):
+                if page.pending:
+                    yield page._replace(shared=_differenced(page, before, after, partners), hashes=None)
 
-    order = ["host", "path", "digest"]
     outlines = outlines.withColumns({"shared": F.lit(None).cast("array<int>"), "pending": F.lit(True)})
-    first = settled(map_rows(outlines.repartitionByRange(*order).sortWithinPartitions(*order), inside_range, _PAIRED))
-    ends = first.where(F.col("hashes").isNotNull()).repartition("host").sortWithinPartitions(*order)
-    both = first.unionByName(map_rows(ends, across_ranges, _PAIRED))
+    ranges = outlines.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    first = settled(map_rows(ranges, inside_range, _PAIRED).withColumn("range_no", F.spark_partition_id()))
+    ends = _in_overlapping_blocks(first.where(F.col("hashes").isNotNull()), reach)
+    both = first.drop("range_no").unionByName(map_rows(ends, across_ranges, _PAIRED))
     return settled(both.where(F.size("shared") > 0).select("digest", "shared"))
 
 
+def _in_overlapping_blocks(ends: DataFrame, reach: int) -> DataFrame:
+    """The ends of all ranges in order, in blocks that also hold, for context only, `reach` pages on either side."""
+    pages_before = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
+    starts = ends.groupBy("range_no").count().select("range_no", pages_before.alias("start"))
+    place = F.col("start") + F.row_number().over(Window.partitionBy("range_no").orderBy(*_ORDER))
+    first, own, last = (F.floor((F.col("place") + step) / (reach * _REACHES_PER_BLOCK)) for step in (-reach, 0, reach))
+    return (
+        ends.join(starts, "range_no")
+        .withColumn("place", place)
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("pending", F.col("pending") & (F.col("block") == own))
+        .select("block", *_Page._fields)
+        .repartition("block")
+        .sortWithinPartitions("block", *_ORDER)
+    )
+
+
 def _with_surroundings(rows: Iterable[tuple], reach: int) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
     """Each page with the up to `reach` pages before and after it, nearest first."""
     window = deque([None] * 2 * reach, maxlen=2 * reach + 1)

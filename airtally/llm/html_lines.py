@@ -29,6 +29,9 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Classes and ids that name the element around the article, and words that name a part of it.
+_CONTENT_NAME = re.compile(r"(?<!\S)(?:article|content|entry|main|post|story)(?:[-_]*(?:body|content|text))?(?!\S)")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names with such a word describe an element's surroundings or subject, as in `has-sidebar`.
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
@@ -45,11 +48,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits already lie beyond Unicode, and Python refuses to read numbers of thousands of digits.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-UNMARKED, MAIN, ARTICLE = range(3)
+UNMARKED, NAMED, MAIN, ARTICLE = range(4)
 
 
 class Line(NamedTuple):
-    """The text of one block. `zone` says whether it lies in the page's main element or in an article."""
+    """The text of one block. `zone` tells if it lies in an article, the main element, or one named as content."""
 
     text: str
     zone: int
@@ -128,7 +131,10 @@ def _enter(outer: _Scope, name: str, attributes: str) -> _Scope:
     if name not in ("html", "body") and _TELLING_ATTRIBUTE.search(attributes):
         values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         role = "article" if values.get("itemprop") == "articlebody" else values.get("role", name)
-        words = _naming_words(" ".join(values.get(key, "") for key in ("class", "id", "role")))
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        words = _naming_words(names)
+        if name in _CONTAINERS and _CONTENT_NAME.search(names):
+            zone = max(zone, NAMED)
         hidden = hidden or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     named_furniture = not _FURNITURE_WORDS.isdisjoint(words)
     if "main" in (name, role):
@@ -137,7 +143,7 @@ def _enter(outer: _Scope, name: str, attributes: str) -> _Scope:
         furniture = True
     elif name == "header" or "header" in words:
         # The header of an article holds its title, which belongs to it, and its byline, which does not.
-        furniture, byline = furniture or zone == UNMARKED, True
+        furniture, byline = furniture or (zone == UNMARKED and _ARTICLE_WORDS.isdisjoint(words)), True
     if "article" in (name, role):
         zone = ARTICLE
     hidden = hidden or name in _INVISIBLE or (named_furniture and name not in _BLOCKS)

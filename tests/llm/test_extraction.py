@@ -23,7 +23,8 @@ def assert_extracted(spark, rows, **options):
 
 def templated(section, *paragraphs):
     """A page whose markup tells nothing about which lines are its own."""
-    return "".join(f"<div>{line}</div>" for line in ["Welcome", f"Section {section}", *paragraphs, "All rights reserved"])
+    lines = ["Welcome", f"Section {section}", *paragraphs, "All rights reserved"]
+    return "".join(f"<div>{line}</div>" for line in lines)
 
 
 def test_job_returns_exactly_the_articles(spark, small_dir):
@@ -57,7 +58,7 @@ def test_copies_other_hosts_and_quoted_passages_delete_nothing(spark):
         ("http://b.example/story", templated("a", "alone"), whole),
         (None, templated("a", "alone"), whole),
         *(
-            (f"http://c.example/{n}", f"<article><p>A quote<p>own {n}</p><div>Print</div></article>", f"A quote\nown {n}")
+            (f"http://c.example/{n}", f"<article><p>Quote<p>own {n}</p><div>Print</div></article>", f"Quote\nown {n}")
             for n in range(4)
         ),
         ("http://a.example/null", None, ""),
@@ -69,11 +70,12 @@ def test_copies_other_hosts_and_quoted_passages_delete_nothing(spark):
 
 def test_markup_removes_what_changes_from_page_to_page(spark):
     bodies = {
-        "<header><h1>Site</h1></header><nav>a</nav><main>b<article><header><h1>T</h1>by me</header><p>c</article>": "T\nc",
+        "<header><h1>Site</h1></header><nav>a</nav><main>b<article><header><h1>T</h1>by me</header><p>c": "T\nc",
         "<div class='has-sidebar'><p>a<div id=sidebar-left><p>b</div><p>c<div class='ad_slot'>d</div></div>": "a\nc",
         "<article><p>a</p><form><p>b</form></article><section id='comments'><article><p>c</article></section>": "a",
         "<div><a href='/'>Home</a> | <a href='/x'>News</a></div><p>See <a href='a>b'>this</a> one": "See this one",
         "<p hidden>a<p style='display: none'>b<p>c<svg/><button>d</button><div role=navigation>e</div>": "c",
+        "<div>a</div><div id=content><div class='post-header'><h1>T</h1>by me</div><p>b</div><p>c": "T\nb",
         "<form><main><p>a</p><aside>b</aside></main></form><footer>c</footer>": "a",
     }
     assert_extracted(spark, [(None, body, text) for body, text in bodies.items()])
