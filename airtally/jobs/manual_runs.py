@@ -63,6 +63,8 @@ def run_requests(lake: Lake, zone: CsvLandingZone, requests: DataFrame, name: st
         F.when(F.col("fact_rows") > 0, LOADED).otherwise(SKIPPED_NO_ROWS),
     )
     judged = stored(join_on(checked, runs, request, "left").withColumn("run_status", status))
-    lake.notify(judged.where(F.isnull("run_id")), F.col("run_status"), "folder", F.lit("the request was not run"))
+    # The ingestion has already left a notice for every request with a faulty file.
+    unreported = judged.where(F.col("run_status").isin(UNKNOWN_CLIENT, WAITING))
+    lake.notify(unreported, F.col("run_status"), "folder", F.lit("the request was not run"))
     figures = ("fact_rows", "quarantined_rows", "ledger_rows", "gold_rows", "gold_revenue")
     return judged.select(*request, "run_status", *figures).fillna(0)
