@@ -6,7 +6,7 @@ number, are broadcast and looked up on the spot, and only the occurrences of rar
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -29,6 +29,8 @@ FREQUENT_WORDS = 1 << 19
 
 _PROBE = " It's  two\tLines,\n\n2024 finé. "
 
+_BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """The tokenizer in a local file; by default the word-level one in the folder that `TOKENIZER_DIR` names.
@@ -62,6 +64,55 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_words: int = FRE
 
     A null or blank text has no ids. Repeated rows, and rows with a null or shared id, each get their own result.
     """
+    outlines, fill_in = _outlined(documents, tokenizer, frequent_words)
+    return outlines.mapInArrow(fill_in, _encoded_schema(documents))
+
+
+def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
+    """Each `id` of the vocabulary with its `piece`."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+
+
+def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Replace each row's `ids` by their `text`: the pieces, special ones too, joined by spaces.
+
+    Null ids and ids without a piece are passed over, so a null or empty list gives an empty text. Other columns and
+    repeated rows stay. The piece table, which the vocabulary bounds, is broadcast and hash-joined with the ids inside
+    each batch; tokens thus keep their order and never become rows.
+    """
+    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches, "ids", CHUNK_BYTES // 2):
+            yield batch.drop_columns("ids").append_column("text", _joined_pieces(batch["ids"], pieces.value))
+
+    rows = encoded.drop("text")
+    return rows.mapInArrow(decode_batches, rows.drop("ids").withColumn("text", F.lit("")).schema)
+
+
+def round_trip(documents: DataFrame, tokenizer: Tokenizer, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    """Each row's `doc_id`, its `ids` as from `encode`, and the `text` that `decode` makes of those.
+
+    Both steps share one Python worker per task, where `decode` after `encode` needs two and sends the ids back and
+    forth.
+    """
+    outlines, fill_in = _outlined(documents, tokenizer, frequent_words)
+    pieces = documents.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in fill_in(batches):
+            yield batch.append_column("text", _joined_pieces(batch["ids"], pieces.value))
+
+    return outlines.mapInArrow(there_and_back, f"{_encoded_schema(documents)}, text string")
+
+
+def _encoded_schema(documents: DataFrame) -> str:
+    return f"{documents.select('doc_id').schema.toDDL()}, ids array<int>"
+
+
+def _outlined(documents: DataFrame, tokenizer: Tokenizer, frequent_words: int) -> tuple[DataFrame, _BatchMap]:
+    """Each row's outline with the ids of its rare words, and the function that turns such rows into token ids."""
     spark, keys = documents.sparkSession, ["doc_id", "text_hash"]
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     lasting = scratch_folder(spark, "rare-ids")
@@ -83,36 +134,13 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_words: int = FRE
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     outlines = with_text_measures(texts, lambda chunk: _outlines(chunk, head_words), outline="binary").drop("text")
-    joined = join_on(outlines, rare_ids, keys, "left").select("doc_id", "outline", "rare_ids")
-    return joined.mapInArrow(fill_in, f"{documents.select('doc_id').schema.toDDL()}, ids array<int>")
-
+    return join_on(outlines, rare_ids, keys, "left").select("doc_id", "outline", "rare_ids"), fill_in
 
-def piece_table(tokenizer: Tokenizer) -> pa.RecordBatch:
-    """Each `id` of the vocabulary with its `piece`."""
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
 
-
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace each row's `ids` by their `text`: the pieces, special ones too, joined by spaces.
-
-    Null ids and ids without a piece are passed over, so a null or empty list gives an empty text. Other columns and
-    repeated rows stay. The piece table, which the vocabulary bounds, is broadcast and hash-joined with the ids inside
-    each batch; tokens thus keep their order and never become rows.
-    """
-    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
-
-    def joined(ids: pa.Array) -> pa.Array:
-        matches = pc.index_in(ids.flatten(), value_set=pieces.value["id"])
-        offsets = np.searchsorted(np.flatnonzero(matches.is_valid()), list_offsets(ids))
-        return pc.binary_join(as_lists(pieces.value["piece"].take(matches.drop_null()), offsets), " ")
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "ids", CHUNK_BYTES // 2):
-            yield batch.drop_columns("ids").append_column("text", joined(batch["ids"]))
-
-    rows = encoded.drop("text")
-    return rows.mapInArrow(decode_batches, rows.drop("ids").withColumn("text", F.lit("")).schema)
+def _joined_pieces(ids: pa.Array, pieces: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), value_set=pieces["id"])
+    offsets = np.searchsorted(np.flatnonzero(matches.is_valid()), list_offsets(ids))
+    return pc.binary_join(as_lists(pieces["piece"].take(matches.drop_null()), offsets), " ")
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:

@@ -53,14 +53,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as the number of its tokens and digests of both results."""
     tokenizer = bpe.load_tokenizer(tokenizer_path)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        }
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_odd_texts_through_both_halves_of_the_join(spark, tokenizer, frequent_wo
     assert_same_rows(encoded, ((doc_id, library_ids(tokenizer, text)) for doc_id, text in rows))
 
 
+def test_round_trip_of_odd_and_repeated_rows(spark, tokenizer):
+    rows = [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, "no id")]
+    documents = with_extras(documents_of(spark, [], *rows), "ids", "outline")
+    encoded = ((doc_id, library_ids(tokenizer, text)) for doc_id, text in rows)
+    expected = ((doc_id, ids, tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded)
+    assert_same_rows(bpe.round_trip(documents, tokenizer, frequent_words=5), expected)
+
+
 def test_word_table_holds_each_word_once(spark, tokenizer):
     words = bpe.word_table(documents_of(spark, ["to be\tTo", "be be", None]), tokenizer)
     assert_same_rows(words, ((word, n, library_ids(tokenizer, word)) for word, n in [("to", 1), ("To", 1), ("be", 3)]))
@@ -56,6 +64,7 @@ def test_decoding_keeps_rows_and_columns_without_a_shuffle(spark, tokenizer):
 
 def test_empty_table(spark, tokenizer):
     assert bpe.decode(bpe.encode(documents_of(spark, []), tokenizer), tokenizer).isEmpty()
+    assert bpe.round_trip(documents_of(spark, []), tokenizer).isEmpty()
 
 
 def test_tokenizer_that_encodes_white_space_is_refused():
