@@ -1,26 +1,29 @@
 """Scoring documents with a language model that is trained on the corpus itself.
 
-A text's tokens are its words, with A to Z lower-cased, and one end mark. The commonest tokens are symbols of their
-own, and all others share a symbol with words that start alike. A maximum-entropy model predicts the symbol from
-n-grams and skip-grams of the symbols before it, and a word takes its share of its symbol by its count plus one.
-Each symbol also keeps one count for unknown words, so the probabilities sum to 1.
+A text's tokens are its words, with A to Z lower-cased, and one end mark. Every token of the training texts has a rank
+of its own, and a maximum-entropy model predicts it from n-grams and skip-grams of the whole words before it.
+
+Words that start alike also share a symbol, unless they are among the commonest. Symbols put such words into
+neighbouring classes, and add features that still say something after a rare word. Each shared symbol keeps one count
+for the words that training never saw, so the probabilities sum to 1.
 
 Training is synchronous gradient ascent. Every step reads its own part of the documents, tasks add up the gradient of
-what they read, and the sums are merged in a tree. Only tables of fixed size ever leave the executors.
+what they read, and the sums are merged in a tree. The vocabulary stays a table; only its frequent words are broadcast.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import CHUNK_BYTES, as_lists, in_chunks, run_sums, with_text_measures
-from airtally.llm.maxent import MaxEnt
+from airtally.llm.arrays import CHUNK_BYTES, as_lists, in_chunks, list_offsets, offsets_of, run_sums
+from airtally.llm.maxent import Contexts, MaxEnt
 from airtally.llm.words import Words, hash_strings, is_frequent
 from airtally.storage.scratch import settled
 
@@ -30,17 +33,26 @@ END = ""
 _TOKENS_PER_TASK = 3_000_000
 _SLABS = 64
 _SUMS_PER_MERGE = 128
+_RANK_BYTES_PER_CHUNK = 1 << 19
+# A text has under 2 GB, so the place of a word in it fits these bits, and one number holds both place and rank.
+_PLACE_BITS = 30
 
 
 @dataclass(frozen=True)
 class Design:
-    """The size of a model. It has `width` squared symbols, of which `shortlist` at most are single tokens."""
+    """The size of a model. Each softmax has `width` branches, and the features hash into 2**`hash_bits` rows.
+
+    `contexts` read whole words and `symbol_contexts` their `symbols`, of which `shortlist` at most are single tokens.
+    No setting limits the vocabulary.
+    """
 
-    width: int = 32
+    width: int = 16
+    symbols: int = 1024
     shortlist: int = 256
     stem_letters: int = 2
-    contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    hash_bits: int = 16
+    contexts: Contexts = ((1,), (1, 2), (2,), (3,))
+    symbol_contexts: Contexts = ((1,), (2,))
+    hash_bits: int = 18
     steps: int = 6
     frequent_words: int = 1 << 19
 
@@ -59,50 +71,50 @@ class Alphabet:
         shared = (hash_strings(stems.dictionary) % np.uint64(self.size - len(self.shortlist))).view(np.int64)
         return np.where(listed >= 0, listed, len(self.shortlist) + shared[stems.indices.to_numpy()])
 
-    def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts, end marks included, and where each text starts."""
-        symbols = np.insert(self.symbols_of(words.distinct)[words.codes], words.offsets[1:], self.shortlist.index(END))
-        return symbols, words.offsets + np.arange(len(words.offsets))
+
+@dataclass(frozen=True)
+class Runs:
+    """The ranks, by symbol and then by falling count, as runs of `sizes` tokens that are equal in both."""
+
+    symbols: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def symbol_starts(self) -> np.ndarray:
+        """The first rank of each symbol, and the number of all ranks."""
+        return offsets_of(self.sizes)[np.searchsorted(self.symbols, np.arange(self.symbols[-1] + 2))]
+
+    @property
+    def rank_type(self) -> np.dtype:
+        return np.promote_types(np.min_scalar_type(self.sizes.sum()), np.uint32)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The counts of the `frequent` training tokens are held here; those of the `rare` ones stay a table."""
+class Vocabulary:
+    """The ranks of the `frequent` training tokens are held here; those of the `rare` ones stay a table."""
 
     frequent: pa.RecordBatch
     rare: DataFrame
-    texts: int
-    tokens: int
-    distinct_tokens: int
     alphabet: Alphabet
-    masses: np.ndarray
-    maxent: MaxEnt
+    runs: Runs
 
+    @property
+    def tokens(self) -> int:
+        """The length of all training texts together."""
+        return int(self.runs.counts @ self.runs.sizes)
 
-def train(documents: DataFrame, design: Design = Design()) -> LanguageModel:
-    """A model of all the documents' whole texts. Repeated rows count again; without rows, all symbols are alike."""
-    if design.width % 2 or not 0 < design.shortlist < design.width**2:
-        raise ValueError("The width must be even, and the shortlist hold the end mark and leave symbols for the rest")
-    texts = documents.select("doc_id", "text")
-    partial_counts = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
-    counts = settled(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    ends = F.sum(F.when(F.col("word") == END, F.col("count")))
-    totals = [total or 0 for total in counts.agg(ends, F.sum("count"), F.count("*")).first()]
 
-    commonest = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(design.shortlist - 1)
-    alphabet = Alphabet([END, *(row.word for row in commonest.collect())], design.width**2, design.stem_letters)
-    masses = _symbol_masses(counts, alphabet)
+@dataclass(frozen=True)
+class LanguageModel:
+    vocabulary: Vocabulary
+    maxent: MaxEnt
 
-    maxent = MaxEnt.untrained(masses, design.width, design.contexts, design.hash_bits)
-    tasks = math.ceil(max(totals[1], 1) / design.steps / _TOKENS_PER_TASK)
-    for step in range(design.steps):
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), design.steps) == step).select("text")
-        maxent = maxent.stepped(_gradient_counts(part, tasks, alphabet, maxent), _rate(step, design.steps))
 
-    frequent = is_frequent(counts, design.frequent_words)
-    head = counts.where(frequent).toArrow()
-    head = pa.record_batch([column.combine_chunks() for column in head], names=head.column_names)
-    return LanguageModel(head, counts.where(~frequent), *totals, alphabet, masses, maxent)
+def train(documents: DataFrame, design: Design = Design()) -> LanguageModel:
+    """A model of all the documents' whole texts. Repeated rows count again; without rows, all symbols are alike."""
+    vocabulary = _vocabulary(documents, design)
+    return _fitted(_encoded(documents.select("doc_id", "text"), vocabulary), vocabulary, design)
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,41 +123,132 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's log10 probability of the whole text, and `base_score` that of the unigram model with one
     added to every count. A null or empty text is just its end mark. Repeated rows and null ids are scored like others.
     """
-    context = documents.sparkSession.sparkContext
-    frequent, weights = context.broadcast(model.frequent), context.broadcast(model.maxent.weights)
-    alphabet, masses, maxent = model.alphabet, model.masses, replace(model.maxent, weights=None)
-
-    def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-        words = Words.of(pc.ascii_lower(texts))
-        symbols, offsets = alphabet.spell(words)
-        logs = replace(maxent, weights=weights.value).log_probabilities(symbols, offsets) - np.log(masses)[symbols]
-        counts = np.append(frequent.value["count"].to_numpy(), 0)[words.places_in(frequent.value["word"])]
-        rare = np.flatnonzero((counts == 0)[words.codes])
-        return {
-            "n_tokens": np.diff(offsets),
-            "per_count": run_sums(logs, offsets, np.float64) / math.log(10),
-            "log_counts": run_sums(np.log10(counts + 1)[words.codes], words.offsets, np.float64),
-            "rare": as_lists(words.distinct.take(words.codes[rare]), np.searchsorted(rare, words.offsets)),
-        }
-
-    types = {"n_tokens": "long", "per_count": "double", "log_counts": "double", "rare": "array<string>"}
-    measured = with_text_measures(documents.select("doc_id", "text"), measure, **types).drop("text")
-    rows = settled(measured.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    rare_sums = (
-        rows.select("row", F.explode("rare").alias("word"))
-        .join(model.rare, "word")
+    return _scores(_encoded(documents.select("doc_id", "text"), model.vocabulary), model)
+
+
+def train_and_score(
+    documents: DataFrame, training: Column, design: Design = Design()
+) -> tuple[LanguageModel, DataFrame]:
+    """`train` on the rows for which `training` holds and `score` all rows, looking their words up only once."""
+    vocabulary = _vocabulary(documents.where(training), design)
+    encoded = _encoded(documents.select("doc_id", training.alias("training"), "text"), vocabulary)
+    model = _fitted(encoded.where("training"), vocabulary, design)
+    return model, _scores(encoded, model)
+
+
+def _vocabulary(documents: DataFrame, design: Design) -> Vocabulary:
+    if design.width % 2 or not 0 < design.shortlist < design.symbols:
+        raise ValueError("The width must be even, and the shortlist hold the end mark and leave symbols for the rest")
+    partial_counts = documents.select("text").mapInArrow(_count_tokens, "word string, count long")
+    counts = settled(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+    commonest = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(design.shortlist - 1)
+    alphabet = Alphabet([END, *(row.word for row in commonest.collect())], design.symbols, design.stem_letters)
+
+    ranked = _ranked(counts, alphabet)
+    runs = ranked.groupBy("symbol", "count").agg(F.count("*").alias("size")).toArrow()
+    runs = Runs(*(column.to_numpy() for column in runs.sort_by([("symbol", "ascending"), ("count", "descending")])))
+    frequent, words = is_frequent(counts, design.frequent_words), ranked.where(F.col("count") > 0)
+    head = words.where(frequent).select("word", "rank").toArrow()
+    head = pa.record_batch([column.combine_chunks() for column in head], names=head.column_names)
+    return Vocabulary(head, words.where(~frequent).select("word", "rank"), alphabet, runs)
+
+
+def _ranked(counts: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """Add `symbol` and `rank`, and as the last of each symbol where an unknown token can occur, a row for that."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("symbol", pa.array(alphabet.symbols_of(batch["word"]))) for batch in batches)
+
+    open_symbols = counts.sparkSession.range(0 if counts.isEmpty() else len(alphabet.shortlist), alphabet.size, 1, 1)
+    unknown = open_symbols.select(F.lit(None), F.lit(0), "id")
+    tokens = counts.mapInArrow(spelled, "word string, count long, symbol long").union(unknown)
+    order = "symbol", F.desc("count"), "word"
+    numbering = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = settled(tokens.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(numbering))
+    parts, sizes, firsts = zip(*sorted(placed.groupBy("part").agg(F.count("*"), F.min("place")).collect()))
+    shifts = F.map_from_arrays(F.lit(list(parts)), F.lit((offsets_of(sizes)[:-1] - firsts).tolist()))
+    return placed.select("word", "count", "symbol", (F.col("place") + shifts[F.col("part")]).alias("rank"))
+
+
+def _encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace `text` by the `ranks` of its tokens. Rare words stand there as unknown, and `rare` corrects them."""
+    frequent = documents.sparkSession.sparkContext.broadcast(vocabulary.frequent)
+    alphabet, rank_type, last_ranks = vocabulary.alphabet, vocabulary.runs.rank_type, vocabulary.runs.symbol_starts - 1
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches, "text"):
+            words = Words.of(pc.ascii_lower(batch["text"]))
+            found = words.places_in(frequent.value["word"])
+            ranks = last_ranks[alphabet.symbols_of(words.distinct) + 1]
+            ranks[found >= 0] = frequent.value["rank"].to_numpy()[found[found >= 0]]
+            # The end mark is alone in the first symbol, so its rank is 0.
+            ranks = np.insert(ranks.astype(rank_type)[words.codes], words.offsets[1:], 0)
+            texts = [ranks[start:stop].tobytes() for start, stop in pairwise(offsets_of(words.counts + 1))]
+            rare = np.flatnonzero((found < 0)[words.codes])
+            offsets = np.searchsorted(rare, words.offsets)
+            yield (
+                batch.drop_columns("text")
+                .append_column("ranks", pa.array(texts, pa.binary()))
+                .append_column("word", as_lists(words.distinct.take(words.codes[rare]), offsets))
+                .append_column("place", as_lists(rare - words.offsets[:-1].repeat(np.diff(offsets)), offsets))
+            )
+
+    schema = f"{documents.drop('text').schema.toDDL()}, ranks binary, word array<string>, place array<long>"
+    rows = settled(documents.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()))
+    frequent.unpersist()
+    rare = (
+        rows.select("row", F.inline(F.arrays_zip("word", "place")))
+        .join(vocabulary.rare, "word")
+        .select("row", (F.shiftleft("rank", _PLACE_BITS) + F.col("place")).alias("rare"))
+        .repartition("row")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
-    )
-    unknown = F.col("n_rare") - F.coalesce("rare_known", F.lit(0)) + int(model.texts == 0)
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0)) + math.log10(model.texts + 1)
-    return rows.join(rare_sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - unknown).alias("n_known"),
-        (log_counts - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)).alias("base_score"),
-        (log_counts + F.col("per_count")).alias("score"),
+        .agg(F.collect_list("rare").alias("rare"))
     )
+    return settled(rows.join(rare, "row", "left").drop("row", "word", "place"))
+
+
+def _decoded(batch: pa.RecordBatch, rank_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all tokens of some encoded rows, and where each text starts."""
+    ranks = np.frombuffer(b"".join(batch["ranks"].to_pylist()), rank_type).astype(np.int64)
+    offsets = offsets_of(pc.binary_length(batch["ranks"]).to_numpy() // rank_type.itemsize)
+    rare, places = np.divmod(batch["rare"].flatten().to_numpy(), 1 << _PLACE_BITS)
+    ranks[offsets[:-1].repeat(np.diff(list_offsets(batch["rare"]))) + places] = rare
+    return ranks, offsets
+
+
+def _fitted(encoded: DataFrame, vocabulary: Vocabulary, design: Design) -> LanguageModel:
+    runs = vocabulary.runs
+    maxent = MaxEnt.untrained(runs.counts + 1, design.width, design.contexts, design.hash_bits, runs.sizes)
+    maxent = replace(maxent, symbol_contexts=design.symbol_contexts, symbol_starts=tuple(runs.symbol_starts.tolist()))
+    tasks = math.ceil(max(vocabulary.tokens, 1) / design.steps / _TOKENS_PER_TASK)
+    for step in range(design.steps):
+        part = encoded.where(F.pmod(F.xxhash64("doc_id"), design.steps) == step).select("ranks", "rare")
+        maxent = maxent.stepped(_gradient_counts(part, tasks, runs.rank_type, maxent), _rate(step, design.steps))
+    return LanguageModel(vocabulary, maxent)
+
+
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = encoded.sparkSession.sparkContext.broadcast((model.maxent, model.vocabulary.runs))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maxent, runs = shared.value
+        ends, known = np.cumsum(runs.sizes), runs.counts > 0
+        base_logs = np.log10((runs.counts + 1) / ((runs.counts + known) @ runs.sizes + 1))
+        for batch in in_chunks(batches, "ranks", _RANK_BYTES_PER_CHUNK):
+            ranks, offsets = _decoded(batch, runs.rank_type)
+            run = np.searchsorted(ends, ranks, "right")
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(offsets),
+                    "n_known": run_sums(known[run], offsets),
+                    "base_score": run_sums(base_logs[run], offsets, np.float64),
+                    "score": run_sums(maxent.log_probabilities(ranks, offsets), offsets, np.float64) / math.log(10),
+                }
+            )
+
+    schema = f"{encoded.select('doc_id').schema.toDDL()}, n_tokens long, n_known long, base_score double, score double"
+    return settled(encoded.select("doc_id", "ranks", "rare").mapInArrow(measure, schema))
 
 
 def _rate(step: int, steps: int) -> float:
@@ -160,28 +263,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": pa.array([END], words.distinct.type), "count": [len(batch)]})
 
 
-def _symbol_masses(counts: DataFrame, alphabet: Alphabet) -> np.ndarray:
-    """The sum of count plus one over the tokens of each symbol, an unknown word counted in where it can occur."""
-
-    def symbol(tokens: pa.Array) -> pa.Array:
-        return pa.array(alphabet.symbols_of(tokens))
-
-    spelled = counts.withColumn("symbol", F.arrow_udf(symbol, "long")("word"))
-    masses = (np.arange(alphabet.size) >= len(alphabet.shortlist)).astype(float)
-    for number, mass in spelled.groupBy("symbol").agg(F.sum(F.col("count") + 1)).collect():
-        masses[number] += mass
-    return np.maximum(masses, 1)
-
-
-def _gradient_counts(texts: DataFrame, tasks: int, alphabet: Alphabet, maxent: MaxEnt) -> np.ndarray:
+def _gradient_counts(texts: DataFrame, tasks: int, rank_type: np.dtype, maxent: MaxEnt) -> np.ndarray:
     """`MaxEnt.add_counts` over all texts. Each task's table is cut into slabs, which are summed independently."""
-    weights, weightless = texts.sparkSession.sparkContext.broadcast(maxent.weights), replace(maxent, weights=None)
+    shared = texts.sparkSession.sparkContext.broadcast(maxent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = replace(weightless, weights=weights.value)
-        counts = current.empty_counts()
-        for batch in in_chunks(batches, "text"):
-            current.add_counts(*alphabet.spell(Words.of(pc.ascii_lower(batch["text"]))), counts)
+        counts = shared.value.empty_counts()
+        for batch in in_chunks(batches, "ranks", _RANK_BYTES_PER_CHUNK):
+            shared.value.add_counts(*_decoded(batch, rank_type), counts)
         for number, slab in enumerate(np.array_split(counts.reshape(-1), _SLABS)):
             yield pa.record_batch({"slab": [number], "sums": [slab.tobytes()]})
 
@@ -196,6 +285,6 @@ def _gradient_counts(texts: DataFrame, tasks: int, alphabet: Alphabet, maxent: M
         branches = slabs.withColumn("branch", F.col("branch") % tasks).groupBy("slab", "branch")
         slabs = branches.applyInArrow(merge, "slab long, branch int, sums binary")
     merged = settled(slabs.select("slab", "sums")).toArrow().sort_by("slab")["sums"].to_pylist()
-    weights.unpersist()
+    shared.unpersist()
     counts = maxent.empty_counts()
     return np.frombuffer(b"".join(merged), np.float32).reshape(counts.shape) if merged else counts

@@ -1,8 +1,8 @@
-"""A maximum-entropy model of the next symbol, with hashed context features and a class-factored softmax.
+"""A maximum-entropy model of the next word, with hashed context features and a class-factored softmax.
 
-Symbols are grouped into classes by frequency, and p(symbol) = p(class) * p(symbol | class) (Goodman, 2001), so a
-prediction costs two small softmaxes. Each context, an n-gram or a skip-gram of earlier symbols, hashes to one row of
-weights for the classes, and together with the class to another row for that class's members.
+Words are grouped into nested classes by frequency, and p(word) = p(class) * p(subclass | class) * ... (Goodman, 2001),
+so a prediction costs a few small softmaxes however large the vocabulary. Each context, an n-gram or a skip-gram of
+earlier words, hashes together with a class to one row of weights for that class's branches.
 """
 
 from collections.abc import Iterator
@@ -12,57 +12,65 @@ from typing import Self
 import numpy as np
 
 from airtally.llm.arrays import GOLDEN_RATIO, scramble, top_bits
+from airtally.llm.word_tree import WordTree
+
+Contexts = tuple[tuple[int, ...], ...]
 
 # Few enough for their logits to stay in the processor's cache.
 _TOKENS_PER_STEP = 1 << 11
 # Added to observed and expected counts, so that a context seen a few times barely moves its weights.
 _PSEUDO_COUNT = 1.0
+# The weights are divided among the levels, so that the strong ones of large classes do not leak into small classes,
+# and each lower level's among the top classes, so that a stretch of tokens works on a part that fits the cache.
+_LEVEL_BITS, _TOP_CLASS_BITS = 2, 4
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """`width` classes, an even number, of `width` symbols. Each of `contexts` lists how far back its symbols stand.
+    """Words are ranks in the `tree`, whose width is even. Each of `contexts` lists how far back its words stand.
 
-    `cells` holds each symbol's class and place in it as one number. Both softmaxes start from the log of the symbols'
-    frequencies, so with all `weights` at zero this is a unigram model.
+    Every softmax starts from the log of its branches' shares, so with all `weights` at zero this is a unigram model.
+    The `symbol_contexts` see only in which range of `symbol_starts` a word lies, which helps after a rare word.
     """
 
-    contexts: tuple[tuple[int, ...], ...]
-    cells: np.ndarray
-    class_bias: np.ndarray
-    member_bias: np.ndarray
+    contexts: Contexts
+    tree: WordTree
     weights: np.ndarray
+    symbol_contexts: Contexts = ()
+    symbol_starts: tuple[int, ...] = ()
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, width: int, contexts: tuple[tuple[int, ...], ...], hash_bits: int) -> Self:
-        order = np.argsort(-masses, kind="stable")
-        grid = masses[order].reshape(width, width)
-        class_bias, member_bias = np.log(grid.sum(axis=1) / grid.sum()), np.log(grid / grid.sum(axis=1, keepdims=True))
-        weights = np.zeros((1 << hash_bits, width), np.float32)
-        return cls(contexts, np.argsort(order), class_bias.astype(np.float32), member_bias.astype(np.float32), weights)
-
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each symbol, after those before it in its text."""
-        result = np.zeros(len(symbols))
-        for tokens, _, outcomes, logits in self._predictions(symbols, offsets):
+    def untrained(
+        cls, masses: np.ndarray, width: int, contexts: Contexts, hash_bits: int, sizes: np.ndarray | int = 1
+    ) -> Self:
+        """A model of runs of `sizes` words that have the same of `masses` each."""
+        tree = WordTree.of(masses, np.broadcast_to(sizes, len(masses)), width)
+        return cls(contexts, tree, np.zeros((1 << hash_bits, width), np.float32))
+
+    def log_probabilities(self, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of the probability of each word, after those before it in its text."""
+        result = np.zeros(len(ranks))
+        for tokens, _, outcomes, logits in self._predictions(ranks, offsets):
             chosen = logits[np.arange(len(outcomes)), outcomes]
             result[tokens] += chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
         return result
 
-    def add_counts(self, symbols: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
+    def add_counts(self, ranks: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
         """Add how often each weight's feature fires in the texts to `counts[0]`, and its expectation to `counts[1]`.
 
         Their difference is the gradient of the log-likelihood.
         """
-        width = len(self.class_bias)
+        width = self.weights.shape[1]
         # Scattered additions cost by the item, so neighbouring floats are added in pairs, as complex numbers.
         observed, expected = counts[0].reshape(-1), counts[1].reshape(-1).view(np.complex64)
-        for _, rows, outcomes, logits in self._predictions(symbols, offsets):
+        columns = np.tile(np.arange(width // 2), _TOKENS_PER_STEP)
+        for _, rows, outcomes, logits in self._predictions(ranks, offsets):
             probabilities = np.exp(logits, out=logits)
             probabilities /= np.einsum("ij->i", probabilities)[:, None]
             for row in rows:
                 np.add.at(observed, row * width + outcomes, np.float32(1))
-                pairs = np.add.outer(row * (width // 2), np.arange(width // 2))
+                pairs = (row * (width // 2)).repeat(width // 2)
+                pairs += columns[: len(pairs)]
                 np.add.at(expected, pairs.reshape(-1), probabilities.reshape(-1).view(np.complex64))
 
     def empty_counts(self) -> np.ndarray:
@@ -72,33 +80,38 @@ class MaxEnt:
         """The model after one step up the gradient, scaled for each weight by its curvature as in iterative scaling."""
         observed, expected = counts
         step = np.log1p((observed - expected) / (expected + _PSEUDO_COUNT))
-        return replace(self, weights=self.weights + np.float32(rate / len(self.contexts)) * step)
+        features = len(self.contexts + self.symbol_contexts)
+        return replace(self, weights=self.weights + np.float32(rate / features) * step)
 
     def _predictions(
-        self, symbols: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For both softmaxes over each stretch of tokens: the rows that fire, the true outcomes, and all logits."""
-        hash_bits = len(self.weights).bit_length() - 1
-        firsts = np.repeat(offsets[:-1], np.diff(offsets))
-        for start in range(0, len(symbols), _TOKENS_PER_STEP):
-            tokens = slice(start, min(start + _TOKENS_PER_STEP, len(symbols)))
-            places = np.arange(tokens.start, tokens.stop)
-            keys = [_context_keys(symbols, places, firsts[tokens], context) for context in self.contexts]
-            classes, members = np.divmod(self.cells[symbols[tokens]], len(self.class_bias))
-            levels = (0 * classes, classes, self.class_bias), (classes + 1, members, self.member_bias[classes])
-            for given, outcomes, bias in levels:
-                rows = [top_bits(key + given.view(np.uint64), hash_bits) for key in keys]
-                logits = self.weights.take(rows[0], axis=0)
-                logits += bias
-                for row in rows[1:]:
+        self, ranks: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each level's softmax over each stretch of tokens: the rows that fire, the true outcomes, all logits."""
+        level_bits = len(self.weights).bit_length() - 1 - _LEVEL_BITS
+        order = np.argsort(ranks)
+        ascending, symbols = ranks[order], np.empty_like(ranks)
+        symbols[order] = np.searchsorted(self.symbol_starts, ascending, "right")
+        positions = np.arange(len(ranks)) - np.repeat(offsets[:-1], np.diff(offsets))
+        keys = [_context_keys(ranks, positions, context)[order] for context in self.contexts]
+        keys += [~_context_keys(symbols, positions, context)[order] for context in self.symbol_contexts]
+        for depth, level in enumerate(self.tree.descend(ascending)):
+            if depth == 0:
+                parts = level[-1] % (1 << _TOP_CLASS_BITS) << (level_bits - _TOP_CLASS_BITS)
+            bits = level_bits - _TOP_CLASS_BITS if depth else level_bits
+            for start in range(0, len(level[0]), _TOKENS_PER_STEP):
+                places, classes, shapes, outcomes = (column[start : start + _TOKENS_PER_STEP] for column in level)
+                first_row = (min(depth, (1 << _LEVEL_BITS) - 1) << level_bits) + (parts[places] if depth else 0)
+                rows = [first_row + top_bits(key[places] + classes.view(np.uint64), bits) for key in keys]
+                logits = self.tree.log_shares.take(shapes, axis=0)
+                for row in rows:
                     logits += self.weights.take(row, axis=0)
-                yield tokens, rows, outcomes, logits
+                yield order[places], rows, outcomes, logits
 
 
-def _context_keys(symbols: np.ndarray, places: np.ndarray, firsts: np.ndarray, context: tuple[int, ...]) -> np.ndarray:
-    """A hash of the symbols at these distances before each place. Before the start of a text stands -1."""
-    key = np.zeros(len(places), np.uint64)
+def _context_keys(tokens: np.ndarray, positions: np.ndarray, context: tuple[int, ...]) -> np.ndarray:
+    """A hash of the tokens at these distances before each one. Before the start of a text stands -1."""
+    key = np.zeros(len(tokens), np.uint64)
     for distance in context:
-        earlier = np.where(places - distance >= firsts, symbols.take(places - distance, mode="clip"), -1)
-        key = key * GOLDEN_RATIO + (earlier + (distance << 32)).view(np.uint64)
+        earlier = np.where(positions >= distance, np.roll(tokens, distance), -1)
+        key = key * GOLDEN_RATIO + (earlier + (distance << 40)).view(np.uint64)
     return scramble(key)

@@ -43,9 +43,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of them. The rest is `held_out`."""
     documents = read_table(spark, data_dir, "documents")
     held_out = fold_of("doc_id", 7).eqNullSafe(2)
-    model = language_model.train(documents.where(~held_out))
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return language_model.score(documents, model).select(
+    model, scores = language_model.train_and_score(documents, ~held_out)
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

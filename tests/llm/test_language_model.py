@@ -75,6 +75,32 @@ def test_skip_features_learn_across_a_gap_on_any_number_of_tasks(spark, monkeypa
     assert np.allclose(language_model.train(training, SMALL).maxent.weights, model.maxent.weights, atol=1e-3)
 
 
+@pytest.mark.parametrize("gap", ["", "of "])
+def test_rare_words_that_start_alike_are_told_apart_as_context_and_as_target(spark, gap):
+    def text(seed, shift):
+        numbers = random.Random(seed).sample(range(150), 150)
+        return " ".join(f"this{n} {gap}that{(n + shift) % 150}" for n in numbers)
+
+    # Commoner words fill the shortlist, so all the others share one symbol.
+    training = documents_of(spark, (f"{text(seed, 0)} {prose(seed, 200, 50)}" for seed in range(60)))
+    model = language_model.train(training, SMALL)
+    right, wrong = language_model.score(documents_of(spark, [text(-1, 0), text(-1, 7)]), model).sort("doc_id").collect()
+    assert right.score > wrong.score + 50 and right.base_score == pytest.approx(wrong.base_score)
+
+    all_broadcast = language_model.train(training, replace(SMALL, frequent_words=1000))
+    assert np.allclose(all_broadcast.maxent.weights, model.maxent.weights, atol=1e-3)
+
+
+def test_every_word_of_a_deep_tree_has_a_probability_of_its_own():
+    masses, sizes = np.array([900, 7, 2, 1, 300, 3, 2]), np.array([1, 30, 2000, 1, 2, 111, 997])
+    model, ranks = MaxEnt.untrained(masses, 4, ((1,), (2,)), 12, sizes), np.arange(sizes.sum())
+    texts = ranks, np.arange(len(ranks) + 1)
+    assert np.allclose(np.exp(model.log_probabilities(*texts)), masses.repeat(sizes) / (masses @ sizes))
+    weights = np.random.default_rng(0).normal(size=model.weights.shape).astype(np.float32)
+    logs = replace(model, weights=weights).log_probabilities(*texts)
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5) and len(set(logs)) > 0.95 * len(ranks)
+
+
 @pytest.mark.parametrize("training", [[], [None, "", "one ONE two", *(prose(n, 50, 200) for n in range(30))]])
 def test_odd_rows_and_rare_words(spark, training):
     scored = [*enumerate(ODD_TEXTS), (3, "one"), (None, prose(1, 50, 200))]
