@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import run_sums, scramble, with_text_measures
+from airtally.llm.near_duplicates import near_duplicate_components
 from airtally.llm.words import Words
 from airtally.operators.joins import join_on
 from airtally.operators.rows import repeat_rows
@@ -60,6 +61,19 @@ def as_items(documents: DataFrame) -> DataFrame:
     return with_text_measures(documents, measure, n_tokens="long", cluster_id="long")
 
 
+def as_near_copy_items(documents: DataFrame) -> DataFrame:
+    """An item for each row, whose `cluster_id` is the `component_id` of its near copies.
+
+    Equal texts always share a cluster, even without words or ids: the smallest component that any of their ids has.
+    """
+    items = settled(as_items(documents).select("doc_id", "source", "cluster_id", "n_tokens"))
+    components = near_duplicate_components(documents).select("doc_id", "component_id").distinct()
+    clusters = items.join(components, "doc_id").groupBy("cluster_id").agg(F.min("component_id").alias("component_id"))
+    # The fingerprint of a wordless text is 0, which may well be an id.
+    cluster = F.coalesce("component_id", F.xxhash64("cluster_id")).alias("cluster_id")
+    return join_on(items, clusters, ["cluster_id"], "left").select("doc_id", "source", cluster, "n_tokens")
+
+
 def pack(
     items: DataFrame, capacity: int = CAPACITY, per_source: int = PIECES_PER_SOURCE, pool_pieces: int = POOL_PIECES
 ) -> DataFrame:

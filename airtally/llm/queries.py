@@ -68,8 +68,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str, capacity: int = packing.CAPACITY) -> DataFrame:
-    """The place of every piece of every document in sequences of `capacity` words."""
-    return packing.pack(packing.as_items(read_table(spark, data_dir, "documents")), capacity)
+    """The place of every piece of every document in sequences of `capacity` words, near copies kept apart."""
+    return packing.pack(packing.as_near_copy_items(read_table(spark, data_dir, "documents")), capacity)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

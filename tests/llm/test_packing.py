@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm import packing, queries
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents_of, stored_rows, table, with_extras, words_of
+from tests.llm.corpora import ODD_TEXTS, documents_of, prose, stored_rows, table, with_extras, words_of
 
 ITEMS = "doc_id long, source string, cluster_id long, n_tokens long"
 
@@ -40,6 +40,17 @@ def test_job_packs_every_token_tightly(spark, small_dir):
     assert sum(lengths.values()) > 0.99 * 2048 * len(checked_bins(rows, 2048, 3))
 
 
+def test_job_keeps_near_copies_apart(spark, tmp_path):
+    near_copies = [f"{prose(0, 100)} ending{n}" for n in range(4)]
+    odd_rows = (1, near_copies[1]), (None, near_copies[2]), (None, None)
+    documents = documents_of(spark, [*near_copies, prose(1, 100)], *odd_rows)
+    documents.withColumn("source", F.lit(None).cast("string")).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.packed_documents(spark, str(tmp_path)).collect()
+    copies = [row for row in rows if row.n_tokens == 102]
+    assert len(rows) == 8 and len({row.bin_id for row in copies}) == len(checked_bins(rows, 2048, 3)) == 6
+    assert {row.cluster_id for row in copies} == {0}
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.tuples(st.integers(0, 10), *[st.sampled_from([0, 1, 2])] * 2, st.integers(1, 4))), st.integers(1, 3))
 def test_each_piece_takes_the_tightest_compatible_bin(runs, per_source):
