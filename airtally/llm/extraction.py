@@ -7,7 +7,8 @@ Differencing alone errs in two ways, and markup settles both. Adverts, teasers a
 so whatever the markup calls furniture goes as well. And articles do quote the same passages, so paragraphs that the
 markup places in the article stay even if a neighbour has them too.
 
-Only line hashes are sorted by URL. The sort is by range, so a large host is spread over many tasks; the few pages
+Only line hashes are sorted by URL, and of a host's pages with the same lines only the first, so copies never stand
+between a page and its partners. The sort is by range, so a large host is spread over many tasks; the few pages
 at the ends of each range, whose neighbours lie in another task, are paired in a second, small step.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import map_rows
 from airtally.llm.html_lines import MAIN, UNMARKED, Line, page_lines
+from airtally.operators.joins import join_on
 from airtally.storage.scratch import settled
 
 PARTNERS = 3
@@ -50,8 +52,9 @@ def with_main_text(pages: DataFrame, partners: int = PARTNERS, reach: int = REAC
     """Replace the `html` of pages by their main `text`, and add `n_shared_lines`, the lines that differencing found.
 
     A page's partners are those `partners` of the `reach` pages on either side in `url` order whose paths have most
-    in common with its own; copies of the page and pages without text do not count. A line is shared if all partners
-    have it in the same order. Blocks are joined by newlines.
+    in common with its own; pages without text do not count. A line is shared if all partners have it in the same
+    order. Pages of a host that have the same set of lines are copies. However many there are, they count as one page,
+    at the first of their paths, and all lose the lines that it shares. Blocks are joined by newlines.
 
     A null or empty page has an empty text. A page without a URL, or alone on its host, has no partners and is cleaned
     by its markup only. Repeated rows get the same text. The result does not depend on partitioning.
@@ -60,7 +63,7 @@ def with_main_text(pages: DataFrame, partners: int = PARTNERS, reach: int = REAC
     located = pages.select(*_host_and_path("url"), digest, "html").where(F.col("host") != "")
     hashes = F.arrow_udf(_line_hashes, "array<long>")("html")
     outlines = settled(located.select("host", "path", "digest", hashes.alias("hashes")))
-    shared = _shared_lines(outlines.where(F.size("hashes") > 0).dropDuplicates(["digest"]), partners, reach)
+    shared = _shared_lines_of_copies(outlines.where(F.size("hashes") > 0), partners, reach)
 
     lines = F.arrow_udf(_candidate_lines, "array<struct<place: int, text: string, vouched: boolean>>")("html")
     parsed = pages.select(F.struct("*").dropFields("html").alias("page"), digest, lines.alias("lines"))
@@ -126,6 +129,31 @@ def _candidates(lines: Sequence[Line]) -> list[tuple[int, str, bool]]:
     ]
 
 
+def _shared_lines_of_copies(outlines: DataFrame, partners: int, reach: int) -> DataFrame:
+    """`_shared_lines` of the first of each group of copies, handed on to all of them."""
+
+    def realigned(pages: Iterator[tuple]) -> Iterator[tuple]:
+        return ((digest, common_subsequence(hashes, template)) for digest, hashes, template in pages)
+
+    line_set = F.array_sort(F.array_distinct("hashes"))
+    outlines = outlines.withColumns({"group": _key_on_host(line_set), "layout": _key_on_host(F.col("hashes"))})
+    copy = F.row_number().over(Window.partitionBy("group").orderBy(*_ORDER))
+    firsts = settled(outlines.withColumn("copy", copy).where(F.col("copy") == 1))
+    found = firsts.join(_shared_lines(firsts.select(*_ORDER, "hashes"), partners, reach), "digest")
+    template = F.transform("shared", lambda place: F.get("hashes", place)).alias("template")
+    found = found.select("group", F.col("layout").alias("first_layout"), "shared", template)
+
+    copies = join_on(outlines.drop("host", "path").distinct(), found, ["group"])
+    same_places = F.col("layout") == F.col("first_layout")
+    reordered = copies.where(~same_places).select("digest", "hashes", "template")
+    reordered = map_rows(reordered, realigned, "digest string, shared array<int>")
+    return settled(copies.where(same_places).select("digest", "shared").union(reordered))
+
+
+def _key_on_host(hashes: Column) -> Column:
+    return F.md5(F.concat_ws("/", "host", hashes.cast("array<string>")))
+
+
 def _shared_lines(outlines: DataFrame, partners: int, reach: int) -> DataFrame:
     """The `digest` of each page that shares lines with its partners, and the places of those lines as `shared`."""
 
@@ -178,11 +206,10 @@ def _with_surroundings(rows: Iterable[tuple], reach: int) -> Iterator[tuple[_Pag
 
 
 def _differenced(page: _Page, before: Sequence[_Page], after: Sequence[_Page], partners: int) -> list[int]:
-    own = set(page.hashes)
     nearest = sorted(
         (-len(commonprefix([page.path, other.path])), distance, other.digest, other.hashes)
         for distance, other in chain(enumerate(before), enumerate(after))
-        if other.host == page.host and set(other.hashes) != own
+        if other.host == page.host
     )
     alignments = [set(common_subsequence(page.hashes, hashes)) for *_, hashes in nearest[:partners]]
     return sorted(set.intersection(*alignments)) if alignments else []

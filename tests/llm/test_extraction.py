@@ -68,6 +68,20 @@ def test_copies_other_hosts_and_quoted_passages_delete_nothing(spark):
     assert_extracted(spark, rows)
 
 
+def test_any_number_of_copies_lose_their_template(spark):
+    rows = [
+        *((f"http://a.example/story?utm={n}", templated("a", "the story"), "the story") for n in range(300)),
+        ("http://a.example/zebra", templated("a", "another"), "another"),
+        *((f"http://b.example/list/{n}", templated("b", *"x" * n), "\n".join("x" * n)) for n in range(1, 30)),
+        ("http://b.example/zebra", templated("b", "another"), "another"),
+        *(
+            (f"http://c.example/{n}", templated("a", "the story"), "Welcome\nSection a\nthe story\nAll rights reserved")
+            for n in range(10)
+        ),
+    ]
+    assert_extracted(spark, rows)
+
+
 def test_markup_removes_what_changes_from_page_to_page(spark):
     bodies = {
         "<header><h1>Site</h1></header><nav>a</nav><main>b<article><header><h1>T</h1>by me</header><p>c": "T\nc",
