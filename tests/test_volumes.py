@@ -1,8 +1,11 @@
 """How much the loading jobs hold in memory and send between tasks."""
 
+from pyspark.sql import functions as F
+
 from airtally.feeds import TRANSFORMS
 from airtally.jobs import csv_runs
-from tests.building import executed_plan, write_files
+from airtally.sources import file_writing
+from tests.building import executed_plan, table, write_files
 
 
 def test_the_rows_of_a_long_file_are_never_broadcast(spark, lake, specs, tmp_path, monkeypatch):
@@ -15,3 +18,23 @@ def test_the_rows_of_a_long_file_are_never_broadcast(spark, lake, specs, tmp_pat
     plan, only_fact = seen
     assert "Broadcast" not in plan
     assert only_fact.revenue == 280_000
+
+
+def test_a_long_text_reaches_python_in_small_batches_and_is_written_whole(spark, tmp_path, monkeypatch):
+    rows = [("long", "€", 12_000_000), ("long", "a", 1), ("long", None, 1), ("empty", "", 1), ("bare", None, 1)]
+    pieces = table(spark, "path string, letter string, times int", rows)
+    pieces = pieces.withColumns({"head": F.lit("h"), "text": F.repeat("letter", F.col("times"))})
+    map_in_arrow = type(pieces).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 12_000_000:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(pieces), "mapInArrow", watched)
+    assert dict(file_writing.write_files(pieces, str(tmp_path)).collect()) == {"long": 2, "empty": 1, "bare": 0}
+    written = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
+    assert written == {"long": b"ha" + "€".encode() * 12_000_000, "empty": b"h", "bare": b"h"}
