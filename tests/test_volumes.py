@@ -1,10 +1,14 @@
 """How much the loading jobs hold in memory and send between tasks."""
 
+import tracemalloc
+
 from pyspark.sql import functions as F
 
 from airtally.feeds import TRANSFORMS
 from airtally.jobs import csv_runs
 from airtally.sources import file_writing
+from airtally.sources.csv_files import SPLIT_BYTES
+from airtally.sources.csv_records import inspect_file, read_records
 from tests.building import executed_plan, table, write_files
 
 
@@ -38,3 +42,18 @@ def test_a_long_text_reaches_python_in_small_batches_and_is_written_whole(spark,
     assert dict(file_writing.write_files(pieces, str(tmp_path)).collect()) == {"long": 2, "empty": 1, "bare": 0}
     written = {path.name: path.read_bytes() for path in tmp_path.iterdir()}
     assert written == {"long": b"ha" + "€".encode() * 12_000_000, "empty": b"h", "bare": b"h"}
+
+
+def test_reading_a_long_file_takes_little_more_memory_than_one_split(tmp_path):
+    cell = "\N{RADIO}" + "x" * 4_000
+    [path] = write_files(tmp_path, {"long.csv": "\N{BYTE ORDER MARK}a,b\n" + f'1,"{cell}"\n' * 9_000}).values()
+    tracemalloc.start()
+    try:
+        found = inspect_file(path, SPLIT_BYTES)
+        records = (record for split in found.splits for record in read_records(path, split, found.well_quoted))
+        lines = [line_no for line_no, _, _, cells in records if cells == ["1", cell]]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found.headers, len(found.splits), lines) == (["a", "b"], 3, list(range(2, 9_002)))
+    assert peak < 1.5 * SPLIT_BYTES
