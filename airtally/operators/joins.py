@@ -37,10 +37,23 @@ def thinned_for(rows: DataFrame, wanted: DataFrame, key: str, bits: int = _FILTE
     The wanted keys are hashed into a bitmap, which is broadcast. Its size is fixed, so with very many keys it merely
     lets more rows through.
     """
-    spot = F.pmod(F.xxhash64(key), bits)
+    bitmap, same_word, is_set = _key_bitmap(wanted, [key], bits)
+    return rows.join(bitmap, same_word & is_set, "left_semi")
+
+
+def marked_for(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Like `thinned_for`, but all rows stay, and column `name` says which would pass. Null equals null."""
+    bitmap, same_word, is_set = _key_bitmap(wanted, keys, _FILTER_BITS)
+    marked = rows.join(bitmap, same_word, "left").withColumn(name, F.coalesce(is_set, F.lit(False)))
+    return marked.drop("_word", "_bits")
+
+
+def _key_bitmap(wanted: DataFrame, keys: Sequence[str], bits: int) -> tuple[DataFrame, Column, Column]:
+    """The words of the bitmap, the condition that finds a row's word, and whether the row's bit is set in it."""
+    spot = F.pmod(F.xxhash64(*keys), bits)
     word, bit = F.shiftright(spot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return F.broadcast(bitmap), word == F.col("_word"), bit.bitwiseAND(F.col("_bits")) != 0
 
 
 def with_match_count(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -6,19 +6,30 @@ one rule: each unit keeps the rows of the last run that has it.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.facts import is_too_wide
 from airtally.functions.text import or_empty
-from airtally.operators.joins import join_on
+from airtally.operators.joins import join_on, marked_for
 from airtally.operators.rows import union_all
 
 RUN = ("client_id", "run_no")
 UNIT = ("client_id", "fact_date", "unit_code", "unit_show")
 
 
+class Gathering(NamedTuple):
+    """Asks a merge to leave the rows that are equal in `columns` together, in one of so many `tasks`.
+
+    That one shuffle then serves the merge too. No unit may span two such groups, and each must suit a single task.
+    """
+
+    columns: Sequence[str]
+    tasks: int
+
+
 def with_unit(facts: DataFrame, date_clients: Sequence[str]) -> DataFrame:
     """Add the `UNIT` columns. A null code or show is the same key as an empty one; case matters."""
     by_key = ~F.col("client_id").isin(list(date_clients))
@@ -27,6 +38,13 @@ def with_unit(facts: DataFrame, date_clients: Sequence[str]) -> DataFrame:
     )
 
 
+def split_restated(existing: DataFrame, staged: DataFrame, date_clients: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`existing` in two parts, without a shuffle: rows whose unit `staged` may have, and rows whose unit it has not."""
+    marked = marked_for(with_unit(existing, date_clients), with_unit(staged, date_clients), UNIT, "_restated")
+    restated, columns = F.col("_restated"), existing.columns
+    return marked.where(restated).select(*columns), marked.where(~restated).select(*columns)
+
+
 def _winning_rows(keyed: DataFrame, by_date: bool) -> DataFrame:
     """Per unit, the rows with the greatest `_rank`; unranked rows stay only where no row is ranked.
 
@@ -37,9 +55,16 @@ def _winning_rows(keyed: DataFrame, by_date: bool) -> DataFrame:
     return ranked.where(F.equal_null("_rank", "_winner")).drop("unit_code", "unit_show", "_rank", "_winner")
 
 
-def _keep_highest_rank(facts: DataFrame, date_clients: Sequence[str]) -> DataFrame:
+def _keep_highest_rank(facts: DataFrame, date_clients: Sequence[str], gathering: Gathering | None) -> DataFrame:
     keyed, has_dates = with_unit(facts, date_clients), F.col("client_id").isin(list(date_clients))
-    return union_all(_winning_rows(keyed.where(~has_dates), False), _winning_rows(keyed.where(has_dates), True))
+    by_key, dated = keyed.where(~has_dates), _winning_rows(keyed.where(has_dates), True)
+    if gathering is None:
+        return union_all(_winning_rows(by_key, False), dated)
+    # The winners of whole dates have no rank any more, so they all tie and stay.
+    gathered = union_all(by_key.drop("unit_code", "unit_show"), dated).repartition(gathering.tasks, *gathering.columns)
+    unit = Window.partitionBy(*dict.fromkeys([*gathering.columns, *UNIT])).orderBy(F.desc_nulls_last("_rank"))
+    placed = with_unit(gathered, ()).withColumn("_place", F.rank().over(unit))
+    return placed.where(F.col("_place") == 1).select(*dated.columns)
 
 
 def replace_dates(existing: DataFrame, staged: DataFrame, client_id: str) -> DataFrame:
@@ -48,21 +73,25 @@ def replace_dates(existing: DataFrame, staged: DataFrame, client_id: str) -> Dat
     return _winning_rows(with_unit(both, [client_id]), by_date=True)
 
 
-def merge_runs(existing: DataFrame, staged: DataFrame, date_clients: Sequence[str] = ()) -> DataFrame:
+def merge_runs(
+    existing: DataFrame, staged: DataFrame, date_clients: Sequence[str] = (), gathering: Gathering | None = None
+) -> DataFrame:
     """`existing` after the staged runs have taken effect in ascending `run_no`. Repeated rows stay repeated."""
-    return _keep_highest_rank(union_all(existing, staged.withColumn("_rank", F.col("run_no"))), date_clients)
+    return _keep_highest_rank(union_all(existing, staged.withColumn("_rank", F.col("run_no"))), date_clients, gathering)
 
 
-def newest_runs(facts: DataFrame, date_clients: Sequence[str] = ()) -> DataFrame:
+def newest_runs(facts: DataFrame, date_clients: Sequence[str] = (), gathering: Gathering | None = None) -> DataFrame:
     """Per unit, the rows of its greatest `run_no`. Rows without a number are older than any run."""
-    return _keep_highest_rank(facts.withColumn("_rank", F.col("run_no")), date_clients)
+    return _keep_highest_rank(facts.withColumn("_rank", F.col("run_no")), date_clients, gathering)
 
 
-def merge_late_runs(existing: DataFrame, staged: DataFrame, date_clients: Sequence[str] = ()) -> DataFrame:
+def merge_late_runs(
+    existing: DataFrame, staged: DataFrame, date_clients: Sequence[str] = (), gathering: Gathering | None = None
+) -> DataFrame:
     """Like `merge_runs`, but a staged run does not displace the rows of a run with a greater number."""
     both = union_all(existing.withColumn("_staged", F.lit(False)), staged.withColumn("_staged", F.lit(True)))
     rank = F.when(F.isnotnull("run_no"), F.struct("run_no", "_staged"))
-    return _keep_highest_rank(both.withColumn("_rank", rank), date_clients).drop("_staged")
+    return _keep_highest_rank(both.withColumn("_rank", rank), date_clients, gathering).drop("_staged")
 
 
 def failed_runs(staged: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The two gold tables that reports are answered from."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.facts import target_table
 from airtally.functions.text import ColumnOrName, as_column
-from airtally.operators.merge import merge_late_runs, merge_runs, newest_runs
+from airtally.operators.merge import Gathering, merge_late_runs, merge_runs, newest_runs, split_restated
 from airtally.operators.rows import conform, union_all
 from airtally.schemas import AD_TABLE, GOLD, UPLOADS_TABLE
 from airtally.storage.catalog import create_database, register_table
@@ -16,6 +17,11 @@ from airtally.storage.parquet_table import ParquetTable, PartitionSizes
 
 PERIODS = ("day", "week", "month")
 
+# Up to this many stored rows, shuffling them all costs less than finding those that a load leaves alone.
+_FEW_STORED_ROWS = 200_000
+
+_Merge = Callable[[DataFrame, DataFrame, Sequence[str], Gathering | None], DataFrame]
+
 
 class GoldTables:
     """`fact_uploads` and `fact_adscribe`, side by side under one folder, so that one job can load both.
@@ -28,7 +34,8 @@ class GoldTables:
     def __init__(self, spark: SparkSession, path: str, period: str = "day"):
         self.period = period
         schema = {"target_table": "string", **GOLD, "period_start": "date"}
-        self.table = ParquetTable(spark, path, schema, ["target_table", "client_id", "period_start"], ["fact_date"])
+        partition_by = ["target_table", "client_id", "period_start"]
+        self.table = ParquetTable(spark, path, schema, partition_by, ["fact_date", "run_id"])
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The rows of both tables, with their `target_table`. Bounds skip the periods that lie outside them."""
@@ -56,11 +63,11 @@ class GoldTables:
     def load(self, staged: DataFrame, date_clients: Sequence[str]) -> PartitionSizes:
         """Apply whole runs in ascending `run_no`, over whatever is stored. Returns the partitions rewritten."""
         replaced = date_clients if self.period == "day" else ()
-        return self._merge(staged, lambda stored, runs: merge_runs(stored, runs, date_clients), replaced)
+        return self._merge(staged, date_clients, merge_runs, replaced)
 
     def load_in_any_order(self, staged: DataFrame, date_clients: Sequence[str]) -> PartitionSizes:
         """Like `load` for runs that may arrive late: an older run never overwrites a newer one."""
-        return self._merge(staged, lambda stored, runs: merge_late_runs(stored, runs, date_clients))
+        return self._merge(staged, date_clients, merge_late_runs)
 
     def load_part(self, staged: DataFrame, date_clients: Sequence[str], load_id: str) -> PartitionSizes:
         """Like `load_in_any_order` for rows that may be only part of their runs, and add to the parts stored.
@@ -68,21 +75,40 @@ class GoldTables:
         Repeating a `load_id` first takes back the rows that it inserted before.
         """
 
-        def revise(stored: DataFrame, part: DataFrame) -> DataFrame:
-            others = stored.where(~F.equal_null("load_id", F.lit(load_id)))
-            return newest_runs(union_all(others, part), date_clients)
+        def add_part(stored: DataFrame, part: DataFrame, *options) -> DataFrame:
+            return newest_runs(union_all(stored, part), *options)
 
-        return self._merge(staged.withColumn("load_id", F.lit(load_id)), revise)
+        return self._merge(staged.withColumn("load_id", F.lit(load_id)), date_clients, add_part, taken_back=load_id)
 
     def _merge(
-        self, staged: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame], replaced: Sequence[str] = ()
+        self,
+        staged: DataFrame,
+        date_clients: Sequence[str],
+        merge: _Merge,
+        replaced: Sequence[str] = (),
+        taken_back: str | None = None,
     ) -> PartitionSizes:
-        """Revise the touched partitions. Those of the `replaced` clients are overwritten without being read."""
-        self.table.recover()
+        """Revise the touched partitions. Those of the `replaced` clients are overwritten without being read.
+
+        Stored rows that nothing restates go straight from their old files into new ones. That adds a file to each
+        partition, so once there are several, a load shuffles all rows and thereby compacts them.
+        """
+        table = self.table
+        table.recover()
         placed = self._placed(staged.withColumn("loaded_at", F.current_timestamp()))
-        if touched := self.table.partition_sizes(placed):
-            stored = self.table.read([partition for partition in touched if partition[1] not in replaced])
-            self.table.revise(stored, revise(stored, placed))
+        if not (touched := table.partition_sizes(placed)):
+            return touched
+        stored = table.read([partition for partition in touched if partition[1] not in replaced])
+        held = table.partition_sizes(stored)
+        contested = stored if taken_back is None else stored.where(~F.equal_null("load_id", F.lit(taken_back)))
+        unaffected = []
+        if sum(held.values()) > _FEW_STORED_ROWS and not table.is_fragmented(stored, held):
+            contested, *unaffected = split_restated(contested, placed, date_clients)
+        if tasks := table.tasks_for(Counter(touched) + Counter(held)):
+            merged = merge(contested, placed, date_clients, Gathering(table.partition_by, tasks))
+        else:
+            merged = table.laid_out(merge(contested, placed, date_clients, None))
+        table.revise(stored, union_all(merged, *unaffected), is_laid_out=True)
         return touched
 
     def _placed(self, facts: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ from airtally.storage import filesystem
 
 # A partition of up to this many rows is written by one task, as one file.
 _ROWS_PER_TASK = 2_000_000
+# Smaller partitions share tasks of about this many rows, which are sorted without spilling.
+_ROWS_PER_SHARED_TASK = 250_000
 _FILES_PER_COPY_TASK = 16
+_MOST_FRAGMENTS = 4
 
 # A partition is known by its values as text, with the empty text for null.
 Partition = tuple[str, ...]
@@ -64,30 +67,50 @@ class ParquetTable:
         texts = (or_empty(F.col(name).cast("string")) for name in self.partition_by)
         return F.concat_ws("\0", *texts).isin(["\0".join(values) for values in partitions])
 
+    def tasks_for(self, sizes: PartitionSizes | None) -> int | None:
+        """How many tasks should write these partitions, each whole. None if one may be too large for a task."""
+        if not sizes or max(sizes.values()) > _ROWS_PER_TASK:
+            return None
+        needed = math.ceil(sum(sizes.values()) / _ROWS_PER_SHARED_TASK)
+        return min(len(sizes), max(needed, self.spark.sparkContext.defaultParallelism))
+
+    def is_fragmented(self, stored: DataFrame, sizes: PartitionSizes) -> bool:
+        """Whether some partitions, as `read` gave them, have several times the files that their sizes call for."""
+        needed = sum(math.ceil(size / _ROWS_PER_SHARED_TASK) for size in sizes.values())
+        return len(stored.inputFiles()) > _MOST_FRAGMENTS * needed
+
+    def laid_out(self, rows: DataFrame, sizes: PartitionSizes | None = None) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files. A large one is split over tasks."""
+        rows = conform(rows, self.schema)
+        if tasks := self.tasks_for(sizes):
+            return rows.repartition(tasks, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
     def append(self, rows: DataFrame, sizes: PartitionSizes | None = None) -> None:
-        self._writer(self._laid_out(rows, sizes)).mode("append").parquet(self.path)
+        self._writer(self.laid_out(rows, sizes)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Only for tables that can be derived again from others."""
-        writer = self._writer(self._laid_out(rows))
+        writer = self._writer(self.laid_out(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Like `overwrite`, for the partitions that `rows` fall into."""
-        self._swap_in(self._laid_out(rows))
+        self._swap_in(self.laid_out(rows))
 
-    def revise(self, old: DataFrame, new: DataFrame) -> None:
+    def revise(self, old: DataFrame, new: DataFrame, is_laid_out: bool = False) -> None:
         """Put `new` in the place of `old`, which is some partitions as `read` gave them and may be a source of `new`.
 
         Spark swaps a partition by deleting it and then renaming its successor, so a crash in between would lose
         rows. Tasks therefore first copy the old files, byte for byte, to where `recover` finds them.
+        If `new` already `is_laid_out`, with each partition in few tasks, it is written without another shuffle.
         """
         files = [unquote(uri).split("/")[-len(self.partition_by) - 1 :] for uri in old.inputFiles()]
         backup = filesystem.WorkFolder(self.spark, self._backups)
         if files:
             self._copy(["/".join(parts) for parts in files], backup.path)
             filesystem.make_marker(self.spark, f"{backup.path}/_SUCCESS")
-        self._swap_in(self._laid_out(new))
+        self._swap_in(conform(new, self.schema) if is_laid_out else self.laid_out(new))
         # Spark replaces only the folders that receive rows; one that still holds an old file has been left with none.
         witnesses = {tuple(folder): "/".join([self.path, *folder, name]) for *folder, name in files}
         for survivor in filesystem.existing(self.spark, witnesses.values()):
@@ -131,16 +154,10 @@ class ParquetTable:
         spelled = cache(partial(filesystem.partition_folder, self.spark))
         return ["/".join([self.path, *map(spelled, self.partition_by, values)]) for values in partitions]
 
-    def _laid_out(self, rows: DataFrame, sizes: PartitionSizes | None = None) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files. A large one is split over tasks."""
-        rows = conform(rows, self.schema)
-        if sizes and max(sizes.values()) <= _ROWS_PER_TASK:
-            return rows.repartition(min(len(sizes), self.spark.sparkContext.defaultParallelism), *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         # Jobs share attempt number 0 by default, and would commit the task files that a crashed job left behind.
         attempt = secrets.randbelow(2**31)
-        return rows.write.partitionBy(*self.partition_by).option("mapreduce.job.application.attempt.id", attempt)
+        writer = rows.write.partitionBy(*self.partition_by).option("compression", "zstd")
+        return writer.option("mapreduce.job.application.attempt.id", attempt)

@@ -2,14 +2,18 @@
 
 import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from airtally.feeds import TRANSFORMS
 from airtally.jobs import csv_runs
+from airtally.operators.merge import split_restated
 from airtally.sources import file_writing
 from airtally.sources.csv_files import SPLIT_BYTES
 from airtally.sources.csv_records import inspect_file, read_records
-from tests.building import executed_plan, table, write_files
+from airtally.storage import gold, parquet_table
+from tests.building import data_files, executed_plan, fact, facts, settings, table, write_files
+from tests.test_scale import LARGE_TABLES, shuffled_columns
 
 
 def test_the_rows_of_a_long_file_are_never_broadcast(spark, lake, specs, tmp_path, monkeypatch):
@@ -57,3 +61,45 @@ def test_reading_a_long_file_takes_little_more_memory_than_one_split(tmp_path):
         tracemalloc.stop()
     assert (found.headers, len(found.splits), lines) == (["a", "b"], 3, list(range(2, 9_002)))
     assert peak < 1.5 * SPLIT_BYTES
+
+
+def watch_writes(monkeypatch, target, column):
+    """A list that gets, for each write to a table, the number of shuffles that the column goes through."""
+    counts, writer = [], target._writer
+
+    def watched(rows):
+        counts.append(sum(column in columns for columns in shuffled_columns(rows)))
+        return writer(rows)
+
+    monkeypatch.setattr(target, "_writer", watched)
+    return counts
+
+
+def test_a_gold_load_shuffles_facts_once(spark, lake, monkeypatch):
+    lake.gold.import_facts(facts(spark, fact(1, "a", 1.0), fact(1, "b", 2.0)))
+    shuffles = watch_writes(monkeypatch, lake.gold.table, "revenue")
+    with settings(spark, LARGE_TABLES):
+        lake.gold.load_in_any_order(facts(spark, fact(1, "a", 3.0, 2), fact(1, "a", 4.0, 1)), ["adscribe"])
+    assert sorted(row.revenue for row in lake.gold.read().collect()) == [2, 3]
+    assert shuffles == [1]
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 100])
+def test_rows_that_nothing_restates_pass_by_the_merge_and_stay(spark, lake, monkeypatch, rows_per_task):
+    monkeypatch.setattr(gold, "_FEW_STORED_ROWS", 0)
+    monkeypatch.setattr(parquet_table, "_ROWS_PER_TASK", rows_per_task)
+    ad = {"client_id": "adscribe"}
+    old = facts(spark, *[fact(1, "A", 1.0)] * 2, fact(1, None, 2.0), fact(1, "a", 3.0, 9), fact(1, "x", 4.0, **ad))
+    new = facts(spark, *[fact(1, "", 5.0, 1)] * 2, fact(1, "a", 6.0, 1), fact(1, "y", 7.0, 1, **ad))
+    assert [row.revenue for row in split_restated(old, new, ["adscribe"])[1].collect()] == [1, 1]
+    lake.gold.import_facts(old)
+    lake.gold.load_in_any_order(new, ["adscribe"])
+    assert sorted(row.revenue for row in lake.gold.read().collect()) == [1, 1, 3, 5, 5, 7]
+
+
+def test_repeated_gold_loads_do_not_pile_up_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(gold, "_FEW_STORED_ROWS", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        for run_no in range(6):
+            lake.gold.load(facts(spark, fact(1, str(run_no), 1.0, run_no)), [])
+    assert (lake.gold.read().count(), len(data_files(lake.gold.table.path))) == (6, 1)
