@@ -31,6 +31,11 @@ def shuffled_if_many(rows: DataFrame) -> DataFrame:
     return rows.hint("merge") if rows.count() > _FEW_ROWS else rows
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """A table of at most `count` short rows. If those are few, its next join leaves the other side where it is."""
+    return F.broadcast(rows) if count <= _FEW_ROWS else rows
+
+
 def thinned_for(rows: DataFrame, wanted: DataFrame, key: str, bits: int = _FILTER_BITS) -> DataFrame:
     """All rows whose `key` occurs in `wanted`, and a few others. It spares a selective join most of its shuffle.
 

@@ -56,20 +56,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `checkpointed`, as a Parquet table, which lets readers skip columns and tells Spark its true size."""
     path = path or scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def settled(rows: DataFrame, path: str | None = None) -> DataFrame:
     """`stored` for one step of a long chain, which is sparing with disk and memory.
 
-    The table is tightly compressed, Python gets its rows in small batches, and the step's shuffle files are given back
-    at once. Spark otherwise keeps those until it happens to collect garbage, and disk use adds up over the steps.
+    Python gets its rows in small batches, and the step's shuffle files are given back at once. Spark otherwise keeps
+    those until it happens to collect garbage, and disk use adds up over the steps.
     """
-    spark, path = rows.sparkSession, path or scratch_folder(rows.sparkSession, "rows")
-    with _settings(spark, _FRUGAL_SETTINGS):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with _settings(rows.sparkSession, _FRUGAL_SETTINGS):
+        return stored(rows, path)
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:

@@ -103,3 +103,14 @@ def test_repeated_gold_loads_do_not_pile_up_files(spark, lake, monkeypatch):
         for run_no in range(6):
             lake.gold.load(facts(spark, fact(1, str(run_no), 1.0, run_no)), [])
     assert (lake.gold.read().count(), len(data_files(lake.gold.table.path))) == (6, 1)
+
+
+def test_publishing_runs_again_shuffles_their_facts_once_per_table(spark, lake, monkeypatch):
+    first = [fact(1, "a", 1.0, 1), fact(1, "a", 2.0, 2), fact(2, "a", 3.0, 2)]
+    for store, write in ((lake.snapshots, lake.snapshots.replace), (lake.curated, lake.curated.append)):
+        write(facts(spark, *first))
+        shuffles = watch_writes(monkeypatch, store.table, "revenue")
+        with settings(spark, LARGE_TABLES):
+            write(facts(spark, *first[1:], fact(2, "a", 4.0, 3)))
+        assert sorted(row.revenue for row in store.read().collect()) == [1, 2, 3, 4]
+        assert shuffles == [1]
