@@ -1,6 +1,8 @@
 """How much the loading jobs hold in memory and send between tasks."""
 
+import re
 import tracemalloc
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,12 @@ from pyspark.sql import functions as F
 from airtally.feeds import TRANSFORMS
 from airtally.jobs import csv_runs
 from airtally.operators.merge import split_restated
+from airtally.operators.rows import conform
+from airtally.schemas import ALPHA_ORDERS, BETA_SALES, CODE_LOOKUPS, GAMMA_SALES, HEADED_ROWS
 from airtally.sources import file_writing
 from airtally.sources.csv_files import SPLIT_BYTES
 from airtally.sources.csv_records import inspect_file, read_records
+from airtally.specs import FeedOptions
 from airtally.storage import gold, parquet_table
 from tests.building import data_files, executed_plan, fact, facts, settings, table, write_files
 from tests.test_scale import LARGE_TABLES, shuffled_columns
@@ -114,3 +119,32 @@ def test_publishing_runs_again_shuffles_their_facts_once_per_table(spark, lake,
             write(facts(spark, *first[1:], fact(2, "a", 4.0, 3)))
         assert sorted(row.revenue for row in store.read().collect()) == [1, 2, 3, 4]
         assert shuffles == [1]
+
+
+@pytest.mark.parametrize(
+    ("client_id", "schema", "key", "day", "amount"),
+    [
+        ("alpha", ALPHA_ORDERS, "code", "order_date", "subtotal_price"),
+        ("beta", BETA_SALES, "show_name", "sale_date", "sales_amount"),
+        ("gamma", GAMMA_SALES, "id", "sale_date", "value_eur"),
+    ],
+)
+def test_finding_rejects_does_not_shuffle_the_sound_rows(spark, client_id, schema, key, day, amount):
+    transform = replace(TRANSFORMS[client_id], options=FeedOptions(quarantine_unusable=True))
+    cells = {
+        key: F.expr("CASE id WHEN 0 THEN 'unlisted' WHEN 1 THEN NULL ELSE 'a' END"),
+        day: F.expr("CASE id WHEN 2 THEN 'never' ELSE '2024-03-15' END"),
+        amount: F.col("id"),
+    }
+    lookup = table(spark, CODE_LOOKUPS, [(1, "a", "a")])
+    inputs = {
+        transform.main_type: conform(spark.range(500).withColumns(cells), schema, {"batch_id": 1, "new_sales": "2"}),
+        "codes": lookup,
+        "shows_and_codes": lookup,
+        "salesforce": table(spark, HEADED_ROWS, [(1, ["show", "id"], ["a", "a"])]),
+    }
+    with settings(spark, LARGE_TABLES):
+        rejects = transform.counted_rejects(inputs)
+        assert sorted(row[amount] for row in rejects.collect()) == ["0", "1", "2"]
+        plan = spark._jvm.PythonSQLUtils.explainString(rejects._jdf.queryExecution(), "formatted")
+    assert max(map(int, re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan))) < 50
