@@ -8,22 +8,25 @@ neighbouring classes, and add features that still say something after a rare wor
 for the words that training never saw, so the probabilities sum to 1.
 
 Training is synchronous gradient ascent. Every step reads its own part of the documents, tasks add up the gradient of
-what they read, and the sums are merged in a tree. The vocabulary stays a table; only its frequent words are broadcast.
+what they read, and the sums are merged in a tree, whose last tasks work out how the weights change. The vocabulary
+stays a table; only its frequent words are broadcast.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import CHUNK_BYTES, as_lists, in_chunks, list_offsets, offsets_of, run_sums
-from airtally.llm.maxent import Contexts, MaxEnt
+from airtally.llm.maxent import Contexts, MaxEnt, ascent
 from airtally.llm.words import Words, hash_strings, is_frequent
 from airtally.storage.scratch import settled
 
@@ -172,17 +175,18 @@ def _ranked(counts: DataFrame, alphabet: Alphabet) -> DataFrame:
 
 def _encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace `text` by the `ranks` of its tokens. Rare words stand there as unknown, and `rare` corrects them."""
-    frequent = documents.sparkSession.sparkContext.broadcast(vocabulary.frequent)
     alphabet, rank_type, last_ranks = vocabulary.alphabet, vocabulary.runs.rank_type, vocabulary.runs.symbol_starts - 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text"):
+        # Each chunk costs a pass over all frequent words, however few of them it holds.
+        for batch in in_chunks(batches, "text", 4 * CHUNK_BYTES):
             words = Words.of(pc.ascii_lower(batch["text"]))
             found = words.places_in(frequent.value["word"])
-            ranks = last_ranks[alphabet.symbols_of(words.distinct) + 1]
+            ranks = np.empty(len(found), rank_type)
+            ranks[found < 0] = last_ranks[alphabet.symbols_of(words.distinct.filter(found < 0)) + 1]
             ranks[found >= 0] = frequent.value["rank"].to_numpy()[found[found >= 0]]
             # The end mark is alone in the first symbol, so its rank is 0.
-            ranks = np.insert(ranks.astype(rank_type)[words.codes], words.offsets[1:], 0)
+            ranks = np.insert(ranks[words.codes], words.offsets[1:], 0)
             texts = [ranks[start:stop].tobytes() for start, stop in pairwise(offsets_of(words.counts + 1))]
             rare = np.flatnonzero((found < 0)[words.codes])
             offsets = np.searchsorted(rare, words.offsets)
@@ -194,8 +198,8 @@ def _encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             )
 
     schema = f"{documents.drop('text').schema.toDDL()}, ranks binary, word array<string>, place array<long>"
-    rows = settled(documents.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()))
-    frequent.unpersist()
+    with _broadcast(documents.sparkSession, vocabulary.frequent) as frequent:
+        rows = settled(documents.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = (
         rows.select("row", F.inline(F.arrays_zip("word", "place")))
         .join(vocabulary.rare, "word")
@@ -223,13 +227,11 @@ def _fitted(encoded: DataFrame, vocabulary: Vocabulary, design: Design) -> Langu
     tasks = math.ceil(max(vocabulary.tokens, 1) / design.steps / _TOKENS_PER_TASK)
     for step in range(design.steps):
         part = encoded.where(F.pmod(F.xxhash64("doc_id"), design.steps) == step).select("ranks", "rare")
-        maxent = maxent.stepped(_gradient_counts(part, tasks, runs.rank_type, maxent), _rate(step, design.steps))
+        maxent = maxent.stepped(_ascent_pieces(part, tasks, runs.rank_type, maxent), _rate(step, design.steps))
     return LanguageModel(vocabulary, maxent)
 
 
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
-    shared = encoded.sparkSession.sparkContext.broadcast((model.maxent, model.vocabulary.runs))
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maxent, runs = shared.value
         ends, known = np.cumsum(runs.sizes), runs.counts > 0
@@ -248,7 +250,18 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     schema = f"{encoded.select('doc_id').schema.toDDL()}, n_tokens long, n_known long, base_score double, score double"
-    return settled(encoded.select("doc_id", "ranks", "rare").mapInArrow(measure, schema))
+    with _broadcast(encoded.sparkSession, (model.maxent, model.vocabulary.runs)) as shared:
+        return settled(encoded.select("doc_id", "ranks", "rare").mapInArrow(measure, schema))
+
+
+@contextmanager
+def _broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast for rows that are stored inside the block. `unpersist` would free only the executors' copies."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
 def _rate(step: int, steps: int) -> float:
@@ -263,28 +276,40 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": pa.array([END], words.distinct.type), "count": [len(batch)]})
 
 
-def _gradient_counts(texts: DataFrame, tasks: int, rank_type: np.dtype, maxent: MaxEnt) -> np.ndarray:
-    """`MaxEnt.add_counts` over all texts. Each task's table is cut into slabs, which are summed independently."""
-    shared = texts.sparkSession.sparkContext.broadcast(maxent)
+def _ascent_pieces(
+    texts: DataFrame, tasks: int, rank_type: np.dtype, maxent: MaxEnt
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The `ascent` over all texts, for `MaxEnt.stepped`.
+
+    Each task's counts are cut into slabs of rows, which are summed independently. The counts stay on the executors,
+    and the result is fetched one partition at a time.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value.empty_counts()
         for batch in in_chunks(batches, "ranks", _RANK_BYTES_PER_CHUNK):
             shared.value.add_counts(*_decoded(batch, rank_type), counts)
-        for number, slab in enumerate(np.array_split(counts.reshape(-1), _SLABS)):
-            yield pa.record_batch({"slab": [number], "sums": [slab.tobytes()]})
+        rows = math.ceil(counts.shape[1] / _SLABS)
+        for first in range(0, counts.shape[1], rows):
+            yield pa.record_batch({"slab": [first], "sums": [counts[:, first : first + rows].tobytes()]})
 
     def merge(slabs: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(sums, np.float32) for sums in slabs["sums"].to_pylist()], axis=0, dtype=float)
-        return slabs.select(["slab", "branch"])[:1].append_column("sums", [[total.astype(np.float32).tobytes()]])
-
-    slabs = texts.coalesce(tasks).mapInArrow(count, "slab long, sums binary")
-    slabs = slabs.withColumn("branch", F.spark_partition_id())
-    while tasks > 1:
-        tasks = math.ceil(tasks / _SUMS_PER_MERGE)
-        branches = slabs.withColumn("branch", F.col("branch") % tasks).groupBy("slab", "branch")
-        slabs = branches.applyInArrow(merge, "slab long, branch int, sums binary")
-    merged = settled(slabs.select("slab", "sums")).toArrow().sort_by("slab")["sums"].to_pylist()
-    shared.unpersist()
-    counts = maxent.empty_counts()
-    return np.frombuffer(b"".join(merged), np.float32).reshape(counts.shape) if merged else counts
+        return slabs.select(["slab", "branch"])[:1].append_column("sums", [[_summed(slabs).tobytes()]])
+
+    def finish(slabs: pa.Table) -> pa.Table:
+        return slabs.select(["slab"])[:1].append_column("step", [[ascent(_summed(slabs).reshape(2, -1)).tobytes()]])
+
+    with _broadcast(texts.sparkSession, maxent) as shared:
+        slabs = texts.coalesce(tasks).mapInArrow(count, "slab long, sums binary")
+        slabs = slabs.withColumn("branch", F.spark_partition_id())
+        while (tasks := math.ceil(tasks / _SUMS_PER_MERGE)) > 1:
+            branches = slabs.withColumn("branch", F.col("branch") % tasks).groupBy("slab", "branch")
+            slabs = branches.applyInArrow(merge, "slab long, branch int, sums binary")
+        steps = settled(slabs.groupBy("slab").applyInArrow(finish, "slab long, step binary"))
+    for first, step in steps.toLocalIterator():
+        yield first, np.frombuffer(step, np.float32).reshape(-1, maxent.weights.shape[1])
+
+
+def _summed(slabs: pa.Table) -> np.ndarray:
+    sums = [np.frombuffer(sums, np.float32) for sums in slabs["sums"].to_pylist()]
+    return np.sum(sums, axis=0, dtype=float).astype(np.float32)

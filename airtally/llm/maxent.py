@@ -5,13 +5,13 @@ so a prediction costs a few small softmaxes however large the vocabulary. Each c
 earlier words, hashes together with a class to one row of weights for that class's branches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 
-from airtally.llm.arrays import GOLDEN_RATIO, scramble, top_bits
+from airtally.llm.arrays import GOLDEN_RATIO, run_indexes, scramble
 from airtally.llm.word_tree import WordTree
 
 Contexts = tuple[tuple[int, ...], ...]
@@ -49,10 +49,11 @@ class MaxEnt:
 
     def log_probabilities(self, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each word, after those before it in its text."""
-        result = np.zeros(len(ranks))
-        for tokens, _, outcomes, logits in self._predictions(ranks, offsets):
-            chosen = logits[np.arange(len(outcomes)), outcomes]
-            result[tokens] += chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
+        order, ascending_logs, result = np.argsort(ranks), np.zeros(len(ranks)), np.empty(len(ranks))
+        for places, _, outcomes, logits in self._predictions(ranks, offsets, order):
+            chosen = logits.take(np.arange(0, logits.size, logits.shape[1]) + outcomes)
+            ascending_logs[places] += chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
+        result[order] = ascending_logs
         return result
 
     def add_counts(self, ranks: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
@@ -62,56 +63,70 @@ class MaxEnt:
         """
         width = self.weights.shape[1]
         # Scattered additions cost by the item, so neighbouring floats are added in pairs, as complex numbers.
-        observed, expected = counts[0].reshape(-1), counts[1].reshape(-1).view(np.complex64)
-        columns = np.tile(np.arange(width // 2), _TOKENS_PER_STEP)
-        for _, rows, outcomes, logits in self._predictions(ranks, offsets):
+        observed, expected = counts[0].reshape(-1), counts[1].view(np.complex64).T
+        for _, rows, outcomes, logits in self._predictions(ranks, offsets, np.argsort(ranks)):
             probabilities = np.exp(logits, out=logits)
             probabilities /= np.einsum("ij->i", probabilities)[:, None]
-            for row in rows:
-                np.add.at(observed, row * width + outcomes, np.float32(1))
-                pairs = (row * (width // 2)).repeat(width // 2)
-                pairs += columns[: len(pairs)]
-                np.add.at(expected, pairs.reshape(-1), probabilities.reshape(-1).view(np.complex64))
+            np.add.at(observed, (rows * width + outcomes).reshape(-1), np.float32(1))
+            amounts = np.empty(rows.shape, np.complex64)
+            for column, pairs in zip(expected, probabilities.view(np.complex64).T.copy()):
+                amounts[:] = pairs
+                np.add.at(column, rows.reshape(-1), amounts.reshape(-1))
 
     def empty_counts(self) -> np.ndarray:
         return np.zeros((2, *self.weights.shape), np.float32)
 
-    def stepped(self, counts: np.ndarray, rate: float) -> Self:
-        """The model after one step up the gradient, scaled for each weight by its curvature as in iterative scaling."""
-        observed, expected = counts
-        step = np.log1p((observed - expected) / (expected + _PSEUDO_COUNT))
-        features = len(self.contexts + self.symbol_contexts)
-        return replace(self, weights=self.weights + np.float32(rate / features) * step)
+    def stepped(self, pieces: Iterable[tuple[int, np.ndarray]], rate: float) -> Self:
+        """The model after one step up the gradient. Each piece is a first row, and the `ascent` from that row on."""
+        weights, features = self.weights.copy(), len(self.contexts + self.symbol_contexts)
+        for first, step in pieces:
+            weights[first : first + len(step)] += np.float32(rate / features) * step
+        return replace(self, weights=weights)
 
     def _predictions(
-        self, ranks: np.ndarray, offsets: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-        """For each level's softmax over each stretch of tokens: the rows that fire, the true outcomes, all logits."""
+        self, ranks: np.ndarray, offsets: np.ndarray, order: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each level's softmax over each stretch of tokens, taken in the `order` that sorts their ranks.
+
+        Yields their places in that order, the rows that fire for each feature, the true outcomes and all logits.
+        """
         level_bits = len(self.weights).bit_length() - 1 - _LEVEL_BITS
-        order = np.argsort(ranks)
-        ascending, symbols = ranks[order], np.empty_like(ranks)
+        ascending, symbols = ranks.take(order), np.empty_like(ranks)
         symbols[order] = np.searchsorted(self.symbol_starts, ascending, "right")
-        positions = np.arange(len(ranks)) - np.repeat(offsets[:-1], np.diff(offsets))
-        keys = [_context_keys(ranks, positions, context)[order] for context in self.contexts]
-        keys += [~_context_keys(symbols, positions, context)[order] for context in self.symbol_contexts]
+        keys = [_context_keys(ranks, offsets, context) for context in self.contexts]
+        keys += [~_context_keys(symbols, offsets, context) for context in self.symbol_contexts]
+        # A row is the top bits of (key + class) * GOLDEN_RATIO. The key's share of that is the same on all levels.
+        keys = np.array([key.take(order) * GOLDEN_RATIO for key in keys], np.uint64).reshape(len(keys), len(ranks))
         for depth, level in enumerate(self.tree.descend(ascending)):
             if depth == 0:
                 parts = level[-1] % (1 << _TOP_CLASS_BITS) << (level_bits - _TOP_CLASS_BITS)
             bits = level_bits - _TOP_CLASS_BITS if depth else level_bits
             for start in range(0, len(level[0]), _TOKENS_PER_STEP):
                 places, classes, shapes, outcomes = (column[start : start + _TOKENS_PER_STEP] for column in level)
-                first_row = (min(depth, (1 << _LEVEL_BITS) - 1) << level_bits) + (parts[places] if depth else 0)
-                rows = [first_row + top_bits(key[places] + classes.view(np.uint64), bits) for key in keys]
+                hashes = keys.take(places, axis=1)
+                hashes += classes.view(np.uint64) * GOLDEN_RATIO
+                hashes >>= np.uint64(64 - bits)
+                rows = hashes.view(np.int64)
+                rows += (min(depth, (1 << _LEVEL_BITS) - 1) << level_bits) + (parts.take(places) if depth else 0)
                 logits = self.tree.log_shares.take(shapes, axis=0)
                 for row in rows:
                     logits += self.weights.take(row, axis=0)
-                yield order[places], rows, outcomes, logits
+                yield places, rows, outcomes, logits
+
+
+def ascent(counts: np.ndarray) -> np.ndarray:
+    """The gradient that some weights' counts give, scaled for each by its curvature as in iterative scaling."""
+    observed, expected = counts
+    return np.log1p((observed - expected) / (expected + _PSEUDO_COUNT))
 
 
-def _context_keys(tokens: np.ndarray, positions: np.ndarray, context: tuple[int, ...]) -> np.ndarray:
+def _context_keys(tokens: np.ndarray, offsets: np.ndarray, context: tuple[int, ...]) -> np.ndarray:
     """A hash of the tokens at these distances before each one. Before the start of a text stands -1."""
     key = np.zeros(len(tokens), np.uint64)
     for distance in context:
-        earlier = np.where(positions >= distance, np.roll(tokens, distance), -1)
-        key = key * GOLDEN_RATIO + (earlier + (distance << 40)).view(np.uint64)
+        earlier = np.roll(tokens, distance)
+        earlier[run_indexes(offsets[:-1], np.minimum(np.diff(offsets), distance))] = -1
+        earlier += distance << 40
+        key *= GOLDEN_RATIO
+        key += earlier.view(np.uint64)
     return scramble(key)

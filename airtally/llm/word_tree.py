@@ -5,6 +5,7 @@ of about equal mass, so common words lie near the root. Inside a run the cuts de
 and such classes share one shape. The tree thus takes room by the number of runs, not of words.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,7 +30,8 @@ class WordTree:
     def of(cls, masses: np.ndarray, sizes: np.ndarray, width: int) -> Self:
         """The tree of `width` branches per class over runs of `sizes` words that have the same of `masses` each."""
         edges, totals = offsets_of(sizes).astype(float), np.append(0.0, np.cumsum(masses * sizes))
-        classes, known, rows = [(0, int(edges[-1]))], {}, []
+        classes, known = [(0, int(edges[-1]))], {}
+        starts, log_shares, shapes = array("q"), array("f"), array("i")
 
         def shape_of(start: int, stop: int) -> int:
             if stop - start <= 1:
@@ -47,21 +49,33 @@ class WordTree:
                 cuts = _equal_cuts(start, stop, width, edges, totals)
             shares = np.diff(np.interp(cuts, edges, totals))
             logs = np.log(shares / shares.sum(), out=np.full(width, -np.inf), where=shares > 0).astype(np.float32)
-            rows.append((np.subtract(cuts[:-1], start), logs, [shape_of(*cut) for cut in pairwise(cuts)]))
-        return cls(*map(np.array, zip(*rows)))
+            starts.extend(cut - start for cut in cuts[:-1])
+            log_shares.frombytes(logs.tobytes())
+            shapes.extend(shape_of(*cut) for cut in pairwise(cuts))
+        return cls(*(np.asarray(column).reshape(-1, width) for column in (starts, log_shares, shapes)))
 
     def descend(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each level: the places of the ascending `ranks` that reach it, their class, its shape, their branch."""
-        words, times = np.unique(ranks, return_counts=True)
+        changes = np.flatnonzero(np.diff(ranks, prepend=-1))
+        words, times = ranks[changes], np.diff(changes, append=len(ranks))
         places, (first, shape) = np.arange(len(ranks)), np.zeros((2, len(words)), np.int64)
         while len(places):
-            branch = (self.starts[shape] <= (words - first)[:, None]).sum(axis=1) - 1
-            yield places, *(column.repeat(times) for column in (first * len(self.starts) + shape, shape, branch))
-            first, shape = first + self.starts[shape, branch], self.shapes[shape, branch]
+            row = shape * self.starts.shape[1]
+            cell = self._cells(row, words - first)
+            yield places, *np.stack([first * len(self.starts) + shape, shape, cell - row], 1).repeat(times, 0).T
+            first, shape = first + self.starts.take(cell), self.shapes.take(cell).astype(np.int64)
             deeper = shape != _LEAF
             places = places[deeper.repeat(times)]
             words, times, first, shape = (column[deeper] for column in (words, times, first, shape))
 
+    def _cells(self, rows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Bisect the rows at these flat indexes of `starts`, each for the branch of one rank in its class."""
+        cells, left = rows.copy(), self.starts.shape[1]
+        while half := left // 2:
+            cells += (self.starts.take(cells + half) <= ranks) * half
+            left -= half
+        return cells
+
 
 def _equal_cuts(start: int, stop: int, width: int, edges: np.ndarray, totals: np.ndarray) -> list[int]:
     """Each branch takes an equal share of the mass that the earlier ones left, and at least one word."""

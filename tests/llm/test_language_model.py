@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -101,6 +102,50 @@ def test_every_word_of_a_deep_tree_has_a_probability_of_its_own():
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5) and len(set(logs)) > 0.95 * len(ranks)
 
 
+@pytest.mark.parametrize("width", [2, 6, 10])
+def test_words_find_their_branch_at_any_even_width(width):
+    masses, sizes = np.array([90, 7, 1]), np.array([1, 30, 500])
+    ranks = np.arange(sizes.sum())
+    logs = MaxEnt.untrained(masses, width, ((1,),), 8, sizes).log_probabilities(ranks, np.array([0, len(ranks)]))
+    assert np.allclose(np.exp(logs), masses.repeat(sizes) / (masses @ sizes))
+
+
+def test_contexts_end_at_the_start_of_their_text(random_model):
+    ranks, offsets = np.random.default_rng(3).integers(16, size=12), np.array([0, 1, 3, 3, 10, 12])
+    alone = [random_model.log_probabilities(text, np.array([0, len(text)])) for text in np.split(ranks, offsets[1:-1])]
+    assert np.allclose(random_model.log_probabilities(ranks, offsets), np.concatenate(alone))
+
+
+def test_training_needs_little_memory_beside_the_old_and_new_weights(spark):
+    documents = documents_of(spark, (prose(seed, 50, 200) for seed in range(30)))
+    language_model.train(documents, replace(SMALL, steps=1))
+    tracemalloc.start()
+    try:
+        model = language_model.train(documents, Design(steps=2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.maxent.weights.any() and peak < 3.5 * model.maxent.weights.nbytes
+
+
+def test_no_broadcast_outlives_its_step(spark, monkeypatch):
+    made, broadcast = [], spark.sparkContext.broadcast
+
+    def alive():
+        return [shared for shared in made if shared._jbroadcast.isValid()]
+
+    def recorded(value):
+        assert not alive()
+        made.append(broadcast(value))
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recorded)
+    documents = documents_of(spark, (prose(seed, 50, 200) for seed in range(30)))
+    scores = language_model.score(documents, language_model.train(documents, SMALL))
+    assert made and not alive()
+    assert len(scores.collect()) == 30
+
+
 @pytest.mark.parametrize("training", [[], [None, "", "one ONE two", *(prose(n, 50, 200) for n in range(30))]])
 def test_odd_rows_and_rare_words(spark, training):
     scored = [*enumerate(ODD_TEXTS), (3, "one"), (None, prose(1, 50, 200))]
